@@ -1,10 +1,10 @@
 """Splitting CSV lines and reading typed values out of text.
 
 Spark's casts accept more than a delivery should (`1d`, `Infinity`, `yes`, `2024-1`), so each reader checks the
-spelling first. Text that doesn't fit gives null rather than failing the job.
+spelling first. Text that doesn't fit gives null rather than failing the job. The readers take a column's name and
+are written as SQL, because building hundreds of them from Column calls takes longer than loading a small table.
 """
 
-import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -16,7 +16,9 @@ NULL_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 CSV_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
 DIGITS = r"\A *[+-]?\d+ *\z"
 WHOLE_NUMBER = r"\A *[+-]?\d+(?:\.0*)? *\z"
+PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d++)?\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+BOOLEAN = r"(?i)\A(?:true|false)\z"
 DATE = r"\A\d{4}-\d\d-\d\d\z"
 TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 
@@ -34,36 +36,47 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
-def null_if_marker(text: Column) -> Column:
-    """Null for any spelling of a missing value; other text is kept as it is."""
-    return F.when(~text.isin(*NULL_MARKERS), text)
+def read_string(column: str) -> Column:
+    """The text as it is, or null for any spelling of a missing value."""
+    return F.expr(f"CASE WHEN `{column}` NOT IN {NULL_MARKERS} THEN `{column}` END")
 
 
-def read_double(text: Column) -> Column:
+def read_double(column: str) -> Column:
     """A finite decimal number, with or without an exponent."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    number = f"try_cast(`{column}` AS double)"
+    return F.expr(f"""
+        CASE WHEN `{column}` RLIKE r'{PLAIN_NUMBER}' THEN {number}
+            WHEN `{column}` RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('Infinity') THEN {number} END""")
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(column: str) -> Column:
     """A whole number such as `12`, `12.0` or `1e5`. It never passes through a double, so long ids stay exact."""
-    decimal = text.try_cast("decimal(38,19)")
-    return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")).when(
-        text.rlike(DECIMAL_NUMBER) & (decimal % 1 == 0), decimal.try_cast("bigint")
-    )
+    decimal = f"try_cast(`{column}` AS decimal(38, 19))"
+    return F.expr(f"""
+        CASE WHEN `{column}` RLIKE r'{WHOLE_NUMBER}' THEN try_cast(substring_index(`{column}`, '.', 1) AS bigint)
+            WHEN `{column}` RLIKE r'{DECIMAL_NUMBER}' AND {decimal} % 1 = 0 THEN try_cast({decimal} AS bigint) END""")
 
 
-def read_boolean(text: Column) -> Column:
+def read_boolean(column: str) -> Column:
     """`true` or `false` in any case."""
-    word = F.lower(text)
-    return F.when(word.isin("true", "false"), word == "true")
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{BOOLEAN}' THEN boolean(`{column}`) END")
 
 
-def read_date(text: Column) -> Column:
+def read_date(column: str) -> Column:
     """A real day written `yyyy-MM-dd`."""
-    return F.when(text.rlike(DATE), text.try_cast("date"))
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{DATE}' THEN try_cast(`{column}` AS date) END")
 
 
-def read_timestamp(text: Column) -> Column:
+def read_timestamp(column: str) -> Column:
     """`yyyy-MM-dd HH:mm:ss` with an optional fraction, without any shift between time zones."""
-    return F.when(text.rlike(TIMESTAMP), text.try_cast("timestamp_ntz"))
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{TIMESTAMP}' THEN try_cast(`{column}` AS timestamp_ntz) END")
+
+
+def narrowest_type(column: str) -> Column:
+    """The first of `bigint` (digits only), `double`, `boolean` and `string` that the text fits, spaces aside."""
+    return (
+        F.when(F.expr(f"`{column}` RLIKE r'{DIGITS}' AND try_cast(`{column}` AS bigint) IS NOT NULL"), "bigint")
+        .when(read_double(column).isNotNull(), "double")
+        .when(F.trim(column).rlike(BOOLEAN), "boolean")
+        .otherwise("string")
+    )

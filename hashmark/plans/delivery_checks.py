@@ -1,6 +1,6 @@
 """Checks of a CSV delivery that show what loading it would pass over in silence."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions import text
@@ -40,12 +40,12 @@ def inferred_types(delivery: Delivery) -> DataFrame:
 
     Values are summarised per file and position first, so only those summaries are shuffled and matched to headers.
     """
-    files, value = delivery.files(), F.col("value")
+    files = delivery.files()
     per_position = (
         files.records()
         .select("file_name", F.posexplode("fields").alias("position", "value"))
-        .where(~value.isin(*text.NULL_MARKERS))
-        .groupBy("file_name", "position", _narrowest_type(value).alias("type"))
+        .where(~F.col("value").isin(*text.NULL_MARKERS))
+        .groupBy("file_name", "position", text.narrowest_type("value").alias("type"))
         .count()
     )
     columns = (
@@ -72,12 +72,3 @@ def inferred_types(delivery: Delivery) -> DataFrame:
         .agg(F.zeroifnull(F.sum("count")).alias("value_count"), common_type.alias("inferred_type"))
         .join(declarations, ["table_name", "csv_header"], "left")
     )
-
-
-def _narrowest_type(value: Column) -> Column:
-    return (
-        F.when(value.rlike(text.DIGITS) & value.try_cast("bigint").isNotNull(), "bigint")
-        .when(text.read_double(value).isNotNull(), "double")
-        .when(text.read_boolean(F.trim(value)).isNotNull(), "boolean")
-        .otherwise("string")
-    )

@@ -42,7 +42,7 @@ def relative_speed(passes: DataFrame, wrap: bool = False) -> DataFrame:
     identity, outcome = ["nfl_id", "display_name", "jersey_number"], ["time_to_pass", "pass_complete_flag", *EPA_COLUMNS]
     tidied, differences = {}, {}
     for role in ("rec", "def"):
-        tidied[f"{role}_jersey_number"] = read_integer(F.col(f"{role}_jersey_number"))
+        tidied[f"{role}_jersey_number"] = read_integer(f"{role}_jersey_number")
     for name in MEASURES:
         receiver, defender = F.col(f"rec_{name}"), F.col(f"def_{name}")
         tidied |= {f"rec_{name}": rounded(receiver, 3), f"def_{name}": rounded(defender, 3)}

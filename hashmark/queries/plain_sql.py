@@ -1,6 +1,7 @@
 """The DuckDB SQL that states the queries' results independently of the Spark code.
 
-Each `.sql` file is one SELECT over the input tables. A line `-- uses: a, b` names other files that it selects from.
+Each `.sql` file is one SELECT over the input tables. A line `-- uses: a, b` names other files that it selects from,
+and `${a}` stands for the whole statement of another file, to be run on the tables in scope at that place.
 """
 
 import re
@@ -19,6 +20,6 @@ def statements(*more_folders: Path) -> dict[str, str]:
 
     def whole(name: str) -> str:
         steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in needs(name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        return re.sub(r"\$\{(\w+)\}", lambda match: whole(match[1]), f"WITH {steps}\nSELECT * FROM {name}")
 
     return {name: whole(name) for name in texts}

@@ -5,6 +5,7 @@ layout doesn't scale to many layouts. Here files are read as lines, and every li
 header. A large file is split over tasks like any other text.
 """
 
+import json
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
@@ -67,12 +68,13 @@ class CsvFiles:
         """
         records = self.records(positions=header_positions(spec))
         bound = [f"get(fields, positions[{index}]) AS `{field.name}`" for index, field in enumerate(spec.fields)]
-        return records.selectExpr(*bound).select(*[field.read(F.col(f"`{field.name}`")) for field in spec.fields])
+        return records.selectExpr(*bound).withColumns({field.name: field.typed() for field in spec.fields})
 
 
 def header_positions(spec: TableSpec) -> Column:
     """For each declared column, the index at which the file's `header` first names it, or -1."""
-    return F.transform(F.lit(spec.csv_headers), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    declared = F.from_json(F.lit(json.dumps(spec.csv_headers)), "array<string>")
+    return F.transform(declared, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
 
 def text_lines(text: DataFrame, base: str) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import types as T
 from hashmark.functions import text
 
 # Each declared type, the Spark type that stores it, and the reader of its text. Clock times are kept as text.
-DECLARED_TYPES: dict[str, tuple[T.DataType, Callable[[Column], Column]]] = {
-    "STRING": (T.StringType(), text.null_if_marker),
-    "TIME": (T.StringType(), text.null_if_marker),
+DECLARED_TYPES: dict[str, tuple[T.DataType, Callable[[str], Column]]] = {
+    "STRING": (T.StringType(), text.read_string),
+    "TIME": (T.StringType(), text.read_string),
     "INT64": (T.LongType(), text.read_integer),
     "FLOAT64": (T.DoubleType(), text.read_double),
     "BOOLEAN": (T.BooleanType(), text.read_boolean),
@@ -35,10 +35,10 @@ class FieldSpec:
         data_type, _ = DECLARED_TYPES[self.declared_type]
         return T.StructField(self.name, data_type, metadata={REQUIRED_METADATA: self.is_required})
 
-    def read(self, value: Column) -> Column:
-        """The typed value of a text field; null if the text is a null marker or doesn't fit."""
+    def typed(self) -> Column:
+        """The value of the text column of this name; null if the text is a null marker or doesn't fit the type."""
         _, reader = DECLARED_TYPES[self.declared_type]
-        return reader(value).alias(self.name)
+        return reader(self.name)
 
 
 @dataclass(frozen=True)
