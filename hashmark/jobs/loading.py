@@ -6,18 +6,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.conventions import FRAME
+from hashmark.conventions import FRAME, PLAY
 from hashmark.operators.relational import union_labelled
 from hashmark.session import run_concurrently, small_table
-from hashmark.sources.catalog import Database
+from hashmark.sources.catalog import Buckets, Database
 from hashmark.sources.delivery import Delivery
-from hashmark.sources.specs import REQUIRED_METADATA, TableSpec
+from hashmark.sources.specs import TableSpec
 from hashmark.sources.tables import RAW_TABLE_NAMES, RawTables
 
 
-def create_tables(database: Database, specs: Mapping[str, TableSpec]) -> list[str]:
-    """Create each missing table empty, leave the others alone, and name those created."""
-    return [name for name, spec in specs.items() if database.create_table(name, spec.schema)]
+def create_tables(database: Database, specs: Mapping[str, TableSpec], tracking_buckets: int = 0) -> list[str]:
+    """Create each missing table empty, leave the others alone, and name those created.
+
+    With `tracking_buckets`, readings are shuffled by play once, when they are loaded. Jobs that run with as many
+    shuffle partitions then build their datasets without shuffling the readings at all.
+    """
+    layouts = {"tracking": Buckets(tracking_buckets, PLAY)} if tracking_buckets else {}
+    return [name for name, spec in specs.items() if database.create_table(name, spec.schema, layouts.get(name))]
 
 
 def describe_tables(database: Database, specs: Mapping[str, TableSpec], created: Collection[str] = ()) -> DataFrame:
@@ -26,7 +31,7 @@ def describe_tables(database: Database, specs: Mapping[str, TableSpec], created:
     columns = []
     for name, table in tables.items():
         for number, field in enumerate(table.schema, start=1):
-            required = field.metadata.get(REQUIRED_METADATA, field.name in specs[name].required)
+            required = field.name in specs[name].required
             columns.append((name, field.name, number, field.dataType.simpleString(), required, name in created))
     schema = "table_name string, column_name string, column_no bigint, spark_type string, is_required boolean, created boolean"
     sizes = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
@@ -35,13 +40,12 @@ def describe_tables(database: Database, specs: Mapping[str, TableSpec], created:
 
 def load_table(delivery: Delivery, database: Database, table: str) -> DataFrame:
     """Replace an existing table with the rows of its delivered files, and read it back."""
-    database.require_table(table)
     return database.replace(table, delivery.read(table))
 
 
-def load_all(delivery: Delivery, database: Database) -> RawTables:
+def load_all(delivery: Delivery, database: Database, tracking_buckets: int = 0) -> RawTables:
     """Create the raw tables that are missing and replace all five. After a stop, simply run it again."""
-    create_tables(database, delivery.specs)
+    create_tables(database, delivery.specs, tracking_buckets)
     loads = {name: partial(load_table, delivery, database, name) for name in RAW_TABLE_NAMES}
     return RawTables(**run_concurrently(database.spark, loads))
 

@@ -45,7 +45,7 @@ class Recipe:
         stages = [VectorAssembler(inputCols=list(self.features), outputCol="_assembled")]
         if self.scaler is not None:
             columns = {self.scaler.inputCol: "_assembled", self.scaler.outputCol: "_scaled"}
-            stages.append(self.scaler.fit(stages[0].transform(scale_from or training), columns))
+            stages.append(self.scaler.fit(stages[0].transform(training if scale_from is None else scale_from), columns))
         vector = stages[-1].getOutputCol()
         # Samplers draw by position, so the same rows must always lie in the same order to give the same model.
         tasks = math.ceil(row_count / TRAINING_ROWS_PER_TASK)

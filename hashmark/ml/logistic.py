@@ -23,7 +23,7 @@ class RidgeLogistic(Estimator, HasFeaturesCol, HasLabelCol):
             fitIntercept=self.fit_intercept,
             regParam=self.penalty / dataset.count(),
             standardization=False,
-            tol=1e-12,
+            tol=1e-10,
             maxIter=500,
         )
         return solver.fit(dataset if self.fit_intercept else _with_mirror_images(dataset, features, label))

@@ -1,14 +1,19 @@
-"""Snapshots: each player's state, and the ball's, at the tagged moments of a play."""
+"""Snapshots: each player's state, and the ball's, at the tagged moments of a play.
+
+Where a tag repeats, each column takes its own least value, so a snapshot can mix readings. With `coherent`, all
+values come from the phase's first reading instead.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.conventions import PHASE_TAGS, PLAY, TRAJECTORY
 from hashmark.functions.text import category
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.tracking import READING_ORDER, is_ball, is_player
+from hashmark.operators.skew import by_play_size
+from hashmark.operators.tracking import READING_ORDER, is_ball, is_identified_player, with_motion
 
 Phases = Mapping[str, Sequence[str]]
 
@@ -17,70 +22,89 @@ SENSOR_COLUMNS = ["time", "frame", "x", "y", "speed", "direction"]
 STATE_COLUMNS = [*SENSOR_COLUMNS, "velocity_x", "velocity_y", "accel_x", "accel_y"]
 
 
-def tagged_readings(readings: DataFrame, phases: Phases = PHASE_TAGS) -> DataFrame:
-    """The identified players' readings whose event marks a phase, with its name as `phase`."""
-    tagged = readings.where(is_player()).withColumn("phase", category(F.col("event"), phases))
-    return tagged.where(F.col("nfl_id").isNotNull() & F.col("event").isin(_tags(phases)))
+def is_tagged(phases: Phases = PHASE_TAGS) -> Column:
+    return F.col("event").isin([tag for tags in phases.values() for tag in tags])
 
 
-def event_snapshots(readings: DataFrame, phases: Phases = PHASE_TAGS, coherent: bool = False) -> DataFrame:
-    """One row per play, player and phase, with the state columns that the readings have and `tagged_rows`.
+def phase_name(phases: Phases = PHASE_TAGS) -> Column:
+    return category(F.col("event"), phases)
 
-    Where a tag repeats, each column takes its own least value, so a snapshot can mix readings. With `coherent`,
-    all values come from the phase's first reading instead.
-    """
-    return _merge_readings(tagged_readings(readings, phases), [*TRAJECTORY, "phase"], coherent)
 
+def event_snapshots(tracking: DataFrame, phases: Phases = PHASE_TAGS, coherent: bool = False) -> DataFrame:
+    """One row per play, player and phase: the player's identity and state, and the number of `tagged_rows`."""
+
+    def take(readings: DataFrame, oversized: bool) -> DataFrame:
+        tagged = _tagged_readings(readings.where(is_identified_player()), phases, True, oversized)
+        return _merged(tagged, [*TRAJECTORY, "phase"], STATE_COLUMNS, coherent)
 
-def aligned_snapshots(readings: DataFrame, phases: Phases, coherent: bool = False) -> DataFrame:
-    """One wide row per player who was seen in every phase of a play.
+    return by_play_size(tracking, take, colocate=False)
+
+
+def aligned_snapshots(
+    tracking: DataFrame, plays: DataFrame, phases: Phases, motion: bool = True, coherent: bool = False
+) -> DataFrame:
+    """One wide row per player who was seen in every phase of one of `plays`.
 
     The row has the player's identity at the first phase, then `<phase>_<state column>`, then `<phase>_ball_x` and
     `<phase>_ball_y` at the player's own frame of that phase. `ball_seen` says if the ball has all those frames.
-    `readings` holds the ball's rows as well as the players', so the table is scanned and shuffled only once.
+
+    Players and ball go through the same scan and the same shuffle. Without `motion` there is no velocity or
+    acceleration, and the players' untagged readings, nine tenths of the table, are dropped at the scan.
     """
-    snapshots = _snapshots_with_ball(readings, phases, coherent)
-    state = [name for name in STATE_COLUMNS if name in snapshots.columns]
+    state = STATE_COLUMNS if motion else SENSOR_COLUMNS
     spread = least_of_each(IDENTITY_COLUMNS, where=f"phase = '{next(iter(phases))}'")
-    for columns in (state, ["ball_x", "ball_y"]):
-        for phase in phases:
-            spread += least_of_each(columns, name=f"{phase}_{{}}", where=f"phase = '{phase}'")
+    for phase in phases:
+        spread += least_of_each(state, name=f"{phase}_{{}}", where=f"phase = '{phase}'")
+    for phase in phases:
+        for name in ("ball_x", "ball_y", "ball_seen"):
+            spread.append(F.expr(f"min_by({name}, frame) FILTER (WHERE phase = '{phase}') AS {phase}_{name}"))
+
+    def align(readings: DataFrame, oversized: bool) -> DataFrame:
+        wanted = readings if oversized else readings.join(plays, PLAY, "left_semi")
+        tagged = _tagged_readings(wanted.where(is_ball() | is_identified_player()), phases, motion, oversized)
+        if coherent or oversized:
+            # One row per player and phase and per frame of the ball, so that no frame outgrows the players in it.
+            on_ball_row = F.col("is_ball")
+            keys = {"nfl_id": F.when(~on_ball_row, F.col("nfl_id")), "ball_frame": F.when(on_ball_row, F.col("frame"))}
+            tagged = _merged(tagged.withColumns(keys), [*PLAY, *keys, "phase", "is_ball"], state, coherent)
+        return _players_with_ball(tagged).groupBy(*TRAJECTORY).agg(*spread)
+
+    sightings = [f"{phase}_ball_seen" for phase in phases]
     return (
-        snapshots.groupBy(*TRAJECTORY)
-        .agg(*spread, F.bool_and("ball_seen").alias("ball_seen"), F.count("phase").alias("phases_seen"))
-        .where(F.col("phases_seen") == len(phases))
-        .drop("phases_seen")
+        by_play_size(tracking, align, colocate=False)
+        .dropna(subset=[f"{phase}_frame" for phase in phases])
+        .withColumn("ball_seen", F.expr(" AND ".join(sightings)))
+        .drop(*sightings)
     )
 
 
-def _snapshots_with_ball(readings: DataFrame, phases: Phases, coherent: bool) -> DataFrame:
-    """Merge players by phase and the ball by frame, then hand the ball's position to the players of its frame."""
-    ball, event, nfl_id = is_ball(), F.col("event"), F.col("nfl_id")
-    wanted = readings.where(ball | (nfl_id.isNotNull() & event.isin(_tags(phases)))).withColumns(
-        {
-            "nfl_id": F.when(~ball, nfl_id),
-            "phase": F.when(~ball, category(event, phases)),
-            "ball_frame": F.when(ball, F.col("frame_id")),
-        }
+def _tagged_readings(readings: DataFrame, phases: Phases, motion: bool, oversized: bool) -> DataFrame:
+    """The ball's readings, and those of players that have a `phase`."""
+    on_ball_row, tagged = F.col("is_ball"), is_tagged(phases)
+    # An untagged reading only lends its velocity to the next one, so its text need not be shuffled.
+    slim = readings.withColumn("is_ball", is_ball()).withColumns(
+        {name: F.when(F.isnotnull("event"), F.col(name)) for name in IDENTITY_COLUMNS}
     )
-    merged = _merge_readings(wanted, [*TRAJECTORY, "phase", "ball_frame"], coherent)
-    on_ball_row, same_frame = F.col("ball_frame").isNotNull(), Window.partitionBy(*PLAY, "frame")
+    placed = slim if oversized else slim.repartition(*PLAY)
+    moving = with_motion(placed, [*TRAJECTORY, "is_ball"], oversized) if motion else placed
+    return moving.where(on_ball_row | tagged).withColumns(
+        {"phase": F.when(~on_ball_row, phase_name(phases)), "frame": F.col("frame_id")}
+    )
+
+
+def _players_with_ball(readings: DataFrame) -> DataFrame:
+    """Hand the ball's position to the players of its frame, and drop the ball's own rows."""
+    on_ball_row, same_frame = F.col("is_ball"), Window.partitionBy(*PLAY, "frame")
     shared = {f"ball_{axis}": F.min(F.when(on_ball_row, F.col(axis))).over(same_frame) for axis in "xy"}
-    return merged.withColumns({**shared, "ball_seen": F.bool_or(on_ball_row).over(same_frame)}).where(~on_ball_row)
+    return readings.withColumns({**shared, "ball_seen": F.bool_or(on_ball_row).over(same_frame)}).where(~on_ball_row)
 
 
-def _merge_readings(readings: DataFrame, keys: Sequence[str], coherent: bool) -> DataFrame:
-    framed = readings.withColumn("frame", F.col("frame_id"))
-    columns = [name for name in [*IDENTITY_COLUMNS, *STATE_COLUMNS] if name in framed.columns]
-    groups, count = framed.groupBy(*keys), F.count("*").alias("tagged_rows")
+def _merged(readings: DataFrame, keys: Sequence[str], state: Sequence[str], coherent: bool) -> DataFrame:
+    columns, count = [*IDENTITY_COLUMNS, *state], F.count("*").alias("tagged_rows")
     if not coherent:
-        return groups.agg(*least_of_each(columns), count)
+        return readings.groupBy(*keys).agg(*least_of_each(columns), count)
 
     # Of identical readings only the first can have accelerated: the others follow a copy of themselves.
-    follows_copy = [(F.col("accel_x") == 0) & (F.col("accel_y") == 0)] if "accel_x" in columns else []
+    follows_copy = [F.expr("accel_x = 0 AND accel_y = 0")] if "accel_x" in state else []
     first = F.min_by(F.struct(*columns), F.struct(*READING_ORDER, *follows_copy))
-    return groups.agg(first.alias("first"), count).select(*keys, "first.*", "tagged_rows")
-
-
-def _tags(phases: Phases) -> list[str]:
-    return [tag for tags in phases.values() for tag in tags]
+    return readings.groupBy(*keys).agg(first.alias("first"), count).select(*keys, "first.*", "tagged_rows")

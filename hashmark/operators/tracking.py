@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.conventions import BALL_NAME, FRAME, TRAJECTORY
-from hashmark.functions.motion import acceleration, velocity
+from hashmark.functions.motion import Vector, acceleration, velocity
 from hashmark.operators.ordered import with_previous
 from hashmark.operators.relational import least_of_each
 from hashmark.operators.skew import by_play_size
@@ -32,25 +32,31 @@ def is_identified_player() -> Column:
     return is_player() & F.col("nfl_id").isNotNull()
 
 
-def named_readings(tracking: DataFrame, motion: bool = True) -> DataFrame:
-    """The readings of the players and the ball, partitioned by play; with `motion`, velocity and acceleration too.
+def kinematics(tracking: DataFrame) -> DataFrame:
+    """Every player reading with its velocity, the previous reading's velocity, and its acceleration.
 
-    Without `motion` no reading depends on another, so a later filter on tags reaches the scan.
+    Repeated readings stay. Acceleration takes consecutive readings as one frame apart, also across gaps.
     """
 
-    def derive(rows: DataFrame, oversized: bool) -> DataFrame:
-        named = rows.where(F.col("display_name").isNotNull())
-        return _with_motion(named, oversized) if motion else named
+    def derive(readings: DataFrame, oversized: bool) -> DataFrame:
+        return with_motion(readings.where(is_player()), TRAJECTORY, oversized)
 
-    return by_play_size(tracking, derive)
+    return by_play_size(tracking, derive).select(*KINEMATICS_COLUMNS)
 
 
-def kinematics(tracking: DataFrame) -> DataFrame:
-    """Every player reading with its velocity, the previous reading's velocity, and its acceleration.
+def with_motion(readings: DataFrame, trajectory: Sequence[str], oversized: bool) -> DataFrame:
+    """Add velocity, lagged velocity and acceleration along the trajectories that the given columns identify."""
+    # Carrying speed and heading through the sort leaves the trigonometry to the rows that later filters keep.
+    lagged = with_previous(readings, trajectory, READING_ORDER, ["speed", "direction"], oversized)
+    moving = with_velocity(with_velocity(lagged), prefix="lag_")
+    now, before = Vector.named("velocity_"), Vector.named("lag_velocity_")
+    return moving.withColumns({"accel_x": acceleration(now.x, before.x), "accel_y": acceleration(now.y, before.y)})
 
-    Repeated readings stay. Acceleration takes consecutive readings as one frame apart, also across gaps.
-    """
-    return named_readings(tracking).where(~F.col("is_ball")).select(*KINEMATICS_COLUMNS)
+
+def with_velocity(readings: DataFrame, prefix: str = "") -> DataFrame:
+    """Add `velocity_x` and `velocity_y` from `speed` and `direction`, all four under the same prefix."""
+    vector = velocity(F.col(f"{prefix}speed"), F.col(f"{prefix}direction"))
+    return readings.withColumns({f"{prefix}velocity_x": vector.x, f"{prefix}velocity_y": vector.y})
 
 
 def ball_positions(tracking: DataFrame) -> DataFrame:
@@ -61,15 +67,3 @@ def ball_positions(tracking: DataFrame) -> DataFrame:
 def player_frames(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per identified player and frame. Repeated readings give each column's least value."""
     return readings.where(is_identified_player()).groupBy(*FRAME, "nfl_id").agg(*least_of_each(columns))
-
-
-def _with_motion(readings: DataFrame, oversized: bool) -> DataFrame:
-    # Carrying speed and heading through the sort leaves the trigonometry to the rows that later filters keep.
-    marked = readings.withColumn("is_ball", is_ball())
-    lagged = with_previous(marked, [*TRAJECTORY, "is_ball"], READING_ORDER, ["speed", "direction"], oversized)
-    now = velocity(F.col("speed"), F.col("direction"))
-    before = velocity(F.col("lag_speed"), F.col("lag_direction"))
-    velocities = {"velocity_x": now.x, "velocity_y": now.y, "lag_velocity_x": before.x, "lag_velocity_y": before.y}
-    return lagged.withColumns(velocities).withColumns(
-        {f"accel_{axis}": acceleration(F.col(f"velocity_{axis}"), F.col(f"lag_velocity_{axis}")) for axis in "xy"}
-    )

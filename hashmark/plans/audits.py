@@ -14,7 +14,7 @@ from hashmark.operators.ordered import with_previous
 from hashmark.operators.relational import one_row_each, record, union_labelled
 from hashmark.operators.skew import by_play_size
 from hashmark.operators.snapshots import aligned_snapshots
-from hashmark.operators.tracking import is_identified_player, named_readings
+from hashmark.operators.tracking import is_identified_player
 from hashmark.plans.passes import ATTEMPT_PHASES
 from hashmark.sources.specs import TableSpec
 from hashmark.sources.tables import RawTables
@@ -89,12 +89,11 @@ def trajectory_gaps(tracking: DataFrame) -> DataFrame:
 def pass_attrition(tables: RawTables) -> DataFrame:
     """For every thrown pass, the first step at which it drops out of `expected_completion`, or `kept`."""
     attempts = pass_attempts(tables.plays).select(*PLAY, "personnel_offense", F.lit(True).alias("attempted"))
-    readings = named_readings(tables.tracking, motion=False)
     known = roster(tables.players).select("nfl_id", "position", F.lit(True).alias("rostered"))
     lined_up = F.col("ball_seen") & F.col("rostered")
     facing = attack_by_quarterback(F.col("position"), F.col("snap_direction"))
     participants = (
-        aligned_snapshots(readings, ATTEMPT_PHASES)
+        aligned_snapshots(tables.tracking, attempts, ATTEMPT_PHASES, motion=False)
         .join(known, "nfl_id", "left")
         .groupBy(*PLAY)
         .agg(

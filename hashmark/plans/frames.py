@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.conventions import FRAME, PLAY, TRAJECTORY
@@ -10,7 +10,7 @@ from hashmark.functions.geometry import convex_hull, nearest_opponents
 from hashmark.functions.motion import Vector, seconds_between, yards_between
 from hashmark.functions.orientation import yards_downfield
 from hashmark.operators.ordered import with_previous, with_running_sums
-from hashmark.operators.relational import least_of_each, record
+from hashmark.operators.relational import least_of_each
 from hashmark.operators.skew import by_play_size, join_lookup, max_group_rows
 from hashmark.operators.tracking import is_ball, is_player, player_frames
 from hashmark.plans.completion import RUSH_RADII, counts_within
@@ -23,15 +23,15 @@ def frame_separation(tracking: DataFrame, radius: int = 3) -> DataFrame:
     No pairs are formed: each frame is searched in place. A frame too crowded for one task is searched in tiles
     of one part of each team, and the tiles' answers are combined.
     """
-    nearby, is_home = f"opponents_{radius}yd", F.col("team") == "home"
+    nearby = f"opponents_{radius}yd"
 
     def search(players: DataFrame, tile: Sequence[str]) -> DataFrame:
-        player = record(id=F.col("nfl_id"), home=is_home, x=F.col("x"), y=F.col("y"))
+        player = F.struct(F.col("nfl_id").alias("id"), "home", "x", "y")
         frames = players.groupBy(*FRAME, *tile).agg(F.collect_list(player).alias("players"))
         return frames.select(*FRAME, F.inline(nearest_opponents(F.col("players"), radius))).select(
             *FRAME,
             F.col("id").alias("nfl_id"),
-            F.when(F.col("home"), "home").otherwise("away").alias("team"),
+            _team_name(),
             F.col("opponent_id").alias("opponent_nfl_id"),
             F.col("distance").alias("separation"),
             F.col("within_radius").alias(nearby),
@@ -42,7 +42,7 @@ def frame_separation(tracking: DataFrame, radius: int = 3) -> DataFrame:
         if not oversized:
             return search(players, [])
         tiled = _in_parts(players).withColumn("against", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        tile = F.when(is_home, F.array("part", "against")).otherwise(F.array("against", "part"))
+        tile = F.when(F.col("home"), F.array("part", "against")).otherwise(F.array("against", "part"))
         return (
             search(tiled.withColumn("tile", tile), ["tile"])
             .groupBy(*FRAME, "nfl_id", "team")
@@ -61,7 +61,7 @@ def frame_team_hulls(tracking: DataFrame) -> DataFrame:
 
     In a frame too crowded for one task, parts of the team are first reduced to the corners of their own hulls.
     """
-    team = [*FRAME, "team"]
+    team = [*FRAME, "home"]
 
     def gather(readings: DataFrame, oversized: bool) -> DataFrame:
         players = _located_players(readings)
@@ -77,7 +77,8 @@ def frame_team_hulls(tracking: DataFrame) -> DataFrame:
 
     shapes = by_play_size(tracking, gather).withColumn("hull", convex_hull(F.col("points")))
     return shapes.select(
-        *team,
+        *FRAME,
+        _team_name(),
         "player_count",
         *[(F.array_max(f"points.{axis}") - F.array_min(f"points.{axis}")).alias(f"{axis}_diff") for axis in "xy"],
         F.col("hull.area").alias("hull_area"),
@@ -148,9 +149,15 @@ def oriented_routes(runners: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def _located_players(readings: DataFrame) -> DataFrame:
-    """One row per frame and player of either team whose position is known."""
-    merged = player_frames(readings, ["x", "y", "team"])
-    return merged.dropna(subset=["x", "y"]).where(F.col("team").isin("home", "away"))
+    """One row per frame and player of either team whose position is known, and whether that team is `home`."""
+    # Numbers merge by hashing, where text needs a sort. This rank orders like the text: `away` is 1 and `home` is 3.
+    rank = F.expr("int(team >= 'away') + int(team > 'away') + int(team >= 'home') + int(team > 'home')")
+    merged = player_frames(readings.withColumn("team_rank", rank), ["x", "y", "team_rank"])
+    return merged.dropna(subset=["x", "y"]).where("team_rank IN (1, 3)").withColumn("home", F.col("team_rank") == 3)
+
+
+def _team_name() -> Column:
+    return F.when(F.col("home"), "home").otherwise("away").alias("team")
 
 
 def _in_parts(players: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from hashmark.functions.roles import player_side
 from hashmark.functions.situation import play_key
 from hashmark.operators.dimensions import EPA_COLUMNS, ROSTER_COLUMNS, play_epa, roster
 from hashmark.operators.snapshots import Phases, aligned_snapshots
-from hashmark.operators.tracking import named_readings
 from hashmark.sources.tables import RawTables
 
 
@@ -18,14 +17,12 @@ def line_up(
     """Line up the snapshots of each player on `plays` with the game, the roster and the feed's EPA.
 
     A player drops out without a snapshot in every phase, a ball reading in each of those frames, a game or a
-    roster entry. Missing EPA is null. Without `motion`, velocity and acceleration are left out, and only tagged
-    frames and the ball are shuffled.
+    roster entry. Missing EPA is null. `motion` and `coherent` are as in `aligned_snapshots`.
 
     No side is forced to broadcast: games and plays grow with the data, so Spark decides from their sizes. Games
     are joined at the grain of plays, which keeps a large game's player rows from meeting in one task.
     """
-    readings = named_readings(tables.tracking, motion).join(plays.select(*PLAY), PLAY, "left_semi")
-    players = aligned_snapshots(readings, phases, coherent).where("ball_seen").drop("ball_seen")
+    players = aligned_snapshots(tables.tracking, plays, phases, motion, coherent).where("ball_seen").drop("ball_seen")
     context = plays.join(tables.games, "game_id")
     lined_up = (
         players.join(context, PLAY)

@@ -1,9 +1,11 @@
 """Tables in a catalog database: created once, then replaced whole."""
 
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from hashmark.sources.folders import Folder, scratch_folder
 
@@ -12,23 +14,31 @@ class MissingTableError(LookupError):
     """A write was aimed at a table that has not been created."""
 
 
+class Buckets(NamedTuple):
+    """How a table's rows are divided among its files."""
+
+    count: int
+    keys: Sequence[str]
+
+
 class Database:
     """A database of the session's catalog, created at `location` if it is missing.
 
-    Tables are Parquet folders below that location. They are registered with their path, so a session whose catalog
+    Tables are stored as `<location>/<table>.parquet` and registered with that path, so a session whose catalog
     starts out empty finds the rows of earlier runs again.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark, self.name = spark, name
-        at_location = f"LOCATION {_sql_string(Folder(spark, location).path)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_sql_string(name)}) {at_location}")
-        (described,) = spark.sql(f"DESCRIBE DATABASE IDENTIFIER({_sql_string(name)})").where("info_name = 'Location'").collect()
-        self.folder = Folder(spark, described.info_value)
+        wanted = Folder(spark, location).path if location else None
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}" + (f" LOCATION {_quoted(wanted)}" if wanted else ""))
+        self.folder = Folder(spark, dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())["Location"])
+        if wanted not in (None, self.folder.path):
+            raise ValueError(f"The database {name} already lies at {self.folder.path}, not at {wanted}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Database":
-        """A new database in the shared scratch space, which lasts until the application ends."""
+        """A new database in the shared scratch space, whose files last until the application ends."""
         return cls(spark, f"hashmark_{label}_{uuid.uuid4().hex}", scratch_folder(spark, label))
 
     def has_table(self, table: str) -> bool:
@@ -37,30 +47,38 @@ class Database:
     def table(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.name}.{table}")
 
-    def create_table(self, table: str, schema: StructType) -> bool:
-        """Create a table unless it exists, and say whether it was missing.
+    def create_table(self, table: str, schema: StructType, buckets: Buckets | None = None) -> bool:
+        """Create a table unless it exists, and say whether it was missing. Every column accepts nulls.
 
-        A folder that holds someone else's files is never adopted, since replacing the table would destroy them.
+        A marker beside the folder records that it belongs to the table. A folder with anyone else's files in it is
+        never adopted, since replacing the table would destroy them.
         """
         if self.has_table(table):
             return False
-        folder, claim = Folder(self.spark, f"{self.folder.path}/{table}"), f"_{table}.table"
-        is_new = not self.folder.contains(claim)
-        if is_new and folder.glob("*"):
-            raise FileExistsError(f"{folder.path} is not empty and does not belong to the table {self.name}.{table}.")
-        self.folder.touch(claim)
+        folder = Folder(self.spark, f"{self.folder.path}/{table}.parquet")
+        marker = f"_{table}.{buckets.count}-buckets.table" if buckets else f"_{table}.table"
+        is_new = not self.folder.contains(marker)
+        if is_new and not folder.is_vacant():
+            raise FileExistsError(f"{folder.path} was not written as the table {self.name}.{table} with this layout.")
+        self.folder.touch(marker)
         folder.create()
-        self.spark.catalog.createTable(f"{self.name}.{table}", path=folder.path, source="parquet", schema=schema)
+        layout = f"CLUSTERED BY ({', '.join(buckets.keys)}) INTO {buckets.count} BUCKETS" if buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE {_identifier(f'{self.name}.{table}')} ({', '.join(map(_column_definition, schema))}) "
+            f"USING parquet {layout} LOCATION {_quoted(folder.path)}"
+        )
         return is_new
 
-    def require_table(self, table: str) -> None:
-        if not self.has_table(table):
-            raise MissingTableError(f"The table {self.name}.{table} must be created before it is loaded.")
-
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of an existing table, matching columns by name, and read it back."""
-        self.require_table(table)
-        rows.select(*self.table(table).columns).write.insertInto(f"{self.name}.{table}", overwrite=True)
+        name = f"{self.name}.{table}"
+        if not self.has_table(table):
+            raise MissingTableError(f"The table {name} must be created before it is loaded.")
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect()}
+        if "Num Buckets" in details:
+            # Otherwise every task would write a file into every bucket.
+            rows = rows.repartition(int(details["Num Buckets"]), *details["Bucket Columns"].strip("[]").split(", "))
+        rows.select(*self.table(table).columns).write.insertInto(name, overwrite=True)
         return self.table(table)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
@@ -69,5 +87,14 @@ class Database:
         return self.replace(table, rows)
 
 
-def _sql_string(text: str) -> str:
+def _column_definition(field: StructField) -> str:
+    comment = f" COMMENT {_quoted(field.metadata['comment'])}" if "comment" in field.metadata else ""
+    return f"`{field.name}` {field.dataType.simpleString()}{comment}"
+
+
+def _identifier(name: str) -> str:
+    return f"IDENTIFIER({_quoted(name)})"
+
+
+def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -29,6 +29,10 @@ class Folder:
         if temporary:
             self._files.deleteOnExit(self._location)
 
+    def is_vacant(self) -> bool:
+        """Whether there is nothing at the path, or only an empty folder."""
+        return not (self._files.exists(self._location) and self._files.listStatusIterator(self._location).hasNext())
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._location, name))
 

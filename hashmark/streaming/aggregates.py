@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashmark.conventions import TRAJECTORY
-from hashmark.functions.motion import velocity
-from hashmark.operators.snapshots import event_snapshots
-from hashmark.operators.tracking import is_identified_player
+from hashmark.operators.relational import least_of_each
+from hashmark.operators.snapshots import is_tagged, phase_name
+from hashmark.operators.tracking import is_identified_player, with_velocity
 from hashmark.sources.incremental import KeyedTable
 from hashmark.streaming.runner import start_stream
 
@@ -20,10 +20,16 @@ def maintain_event_snapshots(readings: DataFrame, table: KeyedTable, interval: s
 
     They carry no acceleration, which depends on untagged readings too.
     """
-    motion = velocity(F.col("speed"), F.col("direction"))
-    snapshots = event_snapshots(readings.withColumns({"velocity_x": motion.x, "velocity_y": motion.y}))
-    columns = "tagged_rows frame time x y speed direction velocity_x velocity_y".split()
-    return _upsert_changes(snapshots.select(*SNAPSHOT_KEYS, *columns), table, interval)
+    snapshots = (
+        with_velocity(readings.where(is_identified_player() & is_tagged()))
+        .groupBy(*TRAJECTORY, phase_name().alias("phase"))
+        .agg(
+            F.count("*").alias("tagged_rows"),
+            F.min("frame_id").alias("frame"),
+            *least_of_each(["time", "x", "y", "speed", "direction", "velocity_x", "velocity_y"]),
+        )
+    )
+    return _upsert_changes(snapshots, table, interval)
 
 
 def maintain_player_load(
