@@ -46,7 +46,9 @@ LEAST_CHANCE = 1e-6
 
 def model_plays(geometry: DataFrame) -> DataFrame:
     """The key, label and features of the `receiver_geometry` rows in which every feature is known."""
-    return geometry.select(*PLAY, LABEL, *GEOMETRY_FEATURES).dropna(subset=GEOMETRY_FEATURES)
+    # A hull always has an area, and testing for one would make Spark compute every hull twice.
+    may_be_unknown = [name for name in GEOMETRY_FEATURES if name != "pass_coord_area"]
+    return geometry.select(*PLAY, LABEL, *GEOMETRY_FEATURES).dropna(subset=may_be_unknown)
 
 
 def find_model_plays(tables: RawTables) -> DataFrame:
