@@ -32,6 +32,7 @@ OPTIONS = {
     "--tracking-buckets": {"type": int, "default": 0, "help": "store tracking in this many buckets by play"},
     "--save-as": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--model-path": {"required": True, "help": "folder of the saved model"},
+    "--table": {"required": True, "help": "folder of one incrementally updated table"},
     "--store": {"required": True, "help": "folder of the incrementally updated tables"},
 }
 
@@ -66,7 +67,8 @@ def _create_tables(spark: SparkSession, options: Namespace) -> None:
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the five raw tables with a delivery, and report the rows with null required fields."""
     delivery = _delivery(spark, options)
-    return loading.load_report(delivery, loading.load_all(delivery, _database(spark, options), options.tracking_buckets))
+    loaded = loading.load_all(delivery, _database(spark, options), options.tracking_buckets)
+    return loading.load_report(delivery, loaded)
 
 
 def _features(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -112,12 +114,18 @@ def _update_store(spark: SparkSession, options: Namespace) -> DataFrame:
     return loading.set_aside_report(loaded)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Fold the changes of an upserted table into a new snapshot, and list the folders that are then superseded."""
+    print(*KeyedTable(spark, options.table, options.keys).compact(), sep="\n")
+
+
 def _stream_files(spark: SparkSession, options: Namespace) -> None:
     """Append the tracking CSV files that land below a location to a table, each exactly once."""
     manifest = _read_listing(spark, options.manifest, "--manifest")
     spec = read_specs(_read_listing(spark, options.specs, "--specs"))["tracking"]
     table = AppendTable(spark, options.table)
-    ingest.ingest_csv_files(options.landing, manifest, spec, table, options.files_per_batch, options.every).awaitTermination()
+    stream = ingest.ingest_csv_files(options.landing, manifest, spec, table, options.files_per_batch, options.every)
+    stream.awaitTermination()
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -144,7 +152,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *options: str) -> ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for option in options:
             added.add_argument(option, **OPTIONS[option])
@@ -163,16 +172,16 @@ def _parser() -> ArgumentParser:
     command(_score, "--tables", "--model-path", *target)
     command(_fill_store, "--tables", "--store")
     command(_update_store, *delivery, "--store")
+    command(_compact, "--table").add_argument("--keys", nargs="+", required=True, help="the columns it is upserted by")
 
-    stream = command(_stream)
+    stream = command(_stream, "--table")
     jobs = ["distinct-readings", "kinematics", "event-snapshots", "player-load", "expected-completion"]
     stream.add_argument("job", choices=jobs)
     stream.add_argument("--tables", help="the other raw tables, which only expected-completion needs")
-    for streaming in (stream, command(_stream_files, "--manifest", "--specs")):
+    for streaming in (stream, command(_stream_files, "--table", "--manifest", "--specs")):
         streaming.add_argument("--landing", required=True, help="the folder to watch")
-        streaming.add_argument("--table", required=True, help="folder of the table and of the stream's progress")
         streaming.add_argument("--files-per-batch", type=int, default=ingest.FILES_PER_BATCH)
-        streaming.add_argument("--every", help='such as "30 seconds"; by default the stream stops once it has caught up')
+        streaming.add_argument("--every", help='such as "30 seconds"; without it, stop once caught up')
     return parser
 
 
@@ -191,8 +200,9 @@ def _tables(spark: SparkSession, options: Namespace) -> RawTables:
     if not options.tables:
         raise SystemExit("This needs --tables.")
     scheme, _, database = options.tables.partition(":")
-    tables = RawTables.in_database(spark, database) if scheme == "catalog" else RawTables.in_folder(spark, options.tables)
-    return loading.with_keys(tables)
+    if scheme == "catalog":
+        return loading.with_keys(RawTables.in_database(spark, database))
+    return loading.with_keys(RawTables.in_folder(spark, options.tables))
 
 
 def _read_listing(spark: SparkSession, path: str | None, option: str) -> DataFrame:

@@ -59,9 +59,9 @@ def positive_heading(heading: Column) -> Column:
     return F.when(heading < 0, heading + 360.0).otherwise(heading)
 
 
-def extrapolate(position: Column, speed: Column, accel: Column, seconds: Column, accel_factor: Column | float) -> Column:
+def extrapolate(start: Column, speed: Column, accel: Column, seconds: Column, accel_factor: Column | float) -> Column:
     """A coordinate after `seconds`. An `accel_factor` of 0.5 is uniform acceleration and 0 is constant velocity."""
-    return position + speed * seconds + accel * accel_factor * seconds * seconds
+    return start + speed * seconds + accel * accel_factor * seconds * seconds
 
 
 def heading_gap(a: Column, b: Column, wrap: bool = False) -> Column:

@@ -11,7 +11,7 @@ from hashmark.operators.relational import union_labelled
 from hashmark.session import run_concurrently, small_table
 from hashmark.sources.catalog import Buckets, Database
 from hashmark.sources.delivery import Delivery
-from hashmark.sources.specs import TableSpec
+from hashmark.sources.specs import OPTIONAL, REQUIRED, TableSpec
 from hashmark.sources.tables import RAW_TABLE_NAMES, RawTables
 
 
@@ -31,9 +31,12 @@ def describe_tables(database: Database, specs: Mapping[str, TableSpec], created:
     columns = []
     for name, table in tables.items():
         for number, field in enumerate(table.schema, start=1):
-            required = field.name in specs[name].required
+            # A table that was created elsewhere has no record of being required, so its declaration stands in.
+            recorded = field.metadata.get("comment")
+            required = recorded == REQUIRED if recorded in (REQUIRED, OPTIONAL) else field.name in specs[name].required
             columns.append((name, field.name, number, field.dataType.simpleString(), required, name in created))
-    schema = "table_name string, column_name string, column_no bigint, spark_type string, is_required boolean, created boolean"
+    schema = """table_name string, column_name string, column_no bigint, spark_type string,
+        is_required boolean, created boolean"""
     sizes = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
     return small_table(database.spark, columns, schema).join(union_labelled(sizes, "table_name"), "table_name")
 

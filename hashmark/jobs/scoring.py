@@ -22,4 +22,5 @@ def train_model(tables: RawTables, path: str, model: str = "logistic") -> bool:
 def score_plays(tables: RawTables, model_path: str | None, database: Database) -> DataFrame:
     """Replace `completion_scores` with a saved model's chance for every model play; null without a model."""
     model = PipelineModel.load(model_path) if model_path else None
-    return database.save("completion_scores", score(model, find_model_plays(tables)).select(*PLAY, LABEL, "probability"))
+    scored = score(model, find_model_plays(tables))
+    return database.save("completion_scores", scored.select(*PLAY, LABEL, "probability"))

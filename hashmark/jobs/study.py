@@ -131,7 +131,8 @@ def _section(
     """A row for each of `subjects`, with figures aggregated per `subject` from the first of `tables`."""
     measure, value = headline
     listed = [(kind, name, ", ".join(tables), measure) for name in subjects]
-    figures = database.table(tables[0]).groupBy(subject.alias("subject")).agg(plays.alias("plays"), value.alias("value"))
+    by_subject = database.table(tables[0]).groupBy(subject.alias("subject"))
+    figures = by_subject.agg(plays.alias("plays"), value.alias("value"))
     return (
         small_table(database.spark, listed, "kind string, subject string, tables string, measure string")
         .join(figures, "subject", "left")

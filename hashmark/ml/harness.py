@@ -39,8 +39,8 @@ class Recipe:
 
     def fit(self, training: DataFrame, scale_from: DataFrame | None = None) -> PipelineModel | None:
         """Fit the whole pipeline, or give None if the rows lack a class. The scaler may learn from other rows."""
-        row_count, classes = training.agg(F.count("*"), F.max(self.label) - F.min(self.label) + 1).first()
-        if classes != 2:
+        row_count, has_both_classes = training.agg(F.count("*"), F.min(self.label) < F.max(self.label)).first()
+        if not has_both_classes:
             return None
         stages = [VectorAssembler(inputCols=list(self.features), outputCol="_assembled")]
         if self.scaler is not None:
@@ -84,7 +84,8 @@ class Evaluation:
         weights = [0.0, *(None for _ in features)]
         if self.model is not None:
             weights = [self.model.stages[-1].intercept, *self.model.stages[-1].coefficients.toArray().tolist()]
-        return small_table(self.scored.sparkSession, zip(["intercept", *features], weights), "term string, weight double")
+        terms = zip(["intercept", *features], weights)
+        return small_table(self.scored.sparkSession, terms, "term string, weight double")
 
     def reports(self) -> dict[str, DataFrame]:
         """All reports on the held-out rows, by name."""
@@ -103,7 +104,7 @@ def train_and_evaluate(
 ) -> Evaluation:
     """Fit on all but a held-out share of the complete rows, and score them all. `rows` is read several times.
 
-    By default the scaler sees the held-out rows' features, though never their labels; `scale_on="train"` hides those too.
+    Held-out labels never reach the fit. The scaler does see the held-out features, unless `scale_on` is "train".
     """
     if scale_on not in ("all", "train"):
         raise ValueError(f"scale_on must be 'all' or 'train', not {scale_on!r}.")
@@ -143,7 +144,11 @@ def held_out_by_model(evaluations: Mapping[str, Evaluation]) -> DataFrame:
 def compare(evaluations: Mapping[str, Evaluation]) -> DataFrame:
     """One row of held-out results per model. A model that could not be fitted has only its row counts."""
     is_test = F.col("is_test")
-    sizes = F.count("*").alias("total_rows"), F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("test_rows")
+    sizes = [
+        F.count("*").alias("total_rows"),
+        F.count_if(~is_test).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
+    ]
     held_out = held_out_by_model(evaluations)
     ranking = metrics.Ranking(held_out, ["model"])
     roc_area = ranking.roc_areas().where(F.col("curve") == "class_1").select("model", F.col("area").alias("roc_area"))
@@ -151,6 +156,6 @@ def compare(evaluations: Mapping[str, Evaluation]) -> DataFrame:
         union_labelled({name: evaluation.scored.agg(*sizes) for name, evaluation in evaluations.items()}, "model")
         .join(metrics.decision_summary(held_out, ["model"]), "model", "left")
         .join(roc_area, "model", "left")
-        .join(ranking.average_precision().drop("curve"), "model", "left")
+        .join(ranking.average_precision(), "model", "left")
         .withColumn("average_precision", F.when(F.col("roc_area").isNotNull(), F.col("average_precision")))
     )

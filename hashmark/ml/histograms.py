@@ -15,13 +15,13 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.numeric import equal_width_bin
+from hashmark.operators.partials import reduce_to_array
 from hashmark.operators.relational import one_row_each, record
 from hashmark.session import ship_with_tasks
 from hashmark.sources.folders import held
@@ -75,7 +75,8 @@ class JointHistogram:
         cubes = {}
         for members, cube in self.cubes.items():
             if feature in members:
-                cubes[members] = cube * factors.reshape(len(factors), *(-1 if member == feature else 1 for member in members))
+                along_feature = [-1 if member == feature else 1 for member in members]
+                cubes[members] = cube * factors.reshape(len(factors), *along_feature)
         return JointHistogram(self.feature_count, cubes)
 
 
@@ -99,31 +100,22 @@ class Cells:
         """
         feature_count, bins = len(self.thresholds), max(map(len, self.thresholds)) + 1
         sets = _feature_sets(feature_count, bins, MAX_JOINT_BINS // group_count)
-        shape = (group_count, len(sets), *(bins for _ in sets[0]))
-        names = [f"sum_{index}" for index, _ in enumerate(statistics(*np.ones((3, 1))))]
-
-        def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(names), math.prod(shape)))
-            for batch in batches:
-                *binned, positives, negatives = (column.to_numpy() for column in batch.columns)
-                group = np.broadcast_to(tree_values(groups, binned), len(batch))
-                values = np.array(statistics(summed_values(trees, binned), positives, negatives)) * (group >= 0)
-                for index, members in enumerate(sets):
-                    slots = np.ravel_multi_index((group, index, *(binned[member] for member in members)), shape, "clip")
-                    for total, value in zip(sums, values):
-                        np.add.at(total, slots, value)
-            used = np.flatnonzero(sums.any(axis=0))
-            yield pa.record_batch([used, *sums[:, used]], ["slot", *names])
-
-        schema = ", ".join(["slot bigint", *(f"{name} double" for name in names)])
-        slots, *totals = self.table.mapInArrow(accumulate, schema).groupBy("slot").sum(*names).toArrow().columns
-        dense = np.zeros((len(names), math.prod(shape)))
-        dense[:, slots.to_numpy()] = totals
-        cubes = dense.reshape(len(names), *shape)
-        return [
-            JointHistogram(feature_count, {members: cubes[:, group, index] for index, members in enumerate(sets)})
-            for group in range(group_count)
-        ]
+        statistic_count = len(statistics(*np.ones((3, 1))))
+
+        def add_cells(sums: np.ndarray, cells: list[np.ndarray]) -> None:
+            *binned, positives, negatives = cells
+            values = np.array(statistics(summed_values(trees, binned), positives, negatives))
+            group_of_cell = np.broadcast_to(tree_values(groups, binned), len(positives))
+            for group, cubes in enumerate(sums):
+                chosen = np.flatnonzero(group_of_cell == group)
+                for members, cube in zip(sets, cubes):
+                    slots = np.ravel_multi_index([binned[feature][chosen] for feature in members], cube.shape[1:])
+                    for totals, value in zip(cube, values):
+                        np.add.at(totals.ravel(), slots, value[chosen])
+
+        shape = (group_count, len(sets), statistic_count, *(bins for _ in sets[0]))
+        by_group = reduce_to_array(self.table, shape, add_cells)
+        return [JointHistogram(feature_count, dict(zip(sets, cubes))) for cubes in by_group]
 
     def on_raw_values(self, tree: Tree) -> Tree:
         """Restate a tree over bin numbers as one over feature values."""
@@ -138,7 +130,8 @@ def binned_cells(dataset: DataFrame, features: str, label: str, bins: int) -> It
     """Bin a vector column by its quantiles and count the 0/1 labels of each combination of bins."""
     vector = vector_to_array(F.col(features))
     names = [f"value_{index}" for index in range(dataset.select(F.size(vector)).first()[0])]
-    rows = dataset.select((F.col(label) == 1).alias("positive"), *[vector[i].alias(name) for i, name in enumerate(names)])
+    values = [vector[index].alias(name) for index, name in enumerate(names)]
+    rows = dataset.select((F.col(label) == 1).alias("positive"), *values)
     thresholds = _quantile_thresholds(rows, names, bins)
     bucketizer = Bucketizer(
         splitsArray=[[-math.inf, *cuts, math.inf] for cuts in thresholds],

@@ -1,6 +1,6 @@
 """Exact evaluation of any table with a 0/1 `label` and a `score`, optionally per group of the columns `by`.
 
-Curves keep every distinct score. Their running counts are computed in slices, so no task sees a whole curve.
+Curves keep every distinct score. A long curve's running counts are computed in slices, so no task sees all of it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.numeric import ratio_or_zero, rounded
 from hashmark.operators.ordered import with_running_sums
 from hashmark.operators.relational import one_row_each, record
-from hashmark.operators.skew import broadcast_if_small
+from hashmark.operators.skew import max_group_rows
 
 DECISION_THRESHOLD = 0.5
 CLASSES = (0, 1)
@@ -50,7 +50,8 @@ class Ranking:
     """Scored rows counted per distinct score, highest first. All curves and areas derive from this one table."""
 
     def __init__(self, scored: DataFrame, by: Sequence[str] = ()):
-        self._by = list(by)
+        self._by, self._curve = list(by), [*by, "curve"]
+        self._sliced = scored.count() > max_group_rows(scored)
         score, ones, zeros = F.col("score"), F.col("ones"), F.col("zeros")
         per_score = _usable(scored).groupBy(*by, "score").agg(
             F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")
@@ -66,12 +67,11 @@ class Ranking:
         ]
         points = (
             per_score.select(*by, one_row_each(entries))
-            .groupBy(*by, "curve", "threshold")
+            .groupBy(*self._curve, "threshold")
             .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
             .withColumns({"descending": -F.col("threshold"), "points": F.lit(1)})
         )
-        counted = with_running_sums(points, [*by, "curve"], ["descending"], ["points", "positives", "negatives"], True)
-        self._points = counted.withColumnsRenamed(
+        self._points = self._with_sums(points, ["points", "positives", "negatives"]).withColumnsRenamed(
             {"running_points": "point", "running_positives": "tp", "running_negatives": "fp"}
         )
 
@@ -95,19 +95,26 @@ class Ranking:
 
     def average_precision(self) -> DataFrame:
         """Each point's precision weighted by its rise in recall, which is not the trapezoid area."""
-        rise = F.try_divide("positives", "total_positives")
-        area = F.sum(rise * F.col("precision")).alias("average_precision")
-        return self._precision_points().groupBy(*self._by, "curve").agg(area)
+        return self._precision_points().groupBy(*self._by).agg(F.sum("gain").alias("average_precision"))
 
     def precision_recall_curve(self) -> DataFrame:
         """Precision and recall of class 1 at every distinct score, with the average precision on each row."""
-        points = self._precision_points().join(broadcast_if_small(self.average_precision()), [*self._by, "curve"])
-        recall = F.try_divide("tp", "total_positives").alias("recall")
-        return points.select(*self._by, "point", "threshold", "precision", recall, "average_precision")
+        points = self._with_sums(self._precision_points().fillna({"gain": 0.0}), ["gain"])
+        average = F.when(F.isnotnull("recall"), F.col("total_gain")).alias("average_precision")
+        return points.select(*self._by, "point", "threshold", "precision", "recall", average)
 
     def _precision_points(self) -> DataFrame:
         precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-        return self._points.where(F.col("curve") == "precision").withColumn("precision", precision)
+        return self._points.where(F.col("curve") == "precision").withColumns(
+            {
+                "precision": precision,
+                "recall": F.try_divide("tp", "total_positives"),
+                "gain": precision * F.try_divide("positives", "total_positives"),
+            }
+        )
+
+    def _with_sums(self, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return with_running_sums(points, self._curve, ["descending"], columns, self._sliced)
 
 
 def _usable(scored: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def pass_attempts(plays: DataFrame) -> DataFrame:
 
 def downfield_passes(plays: DataFrame) -> DataFrame:
     """Penalty-free passes beyond the line of scrimmage, on any down or try."""
-    return play_context(plays.where((F.col("pass_length") > 0) & F.col("pass_result").isNotNull() & ~F.col("is_penalty")))
+    downfield = (F.col("pass_length") > 0) & F.col("pass_result").isNotNull()
+    return play_context(plays.where(downfield & ~F.col("is_penalty")))
 
 
 def run_plays(plays: DataFrame) -> DataFrame:

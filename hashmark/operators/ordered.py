@@ -5,15 +5,19 @@ shuffle. Every slice gets its own window, and one summary row per slice carries
 Order columns sort ascending, nulls first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hashmark.sources.folders import materialize
 
 _SLICE = ["_group", "_slice"]
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], sliced: bool = False
@@ -44,34 +48,24 @@ def with_running_sums(
 
     The summed columns must not hold nulls.
     """
-
-    def sums_within(partition: Sequence[str], by: Sequence[str]) -> Mapping[str, F.Column]:
-        so_far = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        frames = {"running": so_far, "total": whole}
-        return {f"{kind}_{name}": F.sum(name).over(frame) for kind, frame in frames.items() for name in columns}
-
     if not sliced:
-        return rows.withColumns(sums_within(keys, order))
+        group = Window.partitionBy(*keys).orderBy(*order)
+        running = _sums("running", columns, group.rowsBetween(*_SO_FAR))
+        return rows.withColumns(running | _sums("total", columns, group.rowsBetween(*_WHOLE)))
 
     slices = _cut_into_slices(rows, keys, order)
-    across_slices = sums_within(["_group"], ["_slice"])
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        slices.groupBy(*_SLICE)
-        .agg(*[F.sum(name).alias(name) for name in columns])
-        .select(
-            *_SLICE,
-            F.struct(*[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in columns]).alias("_carried"),
-            *[across_slices[f"total_{name}"].alias(f"total_{name}") for name in columns],
-        )
-    )
-    in_slice = sums_within(_SLICE, order)
-    return slices.join(carried, _SLICE).select(
-        *rows.columns,
-        *[(F.col("_carried")[name] + in_slice[f"running_{name}"]).alias(f"running_{name}") for name in columns],
-        *[f"total_{name}" for name in columns],
-    )
+    across = Window.partitionBy("_group").orderBy("_slice")
+    earlier = _sums("_earlier", columns, across.rowsBetween(*_EARLIER))
+    totals = _sums("total", columns, across.rowsBetween(*_WHOLE))
+    per_slice = slices.groupBy(*_SLICE).agg(*[F.sum(name).alias(name) for name in columns])
+    carried = per_slice.withColumns(earlier | totals).drop(*columns)
+    within = Window.partitionBy(*_SLICE).orderBy(*order).rowsBetween(*_SO_FAR)
+    running = {f"running_{name}": F.zeroifnull(f"_earlier_{name}") + F.sum(name).over(within) for name in columns}
+    return slices.join(carried, _SLICE).withColumns(running).select(*rows.columns, *running, *totals)
+
+
+def _sums(prefix: str, columns: Sequence[str], frame: WindowSpec) -> dict[str, Column]:
+    return {f"{prefix}_{name}": F.sum(name).over(frame) for name in columns}
 
 
 def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

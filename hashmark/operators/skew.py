@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hashmark.conventions import PLAY
 from hashmark.session import small_table
+from hashmark.sources.folders import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.hashmark.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -55,7 +56,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salted:
     return rows.withColumn("_salt", F.spark_partition_id() % salts).join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table and mark it for broadcast; beyond `max_rows`, leave it to a shuffle join."""
-    rows = lookup.limit(max_rows + 1).collect()
-    return lookup if len(rows) > max_rows else F.broadcast(small_table(lookup.sparkSession, rows, lookup.schema))
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a narrow lookup table before a join, and mark it for broadcast if it proves to have few rows.
+
+    Spark's estimate for an aggregate is far too high, and it would start to shuffle the large side. A lookup with
+    many rows is written out instead: only a join between plain tables lets adaptive execution split a hot key.
+    """
+    rows = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_BROADCAST_ROWS:
+        return materialize(lookup, "lookup")
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))

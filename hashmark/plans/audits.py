@@ -11,7 +11,7 @@ from hashmark.functions.orientation import attack_by_quarterback
 from hashmark.functions.situation import personnel_type
 from hashmark.operators.dimensions import is_thrown, pass_attempts, play_epa, roster
 from hashmark.operators.ordered import with_previous
-from hashmark.operators.relational import one_row_each, record, union_labelled
+from hashmark.operators.relational import record, union_labelled
 from hashmark.operators.skew import by_play_size
 from hashmark.operators.snapshots import aligned_snapshots
 from hashmark.operators.tracking import is_identified_player
@@ -103,8 +103,9 @@ def pass_attrition(tables: RawTables) -> DataFrame:
             F.count_if(lined_up & facing.isNotNull()).alias("quarterbacks"),
         )
     )
-    evidence = tables.plays.where(is_thrown()).select(*PLAY).distinct()
-    evidence = evidence.join(tables.games.groupBy("game_id").agg(F.count("*").alias("games")), "game_id", "left")
+    thrown = tables.plays.where(is_thrown()).select(*PLAY).distinct()
+    games = tables.games.select("game_id", F.lit(True).alias("listed"))
+    evidence = thrown.join(games, "game_id", "left").groupBy(*PLAY).agg(F.count("listed").alias("games"))
     tracked = tables.tracking.groupBy(*PLAY).agg(F.count("*").alias("readings"))
     for facts in (attempts, tracked, participants, play_epa(tables.play_by_play)):
         evidence = evidence.join(facts, PLAY, "left")

@@ -60,11 +60,10 @@ def inferred_types(delivery: Delivery) -> DataFrame:
         .when(F.sort_array(types) == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    declarations = small_table(
-        delivery.spark,
-        [(name, field.csv_header, field.declared_type) for name, spec in delivery.specs.items() for field in spec.fields],
-        "table_name string, csv_header string, declared_type string",
-    )
+    declared = [
+        (name, field.csv_header, field.declared_type) for name, spec in delivery.specs.items() for field in spec.fields
+    ]
+    declarations = small_table(delivery.spark, declared, "table_name string, csv_header string, declared_type string")
     return (
         columns.join(per_position, ["file_name", "position"], "left")
         .join(delivery.manifest, "file_name")

@@ -11,7 +11,7 @@ from hashmark.functions.motion import Vector, seconds_between, yards_between
 from hashmark.functions.orientation import yards_downfield
 from hashmark.operators.ordered import with_previous, with_running_sums
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.skew import by_play_size, join_lookup, max_group_rows
+from hashmark.operators.skew import broadcast_if_small, by_play_size, join_lookup, max_group_rows
 from hashmark.operators.tracking import is_ball, is_player, player_frames
 from hashmark.plans.completion import RUSH_RADII, counts_within
 from hashmark.plans.lineups import on_side
@@ -163,4 +163,5 @@ def _team_name() -> Column:
 def _in_parts(players: DataFrame) -> DataFrame:
     """Deal each frame's players into as many `parts` as keep a `part` within the size allowed for a group."""
     sizes = players.groupBy(*FRAME).agg(F.ceil(F.count("*") / max_group_rows(players)).alias("parts"))
-    return join_lookup(players, sizes, FRAME, salted=False).withColumn("part", F.pmod(F.xxhash64("nfl_id"), "parts"))
+    counted = players.join(broadcast_if_small(sizes.where("parts > 1")), FRAME, "left").fillna({"parts": 1})
+    return counted.withColumn("part", F.pmod(F.xxhash64("nfl_id"), "parts"))

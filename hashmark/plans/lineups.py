@@ -7,6 +7,7 @@ from hashmark.conventions import PLAY
 from hashmark.functions.roles import player_side
 from hashmark.functions.situation import play_key
 from hashmark.operators.dimensions import EPA_COLUMNS, ROSTER_COLUMNS, play_epa, roster
+from hashmark.operators.relational import keep_columns
 from hashmark.operators.snapshots import Phases, aligned_snapshots
 from hashmark.sources.tables import RawTables
 
@@ -29,13 +30,8 @@ def line_up(
         .join(play_epa(tables.play_by_play), PLAY, "left")
         .join(roster(tables.players), "nfl_id")
     )
-    return lined_up.select(
-        play_key(*map(F.col, PLAY)).alias(key_name),
-        *context.columns,
-        *ROSTER_COLUMNS,
-        *players.columns[len(PLAY) :],
-        *EPA_COLUMNS,
-    )
+    columns = [key_name, *context.columns, *ROSTER_COLUMNS, *players.columns[len(PLAY) :], *EPA_COLUMNS]
+    return keep_columns(lined_up.withColumn(key_name, play_key(*map(F.col, PLAY))), columns)
 
 
 def side_of_ball() -> Column:

@@ -39,10 +39,10 @@ def relative_speed(passes: DataFrame, wrap: bool = False) -> DataFrame:
     Measures are rounded to 3 places before and after subtracting. Heading differences are absolute, and only go
     the short way around the circle with `wrap`.
     """
-    identity, outcome = ["nfl_id", "display_name", "jersey_number"], ["time_to_pass", "pass_complete_flag", *EPA_COLUMNS]
-    tidied, differences = {}, {}
-    for role in ("rec", "def"):
-        tidied[f"{role}_jersey_number"] = read_integer(f"{role}_jersey_number")
+    identity = ["nfl_id", "display_name", "jersey_number"]
+    outcome = ["time_to_pass", "pass_complete_flag", *EPA_COLUMNS]
+    tidied = {name: read_integer(name) for name in ("rec_jersey_number", "def_jersey_number")}
+    differences = {}
     for name in MEASURES:
         receiver, defender = F.col(f"rec_{name}"), F.col(f"def_{name}")
         tidied |= {f"rec_{name}": rounded(receiver, 3), f"def_{name}": rounded(defender, 3)}

@@ -14,7 +14,7 @@ from hashmark.ml.harness import Evaluation, Recipe, cross_fitted_scores, train_a
 from hashmark.ml.logistic import RidgeLogistic
 from hashmark.ml.scaling import SCALING_METHODS, Scaler
 from hashmark.ml.splits import SEED
-from hashmark.operators.relational import union_all
+from hashmark.operators.relational import union_labelled
 from hashmark.plans.receivers import find_route_runners, receiver_geometry
 from hashmark.session import run_concurrently
 from hashmark.sources.tables import RawTables
@@ -61,10 +61,8 @@ def scaled_features(plays: DataFrame) -> DataFrame:
     assembled = VectorAssembler(inputCols=GEOMETRY_FEATURES, outputCol="features").transform(plays)
     values = vector_to_array(F.col("scaled"))
     unpacked = [values[index].alias(name) for index, name in enumerate(GEOMETRY_FEATURES)]
-    return union_all(
-        Scaler(method).fit(assembled).transform(assembled).select(*PLAY, F.lit(method).alias("scaler"), LABEL, *unpacked)
-        for method in SCALING_METHODS
-    )
+    scaled = {method: Scaler(method).fit(assembled).transform(assembled) for method in SCALING_METHODS}
+    return union_labelled(scaled, "scaler").select(*PLAY, "scaler", LABEL, *unpacked)
 
 
 def geometry_recipe(model: str) -> Recipe:

@@ -11,7 +11,7 @@ They share column names but are not interchangeable:
 | Feeds               | completion features and matchups   | the receiver study           |
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.conventions import PASS_PHASES, PHASE_TAGS, PLAY
@@ -83,7 +83,7 @@ def with_roles(lineups: DataFrame) -> DataFrame:
     )
 
 
-def predicted_arrival(accel_factor: F.Column | float) -> Vector:
+def predicted_arrival(accel_factor: Column | float) -> Vector:
     """Where a player's motion at the throw leads by the end of the ball's flight."""
     air_time = F.col("pass_air_time")
     at_throw = zip(Vector.named("pass_"), Vector.named("pass_velocity_"), Vector.named("pass_accel_"))

@@ -31,8 +31,8 @@ def route_runners(passes: DataFrame, swing_yards: float = SWING_YARDS) -> DataFr
         "crossed_line": holds(F.signum(start - line) * F.signum(end - line) < 0),
         "swung": holds(F.abs(F.col("pass_y") - F.col("snap_y")) > swing_yards),
     }
-    eligible = passes.where(on_side("offense")).where("position_group = 'SKILL' AND personnel_offense_type = 'conventional'")
-    return eligible.withColumns(routes).where("crossed_line OR swung")
+    eligible = passes.where("position_group = 'SKILL' AND personnel_offense_type = 'conventional'")
+    return eligible.where(on_side("offense")).withColumns(routes).where("crossed_line OR swung")
 
 
 def find_route_runners(tables: RawTables) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: pressure_coverage
 WITH passers AS (
-    SELECT game_id, play_id, max(COLUMNS('^(nfl_id|pass_speed|pass_direction)$')) AS "qb_\0", max(display_name) AS qb_name
+    SELECT game_id, play_id, max(COLUMNS('^(nfl_id|pass_speed|pass_direction)$')) AS "qb_\0",
+        max(display_name) AS qb_name
     FROM passes_enhanced_wide
     WHERE position = 'QB'
     GROUP BY ALL

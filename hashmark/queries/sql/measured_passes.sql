@@ -23,7 +23,8 @@ SELECT
 FROM pass_lineups
 JOIN (SELECT nfl_id, position_group FROM player_dim) USING (nfl_id),
 LATERAL (
-    SELECT (arrived_frame - pass_frame) / 10 AS t, arrived_ball_x - pass_ball_x AS dx, arrived_ball_y - pass_ball_y AS dy
+    SELECT (arrived_frame - pass_frame) / 10 AS t,
+        arrived_ball_x - pass_ball_x AS dx, arrived_ball_y - pass_ball_y AS dy
 ) AS flight,
 LATERAL (
     SELECT round(pass_x + pass_velocity_x * t + pass_accel_x * t * t) AS x,

@@ -7,4 +7,5 @@ WITH steps AS (
     WHERE frame_id BETWEEN snap_frame AND arrived_frame AND x IS NOT NULL AND y IS NOT NULL
     WINDOW route AS (PARTITION BY game_id, play_id, nfl_id ORDER BY frame_id)
 )
-SELECT * EXCLUDE (step), sum(step) OVER (PARTITION BY game_id, play_id, nfl_id ORDER BY frame_id) AS path_length FROM steps
+SELECT * EXCLUDE (step), sum(step) OVER (PARTITION BY game_id, play_id, nfl_id ORDER BY frame_id) AS path_length
+FROM steps

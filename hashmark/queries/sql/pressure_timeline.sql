@@ -1,9 +1,12 @@
 -- uses: passes_enhanced_wide, player_frames
 WITH pockets AS (
-    SELECT game_id, play_id, min(snap_frame) AS snapped, max(pass_frame) AS thrown FROM passes_enhanced_wide GROUP BY ALL
+    SELECT game_id, play_id, min(snap_frame) AS snapped, max(pass_frame) AS thrown
+    FROM passes_enhanced_wide
+    GROUP BY ALL
 ),
 defenders AS (
-    FROM player_frames SEMI JOIN (FROM passes_enhanced_wide WHERE player_side = 'defense') USING (game_id, play_id, nfl_id)
+    FROM player_frames
+    SEMI JOIN (FROM passes_enhanced_wide WHERE player_side = 'defense') USING (game_id, play_id, nfl_id)
 ),
 distances AS (
     SELECT game_id, play_id, frame_id, (frame_id - snapped) / 10 AS seconds,

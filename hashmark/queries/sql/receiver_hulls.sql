@@ -20,7 +20,9 @@ edges AS (
 ),
 hulls AS (
     SELECT unnest(shape), area, coalesce(centroid_x, middle_x) AS x, coalesce(centroid_y, middle_y) AS y
-    FROM (SELECT shape, (min(x) + max(x)) / 2e6 AS middle_x, (min(y) + max(y)) / 2e6 AS middle_y FROM points GROUP BY ALL)
+    FROM (
+        SELECT shape, (min(x) + max(x)) / 2e6 AS middle_x, (min(y) + max(y)) / 2e6 AS middle_y FROM points GROUP BY ALL
+    )
     LEFT JOIN (
         SELECT shape, sum(swept) / 2e12 AS area, sum(sum_x * swept) / sum(swept) / 3e6 AS centroid_x,
             sum(sum_y * swept) / sum(swept) / 3e6 AS centroid_y

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from hashmark.operators.relational import keep_columns
 from hashmark.sources.folders import Folder, scratch_folder
 
 
@@ -31,7 +32,8 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark, self.name = spark, name
         wanted = Folder(spark, location).path if location else None
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}" + (f" LOCATION {_quoted(wanted)}" if wanted else ""))
+        placement = f"LOCATION {_quoted(wanted)}" if wanted else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {placement}")
         self.folder = Folder(spark, dict(spark.sql(f"DESCRIBE DATABASE {_identifier(name)}").collect())["Location"])
         if wanted not in (None, self.folder.path):
             raise ValueError(f"The database {name} already lies at {self.folder.path}, not at {wanted}.")
@@ -74,11 +76,11 @@ class Database:
         name = f"{self.name}.{table}"
         if not self.has_table(table):
             raise MissingTableError(f"The table {name} must be created before it is loaded.")
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect()}
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect())
         if "Num Buckets" in details:
             # Otherwise every task would write a file into every bucket.
             rows = rows.repartition(int(details["Num Buckets"]), *details["Bucket Columns"].strip("[]").split(", "))
-        rows.select(*self.table(table).columns).write.insertInto(name, overwrite=True)
+        keep_columns(rows, self.table(table).columns).write.insertInto(name, overwrite=True)
         return self.table(table)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:

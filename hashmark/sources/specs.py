@@ -20,10 +20,13 @@ DECLARED_TYPES: dict[str, tuple[T.DataType, Callable[[str], Column]]] = {
     "DATE": (T.DateType(), text.read_date),
 }
 
+# The column comments that record the declaration in the catalog.
+REQUIRED, OPTIONAL = "required", "optional"
+
 
 @dataclass(frozen=True)
 class FieldSpec:
-    """One declared column. Being required is recorded in the column's comment and audited, but never enforced."""
+    """One declared column. Being required is recorded and audited, but never enforced."""
 
     name: str
     csv_header: str
@@ -32,7 +35,7 @@ class FieldSpec:
 
     def struct_field(self) -> T.StructField:
         data_type, _ = DECLARED_TYPES[self.declared_type]
-        return T.StructField(self.name, data_type, metadata={"comment": "required" if self.is_required else "optional"})
+        return T.StructField(self.name, data_type, metadata={"comment": REQUIRED if self.is_required else OPTIONAL})
 
     def typed(self) -> Column:
         """The value of the text column of this name; null if the text is a null marker or doesn't fit the type."""

@@ -10,19 +10,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.partials import reduce_to_array
 from hashmark.session import ship_with_tasks
 from hashmark.sources.folders import held
 
 ship_with_tasks(__name__)
 
-# Takes a series number, x and y as column vectors, and weights as (point, sample); gives per-point terms.
-Terms = Callable[[int, np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
+# From a series' number and its x and y as column vectors, terms per point or per (point, sample).
+Terms = Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]]
 
-POINTS_AT_ONCE = 256
+POINTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -34,34 +34,23 @@ class Resamples:
     sample_count: int
 
     def sums(self, terms: Terms, term_count: int) -> np.ndarray:
-        """Each term summed over the points, as (term, series, sample)."""
-        return self._reduce(terms, term_count, np.add, F.sum, 0.0)
+        """Each term summed over a sample's points, as (term, series, sample)."""
 
-    def maxima(self, terms: Terms, term_count: int) -> np.ndarray:
-        """Each term's greatest value over the points that a sample contains, as (term, series, sample)."""
-
-        def where_drawn(series: int, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
-            return [np.where(weights > 0, term, -np.inf) for term in terms(series, x, y, weights)]
+        def add(totals: np.ndarray, points: list[np.ndarray]) -> None:
+            for series, x, y, weights in _weighted_chunks(points, totals.shape[-1]):
+                totals[:, series] += [(weights * term).sum(axis=0) for term in terms(series, x, y)]
 
-        return self._reduce(where_drawn, term_count, np.maximum, F.max, -np.inf)
+        return reduce_to_array(self.points, (term_count, self.series_count, self.sample_count), add)
 
-    def _reduce(self, terms: Terms, term_count: int, in_task: np.ufunc, across_tasks: Callable, start: float) -> np.ndarray:
-        sample_count, names = self.sample_count, [f"term_{index}" for index in range(term_count)]
+    def maxima(self, terms: Terms, term_count: int) -> np.ndarray:
+        """Each term's greatest value over a sample's points, as (term, series, sample)."""
 
-        def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            totals = {}
-            for series, x, y, weights in _weighted_chunks(batches, sample_count):
-                reduced = [in_task.reduce(term) for term in terms(series, x, y, weights)]
-                totals[series] = in_task(totals.get(series, start), reduced)
-            for series, values in totals.items():
-                yield pd.DataFrame({"series": series, "sample": np.arange(sample_count), **dict(zip(names, values))})
+        def raise_to(peaks: np.ndarray, points: list[np.ndarray]) -> None:
+            for series, x, y, weights in _weighted_chunks(points, peaks.shape[-1]):
+                drawn = [np.where(weights > 0, term, -np.inf).max(axis=0) for term in terms(series, x, y)]
+                peaks[:, series] = np.maximum(peaks[:, series], drawn)
 
-        schema = ", ".join(["series bigint", "sample bigint", *(f"{name} double" for name in names)])
-        combined = self.points.mapInPandas(summarise, schema).groupBy("series", "sample").agg(*map(across_tasks, names))
-        series, sample, *values = (column.to_numpy() for column in combined.toArrow().columns)
-        result = np.full((term_count, self.series_count, sample_count), start)
-        result[:, series, sample] = values
-        return result
+        return reduce_to_array(self.points, (term_count, self.series_count, self.sample_count), raise_to, "max")
 
 
 @contextmanager
@@ -75,13 +64,14 @@ def resampled(observations: DataFrame, series_count: int, resamples: int, seed:
         yield Resamples(kept, series_count, resamples + 1)
 
 
-def _weighted_chunks(batches: Iterator[pd.DataFrame], sample_count: int) -> Iterator[tuple]:
-    for batch in batches:
-        for series, points in batch.groupby("series"):
-            for first in range(0, len(points), POINTS_AT_ONCE):
-                chunk = points.iloc[first : first + POINTS_AT_ONCE]
-                weights = np.repeat(chunk[["copies"]].to_numpy(float), sample_count, axis=1)
-                if sample_count > 1:
-                    for row, seed in zip(weights, chunk["seed"]):
-                        row[1:] = np.random.default_rng(seed).poisson(row[0], sample_count - 1)
-                yield series, chunk[["x"]].to_numpy(), chunk[["y"]].to_numpy(), weights
+def _weighted_chunks(points: list[np.ndarray], sample_count: int) -> Iterator[tuple]:
+    """A few points of one series at a time, with their weights as (point, sample)."""
+    series, x, y, copies, seeds = points
+    for number in np.unique(series):
+        members = np.flatnonzero(series == number)
+        for chunk in np.split(members, range(POINTS_AT_ONCE, len(members), POINTS_AT_ONCE)):
+            weights = np.repeat(copies[chunk, None].astype(float), sample_count, axis=1)
+            if sample_count > 1:
+                for row, seed in zip(weights, seeds[chunk]):
+                    row[1:] = np.random.default_rng(seed).poisson(row[0], sample_count - 1)
+            yield number, x[chunk, None], y[chunk, None], weights

@@ -21,7 +21,8 @@ from hashmark.stats.distributions import varies
 ship_with_tasks(__name__)
 
 MAX_NEWTON_STEPS = 200
-CONVERGED_STEP = 1e-8
+# Newton's method doubles its correct digits with each step, so after one this small the error is far smaller still.
+CONVERGED_STEP = 1e-6
 
 
 class Trend(NamedTuple):
@@ -81,7 +82,8 @@ def trend_bands(
         low, high = np.quantile(refitted or [fitted], [(1 - coverage) / 2, (1 + coverage) / 2], axis=0)
         for point, numbers in enumerate(np.column_stack([values, fitted, low, high]).tolist()):
             results.append((trends[series].predictor, trends[series].response, point, *numbers))
-    schema = "predictor string, response string, point int, value double, fitted double, band_low double, band_high double"
+    schema = """predictor string, response string, point int, value double, fitted double,
+        band_low double, band_high double"""
     return small_table(rows.sparkSession, results, schema)
 
 
@@ -129,35 +131,32 @@ def _fit(
 def _fit_line(samples: Resamples, extents: _Extents) -> _Fit:
     mean, spread = extents.mean, extents.spread
 
-    def moments(series: int, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    def moments(series: int, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
         z = (x - mean[series]) / spread[series]
-        return [weights * term for term in (y, y * z, 1.0, z, z * z)]
+        return [y, y * z, np.ones_like(z), z, z * z]
 
-    exists = samples.maxima(lambda _series, x, _y, _weights: [x, -x], 2).sum(axis=0) >= TOLERANCE
+    high, minus_low = samples.maxima(lambda _series, x, _y: [x, -x], 2)
+    exists = high + minus_low >= TOLERANCE
     return _Fit(exists, *_solve(samples.sums(moments, 5), exists))
 
 
 def _fit_logistic(samples: Resamples, extents: _Extents) -> _Fit:
     """Newton's method, halving any step that lowers the likelihood."""
-    mean, spread = extents.mean, extents.spread
-    high_0, minus_low_0, high_1, minus_low_1 = samples.maxima(
-        lambda _series, x, y, _weights: [np.where(y == label, side * x, -np.inf) for label in (0, 1) for side in (1, -1)], 4
-    )
-    exists = (high_0 > -minus_low_1) & (high_1 > -minus_low_0)
+    mean, spread, exists = extents.mean, extents.spread, _classes_overlap(samples)
     accepted, step = np.zeros((2, 2, *exists.shape))
     best = np.full(exists.shape, -np.inf)
 
-    def derivatives(series: int, x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+    def likelihood_and_derivatives(series: int, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
         z = (x - mean[series]) / spread[series]
-        intercept, slope = (accepted + step)[:, series]
+        intercept, slope = accepted[:, series] + step[:, series]
         margin = intercept + slope * z
         softplus = np.logaddexp(0, margin)
         chance = np.exp(margin - softplus)
-        residual, curvature = weights * (y - chance), weights * chance * (1 - chance)
-        return [weights * (y * margin - softplus), residual, residual * z, curvature, curvature * z, curvature * z * z]
+        residual, curvature = y - chance, chance * (1 - chance)
+        return [y * margin - softplus, residual, residual * z, curvature, curvature * z, curvature * z * z]
 
     for _ in range(MAX_NEWTON_STEPS):
-        likelihood, *system = samples.sums(derivatives, 6)
+        likelihood, *system = samples.sums(likelihood_and_derivatives, 6)
         improved = likelihood >= best - TOLERANCE * np.abs(likelihood)
         accepted, best = accepted + improved * step, np.where(improved, likelihood, best)
         step = np.where(improved, _solve(system, exists), step / 2)
@@ -166,11 +165,22 @@ def _fit_logistic(samples: Resamples, extents: _Extents) -> _Fit:
     raise ArithmeticError(f"A logistic trend did not converge in {MAX_NEWTON_STEPS} steps.")
 
 
+def _classes_overlap(samples: Resamples) -> np.ndarray:
+    """Whether each class has a value above the other's least; otherwise the likelihood has no finite maximum."""
+
+    def extremes(_series: int, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
+        return [np.where(y == label, signed, -np.inf) for label in (0, 1) for signed in (x, -x)]
+
+    high_0, minus_low_0, high_1, minus_low_1 = samples.maxima(extremes, 4)
+    return np.minimum(high_0 + minus_low_1, high_1 + minus_low_0) >= TOLERANCE
+
+
 def _solve(system: Sequence[np.ndarray], exists: np.ndarray) -> np.ndarray:
-    """Solve many symmetric 2 x 2 systems, given as the right-hand side and then the upper triangle."""
+    """Solve many symmetric 2 x 2 systems, given as the right-hand side and then the upper triangle; else give 0."""
     first, second, a, b, d = system
     determinant = a * d - b * b
-    return np.array([d * first - b * second, a * second - b * first]) / np.where(exists & (determinant > 0), determinant, np.inf)
+    divisor = np.where(exists & (determinant > 0), determinant, np.inf)
+    return np.array([d * first - b * second, a * second - b * first]) / divisor
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -39,7 +39,11 @@ def maintain_player_load(
     load = (
         readings.where(is_identified_player())
         .groupBy("game_id", "nfl_id", F.window("time", span)["start"].alias("interval_start"))
-        .agg(F.count("*").alias("readings"), F.sum("distance").alias("total_distance"), F.max("speed").alias("top_speed"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("distance").alias("total_distance"),
+            F.max("speed").alias("top_speed"),
+        )
     )
     return _upsert_changes(load, table, interval)
 

@@ -135,6 +135,13 @@ def odd_league() -> League:
         ball_with_id = changed(matching(rows, team="ball"), {}, nfl_id=3, speed=9.0)
         return rows + at_throw + conflicting + nameless + unidentified + ball_with_id
 
+    def with_second_outcome(rows: Rows) -> Rows:
+        return rows + changed(matching(rows, frame_id=45), {}, frame_id=60, x=46.0, event="pass_outcome_touchdown")
+
+    def with_flat_hulls(rows: Rows) -> Rows:
+        collinear_at_throw = changed(rows, {"nfl_id": 3, "frame_id": 35}, x=44.0)
+        return changed(collinear_at_throw, {"nfl_id": 4, "frame_id": 44}, y=None)
+
     def stretched(rows: Rows) -> Rows:
         return [row | {"frame_id": {10: -3, 34: 63, 35: 64, 44: 200, 45: 9000}[row["frame_id"]]} for row in rows]
 
@@ -142,9 +149,9 @@ def odd_league() -> League:
     add(untidy)
     add(stretched, quarter=5, game_clock="7:30", yardline_side=None)
     add(lambda rows: changed(rows, {"nfl_id": 4, "frame_id": 45}, x=47.0, y=28.996), pass_result="IN")
-    add(lambda rows: rows + changed(matching(rows, frame_id=45), {}, frame_id=60, x=46.0, event="pass_outcome_touchdown"))
+    add(with_second_outcome)
     add(lambda rows: rows + changed(matching(rows, nfl_id=7), {}, nfl_id=8, direction=10.0, jersey_number="8a"))
-    add(lambda rows: changed(changed(rows, {"nfl_id": 3, "frame_id": 35}, x=44.0), {"nfl_id": 4, "frame_id": 44}, y=None))
+    add(with_flat_hulls)
     add(lambda rows: changed(changed(rows, {"team": "ball", "frame_id": 45}, x=None), {"nfl_id": 1}, speed=None))
     add(lambda rows: changed(rows, {"nfl_id": 2, "frame_id": 34}, event="pass_forward"), pass_result="I")
     add(lambda rows: without(without(rows, team="away"), nfl_id=3), pass_length=-2.0)

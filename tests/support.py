@@ -51,7 +51,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    exact = [column for column in rows.columns if not (pa.types.is_floating(column.type) or pa.types.is_nested(column.type))]
-    inexact = [pc.round(column, 6) for column in rows.columns if pa.types.is_floating(column.type)]
+    flat = [column for column in rows.columns if not pa.types.is_nested(column.type)]
+    exact = [column for column in flat if not pa.types.is_floating(column.type)]
+    inexact = [pc.round(column, 6) for column in flat if pa.types.is_floating(column.type)]
     keys = {str(index): column for index, column in enumerate(exact + inexact)}
     return rows.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))

@@ -111,7 +111,11 @@ def test_a_very_long_quoted_field_stays_whole(spark):
             {"12": 12, " -12.00 ": -12, "+7.": 7, "1e5": 100_000, "9007199254740993.0": 9007199254740993},
             ["198.5", "215 lb", "9223372036854775808", "1e-1", "1e30", "0x10", "."],
         ),
-        (text.read_double, {"1.5": 1.5, " -.5e1 ": -5.0, "3.": 3.0}, ["1d", "2f", "Infinity", "1e999", "0x1p3", "10-15"]),
+        (
+            text.read_double,
+            {"1.5": 1.5, " -.5e1 ": -5.0, "3.": 3.0},
+            ["1d", "2f", "Infinity", "1e999", "0x1p3", "10-15"],
+        ),
         (text.read_boolean, {"TRUE": True, "False": False}, ["yes", "1", "t", " true"]),
         (text.read_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "2024-02-29 10:00:00"]),
         (

@@ -68,11 +68,12 @@ def test_the_hull_of_many_points(spark):
 
 def test_nearest_opponents_match_brute_force(spark):
     draw = random.Random(1)
-    frames = [
-        [(n, draw.random() < 0.5, draw.randrange(grid) * 20 / grid, draw.randrange(grid) * 8 / grid) for n in range(size)]
-        for size in (0, 1, 2, 3, 22, 22, 22, 300)
-        for grid in (1, 4, 20, 5000)
-    ]
+
+    def place(player, grid):
+        return player, draw.random() < 0.5, draw.randrange(grid) * 20 / grid, draw.randrange(grid) * 8 / grid
+
+    sizes, grids = (0, 1, 2, 3, 22, 22, 22, 300), (1, 4, 20, 5000)
+    frames = [[place(player, grid) for player in range(size)] for size in sizes for grid in grids]
     schema = "players array<struct<id: bigint, home: boolean, x: double, y: double>>"
     results = small_table(spark, zip(frames), schema).select(nearest_opponents(F.col("players"), 3)).collect()
     for (found,), players in zip(results, frames, strict=True):

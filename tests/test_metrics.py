@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 
 from hashmark.ml import metrics
+from hashmark.operators.skew import MAX_GROUP_ROWS_SETTING
 from hashmark.session import small_table
 from tests import brute_force
+from tests.support import assert_same_rows
 
 
 def scored(spark, labels, scores):
@@ -39,9 +41,16 @@ def test_sliced_curves_of_several_groups_match_brute_force(spark, configure):
     label = draw.integers(2, size=3000)
     score = np.where(draw.random(3000) < 0.4, 7.0, draw.normal(label * 30, 40).round(1))
     group = draw.choice(["a", "b"], 3000, p=[0.9, 0.1])
-    ranking = metrics.Ranking(spark.createDataFrame(pa.table({"group": group, "label": label, "score": score})), ["group"])
-    areas = {row.group: row.area for row in ranking.roc_areas().where("curve = 'class_1'").collect()}
-    precisions = {row.group: row.average_precision for row in ranking.average_precision().collect()}
+    rows = spark.createDataFrame(pa.table({"group": group, "label": label, "score": score}))
+    whole = metrics.Ranking(rows, ["group"])
+    configure(MAX_GROUP_ROWS_SETTING, 100)
+    sliced = metrics.Ranking(rows, ["group"])
+
+    areas = {row.group: row.area for row in sliced.roc_areas().where("curve = 'class_1'").collect()}
+    precisions = dict(sliced.average_precision().collect())
     for name in "ab":
-        assert areas[name] == pytest.approx(brute_force.roc_area(label[group == name], score[group == name]))
-        assert precisions[name] == pytest.approx(brute_force.average_precision(label[group == name], score[group == name]))
+        labels, scores = label[group == name], score[group == name]
+        assert areas[name] == pytest.approx(brute_force.roc_area(labels, scores))
+        assert precisions[name] == pytest.approx(brute_force.average_precision(labels, scores))
+    assert_same_rows(sliced.roc_curve(), whole.roc_curve())
+    assert_same_rows(sliced.precision_recall_curve(), whole.precision_recall_curve())

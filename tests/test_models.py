@@ -39,9 +39,12 @@ def chances(model, rows):
     return np.array([row.probability for row in harness.score(model, rows).orderBy("id").collect()])
 
 
-@pytest.mark.parametrize(("booster", "depth"), [(GradientBoosting, 3), (NewtonBoosting, 3), (NewtonBoosting, 5)])
-def test_boosted_trees_match_exhaustive_search(spark, configure, booster, depth):
+@pytest.mark.parametrize(
+    ("booster", "depth", "tasks"), [(GradientBoosting, 3, 8), (NewtonBoosting, 3, 12), (NewtonBoosting, 5, 8)]
+)
+def test_boosted_trees_match_exhaustive_search(spark, configure, booster, depth, tasks):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", tasks)
     model = recipe(booster(trees=6, max_depth=depth), Scaler("standard")).fit(as_table(spark))
     expected = brute_force.boosted_chances(FEATURES, LABELS, 6, depth, second_order=booster is NewtonBoosting)
     assert chances(model, as_table(spark)) == pytest.approx(expected, abs=1e-9)
@@ -50,7 +53,8 @@ def test_boosted_trees_match_exhaustive_search(spark, configure, booster, depth)
 def test_adaboost_matches_exhaustive_search_and_survives_saving(spark, tmp_path):
     recipe(AdaBoost(stumps=25), Scaler("minmax")).fit(as_table(spark)).save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
-    assert chances(reloaded, as_table(spark)) == pytest.approx(brute_force.adaboost_chances(FEATURES, LABELS, 25), abs=1e-9)
+    expected = brute_force.adaboost_chances(FEATURES, LABELS, 25)
+    assert chances(reloaded, as_table(spark)) == pytest.approx(expected, abs=1e-9)
 
 
 def test_adaboost_ends_on_a_perfect_fit(spark):
@@ -76,7 +80,8 @@ def test_neither_layout_nor_held_out_labels_change_a_fit(spark, forest):
     classifier = geometry_recipe("random_forest").classifier if forest else NewtonBoosting(trees=3, bins=8)
     rows = as_table(spark)
     disturbed = rows.withColumn("y", F.when(is_held_out(["id"]), 1 - rows.y).otherwise(rows.y)).repartition(7)
-    first, second = (harness.train_and_evaluate(part, recipe(classifier, Scaler("maxabs"))) for part in (rows, disturbed))
+    scaled = recipe(classifier, Scaler("maxabs"))
+    first, second = (harness.train_and_evaluate(part, scaled) for part in (rows, disturbed))
     assert_same_rows(first.scored.drop("y"), second.scored.drop("y"))
 
 

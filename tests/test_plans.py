@@ -37,7 +37,9 @@ def below_lag_window(plan):
     return re.search(r"Window \[lag\(.*?FileScan", plan, re.DOTALL)[0]
 
 
-@pytest.mark.parametrize("name", ["passes_enhanced", "runs_enhanced", "pass_base", "expected_completion", "relative_speed"])
+@pytest.mark.parametrize(
+    "name", ["passes_enhanced", "runs_enhanced", "pass_base", "expected_completion", "relative_speed"]
+)
 def test_readings_are_scanned_once_and_shuffled_once(spark, odd_folder, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_folder))
     assert len(scans(plan, "tracking")) == 1

@@ -17,14 +17,16 @@ def with_intercept(x):
 
 
 def test_degenerate_distributions(spark):
-    rows = small_table(spark, [(2.0, 1.0, None), (2.0, 3.0, None), (None, 4.0, None)], "same double, v double, none double")
+    values = [(2.0, 1.0, None), (2.0, 3.0, None), (None, 4.0, None)]
+    rows = small_table(spark, values, "same double, v double, none double")
     counted = distributions.histogram(rows, "same", bins=2).orderBy("bin").collect()
     assert counted == [(0, 1.5, 2.0, 0), (1, 2.0, 2.5, 2)]
     assert distributions.histogram(rows, "none").isEmpty()
     pairs = distributions.correlations(rows, [("same", "v"), ("v", "none")])
     assert sorted(pairs.collect()) == [("same", "v", 2, None), ("v", "none", 0, None)]
     lines = linear_trends(rows, [Trend("same", "v"), Trend("v", "same"), Trend("none", "v")])
-    assert [row[2:] for row in sorted(lines.collect())] == [(0, None, None, None), (2, None, None, None), (2, 0, 2, None)]
+    fits = [row[2:] for row in sorted(lines.collect())]
+    assert fits == [(0, None, None, None), (2, None, None, None), (2, 0, 2, None)]
 
     curves = distributions.density(rows, rows.columns).orderBy("point").toArrow().to_pandas()
     assert set(curves.feature) == {"v"}
@@ -78,5 +80,5 @@ def test_bands_match_an_ordinary_bootstrap_under_any_partitioning(spark, logisti
     bands = trend_bands(rows, [Trend("x", "y")], logistic)
     band = bands.orderBy("point").toArrow().to_pandas()
     assert band.fitted.to_numpy() == pytest.approx(curve(np.arange(400)))
-    assert max(((band.band_low - low).abs() / (high - low)).max(), ((band.band_high - high).abs() / (high - low)).max()) < 0.1
+    assert np.all(np.abs([band.band_low - low, band.band_high - high]) < 0.1 * (high - low))
     assert_same_rows(trend_bands(rows.repartition(5), [Trend("x", "y")], logistic), bands)
