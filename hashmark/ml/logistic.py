@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 class RidgeLogistic(Estimator, HasFeaturesCol, HasLabelCol):
     """Minimises the summed log loss plus `penalty` times half the sum of squared weights."""
 
-    def __init__(self, penalty: float = 1.0, fit_intercept: bool = False):
+    def __init__(self, penalty: float = 1.0, fit_intercept: bool = False, tolerance: float = 1e-10):
         super().__init__()
-        self.penalty, self.fit_intercept = penalty, fit_intercept
+        self.penalty, self.fit_intercept, self.tolerance = penalty, fit_intercept, tolerance
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         features, label = self.getFeaturesCol(), self.getLabelCol()
@@ -23,7 +23,7 @@ class RidgeLogistic(Estimator, HasFeaturesCol, HasLabelCol):
             fitIntercept=self.fit_intercept,
             regParam=self.penalty / dataset.count(),
             standardization=False,
-            tol=1e-10,
+            tol=self.tolerance,
             maxIter=500,
         )
         return solver.fit(dataset if self.fit_intercept else _with_mirror_images(dataset, features, label))

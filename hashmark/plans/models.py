@@ -84,7 +84,7 @@ def completion_chances(features: DataFrame) -> DataFrame:
     """
     logged = features.withColumns({name: F.asinh(name) for name in DIFFICULTY_FEATURES})
     means = logged.agg(*[F.zeroifnull(F.avg(name)).alias(name) for name in DIFFICULTY_FEATURES]).first().asDict()
-    classifier = RidgeLogistic(DIFFICULTY_PENALTY, fit_intercept=True)
+    classifier = RidgeLogistic(DIFFICULTY_PENALTY, fit_intercept=True, tolerance=1e-6)
     recipe = Recipe(["gameplay_id"], LABEL, DIFFICULTY_FEATURES, classifier, Scaler("standard"))
     uncertain = LEAST_CHANCE + (1 - 2 * LEAST_CHANCE) * F.col("probability")
     scored = cross_fitted_scores(logged.fillna(means), recipe)

@@ -1,9 +1,9 @@
-"""Queries that load the delivery archived in a folder into a scratch database, and return what was written."""
+"""Queries on the delivery archived in a folder. Loads go into a scratch database and return what was written."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import features, loading
-from hashmark.plans import views
+from hashmark.plans import delivery_checks, views
 from hashmark.sources.catalog import Database
 from hashmark.sources.delivery import ArchivedDelivery
 from hashmark.sources.tables import RawTables
@@ -53,6 +53,11 @@ def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_report(delivery, loading.load_all(delivery, Database.scratch(spark, "raw")))
 
 
+def tracking_as_delivered(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the sensor files with inferred types and with their undeclared columns, losing no value."""
+    return delivery_checks.read_as_delivered(ArchivedDelivery.in_folder(spark, folder), "tracking")
+
+
 def files_to_features(spark: SparkSession, folder: str) -> DataFrame:
     """Go from the delivered files to all written feature tables, and return `expected_completion`."""
     database = Database.scratch(spark, "features")

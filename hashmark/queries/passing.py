@@ -44,6 +44,11 @@ def pass_plays(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.downfield_passes(read_table(spark, folder, "plays"))
 
 
+def pass_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every penalty-free throw once, screens included, whether or not it was tracked."""
+    return dimensions.pass_attempts(read_table(spark, folder, "plays"))
+
+
 def player_dim(spark: SparkSession, folder: str) -> DataFrame:
     """One row per rostered player, with height in inches and a position group."""
     return dimensions.roster(read_table(spark, folder, "players"))

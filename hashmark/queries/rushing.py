@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.operators import dimensions
 from hashmark.plans import runs
 from hashmark.plans.views import publish
-from hashmark.sources.tables import RawTables
+from hashmark.sources.tables import RawTables, read_table
 
 RUN_COLUMNS = """
     event_id game_id play_id game_seconds down yards_to_go possession_team yardline_true play_result season
@@ -14,6 +15,11 @@ RUN_COLUMNS = """
     snap_ball_x snap_ball_y handoff_ball_x handoff_ball_y tackled_ball_x tackled_ball_y play_epa""".split()
 
 
+def run_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every penalty-free run once, with its situation and result, whether or not it ended in a tackle."""
+    return dimensions.run_plays(read_table(spark, folder, "plays"))
+
+
 def runs_enhanced(spark: SparkSession, folder: str) -> DataFrame:
     """One row per player and run, at snap, handoff and tackle. All 90 columns are published as a view."""
     return publish(runs.runs_enhanced(RawTables.in_folder(spark, folder)), "runs_enhanced").select(*RUN_COLUMNS)

@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hashmark.jobs import loading
+from hashmark.plans.delivery_checks import read_as_delivered
+from hashmark.queries.loading import load_tracking, tracking_as_delivered
 from hashmark.sources.catalog import Database, MissingTableError
 from hashmark.sources.folders import shared_folder
 from tests import league
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, data_folder, table
 
 
 def test_files_load_back_into_the_rows_they_were_written_from(spark, tmp_path, specs):
@@ -31,6 +33,23 @@ def test_a_large_file_is_split_over_tasks_and_has_one_header(spark, configure, t
     assert_same_rows(players, expected)
 
 
+def test_reading_as_delivered_loses_no_value_or_column(spark, tmp_path, specs):
+    files = {
+        "a.csv": ("players", ["nflId,Weight,export.batch,weight", "1,215 lb,3,TRUE", "2,NA,4.5,false"]),
+        "b.csv": ("players", ["Weight,nflId", "200,3"]),
+    }
+    rows = read_as_delivered(league.deliver(spark, tmp_path, files, specs), "players")
+    assert rows.columns == [*specs["players"].schema.names, "export.batch", "weight_"]
+    values = sorted(rows.select("nfl_id", "weight", "`export.batch`", "weight_").collect())
+    assert values == [(1, "215 lb", 3.0, True), (2, None, 4.5, False), (3, "200", None, None)]
+
+
+def test_typed_tracking_is_the_delivered_tracking_where_it_fits(spark):
+    typed, as_delivered = (query(spark, data_folder("sf0.01")) for query in (load_tracking, tracking_as_delivered))
+    assert "export.batch" in as_delivered.columns
+    assert_same_rows(as_delivered.select([as_delivered[name].try_cast(kind) for name, kind in typed.dtypes]), typed)
+
+
 def test_a_listed_file_must_exist(spark, tmp_path, specs):
     delivery = league.deliver(spark, tmp_path, {"a.csv": ("games", ["gameId", "1"])}, specs)
     delivery.base = str(tmp_path / "elsewhere")
