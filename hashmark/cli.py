@@ -109,7 +109,7 @@ def _fill_store(spark: SparkSession, options: Namespace) -> None:
 
 def _update_store(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge a delivery into a store, recomputing only the affected plays, and report the rows set aside."""
-    loaded = loading.load_all(_delivery(spark, options), Database.scratch(spark, "delivery"))
+    loaded = loading.unpack(_delivery(spark, options), all_columns=True)
     updates.PlayStore(spark, options.store).apply(loading.with_keys(loaded))
     return loading.set_aside_report(loaded)
 
@@ -202,7 +202,7 @@ def _tables(spark: SparkSession, options: Namespace) -> RawTables:
     scheme, _, database = options.tables.partition(":")
     if scheme == "catalog":
         return loading.with_keys(RawTables.in_database(spark, database))
-    return loading.with_keys(RawTables.in_folder(spark, options.tables))
+    return loading.with_keys(RawTables.in_folder(spark, options.tables, all_columns=True))
 
 
 def _read_listing(spark: SparkSession, path: str | None, option: str) -> DataFrame:

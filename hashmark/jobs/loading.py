@@ -5,14 +5,16 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashmark.conventions import FRAME, PLAY
 from hashmark.operators.relational import union_labelled
 from hashmark.session import run_concurrently, small_table
 from hashmark.sources.catalog import Buckets, Database
 from hashmark.sources.delivery import Delivery
+from hashmark.sources.folders import materialize
 from hashmark.sources.specs import OPTIONAL, REQUIRED, TableSpec
-from hashmark.sources.tables import RAW_TABLE_NAMES, RawTables
+from hashmark.sources.tables import RAW_TABLE_NAMES, SCHEMAS, RawTables
 
 
 def create_tables(database: Database, specs: Mapping[str, TableSpec], tracking_buckets: int = 0) -> list[str]:
@@ -53,6 +55,16 @@ def load_all(delivery: Delivery, database: Database, tracking_buckets: int = 0)
     return RawTables(**run_concurrently(database.spark, loads))
 
 
+def unpack(delivery: Delivery, all_columns: bool = False) -> RawTables:
+    """The rows that `load_all` would load, parsed once into scratch space; by default only the columns jobs use."""
+
+    def parse(table: str) -> DataFrame:
+        columns = None if all_columns else StructType.fromDDL(SCHEMAS[table]).names
+        return materialize(delivery.read(table, columns), "delivered")
+
+    return RawTables(**run_concurrently(delivery.spark, {name: partial(parse, name) for name in RAW_TABLE_NAMES}))
+
+
 def load_report(delivery: Delivery, loaded: RawTables) -> DataFrame:
     """Per loaded table: its files, its rows, and the rows with a null in a column that is declared required."""
     counts = {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.numeric import ratio_or_zero, rounded
 from hashmark.operators.ordered import with_running_sums
 from hashmark.operators.relational import one_row_each, record
-from hashmark.operators.skew import max_group_rows
+from hashmark.operators.skew import WINDOW_ROWS
 
 DECISION_THRESHOLD = 0.5
 CLASSES = (0, 1)
@@ -51,7 +51,8 @@ class Ranking:
 
     def __init__(self, scored: DataFrame, by: Sequence[str] = ()):
         self._by, self._curve = list(by), [*by, "curve"]
-        self._sliced = scored.count() > max_group_rows(scored)
+        # The pooled curve is the longest, with up to two points per row.
+        self._may_be_long = 2 * scored.count() > WINDOW_ROWS.of(scored)
         score, ones, zeros = F.col("score"), F.col("ones"), F.col("zeros")
         per_score = _usable(scored).groupBy(*by, "score").agg(
             F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")
@@ -114,7 +115,7 @@ class Ranking:
         )
 
     def _with_sums(self, points: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return with_running_sums(points, self._curve, ["descending"], columns, self._sliced)
+        return with_running_sums(points, self._curve, ["descending"], columns, self._may_be_long)
 
 
 def _usable(scored: DataFrame) -> DataFrame:

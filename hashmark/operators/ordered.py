@@ -1,8 +1,8 @@
 """Previous values and running sums within ordered groups of any size.
 
-A window runs each group in one task. With `sliced`, groups are instead cut into consecutive slices by a range
-shuffle. Every slice gets its own window, and one summary row per slice carries values over the cuts.
-Order columns sort ascending, nulls first.
+A window runs each group in one task. With `check_size`, groups beyond the limit for that are instead cut into
+consecutive slices by a range shuffle. Every slice gets its own window, and one summary row per slice carries values
+over the cuts. Order columns sort ascending, nulls first.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hashmark.operators.skew import WINDOW_ROWS, by_group_size
 from hashmark.sources.folders import materialize
 
 _SLICE = ["_group", "_slice"]
@@ -20,13 +21,40 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], sliced: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], check_size: bool = True
 ) -> DataFrame:
     """Add `lag_<column>`: the value in the group's previous row, null in its first."""
-    if not sliced:
+
+    def add(part: DataFrame, oversized: bool) -> DataFrame:
+        if oversized:
+            return _previous_in_slices(part, keys, order, columns)
         group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({f"lag_{name}": F.lag(name).over(group) for name in columns})
+        return part.withColumns({f"lag_{name}": F.lag(name).over(group) for name in columns})
+
+    return by_group_size(rows, keys, WINDOW_ROWS, add) if check_size else add(rows, False)
+
+
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], check_size: bool = True
+) -> DataFrame:
+    """Add `running_<column>`, summed up to and including each row, and the group's `total_<column>`.
+
+    The summed columns must not hold nulls.
+    """
+
+    def add(part: DataFrame, oversized: bool) -> DataFrame:
+        if oversized:
+            return _sums_in_slices(part, keys, order, columns)
+        group = Window.partitionBy(*keys).orderBy(*order)
+        running = _sums("running", columns, group.rowsBetween(*_SO_FAR))
+        return part.withColumns(running | _sums("total", columns, group.rowsBetween(*_WHOLE)))
 
+    return by_group_size(rows, keys, WINDOW_ROWS, add) if check_size else add(rows, False)
+
+
+def _previous_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     slices, values = _cut_into_slices(rows, keys, order), F.struct(*columns)
     carried = (
         slices.groupBy(*_SLICE)
@@ -41,18 +69,7 @@ def with_previous(
     )
 
 
-def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], sliced: bool = False
-) -> DataFrame:
-    """Add `running_<column>`, summed up to and including each row, and the group's `total_<column>`.
-
-    The summed columns must not hold nulls.
-    """
-    if not sliced:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        running = _sums("running", columns, group.rowsBetween(*_SO_FAR))
-        return rows.withColumns(running | _sums("total", columns, group.rowsBetween(*_WHOLE)))
-
+def _sums_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     slices = _cut_into_slices(rows, keys, order)
     across = Window.partitionBy("_group").orderBy("_slice")
     earlier = _sums("_earlier", columns, across.rowsBetween(*_EARLIER))

@@ -7,6 +7,7 @@ So the size is checked first, and plays that are too large take a path on which
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +16,51 @@ from hashmark.conventions import PLAY
 from hashmark.session import small_table
 from hashmark.sources.folders import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.hashmark.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 500_000
+Job = Callable[[DataFrame, bool], DataFrame]
+
 MAX_BROADCAST_ROWS = 100_000
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """The most rows of one group that the session allows a single task to handle."""
-    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+class RowLimit(NamedTuple):
+    """A session setting for how many rows of one group a single task may handle. No result depends on it."""
+
+    setting: str
+    default: int
+
+    def of(self, rows: DataFrame) -> int:
+        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+
+
+# Spreading a play costs little, so it starts early. Slicing a window costs a second shuffle and a written copy.
+PLAY_ROWS = RowLimit("spark.hashmark.maxPlayRows", 250_000)
+WINDOW_ROWS = RowLimit("spark.hashmark.maxWindowRows", 5_000_000)
 
 
-def by_play_size(readings: DataFrame, job: Callable[[DataFrame, bool], DataFrame], colocate: bool = True) -> DataFrame:
-    """Run `job(rows, oversized)` on the ordinary plays and, if there are any, on the oversized ones.
+def by_group_size(rows: DataFrame, keys: Sequence[str], limit: RowLimit, job: Job) -> DataFrame:
+    """Run `job(rows, oversized)` on the groups within the limit and, if there are any, on those beyond it.
 
-    With `colocate`, ordinary plays arrive partitioned by play. Oversized ones always arrive as they were read, so
-    their aggregates are combined before any shuffle. The check runs at once and reads only the two key columns.
-    Both paths give the same rows, so broadcasting only the largest plays' keys cannot change a result.
+    The check runs at once and reads only the keys. The job must give the same rows either way, so that
+    broadcasting only the largest groups' keys cannot change a result.
     """
-    sizes = readings.groupBy(*PLAY).count().where(F.col("count") > max_group_rows(readings))
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_BROADCAST_ROWS).select(*PLAY)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit.of(rows))
+    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_BROADCAST_ROWS).drop("_rows")
     found = largest.collect()
+    if not found:
+        return job(rows, False)
+    oversized = F.broadcast(small_table(rows.sparkSession, found, largest.schema))
+    same_group = [rows[key].eqNullSafe(oversized[key]) for key in keys]
+    within, beyond = (rows.join(oversized, same_group, how) for how in ("left_anti", "left_semi"))
+    return job(within, False).unionByName(job(beyond, True))
 
-    def run_ordinary(rows: DataFrame) -> DataFrame:
-        return job(rows.repartition(*PLAY) if colocate else rows, False)
 
-    if not found:
-        return run_ordinary(readings)
-    keys = F.broadcast(small_table(readings.sparkSession, found, largest.schema))
-    oversized = job(readings.join(keys, PLAY, "left_semi"), True)
-    return run_ordinary(readings.join(keys, PLAY, "left_anti")).unionByName(oversized)
+def by_play_size(readings: DataFrame, job: Job) -> DataFrame:
+    """Run a job on the ordinary plays and on the oversized ones, as `by_group_size` does."""
+    return by_group_size(readings, PLAY, PLAY_ROWS, job)
+
+
+def placed_by_play(readings: DataFrame, oversized: bool) -> DataFrame:
+    """Bring each ordinary play into one task. Oversized ones stay spread, to be combined before any shuffle."""
+    return readings if oversized else readings.repartition(*PLAY)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salted: bool) -> DataFrame:

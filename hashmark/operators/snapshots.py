@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.conventions import PHASE_TAGS, PLAY, TRAJECTORY
 from hashmark.functions.text import category
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.skew import by_play_size
+from hashmark.operators.skew import by_play_size, placed_by_play
 from hashmark.operators.tracking import READING_ORDER, is_ball, is_identified_player, with_motion
 
 Phases = Mapping[str, Sequence[str]]
@@ -37,7 +37,7 @@ def event_snapshots(tracking: DataFrame, phases: Phases = PHASE_TAGS, coherent:
         tagged = _tagged_readings(readings.where(is_identified_player()), phases, True, oversized)
         return _merged(tagged, [*TRAJECTORY, "phase"], STATE_COLUMNS, coherent)
 
-    return by_play_size(tracking, take, colocate=False)
+    return by_play_size(tracking, take)
 
 
 def aligned_snapshots(
@@ -71,7 +71,7 @@ def aligned_snapshots(
 
     sightings = [f"{phase}_ball_seen" for phase in phases]
     return (
-        by_play_size(tracking, align, colocate=False)
+        by_play_size(tracking, align)
         .dropna(subset=[f"{phase}_frame" for phase in phases])
         .withColumn("ball_seen", F.expr(" AND ".join(sightings)))
         .drop(*sightings)
@@ -85,7 +85,7 @@ def _tagged_readings(readings: DataFrame, phases: Phases, motion: bool, oversize
     slim = readings.withColumn("is_ball", is_ball()).withColumns(
         {name: F.when(F.isnotnull("event"), F.col(name)) for name in IDENTITY_COLUMNS}
     )
-    placed = slim if oversized else slim.repartition(*PLAY)
+    placed = placed_by_play(slim, oversized)
     moving = with_motion(placed, [*TRAJECTORY, "is_ball"], oversized) if motion else placed
     return moving.where(on_ball_row | tagged).withColumns(
         {"phase": F.when(~on_ball_row, phase_name(phases)), "frame": F.col("frame_id")}

@@ -83,7 +83,7 @@ def trajectory_gaps(tracking: DataFrame) -> DataFrame:
             )
         )
 
-    return by_play_size(tracking, summarise, colocate=False).where("missing_frames > 0 OR surplus_rows > 0")
+    return by_play_size(tracking, summarise).where("missing_frames > 0 OR surplus_rows > 0")
 
 
 def pass_attrition(tables: RawTables) -> DataFrame:

@@ -11,7 +11,7 @@ from hashmark.functions.motion import Vector, seconds_between, yards_between
 from hashmark.functions.orientation import yards_downfield
 from hashmark.operators.ordered import with_previous, with_running_sums
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.skew import broadcast_if_small, by_play_size, join_lookup, max_group_rows
+from hashmark.operators.skew import PLAY_ROWS, broadcast_if_small, by_play_size, join_lookup, placed_by_play
 from hashmark.operators.tracking import is_ball, is_player, player_frames
 from hashmark.plans.completion import RUSH_RADII, counts_within
 from hashmark.plans.lineups import on_side
@@ -38,7 +38,7 @@ def frame_separation(tracking: DataFrame, radius: int = 3) -> DataFrame:
         )
 
     def measure(readings: DataFrame, oversized: bool) -> DataFrame:
-        players = _located_players(readings)
+        players = _located_players(placed_by_play(readings, oversized))
         if not oversized:
             return search(players, [])
         tiled = _in_parts(players).withColumn("against", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -64,7 +64,7 @@ def frame_team_hulls(tracking: DataFrame) -> DataFrame:
     team = [*FRAME, "home"]
 
     def gather(readings: DataFrame, oversized: bool) -> DataFrame:
-        players = _located_players(readings)
+        players = _located_players(placed_by_play(readings, oversized))
         gathered = [F.count("*").alias("player_count"), F.collect_list(F.struct("x", "y")).alias("points")]
         if not oversized:
             return players.groupBy(*team).agg(*gathered)
@@ -108,7 +108,7 @@ def pressure_timeline(passes: DataFrame, tracking: DataFrame, radii: Sequence[in
     on_ball_row = F.col("defender").isNull()
     ball = Vector(*[F.min(F.when(on_ball_row, axis)).over(Window.partitionBy(*FRAME)) for axis in Vector.named()])
     return (
-        by_play_size(tracking, locate, colocate=False)
+        by_play_size(tracking, locate)
         .withColumns({"ball_x": ball.x, "ball_y": ball.y})
         .withColumn("distance", F.when(~on_ball_row, yards_between(Vector.named(), Vector.named("ball_"))))
         .groupBy(*FRAME, seconds_between(snap_frame, frame).alias("seconds"))
@@ -138,7 +138,7 @@ def oriented_routes(runners: DataFrame, tracking: DataFrame) -> DataFrame:
         steps = lagged.withColumn("step", F.zeroifnull(Vector.named("lag_").towards(Vector.named()).length()))
         return with_running_sums(steps, TRAJECTORY, ["frame_id"], ["step"], oversized)
 
-    return by_play_size(tracking, trace, colocate=False).select(
+    return by_play_size(tracking, trace).select(
         *TRAJECTORY,
         "frame_id",
         seconds_between(F.col("snap_frame"), frame).alias("seconds"),
@@ -162,6 +162,6 @@ def _team_name() -> Column:
 
 def _in_parts(players: DataFrame) -> DataFrame:
     """Deal each frame's players into as many `parts` as keep a `part` within the size allowed for a group."""
-    sizes = players.groupBy(*FRAME).agg(F.ceil(F.count("*") / max_group_rows(players)).alias("parts"))
+    sizes = players.groupBy(*FRAME).agg(F.ceil(F.count("*") / PLAY_ROWS.of(players)).alias("parts"))
     counted = players.join(broadcast_if_small(sizes.where("parts > 1")), FRAME, "left").fillna({"parts": 1})
     return counted.withColumn("part", F.pmod(F.xxhash64("nfl_id"), "parts"))

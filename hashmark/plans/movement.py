@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.conventions import FRAMES_PER_SECOND, PLAY, TRAJECTORY
 from hashmark.functions.motion import Vector
 from hashmark.operators.relational import one_row_each, record
-from hashmark.operators.skew import by_play_size
+from hashmark.operators.skew import by_play_size, placed_by_play
 from hashmark.operators.tracking import is_identified_player, player_frames
 
 # A percentile's rank is off by about the number of values over this.
@@ -20,9 +20,9 @@ SKETCH_BITS = 13
 def player_workload(tracking: DataFrame) -> DataFrame:
     """Each player's plays, time, distance and speed per game. A repeated frame counts once."""
 
-    def per_play(readings: DataFrame, _oversized: bool) -> DataFrame:
+    def per_play(readings: DataFrame, oversized: bool) -> DataFrame:
         return (
-            player_frames(readings, ["distance", "speed"])
+            player_frames(placed_by_play(readings, oversized), ["distance", "speed"])
             .groupBy(*TRAJECTORY)
             .agg(
                 F.count("*").alias("frames"),

@@ -68,7 +68,7 @@ def files_to_features(spark: SparkSession, folder: str) -> DataFrame:
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the pass and run views, and ask them through SQL for each game's rows, plays and players."""
     statement = " UNION ALL ".join(GAMES_IN_VIEW.format(view=view) for view in views.VIEWS)
-    return views.run_sql(RawTables.in_folder(spark, folder), statement)
+    return views.run_sql(RawTables.in_folder(spark, folder, all_columns=True), statement)
 
 
 def _load(spark: SparkSession, folder: str, table: str) -> DataFrame:

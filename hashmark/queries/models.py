@@ -7,7 +7,7 @@ Each `completion_<model>` query returns all scored plays and publishes its held-
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.conventions import PLAY
-from hashmark.jobs.loading import load_all, with_keys
+from hashmark.jobs.loading import unpack, with_keys
 from hashmark.jobs.scoring import score_plays, train_model
 from hashmark.ml import harness, metrics
 from hashmark.ml.splits import is_held_out
@@ -79,7 +79,7 @@ def score_delivered_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the logistic classifier on the stored plays, then reload it to score the delivered ones."""
     database, model_path = Database.scratch(spark, "scoring"), f"{scratch_folder(spark, 'model')}/logistic"
     is_fitted = train_model(RawTables.in_folder(spark, folder), model_path)
-    delivered = with_keys(load_all(ArchivedDelivery.in_folder(spark, folder), database))
+    delivered = with_keys(unpack(ArchivedDelivery.in_folder(spark, folder)))
     return score_plays(delivered, model_path if is_fitted else None, database)
 
 

@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# These only tune speed and noise; no result depends on them.
+# These only tune speed, space and noise; no result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One game or file can hold a large share of the rows, so splitting it is worth an extra shuffle.

@@ -59,9 +59,9 @@ class RawTables:
     play_by_play: DataFrame
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
-        """The tables stored as `<folder>/<name>.parquet`."""
-        return cls(**{name: read_table(spark, folder, name) for name in RAW_TABLE_NAMES})
+    def in_folder(cls, spark: SparkSession, folder: str, all_columns: bool = False) -> "RawTables":
+        """The tables stored as `<folder>/<name>.parquet`, as `read_table` reads them."""
+        return cls(**{name: read_table(spark, folder, name, all_columns) for name in RAW_TABLE_NAMES})
 
     @classmethod
     def in_database(cls, spark: SparkSession, database: str) -> "RawTables":

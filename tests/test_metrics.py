@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from hashmark.ml import metrics
-from hashmark.operators.skew import MAX_GROUP_ROWS_SETTING
+from hashmark.operators.skew import WINDOW_ROWS
 from hashmark.session import small_table
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -43,7 +43,7 @@ def test_sliced_curves_of_several_groups_match_brute_force(spark, configure):
     group = draw.choice(["a", "b"], 3000, p=[0.9, 0.1])
     rows = spark.createDataFrame(pa.table({"group": group, "label": label, "score": score}))
     whole = metrics.Ranking(rows, ["group"])
-    configure(MAX_GROUP_ROWS_SETTING, 100)
+    configure(WINDOW_ROWS.setting, 200)
     sliced = metrics.Ranking(rows, ["group"])
 
     areas = {row.group: row.area for row in sliced.roc_areas().where("curve = 'class_1'").collect()}
