@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,11 +41,12 @@ OPTIONS = {
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     options = _parser().parse_args(arguments)
-    result = options.run(spark or build_session(), options)
-    if result is not None and getattr(options, "save_as", None):
-        result.write.parquet(options.save_as)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    with nullcontext(spark) if spark else build_session() as session:
+        result = options.run(session, options)
+        if result is not None and getattr(options, "save_as", None):
+            result.write.parquet(options.save_as)
+        elif result is not None:
+            result.show(SHOWN_ROWS, truncate=False)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -69,7 +69,11 @@ class _Booster(Estimator, HasFeaturesCol, HasLabelCol):
 
 
 class AdaBoost(_Booster):
-    """Real-valued AdaBoost of one-split trees chosen by Gini impurity. It ends early only on a perfect fit."""
+    """Real-valued AdaBoost of one-split trees chosen by Gini impurity. It ends early only on a perfect fit.
+
+    The model reports the mean vote rather than the sum. That is not calibrated, but unlike the sum it never
+    saturates at a probability of 0 or 1, where the rows' order would be lost.
+    """
 
     def __init__(self, stumps: int = 200, learning_rate: float = 1.0, bins: int = 32):
         super().__init__(bins)
@@ -93,7 +97,7 @@ class AdaBoost(_Booster):
             # A stump changes weights by class and bin alone, so the histogram can follow without a new pass.
             vote_by_bin = np.where(np.arange(weights.shape[2]) < cut, *votes)
             histogram = histogram.weighted(feature, np.array(_class_weights(vote_by_bin, 1.0, 1.0)))
-        return stumps
+        return [[feature, cut, *(vote / len(stumps) for vote in votes)] for feature, cut, *votes in stumps]
 
 
 class _LogLossBooster(_Booster):

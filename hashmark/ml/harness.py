@@ -149,13 +149,19 @@ def compare(evaluations: Mapping[str, Evaluation]) -> DataFrame:
         F.count_if(~is_test).alias("train_rows"),
         F.count_if(is_test).alias("test_rows"),
     ]
+    counted = {
+        name: evaluation.scored.agg(*sizes, F.lit(evaluation.model is not None).alias("is_fitted"))
+        for name, evaluation in evaluations.items()
+    }
     held_out = held_out_by_model(evaluations)
-    ranking = metrics.Ranking(held_out, ["model"])
+    decisions, ranking = metrics.decision_summary(held_out, ["model"]), metrics.Ranking(held_out, ["model"])
     roc_area = ranking.roc_areas().where(F.col("curve") == "class_1").select("model", F.col("area").alias("roc_area"))
     return (
-        union_labelled({name: evaluation.scored.agg(*sizes) for name, evaluation in evaluations.items()}, "model")
-        .join(metrics.decision_summary(held_out, ["model"]), "model", "left")
+        union_labelled(counted, "model")
+        .join(decisions, "model", "left")
         .join(roc_area, "model", "left")
         .join(ranking.average_precision(), "model", "left")
-        .withColumn("average_precision", F.when(F.col("roc_area").isNotNull(), F.col("average_precision")))
+        .withColumns({name: F.when(F.col("is_fitted"), F.zeroifnull(name)) for name in decisions.columns[1:]})
+        .withColumn("average_precision", F.when(F.isnotnull("roc_area"), F.col("average_precision")))
+        .drop("is_fitted")
     )

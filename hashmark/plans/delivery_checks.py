@@ -47,7 +47,7 @@ def inferred_types(delivery: Delivery, table: str | None = None) -> DataFrame:
     files = delivery.files(table)
     per_position = (
         files.records()
-        .select("file_name", F.posexplode("fields").alias("position", "value"))
+        .select("file_name", F.posexplode_outer("fields").alias("position", "value"))
         .where(~F.col("value").isin(*text.NULL_MARKERS))
         .groupBy("file_name", "position", text.narrowest_type("value").alias("type"))
         .count()

@@ -84,4 +84,6 @@ def field_cell_traffic(tracking: DataFrame) -> DataFrame:
 
 
 def _distinct_estimate(value: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+    # A sketch that was never merged estimates from the order of its updates. Merging it with itself rules that out.
+    sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

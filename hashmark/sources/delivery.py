@@ -6,7 +6,6 @@ header. A large file is split over tasks like any other text.
 """
 
 import json
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -15,50 +14,45 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.functions.text import csv_fields
-from hashmark.session import small_table
-from hashmark.sources.folders import Folder, literal_path
+from hashmark.sources.folders import literal_path, materialize
 from hashmark.sources.specs import TableSpec, read_specs
 from hashmark.sources.tables import read_table
+from hashmark.sources.text_files import first_lines, later_lines, relative_name, with_file_ids
 
 # A file's lookup row is its name and one integer per declared column, about a kilobyte for the widest table.
-# Beyond this many files the lines are shuffled instead, and adaptive execution splits up a large file.
+# Beyond this many files the lookup is written out, since adaptive execution can split a large file's lines only
+# in a join with a plain table.
 MAX_BROADCAST_FILES = 50_000
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Some CSV files: all their `lines`, and again those that are `headers`, as (file_name, line_no, line)."""
+    """Some CSV files: their `headers` (file_id, file_name, line) and all their other `lines` (file_id, line)."""
 
-    lines: DataFrame
     headers: DataFrame
+    lines: DataFrame
     file_count: int
 
     @classmethod
-    def from_text(cls, text: DataFrame, listed: DataFrame, file_count: int) -> "CsvFiles":
-        """The `listed` files among the rows of `text_lines`. Line numbers only rise; they don't count from 1."""
-        lines = text.withColumn("line_no", F.monotonically_increasing_id())
-        first_lines = (
-            lines.where("starts_file")
-            .groupBy("file_name")
-            .agg(F.min("line_no").alias("line_no"), F.min_by("line", "line_no").alias("line"))
-        )
-        return cls(lines, first_lines.join(listed, "file_name", "left_semi"), file_count)
+    def from_text(cls, text: DataFrame, base: str, listed: DataFrame, file_count: int) -> "CsvFiles":
+        """The files among the rows of `with_file_ids` whose path below `base` is a `file_name` in `listed`."""
+        headers = first_lines(text).withColumn("file_name", relative_name(text.sparkSession, base))
+        return cls(headers.join(listed, "file_name", "left_semi"), later_lines(text), file_count)
 
     def records(self, **per_file: Column) -> DataFrame:
         """One row per non-empty data line: its `fields`, and columns derived once per file from its `header` array."""
         derived = [column.alias(name) for name, column in per_file.items()]
-        lookup = self.layouts().select("file_name", "header_no", *derived)
+        lookup = self.layouts().select("file_id", "file_name", *derived)
+        lookup = F.broadcast(lookup) if self.file_count <= MAX_BROADCAST_FILES else materialize(lookup, "headers")
         return (
             self.lines.where(F.col("line") != "")
-            .join(F.broadcast(lookup) if self.file_count <= MAX_BROADCAST_FILES else lookup, "file_name")
-            .where(F.col("line_no") != F.col("header_no"))
+            .join(lookup, "file_id")
             .select("file_name", csv_fields(F.col("line")).alias("fields"), *per_file)
         )
 
     def layouts(self) -> DataFrame:
-        """One row per file that has a header: (file_name, header_no, header)."""
-        header = csv_fields(F.col("line")).alias("header")
-        return self.headers.select("file_name", F.col("line_no").alias("header_no"), header)
+        """One row per file that has a header: (file_id, file_name, header)."""
+        return self.headers.select("file_id", "file_name", csv_fields(F.col("line")).alias("header"))
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The declared columns, bound by header name and typed. No line is rejected.
@@ -66,28 +60,17 @@ class CsvFiles:
         Absent columns, missing trailing fields and values that don't fit their type are null. Surplus fields are
         ignored, and of repeated headers the first counts.
         """
-        records = self.records(positions=header_positions(spec))
+        records = self.records(positions=_header_positions(spec))
         bound = [f"get(fields, positions[{index}]) AS `{field.name}`" for index, field in enumerate(spec.fields)]
         return records.selectExpr(*bound).withColumns({field.name: field.typed() for field in spec.fields})
 
 
-def header_positions(spec: TableSpec) -> Column:
+def _header_positions(spec: TableSpec) -> Column:
     """For each declared column, the index at which the file's `header` first names it, or -1."""
     declared = F.from_json(F.lit(json.dumps(spec.csv_headers)), "array<string>")
     return F.transform(declared, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
 
-def text_lines(text: DataFrame, base: str) -> DataFrame:
-    """Name the rows of a batch or streaming text source by their file's path below `base`."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    base_steps = len(re.split("/+", Folder(text.sparkSession, base).path.rstrip("/")))
-    return text.select(
-        F.split(path, "/+", base_steps + 1)[base_steps].alias("file_name"),
-        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
-        F.col("value").alias("line"),
-    )
-
-
 class Delivery(ABC):
     """CSV files, a `manifest` (file_name, table_name) that says which to load where, and the declared schemas."""
 
@@ -120,12 +103,8 @@ class FileDelivery(Delivery):
         self.base = base
 
     def _open(self, listed: DataFrame, listing: Row) -> CsvFiles:
-        if listing.files:
-            paths = [literal_path(f"{self.base}/{row.file_name}") for row in listed.distinct().toLocalIterator()]
-            text = text_lines(self.spark.read.text(paths), self.base)
-        else:
-            text = small_table(self.spark, [], "file_name string, starts_file boolean, line string")
-        return CsvFiles.from_text(text, listed, listing.files)
+        paths = [literal_path(f"{self.base}/{row.file_name}") for row in listed.distinct().toLocalIterator()]
+        return CsvFiles.from_text(with_file_ids(self.spark.read.text(paths)), self.base, listed, listing.files)
 
 
 class ArchivedDelivery(Delivery):
@@ -143,6 +122,7 @@ class ArchivedDelivery(Delivery):
 
     def _open(self, listed: DataFrame, listing: Row) -> CsvFiles:
         # The range of names only lets the scan skip other tables' files; the manifest decides what is read.
-        lines = self.lines.where(F.col("file_name").between(F.lit(listing.first), F.lit(listing.last)))
-        headers = lines.where(F.col("line_no") == 1).join(listed, "file_name", "left_semi")
-        return CsvFiles(lines, headers, listing.files)
+        in_range = F.col("file_name").between(F.lit(listing.first), F.lit(listing.last))
+        text = self.lines.where(in_range).withColumn("file_id", F.col("file_name"))
+        headers = text.where("line_no = 1").join(listed, "file_name", "left_semi")
+        return CsvFiles(headers, text.where("line_no != 1").select("file_id", "line"), listing.files)

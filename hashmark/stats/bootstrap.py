@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 Terms = Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]]
 
 POINTS_AT_ONCE = 64
+DRAWS_PER_TASK = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,11 @@ def resampled(observations: DataFrame, series_count: int, resamples: int, seed:
     """Prepare (series, x, y) rows for passes over the data and that many resamples of each series."""
     points = observations.groupBy("series", "x", "y").agg(F.count("*").alias("copies"))
     seeded = points.withColumn("seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "series", "x", "y"), 1))
-    # A point costs far more than its size suggests, so resampling is spread over all cores, whatever that size.
-    cores = observations.sparkSession.sparkContext.defaultParallelism
-    with held(seeded.repartition(cores, "seed") if resamples else seeded) as kept:
+    if resamples:
+        # A point now costs far more than its size suggests, so Spark's sizing of tasks by bytes would give too few.
+        cores = observations.sparkSession.sparkContext.defaultParallelism
+        seeded = seeded.repartition(max(cores, points.count() * resamples // DRAWS_PER_TASK), "seed")
+    with held(seeded) as kept:
         yield Resamples(kept, series_count, resamples + 1)
 
 

@@ -20,7 +20,7 @@ from hashmark.stats.distributions import varies
 
 ship_with_tasks(__name__)
 
-MAX_NEWTON_STEPS = 200
+MAX_NEWTON_STEPS = 100
 # Newton's method doubles its correct digits with each step, so after one this small the error is far smaller still.
 CONVERGED_STEP = 1e-6
 
@@ -141,7 +141,7 @@ def _fit_line(samples: Resamples, extents: _Extents) -> _Fit:
 
 
 def _fit_logistic(samples: Resamples, extents: _Extents) -> _Fit:
-    """Newton's method, halving any step that lowers the likelihood."""
+    """Newton's method, halving any step that lowers the likelihood. A maximum too flat to locate counts as none."""
     mean, spread, exists = extents.mean, extents.spread, _classes_overlap(samples)
     accepted, step = np.zeros((2, 2, *exists.shape))
     best = np.full(exists.shape, -np.inf)
@@ -160,9 +160,10 @@ def _fit_logistic(samples: Resamples, extents: _Extents) -> _Fit:
         improved = likelihood >= best - TOLERANCE * np.abs(likelihood)
         accepted, best = accepted + improved * step, np.where(improved, likelihood, best)
         step = np.where(improved, _solve(system, exists), step / 2)
-        if np.all(np.abs(step) <= CONVERGED_STEP * (1 + np.abs(accepted))):
-            return _Fit(exists, *(accepted + step), best)
-    raise ArithmeticError(f"A logistic trend did not converge in {MAX_NEWTON_STEPS} steps.")
+        converged = np.all(np.abs(step) <= CONVERGED_STEP * (1 + np.abs(accepted)), axis=0)
+        if converged.all():
+            break
+    return _Fit(exists & converged, *(accepted + step), best)
 
 
 def _classes_overlap(samples: Resamples) -> np.ndarray:

@@ -1,4 +1,8 @@
-"""Tables whose rows are running aggregates of the readings. Each batch upserts only the rows that it changes."""
+"""Tables whose rows are running aggregates of the readings. Each batch upserts only the rows that it changes.
+
+No late reading may be dropped, so there is no watermark and the state has one entry per row of the table.
+`build_session` therefore keeps state in RocksDB; do the same in a session of your own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -67,4 +67,4 @@ def adaboost_chances(features, labels, stumps):
         for leaf in leaves(features, np.ones(len(labels), bool), purity, 1):
             positive, negative = class_weights(leaf)
             votes[leaf] += np.log((positive + smoothing) / (negative + smoothing)) / 2
-    return sigmoid(2 * votes)
+    return sigmoid(2 * votes / stumps)

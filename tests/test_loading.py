@@ -26,6 +26,7 @@ def test_files_load_back_into_the_rows_they_were_written_from(spark, tmp_path, s
 
 def test_a_large_file_is_split_over_tasks_and_has_one_header(spark, configure, tmp_path, specs):
     configure("spark.sql.files.maxPartitionBytes", 2000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     lines = ["\N{BYTE ORDER MARK}Weight,nflId", *(f"{n + 1},{n}" for n in range(2000)), "Weight,nflId"]
     players = league.deliver(spark, tmp_path, {"big.csv": ("players", lines)}, specs).read("players")
     assert players.rdd.getNumPartitions() > 5
@@ -47,6 +48,8 @@ def test_reading_as_delivered_loses_no_value_or_column(spark, tmp_path, specs):
 def test_typed_tracking_is_the_delivered_tracking_where_it_fits(spark):
     typed, as_delivered = (query(spark, data_folder("sf0.01")) for query in (load_tracking, tracking_as_delivered))
     assert "export.batch" in as_delivered.columns
+    # Jersey numbers are declared as text but look like numbers.
+    typed = typed.withColumn("jersey_number", typed.jersey_number.cast("double"))
     assert_same_rows(as_delivered.select([as_delivered[name].try_cast(kind) for name, kind in typed.dtypes]), typed)
 
 

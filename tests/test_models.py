@@ -54,7 +54,7 @@ def test_adaboost_matches_exhaustive_search_and_survives_saving(spark, tmp_path)
     recipe(AdaBoost(stumps=25), Scaler("minmax")).fit(as_table(spark)).save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     expected = brute_force.adaboost_chances(FEATURES, LABELS, 25)
-    assert chances(reloaded, as_table(spark)) == pytest.approx(expected, abs=1e-9)
+    assert chances(reloaded, as_table(spark)) == pytest.approx(expected, abs=1e-11)
 
 
 def test_adaboost_ends_on_a_perfect_fit(spark):
@@ -64,10 +64,11 @@ def test_adaboost_ends_on_a_perfect_fit(spark):
     assert (chances(model, as_table(spark)).round() == labels).all()
 
 
-@pytest.mark.parametrize("booster", [AdaBoost(stumps=3), GradientBoosting(trees=2)])
-def test_constant_features_give_the_base_rate(spark, booster):
+@pytest.mark.parametrize(("booster", "averaged_votes"), [(AdaBoost(stumps=3), 3), (GradientBoosting(trees=2), 1)])
+def test_constant_features_give_the_classes_odds(spark, booster, averaged_votes):
     rows = as_table(spark, features=FEATURES * 0)
-    assert chances(recipe(booster).fit(rows), rows) == pytest.approx(LABELS.mean(), abs=1e-4)
+    expected = brute_force.sigmoid(np.log(LABELS.mean() / (1 - LABELS.mean())) / averaged_votes)
+    assert chances(recipe(booster).fit(rows), rows) == pytest.approx(expected, abs=1e-6)
 
 
 def test_logistic_weights_are_optimal_even_for_a_constant_feature(spark):
@@ -117,6 +118,11 @@ def test_without_both_classes_there_is_no_model(spark):
     assert (summary.total_rows, set(summary[4:])) == (400, {None})
 
 
+def test_an_empty_hold_out_counts_zeros_and_has_no_areas(spark):
+    evaluation = harness.train_and_evaluate(as_table(spark), recipe(RidgeLogistic(), Scaler()), test_share=0.0)
+    assert harness.compare({"logistic": evaluation}).collect() == [("logistic", 400, 400, *[0] * 8, None, None)]
+
+
 def test_a_fifth_is_held_out_within_every_game(spark):
     plays = spark.range(40_000).selectExpr("id div 10000 AS game_id", "id % 10000 AS play_id")
     shares = plays.groupBy("game_id").agg(F.avg(is_held_out(plays.columns).cast("int"))).collect()

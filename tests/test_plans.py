@@ -8,10 +8,12 @@ from hashmark import RawTables
 from hashmark.cli import named_queries
 from hashmark.jobs.loading import load_all
 from hashmark.operators.tracking import kinematics
+from hashmark.plans.audits import pass_attrition
 from hashmark.plans.passes import passes_enhanced
 from hashmark.sources.catalog import Database
 from hashmark.sources.delivery import ArchivedDelivery
-from tests.support import assert_same_rows
+from tests import league
+from tests.support import assert_same_rows, table
 
 QUERIES = named_queries()
 
@@ -65,3 +67,31 @@ def test_bucketed_readings_are_not_shuffled(spark, odd_folder, plan_of):
     assert "Exchange" not in plan_of(kinematics(tables.tracking))
     assert "Exchange" not in below_lag_window(plan_of(passes_enhanced(tables)))
     assert_same_rows(kinematics(tables.tracking), kinematics(delivery.read("tracking")))
+
+
+@pytest.fixture
+def split_joins(configure, plan_of):
+    """Run a query with small partitions counting as skewed, and name the first key of each join that was split."""
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 2000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 2000)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+
+    def run(rows):
+        rows.collect()
+        return re.findall(r"Join\(skew=true\) \[(\w+)#\w+\]", plan_of(rows))
+
+    return run
+
+
+@pytest.mark.parametrize("dataset", [passes_enhanced, pass_attrition])
+def test_a_huge_game_is_split_when_plays_meet_games(spark, split_joins, dataset):
+    tables = league.raw_tables(spark, league.one_play() | {"plays": [league.play(n) for n in range(5000)]})
+    assert "game_id" in split_joins(dataset(tables))
+
+
+def test_a_huge_file_is_split_when_headers_cannot_be_broadcast(spark, split_joins, monkeypatch, specs):
+    monkeypatch.setattr("hashmark.sources.delivery.MAX_BROADCAST_FILES", 0)
+    text = [{"file_name": "big.csv", "line_no": n, "line": str(n) if n > 1 else "nflId"} for n in range(1, 5000)]
+    manifest = table(spark, "csv_manifest", [{"file_name": "big.csv", "table_name": "players"}])
+    delivery = ArchivedDelivery(table(spark, "csv_lines", text), manifest, specs)
+    assert "file_id" in split_joins(delivery.read("players"))
