@@ -118,7 +118,7 @@ def _update_store(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Fold the changes of an upserted table into a new snapshot, and list the folders that are then superseded."""
-    print(*KeyedTable(spark, options.table, options.keys).compact(), sep="\n")
+    print(*KeyedTable(spark, options.table).compact(), sep="\n")
 
 
 def _stream_files(spark: SparkSession, options: Namespace) -> None:
@@ -174,7 +174,7 @@ def _parser() -> ArgumentParser:
     command(_score, "--tables", "--model-path", *target)
     command(_fill_store, "--tables", "--store")
     command(_update_store, *delivery, "--store")
-    command(_compact, "--table").add_argument("--keys", nargs="+", required=True, help="the columns it is upserted by")
+    command(_compact, "--table")
 
     stream = command(_stream, "--table")
     jobs = ["distinct-readings", "kinematics", "event-snapshots", "player-load", "expected-completion"]
@@ -183,7 +183,7 @@ def _parser() -> ArgumentParser:
     for streaming in (stream, command(_stream_files, "--table", "--manifest", "--specs")):
         streaming.add_argument("--landing", required=True, help="the folder to watch")
         streaming.add_argument("--files-per-batch", type=int, default=ingest.FILES_PER_BATCH)
-        streaming.add_argument("--every", help='such as "30 seconds"; without it, stop once caught up')
+        streaming.add_argument("--every", help='such as "5 minutes"; without it, stop once caught up')
     return parser
 
 

@@ -25,6 +25,9 @@ from hashmark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The places of the statistics that `_log_loss_terms` gives.
+_RESIDUAL, _CURVATURE, _ROWS = range(3)
+
 
 class BoostedTreesModel(
     Model, HasFeaturesCol, HasProbabilityCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
@@ -104,7 +107,7 @@ class _LogLossBooster(_Booster):
     """Trees that each take a Newton step on the log loss. Subclasses choose the start and how splits are judged."""
 
     ridge: float
-    # The statistic of `_log_loss_terms` by which a split's gain weighs the rows.
+    # The statistic by which a split's gain weighs the rows.
     split_weight: int
 
     def __init__(self, trees: int = 100, max_depth: int = 3, learning_rate: float = 0.1, bins: int = 32):
@@ -133,7 +136,7 @@ class _LogLossBooster(_Booster):
             for node, histogram in parents.items():
                 sums = histogram.per_feature()
                 values[node] = self._leaf_value(sums[:, 0])
-                split = _best_split(sums[0], sums[self.split_weight], self.ridge)
+                split = _best_split(sums[_RESIDUAL], sums[self.split_weight], self.ridge)
                 if split is None:
                     continue
                 feature, cut = splits[node] = split
@@ -153,7 +156,7 @@ class GradientBoosting(_LogLossBooster):
     """Starts from the classes' log odds, and splits to fit the residuals by least squares."""
 
     ridge = 0.0
-    split_weight = 2
+    split_weight = _ROWS
 
     def _initial_log_odds(self, cells: Cells) -> float:
         positives, negatives = cells.class_counts()
@@ -164,7 +167,7 @@ class NewtonBoosting(_LogLossBooster):
     """Starts from even odds, and splits by the second-order gain with a unit ridge on the leaves."""
 
     ridge = 1.0
-    split_weight = 1
+    split_weight = _CURVATURE
 
     def _initial_log_odds(self, cells: Cells) -> float:
         return 0.0

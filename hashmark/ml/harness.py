@@ -18,7 +18,7 @@ from hashmark.ml.logistic import RidgeLogistic
 from hashmark.ml.splits import SEED, TEST_SHARE, fold_number, is_held_out
 from hashmark.operators.relational import union_all, union_labelled
 from hashmark.session import run_concurrently, small_table
-from hashmark.sources.folders import held
+from hashmark.sources.folders import held, materialize
 
 TRAINING_ROWS_PER_TASK = 250_000
 
@@ -67,7 +67,7 @@ def score(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A fitted recipe, and all rows `scored` with `is_test`, `probability` and `prediction`."""
+    """A fitted recipe, and a written table of all rows, `scored` with `is_test`, `probability` and `prediction`."""
 
     recipe: Recipe
     model: PipelineModel | None
@@ -111,7 +111,7 @@ def train_and_evaluate(
     complete = rows.dropna(subset=[recipe.label, *recipe.features])
     split = complete.withColumn("is_test", is_held_out(recipe.keys, test_share, seed))
     model = recipe.fit(split.where(~F.col("is_test")), scale_from=split if scale_on == "all" else None)
-    return Evaluation(recipe, model, score(model, split))
+    return Evaluation(recipe, model, materialize(score(model, split), "scores"))
 
 
 def cross_fitted_scores(rows: DataFrame, recipe: Recipe, folds: int = 5, seed: int = SEED) -> DataFrame:
@@ -138,6 +138,7 @@ def score_reports(scored: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFr
 
 
 def held_out_by_model(evaluations: Mapping[str, Evaluation]) -> DataFrame:
+    """The held-out labels and scores of several models in one table, with each one's name as `model`."""
     return union_labelled({name: evaluation.held_out() for name, evaluation in evaluations.items()}, "model")
 
 
