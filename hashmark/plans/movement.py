@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.conventions import FRAMES_PER_SECOND, PLAY, TRAJECTORY
 from hashmark.functions.motion import Vector
 from hashmark.operators.relational import one_row_each, record
-from hashmark.operators.skew import by_play_size, placed_by_play
+from hashmark.operators.skew import broadcast_if_small, by_play_size, placed_by_play
 from hashmark.operators.tracking import is_identified_player, player_frames
 
 # A percentile's rank is off by about the number of values over this.
@@ -55,7 +55,7 @@ def speed_percentiles(motion: DataFrame, roster: DataFrame, percents: Sequence[i
     measures = {"speed": F.col("speed"), "acceleration": Vector.named("accel_").length()}
     shares = [percent / 100 for percent in percents]
     sketched = (
-        motion.join(roster, "nfl_id")
+        motion.join(broadcast_if_small(roster.select("nfl_id", "position_group")), "nfl_id")
         .groupBy("position_group")
         .agg(
             *[F.count(value).alias(f"{name}_n") for name, value in measures.items()],
