@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.llm import bpe
+from hashmark.llm.chat import format_conversations
+from hashmark.llm.cross_entropy import cross_entropy_difference
+from hashmark.llm.embeddings import near_duplicate_vectors
+from hashmark.llm.jaccard import JaccardJoin
 from hashmark.llm.packing import TOKEN_TYPE, pack_documents
+from hashmark.llm.perplexity import classify_quality
+from hashmark.llm.rules import apply_rules
 from hashmark.llm.substrings import remove_repeats
 from hashmark.llm.words import words_of
 from hashmark.sources.tables import read_table
@@ -27,6 +33,12 @@ def vocabulary_file(name: str, tokenizer_folder: str | None = None) -> Path:
     return Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of the documents that are labelled as good and not as toxic."""
+    labels = read(spark, folder, "labels")
+    return labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
+
+
 def training_sequences(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The documents as sequences of 2,048 tokens."""
     vocabulary = bpe.Vocabulary.from_json(vocabulary_file(PACKING_VOCABULARY, tokenizer_folder))
@@ -62,3 +74,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeats(read(spark, folder, "documents"))
     kept = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's repetition counts, its distances from the make-up of its language, and whether it is kept."""
+    return apply_rules(read(spark, folder, "documents").select("doc_id", "lang", "text")).drop("lang", "text")
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted documents in its language, and whether it is kept."""
+    return classify_quality(read(spark, folder, "documents"), trusted_documents(spark, folder))
+
+
+def conversation_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document resembles the logged conversations than the corpus as a whole; lower is more."""
+    return cross_entropy_difference(read(spark, folder, "documents"), read(spark, folder, "conversations"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return JaccardJoin(read(spark, folder, "documents")).classes()
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's component and number of links, at a cosine of 0.9."""
+    return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def maximal_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation that doesn't merely begin a longer one, rendered as training text."""
+    return format_conversations(read(spark, folder, "conversations"))
