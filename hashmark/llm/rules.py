@@ -19,10 +19,11 @@ from hashmark.sources.folders import materialize
 
 REPEAT_WINDOW = 8
 
-# The character classes are white space, plain letters (lower case or without case), these marks, and all the rest.
-PLAIN_OR_BLANK = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lm}\p{Lo}\p{M}]+"
+BLANKS = r"[\x20\x09-\x0D]"
+LETTERS = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]"
 SYMBOLS = r"[#*$%&|<>]"
-MARKS = (SYMBOLS, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\-]", r"[!?]")
+# White space, letters in lower case or without case, symbols, capitals, digits, punctuation, and exclamations.
+CHARACTER_CLASSES = (BLANKS, LETTERS, SYMBOLS, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\-]", "[!?]")
 LETTER_RUN = r"[a-z\p{L}\p{M}]+"
 
 
@@ -101,8 +102,8 @@ def apply_rules(docs: DataFrame, references: DataFrame | None = None, rules: Rul
     n_characters, n_runs = F.length(text), _sum(F.col("bins"))
     counts = {
         "n_words": F.size(words),
-        "word_chars": n_characters - classes[0],
-        "n_symbols": classes[2 + MARKS.index(SYMBOLS)],
+        "word_chars": n_characters - classes[CHARACTER_CLASSES.index(BLANKS)],
+        "n_symbols": classes[CHARACTER_CLASSES.index(SYMBOLS)],
         "n_dup_lines": _repeated_lines(text),
         "n_repeat_words": _repeated_words(words),
     }
@@ -163,15 +164,15 @@ def _letter_runs(text: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """White space, plain letters, each kind of mark, and the rest. Marks are sought in what the first two leave."""
+    """The characters in each class, then in none. Most are spaces and a to z, so those are set aside first."""
 
-    def count(rest: Column, blanks: Column) -> Column:
-        marks = [F.regexp_count(rest, F.lit(pattern)) for pattern in MARKS]
-        others = F.length(F.regexp_replace(rest, "|".join(MARKS), ""))
-        return F.array(blanks, F.length(text) - blanks - F.length(rest), *marks, others)
+    def count(rest: Column, spaces: Column) -> Column:
+        blanks, letters, *marks = (F.regexp_count(rest, F.lit(pattern)) for pattern in CHARACTER_CLASSES)
+        others = F.length(F.regexp_replace(rest, f"[{''.join(CHARACTER_CLASSES)}]+", ""))
+        return F.array(blanks + spaces, letters + F.length(text) - F.length(rest) - spaces, *marks, others)
 
-    blanks = F.length(text) - F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]", ""))
-    return _once(F.regexp_replace(text, PLAIN_OR_BLANK, ""), lambda rest: _once(blanks, lambda n: count(rest, n)))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return _once(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: _once(spaces, lambda n: count(rest, n)))
 
 
 def _word_counts(runs: Column, common: Column) -> Column:
@@ -195,7 +196,7 @@ def _repeated_lines(text: Column) -> Column:
 def _repeated_words(all_words: Column) -> Column:
     def windows_of(words: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)))
+        return F.transform(starts, lambda _, at: F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)]))
 
     def repeated_starts(ordered: Column) -> Column:
         def like_neighbour(entry: Column, at: Column) -> Column:
