@@ -19,7 +19,18 @@ def greatest_of_each(columns: Iterable[str], name: str = "{}", where: str = "tru
 
 def keep_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Exactly the named columns, in that order. For wide tables this builds several times faster than `select`."""
-    return rows.selectExpr(*[f"`{name}`" for name in columns])
+    return rows.selectExpr(*map(quoted_name, columns))
+
+
+def quoted_name(name: str) -> str:
+    """Any column name as SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def join_on_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which a null key matches a null key."""
+    renamed = others.select(*[F.col(key).alias(f"_other_{key}") for key in keys])
+    return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
 def record(**fields: Column | str | float) -> Column:

@@ -8,18 +8,23 @@ So the size is checked first, and plays that are too large take a path on which
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.conventions import PLAY
-from hashmark.session import small_table
+from hashmark.operators.relational import join_on_keys
 from hashmark.sources.folders import materialize
 
 Job = Callable[[DataFrame, bool], DataFrame]
 
 MAX_BROADCAST_ROWS = 100_000
 
+# Per DataFrame that is still in use: its oversized groups, by keys and limit.
+_SIZE_CHECKS: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame | None]] = WeakKeyDictionary()
+
 
 class RowLimit(NamedTuple):
     """A session setting for how many rows of one group a single task may handle. No result depends on it."""
@@ -39,17 +44,13 @@ WINDOW_ROWS = RowLimit("spark.hashmark.maxWindowRows", 5_000_000)
 def by_group_size(rows: DataFrame, keys: Sequence[str], limit: RowLimit, job: Job) -> DataFrame:
     """Run `job(rows, oversized)` on the groups within the limit and, if there are any, on those beyond it.
 
-    The check runs at once and reads only the keys. The job must give the same rows either way, so that
-    broadcasting only the largest groups' keys cannot change a result.
+    The check reads only the keys, and runs once for all jobs on the same DataFrame. The job must give the same rows
+    either way.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit.of(rows))
-    largest = sizes.orderBy(F.desc("_rows")).limit(MAX_BROADCAST_ROWS).drop("_rows")
-    found = largest.collect()
-    if not found:
+    oversized = _oversized_groups(rows, tuple(keys), limit.of(rows))
+    if oversized is None:
         return job(rows, False)
-    oversized = F.broadcast(small_table(rows.sparkSession, found, largest.schema))
-    same_group = [rows[key].eqNullSafe(oversized[key]) for key in keys]
-    within, beyond = (rows.join(oversized, same_group, how) for how in ("left_anti", "left_semi"))
+    within, beyond = (join_on_keys(rows, oversized, keys, how) for how in ("left_anti", "left_semi"))
     return job(within, False).unionByName(job(beyond, True))
 
 
@@ -79,7 +80,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Spark's estimate for an aggregate is far too high, and it would start to shuffle the large side. A lookup with
     many rows is written out instead: only a join between plain tables lets adaptive execution split a hot key.
     """
-    rows = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS:
+    return _broadcast_or_written(lookup, lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow())
+
+
+def _broadcast_or_written(lookup: DataFrame, first_rows: pa.Table) -> DataFrame:
+    if first_rows.num_rows > MAX_BROADCAST_ROWS:
         return materialize(lookup, "lookup")
-    return F.broadcast(lookup.sparkSession.createDataFrame(rows, lookup.schema))
+    return F.broadcast(lookup.sparkSession.createDataFrame(first_rows, lookup.schema))
+
+
+def _oversized_groups(rows: DataFrame, keys: tuple[str, ...], max_rows: int) -> DataFrame | None:
+    """The keys of all groups with too many rows, however many those are; None if there are none."""
+    checks = _SIZE_CHECKS.setdefault(rows, {})
+    if (keys, max_rows) not in checks:
+        groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows).drop("_rows")
+        found = groups.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        checks[keys, max_rows] = _broadcast_or_written(groups, found) if found.num_rows else None
+    return checks[keys, max_rows]

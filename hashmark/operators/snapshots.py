@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.conventions import PHASE_TAGS, PLAY, TRAJECTORY
 from hashmark.functions.text import category
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.skew import by_play_size, placed_by_play
+from hashmark.operators.skew import by_play_size, join_lookup, placed_by_play
 from hashmark.operators.tracking import READING_ORDER, is_ball, is_identified_player, with_motion
 
 Phases = Mapping[str, Sequence[str]]
@@ -34,7 +34,8 @@ def event_snapshots(tracking: DataFrame, phases: Phases = PHASE_TAGS, coherent:
     """One row per play, player and phase: the player's identity and state, and the number of `tagged_rows`."""
 
     def take(readings: DataFrame, oversized: bool) -> DataFrame:
-        tagged = _tagged_readings(readings.where(is_identified_player()), phases, True, oversized)
+        placed = placed_by_play(_slimmed(readings.where(is_identified_player())), oversized)
+        tagged = _tagged_readings(placed, phases, True, oversized)
         return _merged(tagged, [*TRAJECTORY, "phase"], STATE_COLUMNS, coherent)
 
     return by_play_size(tracking, take)
@@ -60,8 +61,13 @@ def aligned_snapshots(
             spread.append(F.expr(f"min_by({name}, frame) FILTER (WHERE phase = '{phase}') AS {phase}_{name}"))
 
     def align(readings: DataFrame, oversized: bool) -> DataFrame:
-        wanted = readings if oversized else readings.join(plays, PLAY, "left_semi")
-        tagged = _tagged_readings(wanted.where(is_ball() | is_identified_player()), phases, motion, oversized)
+        placed = placed_by_play(_slimmed(readings.where(is_ball() | is_identified_player())), oversized)
+        if oversized:
+            wanted = join_lookup(placed, plays.select(*PLAY).distinct(), PLAY, salted=True)
+        else:
+            # A merge join would sort the readings by play, only for the window to sort them again.
+            wanted = placed.join(plays.select(*PLAY).hint("shuffle_hash"), PLAY, "left_semi")
+        tagged = _tagged_readings(wanted, phases, motion, oversized)
         if coherent or oversized:
             # One row per player and phase and per frame of the ball, so that no frame outgrows the players in it.
             on_ball_row = F.col("is_ball")
@@ -78,15 +84,17 @@ def aligned_snapshots(
     )
 
 
+def _slimmed(readings: DataFrame) -> DataFrame:
+    """Add `is_ball`. An untagged reading only lends its velocity to the next one, so its text need not be shuffled."""
+    return readings.withColumn("is_ball", is_ball()).withColumns(
+        {name: F.when(F.isnotnull("event"), F.col(name)) for name in IDENTITY_COLUMNS}
+    )
+
+
 def _tagged_readings(readings: DataFrame, phases: Phases, motion: bool, oversized: bool) -> DataFrame:
     """The ball's readings, and those of players that have a `phase`."""
     on_ball_row, tagged = F.col("is_ball"), is_tagged(phases)
-    # An untagged reading only lends its velocity to the next one, so its text need not be shuffled.
-    slim = readings.withColumn("is_ball", is_ball()).withColumns(
-        {name: F.when(F.isnotnull("event"), F.col(name)) for name in IDENTITY_COLUMNS}
-    )
-    placed = placed_by_play(slim, oversized)
-    moving = with_motion(placed, [*TRAJECTORY, "is_ball"], oversized) if motion else placed
+    moving = with_motion(readings, [*TRAJECTORY, "is_ball"], oversized) if motion else readings
     return moving.where(on_ball_row | tagged).withColumns(
         {"phase": F.when(~on_ball_row, phase_name(phases)), "frame": F.col("frame_id")}
     )

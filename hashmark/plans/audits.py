@@ -106,14 +106,14 @@ def pass_attrition(tables: RawTables) -> DataFrame:
     thrown = tables.plays.where(is_thrown()).select(*PLAY).distinct()
     games = tables.games.select("game_id", F.lit(True).alias("listed"))
     evidence = thrown.join(games, "game_id", "left").groupBy(*PLAY).agg(F.count("listed").alias("games"))
-    tracked = tables.tracking.groupBy(*PLAY).agg(F.count("*").alias("readings"))
+    tracked = tables.tracking.select(*PLAY).distinct().withColumn("tracked", F.lit(True))
     for facts in (attempts, tracked, participants, play_epa(tables.play_by_play)):
         evidence = evidence.join(facts, PLAY, "left")
 
     to_be_enhanced = {
         "filtered": F.col("attempted"),
         "no_game": F.col("games") > 0,
-        "no_tracking": F.col("readings") > 0,
+        "no_tracking": F.col("tracked"),
         "missing_phase": F.col("with_phases") > 0,
         "no_ball": F.col("with_ball") > 0,
         "unknown_players": F.col("lined_up") > 0,
