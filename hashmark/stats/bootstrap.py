@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.partials import reduce_to_array
 from hashmark.session import ship_with_tasks
 from hashmark.sources.folders import held
+from hashmark.stats.draws import mixed, poisson
 
 ship_with_tasks(__name__)
 
@@ -74,7 +75,7 @@ def _weighted_chunks(points: list[np.ndarray], sample_count: int) -> Iterator[tu
         members = np.flatnonzero(series == number)
         for chunk in np.split(members, range(POINTS_AT_ONCE, len(members), POINTS_AT_ONCE)):
             weights = np.repeat(copies[chunk, None].astype(float), sample_count, axis=1)
-            if sample_count > 1:
-                for row, seed in zip(weights, seeds[chunk]):
-                    row[1:] = np.random.default_rng(seed).poisson(row[0], sample_count - 1)
+            for mean in np.unique(copies[chunk]).tolist() if sample_count > 1 else ():
+                alike = copies[chunk] == mean
+                weights[alike, 1:] = poisson(mixed(seeds[chunk[alike], None], np.arange(1, sample_count)), mean)
             yield number, x[chunk, None], y[chunk, None], weights
