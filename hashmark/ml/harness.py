@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from hashmark.ml import metrics
 from hashmark.ml.logistic import RidgeLogistic
-from hashmark.ml.splits import SEED, TEST_SHARE, fold_number, is_held_out
+from hashmark.ml.splits import ROW_HASH, SEED, TEST_SHARE, fold_number, is_held_out
 from hashmark.operators.relational import union_all, union_labelled
 from hashmark.session import run_concurrently, small_table
 from hashmark.sources.folders import held, materialize
 
-TRAINING_ROWS_PER_TASK = 250_000
+# Training rows are spread over all cores, within these bounds per task. None of this library's models depends on that.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 5_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,7 @@ class Recipe:
 
     `keys` identify a row and `label` is 0 or 1. `classifier` is any ML estimator with a probability column.
     `scaler` is any estimator from one vector column to another; without it, features are used as they are.
+    `class_names` are what the reports call the classes 0 and 1, beside their numbers.
     """
 
     keys: Sequence[str]
@@ -36,6 +38,7 @@ class Recipe:
     features: Sequence[str]
     classifier: Estimator
     scaler: Estimator | None = None
+    class_names: Sequence[str] | None = None
 
     def fit(self, training: DataFrame, scale_from: DataFrame | None = None) -> PipelineModel | None:
         """Fit the whole pipeline, or give None if the rows lack a class. The scaler may learn from other rows."""
@@ -47,10 +50,12 @@ class Recipe:
             columns = {self.scaler.inputCol: "_assembled", self.scaler.outputCol: "_scaled"}
             stages.append(self.scaler.fit(stages[0].transform(training if scale_from is None else scale_from), columns))
         vector = stages[-1].getOutputCol()
-        # Samplers draw by position, so the same rows must always lie in the same order to give the same model.
-        tasks = math.ceil(row_count / TRAINING_ROWS_PER_TASK)
+        per_core = row_count / training.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(row_count / min(max(per_core, MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK))
+        # MLlib's samplers draw by position, so the rows are sorted for those to repeat their result too.
         laid_out = training.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
-        with held(PipelineModel(stages).transform(laid_out).select(self.label, vector)) as prepared:
+        row_hash = F.xxhash64(*self.keys).alias(ROW_HASH)
+        with held(PipelineModel(stages).transform(laid_out).select(self.label, vector, row_hash)) as prepared:
             columns = {self.classifier.featuresCol: vector, self.classifier.labelCol: self.label}
             return PipelineModel([*stages, self.classifier.fit(prepared, columns)])
 
@@ -89,7 +94,7 @@ class Evaluation:
 
     def reports(self) -> dict[str, DataFrame]:
         """All reports on the held-out rows, by name."""
-        reports = score_reports(self.held_out())
+        reports = score_reports(self.held_out(), class_names=self.recipe.class_names)
         if isinstance(self.recipe.classifier, RidgeLogistic | LogisticRegression):
             reports["coefficients"] = self.coefficients()
         return reports
@@ -125,16 +130,19 @@ def cross_fitted_scores(rows: DataFrame, recipe: Recipe, folds: int = 5, seed: i
     return union_all(run_concurrently(rows.sparkSession, jobs).values())
 
 
-def score_reports(scored: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Every report on a table of labels and scores, by name."""
+def score_reports(
+    scored: DataFrame, by: Sequence[str] = (), class_names: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """Every report on a table of labels and scores, by name. With `class_names`, they also name the classes."""
     ranking = metrics.Ranking(scored, by)
-    return {
+    reports = {
         "class_prediction_error": metrics.class_prediction_error(scored, by),
         "classification_report": metrics.classification_report(scored, by),
         "roc_curve": ranking.roc_curve(),
         "roc_areas": ranking.roc_areas(),
         "precision_recall_curve": ranking.precision_recall_curve(),
     }
+    return {name: metrics.with_class_names(report, class_names) for name, report in reports.items()}
 
 
 def held_out_by_model(evaluations: Mapping[str, Evaluation]) -> DataFrame:
@@ -142,6 +150,21 @@ def held_out_by_model(evaluations: Mapping[str, Evaluation]) -> DataFrame:
     return union_labelled({name: evaluation.held_out() for name, evaluation in evaluations.items()}, "model")
 
 
+def class_reports(evaluations: Mapping[str, Evaluation]) -> DataFrame:
+    """Per model and class: its held-out rows, how they were predicted, and the class's precision, recall and F1.
+
+    A model that could not be fitted has only the numbers of rows.
+    """
+
+    def report(evaluation: Evaluation) -> DataFrame:
+        summary = metrics.class_summary(evaluation.held_out())
+        fitted = F.lit(evaluation.model is not None)
+        known = {name: F.when(fitted, F.col(name)) for name in summary.drop("label", "support").columns}
+        return metrics.with_class_names(summary.withColumns(known), evaluation.recipe.class_names)
+
+    return union_labelled({name: report(evaluation) for name, evaluation in evaluations.items()}, "model")
+
+
 def compare(evaluations: Mapping[str, Evaluation]) -> DataFrame:
     """One row of held-out results per model. A model that could not be fitted has only its row counts."""
     is_test = F.col("is_test")

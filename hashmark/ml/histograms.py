@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.numeric import equal_width_bin
 from hashmark.operators.partials import reduce_to_array
 from hashmark.operators.relational import one_row_each, record
 from hashmark.session import ship_with_tasks
@@ -36,7 +37,9 @@ Statistics = Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
 
 MAX_JOINT_FEATURES = 3
 MAX_JOINT_BINS = 400_000
-FINE_BINS = 1 << 16
+GRID_STEPS = 4096
+# A step of the grid is fine enough once it holds at most this part of a bin's rows.
+STEPS_PER_BIN = 4
 
 
 def tree_values(tree: Tree, features: Sequence[np.ndarray]) -> np.ndarray | float:
@@ -132,7 +135,7 @@ def binned_cells(dataset: DataFrame, features: str, label: str, bins: int) -> It
     names = [f"value_{index}" for index in range(dataset.select(F.size(vector)).first()[0])]
     values = [vector[index].alias(name) for index, name in enumerate(names)]
     rows = dataset.select((F.col(label) == 1).alias("positive"), *values)
-    thresholds = _quantile_thresholds(rows, names, bins)
+    thresholds = quantile_thresholds(rows, names, bins)
     bucketizer = Bucketizer(
         splitsArray=[[-math.inf, *cuts, math.inf] for cuts in thresholds],
         inputCols=names,
@@ -147,30 +150,49 @@ def binned_cells(dataset: DataFrame, features: str, label: str, bins: int) -> It
         yield Cells(kept, thresholds)
 
 
-def _quantile_thresholds(rows: DataFrame, names: Sequence[str], bins: int) -> list[list[float]]:
+def quantile_thresholds(rows: DataFrame, names: Sequence[str], bins: int) -> list[list[float]]:
     """Per column, up to `bins - 1` cuts near its quantiles, each halfway between two values that occur.
 
-    They come from exact counts on a fine grid, so unlike a sketch or a sample they don't depend on partitioning.
+    They come from exact counts on a grid, so unlike a sketch or a sample they don't depend on partitioning. Crowded
+    steps of the grid are divided again until none is left, so no outlier can squeeze the other values together.
     """
     ranges = value_ranges(rows, names)
-    placed = one_row_each(
-        record(feature=index, step=equal_width_bin(F.col(name), *ranges[name], FINE_BINS), value=F.col(name))
-        for index, name in enumerate(names)
-    )
+    edges = [_steps_between(*ranges[name]) for name in names]
+    while True:
+        grids = _occupied_steps(rows, names, edges)
+        crowded = [grid[(grid.low < grid.high) & (grid.rows * bins * STEPS_PER_BIN > grid.rows.sum())] for grid in grids]
+        if not any(map(len, crowded)):
+            return [_cuts_near_quantiles(grid, bins) for grid in grids]
+        finer = (map(_steps_between, steps.low, steps.high) for steps in crowded)
+        edges = [np.unique(np.concatenate([grid.low, *steps])) for grid, steps in zip(grids, finer)]
+
+
+def _steps_between(low: float, high: float) -> np.ndarray:
+    along = np.linspace(0, 1, GRID_STEPS + 1)
+    return np.unique(low * (1 - along) + high * along)
+
+
+def _occupied_steps(rows: DataFrame, names: Sequence[str], edges: list[np.ndarray]) -> list[pd.DataFrame]:
+    """Per column, in order, the steps between its edges that hold values: their `rows`, `low` and `high` value."""
+
+    def step(name: str, own_edges: np.ndarray) -> Column:
+        return F.arrow_udf(lambda values: pa.array(np.searchsorted(own_edges, values, "right")), "long")(name)
+
+    placed = (record(feature=n, step=step(name, edges[n]), value=F.col(name)) for n, name in enumerate(names))
     grid = (
-        rows.select(placed)
+        rows.select(one_row_each(placed))
         .groupBy("feature", "step")
         .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
-    thresholds = []
-    for _, steps in grid.toArrow().to_pandas().sort_values("step").groupby("feature"):
-        low, high, rows_up_to = steps["low"].to_numpy(), steps["high"].to_numpy(), steps["rows"].cumsum().to_numpy()
-        cuts = (high[:-1] + low[1:]) / 2 if len(steps) > 1 else low
-        if len(cuts) >= bins:
-            near_quantiles = np.searchsorted(rows_up_to, np.arange(1, bins) / bins * rows_up_to[-1])
-            cuts = np.unique(cuts.take(near_quantiles, mode="clip"))
-        thresholds.append(cuts.tolist())
-    return thresholds
+    return [steps for _, steps in grid.toArrow().to_pandas().sort_values("step").groupby("feature")]
+
+
+def _cuts_near_quantiles(grid: pd.DataFrame, bins: int) -> list[float]:
+    low, high, rows_up_to = grid.low.to_numpy(), grid.high.to_numpy(), grid.rows.cumsum().to_numpy()
+    cuts = (high[:-1] + low[1:]) / 2 if len(grid) > 1 else low
+    if len(cuts) >= bins:
+        cuts = cuts.take(np.searchsorted(rows_up_to, np.arange(1, bins) / bins * rows_up_to[-1]), mode="clip")
+    return np.unique(cuts).tolist()
 
 
 def _feature_sets(feature_count: int, bins: int, max_joint_bins: int) -> list[tuple[int, ...]]:

@@ -4,6 +4,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +18,20 @@ class RidgeLogistic(Estimator, HasFeaturesCol, HasLabelCol):
 
     def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
         features, label = self.getFeaturesCol(), self.getLabelCol()
+        summary = Summarizer.metrics("count", "min", "max").summary(F.col(features))
+        row_count, least, greatest = dataset.select(summary).first()[0]
         solver = LogisticRegression(
             featuresCol=features,
             labelCol=label,
             fitIntercept=self.fit_intercept,
-            regParam=self.penalty / dataset.count(),
+            regParam=self.penalty / row_count,
             standardization=False,
             tol=self.tolerance,
             maxIter=500,
         )
-        return solver.fit(dataset if self.fit_intercept else _with_mirror_images(dataset, features, label))
+        if not self.fit_intercept and (least.toArray() == greatest.toArray()).any():
+            return solver.fit(_with_mirror_images(dataset, features, label))
+        return solver.fit(dataset)
 
 
 def _with_mirror_images(dataset: DataFrame, features: str, label: str) -> DataFrame:

@@ -19,6 +19,8 @@ ROC_CURVES = ("class_0", "class_1", "micro")
 # ROC scores are rounded so that a score and one minus its complement tie.
 ROC_PLACES = 9
 
+_NAME_COLUMNS = {"actual": "actual_name", "predicted": "predicted_name", "label": "class_name", "curve": "class_name"}
+
 
 def predicted_class(score: Column) -> Column:
     return (score > DECISION_THRESHOLD).cast("int")
@@ -40,6 +42,32 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
     return _confusion(scored, by).select(*by, one_row_each(rows))
 
 
+def class_summary(scored: DataFrame) -> DataFrame:
+    """Per class: its rows, scored or not, how many were predicted as each class, and its precision, recall and F1."""
+    supports = [F.count_if(F.col("label") == label).alias(f"_{label}_rows") for label in CLASSES]
+
+    def summary(label: int) -> Column:
+        predicted = {f"predicted_{other}": _cell(label, other) for other in CLASSES}
+        return record(label=label, support=F.col(f"_{label}_rows"), **predicted, **_rates(label))
+
+    return scored.agg(*_confusion_cells(), *supports).select(one_row_each(map(summary, CLASSES)))
+
+
+def with_class_names(report: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """Put a class's name after each column that gives its number. A pooled or averaged curve has a null name."""
+    if names is None:
+        return report
+    by_number = dict(zip(CLASSES, names, strict=True))
+    columns = []
+    for column in report.columns:
+        columns.append(F.col(column))
+        if column in _NAME_COLUMNS:
+            spellings = {f"class_{label}" if column == "curve" else label: name for label, name in by_number.items()}
+            choices = [F.when(F.col(column) == spelling, name) for spelling, name in spellings.items()]
+            columns.append(F.coalesce(*choices).alias(_NAME_COLUMNS[column]))
+    return report.select(*columns)
+
+
 def decision_summary(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row of true and false positives and negatives, precision, recall and F1, with class 1 as positive."""
     counts = {"tp": _cell(1, 1), "fp": _cell(0, 1), "tn": _cell(0, 0), "fn": _cell(1, 0)}
@@ -123,13 +151,16 @@ def _usable(scored: DataFrame) -> DataFrame:
 
 
 def _confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _usable(scored).groupBy(*by).agg(*_confusion_cells())
+
+
+def _confusion_cells() -> list[Column]:
     label, decision = F.col("label"), predicted_class(F.col("score"))
-    cells = [
+    return [
         F.count_if((label == actual) & (decision == predicted)).alias(f"_{actual}_as_{predicted}")
         for actual in CLASSES
         for predicted in CLASSES
     ]
-    return _usable(scored).groupBy(*by).agg(*cells)
 
 
 def _cell(actual: int, predicted: int) -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 TEST_SHARE = 0.2
 SEED = 42
 
+# The column in which training rows carry a hash of their keys, for estimators that draw rows at random.
+ROW_HASH = "row_hash"
+
 
 def is_held_out(keys: Sequence[str], share: float = TEST_SHARE, seed: int = SEED) -> Column:
     """True for about `share` of all keys."""

@@ -2,18 +2,18 @@
 
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.conventions import PLAY
+from hashmark.ml.ablation import cross_validated_losses
 from hashmark.ml.boosting import AdaBoost, GradientBoosting, NewtonBoosting
+from hashmark.ml.forest import RandomForest
 from hashmark.ml.harness import Evaluation, Recipe, cross_fitted_scores, train_and_evaluate
 from hashmark.ml.logistic import RidgeLogistic
 from hashmark.ml.scaling import SCALING_METHODS, Scaler
-from hashmark.ml.splits import SEED
 from hashmark.operators.relational import union_labelled
 from hashmark.plans.receivers import find_route_runners, receiver_geometry
 from hashmark.session import run_concurrently
@@ -21,14 +21,13 @@ from hashmark.sources.tables import RawTables
 
 LABEL = "pass_complete_flag"
 GEOMETRY_FEATURES = ["yardline_true", "snap_y_diff", "pass_x_diff", "pass_coord_area", "pass_time"]
+FORMATION_FEATURES = ["snap_y_diff", "pass_x_diff", "pass_coord_area"]
+CLASS_NAMES = ("not-complete", "complete")
 
 # Each classifier of receiver geometry: its scaling method, and how to make its estimator.
 GEOMETRY_MODELS = {
     "logistic": ("standard", RidgeLogistic),
-    "random_forest": (
-        "maxabs",
-        partial(RandomForestClassifier, numTrees=10, maxDepth=30, featureSubsetStrategy="2", seed=SEED),
-    ),
+    "random_forest": ("maxabs", RandomForest),
     "adaboost": ("minmax", AdaBoost),
     "gradient_boosting": ("maxabs", GradientBoosting),
     "newton_boosting": ("standard", NewtonBoosting),
@@ -65,9 +64,10 @@ def scaled_features(plays: DataFrame) -> DataFrame:
     return union_labelled(scaled, "scaler").select(*PLAY, "scaler", LABEL, *unpacked)
 
 
-def geometry_recipe(model: str) -> Recipe:
+def geometry_recipe(model: str, **settings: int) -> Recipe:
+    """How to train one of `GEOMETRY_MODELS`. The settings, such as a forest's `min_leaf`, go to its estimator."""
     method, make_classifier = GEOMETRY_MODELS[model]
-    return Recipe(PLAY, LABEL, GEOMETRY_FEATURES, make_classifier(), Scaler(method))
+    return Recipe(PLAY, LABEL, GEOMETRY_FEATURES, make_classifier(**settings), Scaler(method), CLASS_NAMES)
 
 
 def evaluate_geometry_models(plays: DataFrame) -> dict[str, Evaluation]:
@@ -76,6 +76,19 @@ def evaluate_geometry_models(plays: DataFrame) -> dict[str, Evaluation]:
     return run_concurrently(plays.sparkSession, jobs)
 
 
+def geometry_ablation(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """How much worse the logistic classifier predicts without each feature, and without the formation's three.
+
+    Each week of the season is scored by a model of all other weeks. `loss_ratio` compares with leaving out none.
+    """
+    standard = scaled_features(plays).where(F.col("scaler") == "standard")
+    by_week = standard.join(games.select("game_id", "week"), "game_id", "left")
+    left_out = {"none": [], **{name: [name] for name in GEOMETRY_FEATURES}, "geometry": FORMATION_FEATURES}
+    losses = cross_validated_losses(by_week, LABEL, GEOMETRY_FEATURES, "week", left_out)
+    ratio = F.try_divide("log_loss", F.lit(losses.where(F.col("left_out") == "none").first().log_loss))
+    return losses.withColumnRenamed("scored", "scored_plays").withColumn("loss_ratio", ratio)
+
+
 def completion_chances(features: DataFrame) -> DataFrame:
     """The chance of completing each `expected_completion` pass, from a logistic model that never saw that pass.
 

@@ -36,10 +36,16 @@ def completion_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completion_random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """A random forest of ten deep trees on receiver geometry."""
+    """A random forest of ten unpruned trees on receiver geometry."""
     return _scored_with_reports(spark, folder, "random_forest")
 
 
+def completion_bounded_forest(spark: SparkSession, folder: str, min_leaf: int = 1) -> DataFrame:
+    """The random forest with a least number of drawn plays per leaf. At 1 its trees are unpruned."""
+    recipe = models.geometry_recipe("random_forest", min_leaf=min_leaf)
+    return harness.train_and_evaluate(_kept_model_plays(spark, folder), recipe).scored.drop(*models.GEOMETRY_FEATURES)
+
+
 def completion_adaboost(spark: SparkSession, folder: str) -> DataFrame:
     """200 boosted decision stumps on receiver geometry."""
     return _scored_with_reports(spark, folder, "adaboost")
@@ -62,7 +68,24 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """All five geometry classifiers, evaluated on the same held-out plays."""
-    return harness.compare(models.evaluate_geometry_models(_kept_model_plays(spark, folder)))
+    return harness.compare(_evaluate_all(spark, folder))
+
+
+def model_roc_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point of the held-out ROC curves of all five classifiers, with its precision; `tpr` is the recall."""
+    curves = metrics.Ranking(harness.held_out_by_model(_evaluate_all(spark, folder)), ["model"]).roc_curve()
+    return curves.withColumn("precision", curves.tp / (curves.tp + curves.fp))
+
+
+def model_class_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Per classifier and named class: how its held-out plays were predicted, and its precision, recall and F1."""
+    named = {f"predicted_{n}": f"predicted_{name.replace('-', '_')}" for n, name in enumerate(models.CLASS_NAMES)}
+    return harness.class_reports(_evaluate_all(spark, folder)).withColumnsRenamed(named)
+
+
+def geometry_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feature, and the receivers' formation as a whole, adds to predicting completions."""
+    return models.geometry_ablation(_kept_model_plays(spark, folder), read_table(spark, folder, "games"))
 
 
 def expected_completion_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +139,10 @@ def _evaluate(spark: SparkSession, folder: str, model: str) -> harness.Evaluatio
     return harness.train_and_evaluate(_kept_model_plays(spark, folder), models.geometry_recipe(model))
 
 
+def _evaluate_all(spark: SparkSession, folder: str) -> dict[str, harness.Evaluation]:
+    return models.evaluate_geometry_models(_kept_model_plays(spark, folder))
+
+
 def _scored_with_reports(spark: SparkSession, folder: str, model: str) -> DataFrame:
     evaluation = _evaluate(spark, folder, model)
     for name, report in evaluation.reports().items():

@@ -11,8 +11,10 @@ from pyspark.ml.feature import RobustScaler
 from pyspark.sql import functions as F
 
 from hashmark.ml import harness
+from hashmark.ml.ablation import cross_validated_losses
 from hashmark.ml.boosting import AdaBoost, GradientBoosting, NewtonBoosting
 from hashmark.ml.harness import Recipe
+from hashmark.ml.histograms import quantile_thresholds
 from hashmark.ml.logistic import RidgeLogistic
 from hashmark.ml.scaling import Scaler
 from hashmark.ml.splits import fold_number, is_held_out
@@ -116,6 +118,8 @@ def test_without_both_classes_there_is_no_model(spark):
     assert [row.weight for row in evaluation.coefficients().collect()] == [0, *[None] * 5]
     (summary,) = harness.compare({"logistic": evaluation}).collect()
     assert (summary.total_rows, set(summary[4:])) == (400, {None})
+    by_class = harness.class_reports({"logistic": evaluation}).collect()
+    assert by_class == [("logistic", 0, summary.test_rows, *[None] * 5), ("logistic", 1, 0, *[None] * 5)]
 
 
 def test_an_empty_hold_out_counts_zeros_and_has_no_areas(spark):
@@ -123,6 +127,47 @@ def test_an_empty_hold_out_counts_zeros_and_has_no_areas(spark):
     assert harness.compare({"logistic": evaluation}).collect() == [("logistic", 400, 400, *[0] * 8, None, None)]
 
 
+def test_outliers_leave_the_cuts_near_the_quantiles(spark):
+    values = np.append(DRAW.gamma(2, 50, 5000), [1e9, -1e300])
+    (cuts,) = quantile_thresholds(spark.createDataFrame(pa.table({"area": values})), ["area"], 32)
+    assert [(values < cut).mean() for cut in cuts] == pytest.approx(np.arange(1, 32) / 32, abs=0.01)
+
+
+def test_many_training_rows_are_spread_over_tasks(spark):
+    class CountingTasks(RidgeLogistic):
+        def _fit(self, dataset):
+            tasks.append(dataset.select(F.spark_partition_id()).distinct().count())
+            return super()._fit(dataset)
+
+    tasks, features, labels = [], np.tile(FEATURES, (125, 1)), np.tile(LABELS, 125)
+    weights = recipe(CountingTasks()).fit(as_table(spark, features, labels)).stages[-1].coefficients.toArray()
+    assert tasks == [min(10, spark.sparkContext.defaultParallelism)]
+    assert weights == pytest.approx(brute_force.logistic_weights(FEATURES, LABELS, penalty=1 / 125), abs=1e-4)
+
+
+def test_class_names_change_no_number(spark):
+    named = harness.train_and_evaluate(as_table(spark), replace(recipe(RidgeLogistic()), class_names=("no", "yes")))
+    reports, plain = named.reports(), harness.score_reports(named.held_out())
+    for name, report in plain.items():
+        assert_same_rows(reports[name].select(report.columns), report)
+    assert dict(reports["classification_report"].select("label", "class_name").collect()) == {0: "no", 1: "yes"}
+    assert reports["class_prediction_error"].where("actual = 0 AND predicted = 1").first()[:4] == (0, "no", 1, "yes")
+    names = dict(reports["roc_areas"].select("curve", "class_name").collect())
+    assert names == {"class_0": "no", "class_1": "yes", "micro": None, "macro": None}
+
+
+def test_cross_validation_matches_a_fit_per_fold(spark):
+    rows, folds = as_table(spark).withColumn("fold", F.expr("nullif(id % 3, 0)")), np.arange(400) % 3
+    left_out = {"none": [], "two": ["a", "c"]}
+    for name, scored, log_loss, brier_score in cross_validated_losses(rows, "y", NAMES, "fold", left_out).collect():
+        used = FEATURES[:, [column not in left_out[name] for column in NAMES]]
+        weights = np.array([brute_force.logistic_weights(used[folds != n], LABELS[folds != n], 1) for n in range(3)])
+        errors = np.abs(LABELS - brute_force.sigmoid((used * weights[folds]).sum(axis=1)))
+        assert (scored, log_loss, brier_score) == pytest.approx((400, -np.log1p(-errors).mean(), (errors**2).mean()))
+    by_class = cross_validated_losses(rows.withColumn("fold", rows.y), "y", NAMES, "fold", {"none": []})
+    assert by_class.collect() == [("none", 0, None, None)]
+
+
 def test_a_fifth_is_held_out_within_every_game(spark):
     plays = spark.range(40_000).selectExpr("id div 10000 AS game_id", "id % 10000 AS play_id")
     shares = plays.groupBy("game_id").agg(F.avg(is_held_out(plays.columns).cast("int"))).collect()
