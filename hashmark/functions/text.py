@@ -18,10 +18,15 @@ DIGITS = r"\A *[+-]?\d+ *\z"
 WHOLE_NUMBER = r"\A *[+-]?\d+(?:\.0*)? *\z"
 PLAIN_NUMBER = r"\A-?\d{1,18}+(?:\.\d++)?\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+LEADING_ZERO = r"\A *[+-]?0\d"
 BOOLEAN = r"(?i)\A(?:true|false)\z"
 DATE = r"\A\d{4}-\d\d-\d\d\z"
 TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?\z"
 
+EXACT_IN_DOUBLE = 2.0**53
+# The type of a value that a bigint holds but a double doesn't.
+WIDE_INTEGER = "wide integer"
+
 
 def category(value: Column, categories: Mapping[str, Sequence[str]]) -> Column:
     """The name of the first category that lists the value, else null."""
@@ -51,10 +56,10 @@ def read_double(column: str) -> Column:
 
 def read_integer(column: str) -> Column:
     """A whole number such as `12`, `12.0` or `1e5`. It never passes through a double, so long ids stay exact."""
-    decimal = f"try_cast(`{column}` AS decimal(38, 19))"
+    whole = f"try_cast(try_cast(`{column}` AS decimal(38, 0)) AS bigint)"
     return F.expr(f"""
         CASE WHEN `{column}` RLIKE r'{WHOLE_NUMBER}' THEN try_cast(substring_index(`{column}`, '.', 1) AS bigint)
-            WHEN `{column}` RLIKE r'{DECIMAL_NUMBER}' AND {decimal} % 1 = 0 THEN try_cast({decimal} AS bigint) END""")
+            WHEN `{column}` RLIKE r'{DECIMAL_NUMBER}' AND {_keeps_digits(column, whole)} THEN {whole} END""")
 
 
 def read_boolean(column: str) -> Column:
@@ -62,6 +67,11 @@ def read_boolean(column: str) -> Column:
     return F.expr(f"CASE WHEN `{column}` RLIKE r'{BOOLEAN}' THEN boolean(`{column}`) END")
 
 
+def read_padded_boolean(column: str) -> Column:
+    """As `read_boolean`, spaces aside."""
+    return F.expr(f"CASE WHEN trim(`{column}`) RLIKE r'{BOOLEAN}' THEN boolean(trim(`{column}`)) END")
+
+
 def read_date(column: str) -> Column:
     """A real day written `yyyy-MM-dd`."""
     return F.expr(f"CASE WHEN `{column}` RLIKE r'{DATE}' THEN try_cast(`{column}` AS date) END")
@@ -80,3 +90,30 @@ def narrowest_type(column: str) -> Column:
         .when(F.trim(column).rlike(BOOLEAN), "boolean")
         .otherwise("string")
     )
+
+
+def storable_type(column: str) -> Column:
+    """As `narrowest_type`, but a number too large for a double to count exactly is a wide integer, or else text."""
+    narrowest, is_large = narrowest_type(column), F.abs(read_double(column)) >= EXACT_IN_DOUBLE
+    return F.when(is_large, F.when(narrowest == "bigint", WIDE_INTEGER).otherwise("string")).otherwise(narrowest)
+
+
+def lossless_type(column: str) -> Column:
+    """As `storable_type`, but `12.0` is an integer, and a number with leading zeros or too many digits is text."""
+    whole, fits_double = read_integer(column), F.expr(_keeps_digits(column, f"try_cast(`{column}` AS double)"))
+    return (
+        F.when(F.expr(f"`{column}` RLIKE r'{LEADING_ZERO}'"), "string")
+        .when(whole.isNotNull(), F.when(fits_double, "bigint").otherwise(WIDE_INTEGER))
+        .when(read_double(column).isNotNull() & fits_double, "double")
+        .when(read_padded_boolean(column).isNotNull(), "boolean")
+        .otherwise("string")
+    )
+
+
+def _keeps_digits(column: str, number: str) -> str:
+    """SQL for whether a number read from the text still has all its significant digits."""
+
+    def digits(spelling: str) -> str:
+        return f"btrim(regexp_replace({spelling}, '[eE].*|[^0-9]', ''), '0')"
+
+    return f"{digits(f'`{column}`')} = {digits(f'string({number})')}"

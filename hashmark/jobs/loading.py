@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.conventions import FRAME, PLAY
-from hashmark.operators.relational import union_labelled
+from hashmark.operators.relational import quoted_name, union_labelled
 from hashmark.session import run_concurrently, small_table
 from hashmark.sources.catalog import Buckets, Database
 from hashmark.sources.delivery import Delivery
 from hashmark.sources.folders import materialize
+from hashmark.sources.inference import inferred_spec
 from hashmark.sources.specs import OPTIONAL, REQUIRED, TableSpec
 from hashmark.sources.tables import RAW_TABLE_NAMES, SCHEMAS, RawTables
 
@@ -45,7 +46,7 @@ def describe_tables(database: Database, specs: Mapping[str, TableSpec], created:
 
 def load_table(delivery: Delivery, database: Database, table: str) -> DataFrame:
     """Replace an existing table with the rows of its delivered files, and read it back."""
-    return database.replace(table, delivery.read(table))
+    return database.replace(table, delivery.read(table), delivery.specs[table].schema)
 
 
 def load_all(delivery: Delivery, database: Database, tracking_buckets: int = 0) -> RawTables:
@@ -55,6 +56,22 @@ def load_all(delivery: Delivery, database: Database, tracking_buckets: int = 0)
     return RawTables(**run_concurrently(database.spark, loads))
 
 
+def load_inferred(delivery: Delivery, database: Database) -> DataFrame:
+    """Replace the five raw tables, which must exist, with every delivered column under its inferred type.
+
+    Gives one row per written column, with its header, its type, and its counts and extremes as they are read back.
+    """
+
+    def load(table: str) -> DataFrame:
+        spec = inferred_spec(delivery, table)
+        if not spec.fields:
+            return _column_profile(load_table(delivery, database, table), spec)
+        return _column_profile(database.replace(table, delivery.files(table).read(spec)), spec)
+
+    profiles = run_concurrently(database.spark, {name: partial(load, name) for name in RAW_TABLE_NAMES})
+    return union_labelled(profiles, "table_name")
+
+
 def unpack(delivery: Delivery, all_columns: bool = False) -> RawTables:
     """The rows that `load_all` would load, parsed once into scratch space; by default only the columns jobs use."""
 
@@ -99,5 +116,23 @@ def any_null(columns: Collection[str]) -> Column:
     return F.expr(" OR ".join(["false", *(f"`{name}` IS NULL" for name in columns)]))
 
 
+def _column_profile(written: DataFrame, spec: TableSpec) -> DataFrame:
+    def value(name: str, kind: str) -> str:
+        number, text = ("NULL", quoted_name(name)) if kind == "string" else (quoted_name(name), "NULL")
+        return f"named_struct('number', double({number}), 'text', string({text}))"
+
+    types = dict(written.dtypes)
+    columns = [(n, field.csv_header, field.name, types[field.name]) for n, field in enumerate(spec.fields)]
+    values = F.expr(f"array({', '.join(value(*column[2:]) for column in columns)})")
+    cells = written.select(F.posexplode(values.cast("array<struct<number: double, text: string>>"))).select("pos", "col.*")
+    figures = cells.groupBy("pos").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("number") & F.isnull("text")).alias("null_count"),
+        *[F.expr(f"{extreme}({kind}) AS {extreme}_{kind}") for kind in ("number", "text") for extreme in ("min", "max")],
+    )
+    listed = small_table(written.sparkSession, columns, "pos int, csv_header string, column_name string, spark_type string")
+    return listed.join(figures, "pos", "left").drop("pos").fillna(0, ["row_count", "null_count"])
+
+
 def _lacks_key(table: DataFrame) -> Column:
     return any_null([key for key in FRAME if key in table.columns])

@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from hashmark.functions import text
 from hashmark.session import small_table
 from hashmark.sources.delivery import Delivery
-from hashmark.sources.specs import FieldSpec, TableSpec
-
-# The declared type that reads each inferred one. Anything else, a column without values too, is read as text.
-READ_AS = {"bigint": "INT64", "double": "FLOAT64", "boolean": "BOOLEAN"}
+from hashmark.sources.inference import column_types
 
 
 def header_drift(delivery: Delivery) -> DataFrame:
@@ -39,56 +36,11 @@ def header_drift(delivery: Delivery) -> DataFrame:
     )
 
 
-def inferred_types(delivery: Delivery, table: str | None = None) -> DataFrame:
-    """Per table and header, the narrowest type that fits every delivered value, beside the declared type.
-
-    Values are summarised per file and position first, so only those summaries are shuffled and matched to headers.
-    """
-    files = delivery.files(table)
-    per_position = (
-        files.records()
-        .select("file_name", F.posexplode_outer("fields").alias("position", "value"))
-        .where(~F.col("value").isin(*text.NULL_MARKERS))
-        .groupBy("file_name", "position", text.narrowest_type("value").alias("type"))
-        .count()
-    )
-    columns = (
-        files.layouts()
-        .select("file_name", "header", F.posexplode("header").alias("position", "csv_header"))
-        .where(F.array_position("header", F.col("csv_header")) == F.col("position") + 1)
-    )
-    types = F.collect_set("type")
-    common_type = (
-        F.when(F.size(types) == 0, "empty")
-        .when(F.size(types) == 1, types[0])
-        .when(F.sort_array(types) == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
+def inferred_types(delivery: Delivery) -> DataFrame:
+    """Per table and header, the narrowest type that fits every delivered value, beside the declared type."""
     declared = [
         (name, field.csv_header, field.declared_type) for name, spec in delivery.specs.items() for field in spec.fields
     ]
     declarations = small_table(delivery.spark, declared, "table_name string, csv_header string, declared_type string")
-    return (
-        columns.join(per_position, ["file_name", "position"], "left")
-        .join(delivery.manifest, "file_name")
-        .groupBy("table_name", "csv_header")
-        .agg(F.zeroifnull(F.sum("count")).alias("value_count"), common_type.alias("inferred_type"))
-        .join(declarations, ["table_name", "csv_header"], "left")
-    )
-
-
-def read_as_delivered(delivery: Delivery, table: str) -> DataFrame:
-    """A table's files with inferred instead of declared types, so that no value or column is lost.
-
-    Declared headers come first, under their column names. Unknown ones follow under their own.
-    """
-    found = inferred_types(delivery, table).select("csv_header", "inferred_type").collect()
-    types = {header: READ_AS.get(inferred, "STRING") for header, inferred in found}
-    names = {field.csv_header: field.name for field in delivery.specs[table].fields}
-    for header in sorted(types.keys() - names.keys()):
-        name = header.replace("`", "'") or "unnamed"
-        while name.lower() in map(str.lower, names.values()):
-            name += "_"
-        names[header] = name
-    fields = tuple(FieldSpec(name, header, types.get(header, "STRING")) for header, name in names.items())
-    return delivery.files(table).read(TableSpec(table, fields))
+    inferred = column_types(delivery.files(), delivery.manifest, text.narrowest_type)
+    return inferred.join(declarations, ["table_name", "csv_header"], "left")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.jobs import features, loading
-from hashmark.plans import delivery_checks, views
+from hashmark.plans import views
 from hashmark.sources.catalog import Database
 from hashmark.sources.delivery import ArchivedDelivery
+from hashmark.sources.inference import read_as_delivered
 from hashmark.sources.tables import RawTables
 
 FEED_COLUMNS = """
@@ -53,9 +54,16 @@ def load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_report(delivery, loading.load_all(delivery, Database.scratch(spark, "raw")))
 
 
+def load_inferred_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all five raw tables with inferred types and their undeclared columns, and profile every written column."""
+    delivery, database = ArchivedDelivery.in_folder(spark, folder), Database.scratch(spark, "raw")
+    loading.create_tables(database, delivery.specs)
+    return loading.load_inferred(delivery, database)
+
+
 def tracking_as_delivered(spark: SparkSession, folder: str) -> DataFrame:
     """Read the sensor files with inferred types and with their undeclared columns, losing no value."""
-    return delivery_checks.read_as_delivered(ArchivedDelivery.in_folder(spark, folder), "tracking")
+    return read_as_delivered(ArchivedDelivery.in_folder(spark, folder), "tracking")
 
 
 def files_to_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables in a catalog database: created once, then replaced whole."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from hashmark.operators.relational import keep_columns
+from hashmark.operators.relational import keep_columns, quoted_name
 from hashmark.sources.folders import Folder, scratch_folder
 
 
@@ -57,8 +58,7 @@ class Database:
         """
         if self.has_table(table):
             return False
-        folder = Folder(self.spark, f"{self.folder.path}/{table}.parquet")
-        marker = f"_{table}.{buckets.count}-buckets.table" if buckets else f"_{table}.table"
+        folder, marker = self._folder_of(table), _marker(table, buckets)
         is_new = not self.folder.contains(marker)
         if is_new and not folder.is_vacant():
             raise FileExistsError(f"{folder.path} was not written as the table {self.name}.{table} with this layout.")
@@ -71,15 +71,26 @@ class Database:
         )
         return is_new
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace all rows of an existing table, matching columns by name, and read it back."""
+    def replace(self, table: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Replace an existing table whole, and read it back. `schema` is that of the rows, with column comments.
+
+        A table that `create_table` made takes on the rows' columns and types. Any other must have them already.
+        """
         name = f"{self.name}.{table}"
         if not self.has_table(table):
             raise MissingTableError(f"The table {name} must be created before it is loaded.")
-        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {_identifier(name)}").collect())
-        if "Num Buckets" in details:
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {_identifier(name)} AS JSON").first()[0])
+        buckets = Buckets(details["num_buckets"], details["bucket_columns"]) if "num_buckets" in details else None
+        if buckets:
             # Otherwise every task would write a file into every bucket.
-            rows = rows.repartition(int(details["Num Buckets"]), *details["Bucket Columns"].strip("[]").split(", "))
+            rows = rows.repartition(buckets.count, *buckets.keys)
+        in_own_folder = details["type"] == "EXTERNAL" and details["location"] == self._folder_of(table).path
+        if in_own_folder and self.folder.contains(_marker(table, buckets)) and self.table(table).dtypes != rows.dtypes:
+            # The table is external, so this drops only its entry in the catalog.
+            self.spark.sql(f"DROP TABLE {_identifier(name)}")
+            self.create_table(table, schema or rows.schema, buckets)
+        if dict(self.table(table).dtypes) != dict(rows.dtypes):
+            raise ValueError(f"The table {name} was created elsewhere, with other columns or types than the new rows.")
         keep_columns(rows, self.table(table).columns).write.insertInto(name, overwrite=True)
         return self.table(table)
 
@@ -88,10 +99,17 @@ class Database:
         self.create_table(table, rows.schema)
         return self.replace(table, rows)
 
+    def _folder_of(self, table: str) -> Folder:
+        return Folder(self.spark, f"{self.folder.path}/{table}.parquet")
+
+
+def _marker(table: str, buckets: Buckets | None) -> str:
+    return f"_{table}.{buckets.count}-buckets.table" if buckets else f"_{table}.table"
+
 
 def _column_definition(field: StructField) -> str:
     comment = f" COMMENT {_quoted(field.metadata['comment'])}" if "comment" in field.metadata else ""
-    return f"`{field.name}` {field.dataType.simpleString()}{comment}"
+    return f"{quoted_name(field.name)} {field.dataType.simpleString()}{comment}"
 
 
 def _identifier(name: str) -> str:

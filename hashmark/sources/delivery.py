@@ -24,14 +24,21 @@ from hashmark.sources.text_files import first_lines, later_lines, relative_name,
 # in a join with a plain table.
 MAX_BROADCAST_FILES = 50_000
 
+# No header can hold a line feed, so it can tell repeated ones apart.
+REPEAT_MARK = "\n"
+
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Some CSV files: their `headers` (file_id, file_name, line) and all their other `lines` (file_id, line)."""
+    """Some CSV files: their `headers` (file_id, file_name, line) and all their other `lines` (file_id, line).
+
+    With `keep_repeats`, a header gains a `REPEAT_MARK` for every equal one before it in its file.
+    """
 
     headers: DataFrame
     lines: DataFrame
     file_count: int
+    keep_repeats: bool = False
 
     @classmethod
     def from_text(cls, text: DataFrame, base: str, listed: DataFrame, file_count: int) -> "CsvFiles":
@@ -52,17 +59,26 @@ class CsvFiles:
 
     def layouts(self) -> DataFrame:
         """One row per file that has a header: (file_id, file_name, header)."""
-        return self.headers.select("file_id", "file_name", csv_fields(F.col("line")).alias("header"))
+        layouts = self.headers.select("file_id", "file_name", csv_fields(F.col("line")).alias("header"))
+        return layouts.withColumn("header", F.transform("header", _marked_if_repeated)) if self.keep_repeats else layouts
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, surplus: str | None = None) -> DataFrame:
         """The declared columns, bound by header name and typed. No line is rejected.
 
-        Absent columns, missing trailing fields and values that don't fit their type are null. Surplus fields are
-        ignored, and of repeated headers the first counts.
+        Absent columns, missing trailing fields and values that don't fit their type are null, and of repeated headers
+        the first counts. Fields beyond the header are ignored, unless `surplus` names an array column for them.
         """
-        records = self.records(positions=_header_positions(spec))
-        bound = [f"get(fields, positions[{index}]) AS `{field.name}`" for index, field in enumerate(spec.fields)]
-        return records.selectExpr(*bound).withColumns({field.name: field.typed() for field in spec.fields})
+        records = self.records(positions=_header_positions(spec), width=F.size("header"))
+        bound = [f"get(fields, positions[{index}]) AS text_{index}" for index in range(len(spec.fields))]
+        columns = [field.typed(f"text_{index}") for index, field in enumerate(spec.fields)]
+        if surplus:
+            columns.append(F.expr("slice(fields, width + 1, size(fields))").alias(surplus))
+        return records.selectExpr("fields", "width", *bound).select(*columns)
+
+
+def _marked_if_repeated(name: Column, index: Column) -> Column:
+    earlier = F.slice("header", 1, index)
+    return F.concat(name, F.repeat(F.lit(REPEAT_MARK), index - F.size(F.array_remove(earlier, name))))
 
 
 def _header_positions(spec: TableSpec) -> Column:

@@ -16,6 +16,7 @@ DECLARED_TYPES: dict[str, tuple[T.DataType, Callable[[str], Column]]] = {
     "INT64": (T.LongType(), text.read_integer),
     "FLOAT64": (T.DoubleType(), text.read_double),
     "BOOLEAN": (T.BooleanType(), text.read_boolean),
+    "PADDED_BOOLEAN": (T.BooleanType(), text.read_padded_boolean),
     "TIMESTAMP": (T.TimestampNTZType(), text.read_timestamp),
     "DATE": (T.DateType(), text.read_date),
 }
@@ -37,10 +38,10 @@ class FieldSpec:
         data_type, _ = DECLARED_TYPES[self.declared_type]
         return T.StructField(self.name, data_type, metadata={"comment": REQUIRED if self.is_required else OPTIONAL})
 
-    def typed(self) -> Column:
-        """The value of the text column of this name; null if the text is a null marker or doesn't fit the type."""
+    def typed(self, column: str) -> Column:
+        """This field's value in a text column; null if the text is a null marker or doesn't fit the type."""
         _, reader = DECLARED_TYPES[self.declared_type]
-        return reader(self.name)
+        return reader(column).alias(self.name)
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hashmark.jobs import loading
-from hashmark.plans.delivery_checks import read_as_delivered
 from hashmark.queries.loading import load_tracking, tracking_as_delivered
 from hashmark.sources.catalog import Database, MissingTableError
 from hashmark.sources.folders import shared_folder
+from hashmark.sources.inference import read_as_delivered
 from tests import league
 from tests.support import assert_same_rows, data_folder, table
 
@@ -40,11 +40,57 @@ def test_reading_as_delivered_loses_no_value_or_column(spark, tmp_path, specs):
         "b.csv": ("players", ["Weight,nflId", "200,3"]),
     }
     rows = read_as_delivered(league.deliver(spark, tmp_path, files, specs), "players")
-    assert rows.columns == [*specs["players"].schema.names, "export.batch", "weight_"]
+    assert rows.columns == [*specs["players"].schema.names, "export.batch", "weight_", "surplus_fields"]
     values = sorted(rows.select("nfl_id", "weight", "`export.batch`", "weight_").collect())
     assert values == [(1, "215 lb", 3.0, True), (2, None, 4.5, False), (3, "200", None, None)]
 
 
+def test_reading_as_delivered_keeps_what_a_number_or_a_header_would_drop(spark, tmp_path, specs):
+    lines = ["nflId,jersey,flag,fine,tiny,a`b,a`b", "9007199254740993,07, true,0.10000000000000000001,1e-25,1,2,more,3"]
+    files = {"a.csv": ("players", [*lines, "12.0,00,FALSE,0.5,2.5"])}
+    rows = read_as_delivered(league.deliver(spark, tmp_path, files, specs), "players")
+    assert rows.columns[10:] == ["a`b", "a`b_", "fine", "flag", "jersey", "tiny", "surplus_fields"]
+    assert sorted((row.nfl_id, *row[10:]) for row in rows.collect()) == [
+        (12, None, None, "0.5", False, "00", 2.5, []),
+        (9007199254740993, 1, 2, "0.10000000000000000001", True, "07", 1e-25, ["more", "3"]),
+    ]
+
+
+def test_only_whole_numbers_load_as_integers(spark, tmp_path, specs):
+    spelled = {"1e-25": None, "1.00000000000000000000001": None, "9.6": None, "1e30": None, "1.5e1": 15, "0e-30": 0}
+    files = {"a.csv": ("players", ["nflId,Height", *(f"{text},{text}" for text in spelled)])}
+    rows = league.deliver(spark, tmp_path, files, specs).read("players")
+    assert dict(rows.select("height", "nfl_id").collect()) == spelled
+
+
+def test_an_inferred_load_replaces_columns_and_types_and_so_does_a_declared_one(spark, tmp_path, specs):
+    lines = ["nflId,Weight,,WEIGHT,a`b.c,big", "9007199254740993,12.0,NA, true,x ,1e16", "2,3,,FALSE,NA,1"]
+    delivery = league.deliver(spark, tmp_path, {"p.csv": ("players", lines), "g.csv": ("games", ["gameId"])}, specs)
+    database = Database.scratch(spark, "test")
+    with pytest.raises(MissingTableError):
+        loading.load_inferred(delivery, database)
+    loading.create_tables(database, specs)
+    assert sorted(loading.load_inferred(delivery, database).collect()) == [
+        ("games", "gameId", "game_id", "double", 0, 0, None, None, None, None),
+        ("players", "", "_", "double", 2, 2, None, None, None, None),
+        ("players", "WEIGHT", "WEIGHT_", "boolean", 2, 0, 0, 1, None, None),
+        ("players", "Weight", "weight", "double", 2, 0, 3, 12, None, None),
+        ("players", "a`b.c", "a`b.c", "string", 2, 1, None, None, "x ", "x "),
+        ("players", "big", "big", "string", 2, 0, None, None, "1", "1e16"),
+        ("players", "nflId", "nfl_id", "bigint", 2, 0, 2, 2.0**53, None, None),
+    ]
+    assert len(database.table("players").columns) == 6
+    assert loading.load_all(delivery, database).players.schema == specs["players"].schema
+
+
+def test_a_table_made_elsewhere_is_not_given_other_columns(spark):
+    database = Database.scratch(spark, "test")
+    spark.range(3).write.saveAsTable(f"{database.name}.games")
+    with pytest.raises(ValueError, match="created elsewhere"):
+        database.replace("games", spark.range(1).selectExpr("id", "id AS week"))
+    assert database.table("games").count() == 3
+
+
 def test_typed_tracking_is_the_delivered_tracking_where_it_fits(spark):
     typed, as_delivered = (query(spark, data_folder("sf0.01")) for query in (load_tracking, tracking_as_delivered))
     assert "export.batch" in as_delivered.columns
