@@ -7,7 +7,7 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.conventions import PLAY
+from hashmark.conventions import TRAJECTORY
 from hashmark.jobs import features, loading, scoring, study, updates
 from hashmark.plans import views
 from hashmark.plans.models import GEOMETRY_MODELS
@@ -31,6 +31,7 @@ OPTIONS = {
     "--database": {"default": "hashmark", "help": "the database to write to (default: %(default)s)"},
     "--output": {"help": "where that database keeps its tables (default: the session's warehouse)"},
     "--tracking-buckets": {"type": int, "default": 0, "help": "store tracking in this many buckets by play"},
+    "--infer-types": {"action": "store_true", "help": "keep every delivered column, type it by its values, profile it"},
     "--save-as": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
     "--model-path": {"required": True, "help": "folder of the saved model"},
     "--table": {"required": True, "help": "folder of one incrementally updated table"},
@@ -68,9 +69,11 @@ def _create_tables(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the five raw tables with a delivery, and report the rows with null required fields."""
-    delivery = _delivery(spark, options)
-    loaded = loading.load_all(delivery, _database(spark, options), options.tracking_buckets)
-    return loading.load_report(delivery, loaded)
+    delivery, database = _delivery(spark, options), _database(spark, options)
+    if options.infer_types:
+        loading.create_tables(database, delivery.specs, options.tracking_buckets)
+        return loading.load_inferred(delivery, database)
+    return loading.load_report(delivery, loading.load_all(delivery, database, options.tracking_buckets))
 
 
 def _features(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -136,7 +139,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if options.job == "distinct-readings":
         stream = ingest.deduplicate_readings(readings, PlayArchive(spark, path), options.every)
     elif options.job == "kinematics":
-        stream = derived.maintain_kinematics(readings, KeyedTable(spark, path, PLAY), options.every)
+        stream = derived.maintain_kinematics(readings, KeyedTable(spark, path, TRAJECTORY), options.every)
     elif options.job == "event-snapshots":
         table = KeyedTable(spark, path, aggregates.SNAPSHOT_KEYS)
         stream = aggregates.maintain_event_snapshots(readings, table, options.every)
@@ -163,7 +166,7 @@ def _parser() -> ArgumentParser:
 
     delivery, target = ("--input", "--manifest", "--specs"), ("--database", "--output")
     command(_create_tables, "--specs", *target, "--tracking-buckets")
-    command(_load, *delivery, *target, "--tracking-buckets")
+    command(_load, *delivery, *target, "--tracking-buckets", "--infer-types")
     command(_features, *delivery, *target, "--tracking-buckets")
     command(_sql, "--tables", "--save-as").add_argument("statement")
     query = command(_query, "--save-as")

@@ -6,12 +6,15 @@ import pytest
 
 from hashmark import RawTables
 from hashmark.cli import named_queries
+from hashmark.conventions import PLAY
 from hashmark.jobs.loading import load_all
 from hashmark.operators.tracking import kinematics
 from hashmark.plans.audits import pass_attrition
+from hashmark.plans.models import home_win_forecasts
 from hashmark.plans.passes import passes_enhanced
 from hashmark.sources.catalog import Database
 from hashmark.sources.delivery import ArchivedDelivery
+from hashmark.sources.incremental import KeyedTable, PlayArchive
 from tests import league
 from tests.support import assert_same_rows, table
 
@@ -46,7 +49,8 @@ def test_readings_are_scanned_once_and_shuffled_once(spark, odd_folder, plan_of,
     plan = plan_of(QUERIES[name](spark, odd_folder))
     assert len(scans(plan, "tracking")) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(game_id#\w+, play_id#\w+, \d+\)", below_lag_window(plan))) == 1
-    assert below_lag_window(plan).count("Exchange") == 1
+    above_shuffle, below_shuffle = below_lag_window(plan).split("Exchange")
+    assert above_shuffle.count("Sort") == 1 and "THEN display_name" in below_shuffle
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
@@ -78,7 +82,7 @@ def split_joins(configure, plan_of):
 
     def run(rows):
         rows.collect()
-        return re.findall(r"Join\(skew=true\) \[(\w+)#\w+\]", plan_of(rows))
+        return re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", plan_of(rows))
 
     return run
 
@@ -89,6 +93,24 @@ def test_a_huge_game_is_split_when_plays_meet_games(spark, split_joins, dataset)
     assert "game_id" in split_joins(dataset(tables))
 
 
+def test_a_huge_game_is_split_when_forecasts_meet_results(spark, split_joins):
+    feed = table(spark, "play_by_play", [{"game_id": 1, "home_wp": n / 5000} for n in range(5000)])
+    assert "game_id" in split_joins(home_win_forecasts(feed, table(spark, "games", league.one_play()["games"])))
+
+
+def test_a_huge_play_is_split_when_stored_tables_are_searched(spark, split_joins, monkeypatch, tmp_path):
+    monkeypatch.setattr("hashmark.operators.skew.MAX_BROADCAST_ROWS", 0)
+    readings = [{"game_id": 1, "play_id": 1, "frame_id": n} for n in range(5000)]
+    tables = league.raw_tables(spark, league.one_play() | {"tracking": readings})
+    archive, stored = PlayArchive(spark, str(tmp_path / "archive")), KeyedTable(spark, str(tmp_path / "table"), PLAY)
+    archive.append(0, tables.tracking)
+    stored.replace(tables.tracking)
+    stored.upsert(tables.tracking)
+    plays = tables.plays.select(*PLAY)
+    assert split_joins(tables.of_plays(plays).tracking) == split_joins(archive.rows_of(plays, 0)) == ["game_id"]
+    assert split_joins(stored.read()) == ["game_id", "game_id"]
+
+
 def test_a_huge_file_is_split_when_headers_cannot_be_broadcast(spark, split_joins, monkeypatch, specs):
     monkeypatch.setattr("hashmark.sources.delivery.MAX_BROADCAST_FILES", 0)
     text = [{"file_name": "big.csv", "line_no": n, "line": str(n) if n > 1 else "nflId"} for n in range(1, 5000)]
