@@ -40,22 +40,22 @@ def nearest_opponents(players: Column, radius: float) -> Column:
     return F.arrow_udf(search, result)(players)
 
 
-def _unpack(groups: pa.Array, *fields: str) -> list[np.ndarray]:
+def unpack_groups(groups: pa.Array, *fields: str) -> list[np.ndarray]:
     """The number of each element's group, followed by the named fields of all elements."""
     elements = groups.flatten()
     columns = [pc.list_parent_indices(groups), *(pc.struct_field(elements, field) for field in fields)]
     return [column.to_numpy(zero_copy_only=False) for column in columns]
 
 
-def _pack(group: np.ndarray, group_count: int, **fields: np.ndarray) -> pa.Array:
-    """The reverse of `_unpack`, for elements that are sorted by group."""
+def pack_groups(group: np.ndarray, group_count: int, **fields: np.ndarray) -> pa.Array:
+    """The reverse of `unpack_groups`, for elements that are sorted by group."""
     offsets = np.searchsorted(group, np.arange(group_count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 def _measure_hulls(groups: pa.Array) -> pa.Array:
     count = len(groups)
-    group, x, y = _unpack(groups, "x", "y")
+    group, x, y = unpack_groups(groups, "x", "y")
     order = np.lexsort((y, x, group))
     group, x, y = group[order], x[order], y[order]
     usable = ~(np.isnan(x) | np.isnan(y))
@@ -84,7 +84,7 @@ def _measure_hulls(groups: pa.Array) -> pa.Array:
             pa.array(np.where(is_flat, 0.0, double_area / 2)),
             pa.array(middle_x + moment_x / divisor, from_pandas=True),
             pa.array(middle_y + moment_y / divisor, from_pandas=True),
-            _pack(group[is_corner], count, x=x[is_corner], y=y[is_corner]),
+            pack_groups(group[is_corner], count, x=x[is_corner], y=y[is_corner]),
         ],
         ["area", "center_x", "center_y", "corners"],
     )
@@ -115,7 +115,7 @@ def _hundredths(yards: np.ndarray) -> np.ndarray:
 
 def _search_opponents(groups: pa.Array, radius: float) -> pa.Array:
     """Walk outwards along x from every player, stopping once the gap in x alone rules the rest out."""
-    columns = _unpack(groups, "x", "y", "id", "home")
+    columns = unpack_groups(groups, "x", "y", "id", "home")
     order = np.lexsort((columns[1], columns[0]))
     group, x, y, ids, home = (column[order] for column in columns)
     least = np.full(len(x), np.inf)
@@ -140,4 +140,4 @@ def _search_opponents(groups: pa.Array, radius: float) -> pa.Array:
 
     found = np.isfinite(least)
     fields = {"id": ids, "home": home, "opponent_id": opponent_id, "distance": least, "within_radius": within_radius}
-    return _pack(group[found], len(groups), **{name: values[found] for name, values in fields.items()})
+    return pack_groups(group[found], len(groups), **{name: values[found] for name, values in fields.items()})

@@ -1,20 +1,22 @@
-"""Frame-by-frame measures of separation, team shape, pass rush and routes."""
+"""Frame-by-frame measures of separation, team shape, space, pass rush and routes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.conventions import FRAME, PLAY, TRAJECTORY
+from hashmark.conventions import FIELD_LENGTH, FIELD_WIDTH, FRAME, PLAY, TRAJECTORY
 from hashmark.functions.geometry import convex_hull, nearest_opponents
 from hashmark.functions.motion import Vector, seconds_between, yards_between
 from hashmark.functions.orientation import yards_downfield
+from hashmark.functions.territory import field_cells
 from hashmark.operators.ordered import with_previous, with_running_sums
 from hashmark.operators.relational import least_of_each
 from hashmark.operators.skew import PLAY_ROWS, broadcast_if_small, by_play_size, join_lookup, placed_by_play
 from hashmark.operators.tracking import is_ball, is_player, player_frames
 from hashmark.plans.completion import RUSH_RADII, counts_within
 from hashmark.plans.lineups import on_side
+from hashmark.sources.folders import materialize
 
 
 def frame_separation(tracking: DataFrame, radius: int = 3) -> DataFrame:
@@ -87,6 +89,47 @@ def frame_team_hulls(tracking: DataFrame) -> DataFrame:
     )
 
 
+def frame_space_control(tracking: DataFrame) -> DataFrame:
+    """The `area` of the field that is nearest to each player in every frame, and the team's share of the field.
+
+    Players at the same position share their part equally. A frame too crowded for one task is searched in tiles of
+    two parts each, for the rivals that bound a player's cell, which is then cut from those alone.
+    """
+    position, team = [*FRAME, "x", "y"], [*FRAME, "home"]
+
+    def point(wanted: Column) -> Column:
+        return F.struct("id", "home", "x", "y", wanted.alias("wanted"))
+
+    def whole_frames(players: DataFrame) -> DataFrame:
+        frames = players.groupBy(*FRAME).agg(F.collect_list(point(F.lit(True))).alias("points"))
+        cells = frames.select(*FRAME, F.inline(field_cells(F.col("points"))))
+        shared = cells.withColumn("area", F.col("area") / F.count("*").over(Window.partitionBy(*position)))
+        return shared.withColumn("team_area", F.sum("area").over(Window.partitionBy(*team)))
+
+    def tiled_frames(players: DataFrame) -> DataFrame:
+        spots = players.groupBy(*position).agg(F.min("id").alias("nfl_id"), F.min("home").alias("home"))
+        parts = _in_parts(spots).withColumnRenamed("nfl_id", "id")
+        tiled = parts.withColumn("against", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        tiles = tiled.groupBy(*FRAME, F.least("part", "against"), F.greatest("part", "against"))
+        tiles = tiles.agg(F.collect_list(point(F.lit(True))).alias("points"))
+        bounded = tiles.select(*FRAME, F.inline(field_cells(F.col("points"), with_rivals=True)))
+        bounded = bounded.groupBy(*position, "id", "home").agg(F.flatten(F.collect_set("rivals")).alias("rivals"))
+        rivals = F.transform("rivals", lambda at: point(F.lit(False)).withField("x", at.x).withField("y", at.y))
+        cells = bounded.select(*FRAME, F.inline(field_cells(F.array_append(rivals, point(F.lit(True))))))
+        cells = cells.join(players.groupBy(*position).count(), position)
+        areas = materialize(cells.select(*position, (F.col("area") / F.col("count")).alias("area")), "cells")
+        shared = materialize(players.join(areas, position), "areas")
+        return shared.join(broadcast_if_small(shared.groupBy(*team).agg(F.sum("area").alias("team_area"))), team)
+
+    def measure(readings: DataFrame, oversized: bool) -> DataFrame:
+        players = _located_players(placed_by_play(readings, oversized)).withColumnRenamed("nfl_id", "id")
+        share = (F.col("team_area") / (FIELD_LENGTH * FIELD_WIDTH)).alias("team_share")
+        cells = tiled_frames(players) if oversized else whole_frames(players)
+        return cells.select(*FRAME, F.col("id").alias("nfl_id"), _team_name(), "area", share)
+
+    return by_play_size(tracking, measure)
+
+
 def pressure_timeline(passes: DataFrame, tracking: DataFrame, radii: Sequence[int] = RUSH_RADII) -> DataFrame:
     """How close the defenders are to the ball in each of its frames from snap to throw, per `passes_enhanced` play."""
     pockets = passes.groupBy(*PLAY).agg(

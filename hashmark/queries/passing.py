@@ -94,6 +94,12 @@ def expected_completion(spark: SparkSession, folder: str) -> DataFrame:
     return completion.expected_completion(_enhanced(spark, folder))
 
 
+def corrected_expected_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """`expected_completion` without its quirks: no mixed readings, halved acceleration, and degrees read as degrees."""
+    enhanced = passes.passes_enhanced(RawTables.in_folder(spark, folder), coherent=True, accel_factor=0.5)
+    return completion.expected_completion(enhanced, convert_degrees=True, coherent=True)
+
+
 def passer_velocity_components(spark: SparkSession, folder: str) -> DataFrame:
     """The passer's true speed along and across each throw."""
     return completion.passer_velocity_components(expected_completion(spark, folder))

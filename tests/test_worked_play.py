@@ -10,6 +10,7 @@ from hashmark.plans.completion import expected_completion
 from hashmark.plans.matchups import relative_speed
 from hashmark.plans.passes import pass_base, passes_enhanced
 from hashmark.plans.receivers import receiver_geometry, route_runners
+from hashmark.queries.passing import corrected_expected_completion
 from hashmark.sources.folders import materialize
 from tests import league
 from tests.support import table
@@ -92,6 +93,14 @@ def test_optional_corrections(spark):
     assert (plain[1].snap_direction_rel, corrected[1].snap_direction_rel) == (None, 0)
 
 
+def test_corrected_features_take_one_quarterback_whole(spark, tmp_path, specs):
+    rows = league.one_play()
+    rows["players"].append({"nfl_id": 8, "position_abbr": "QB"})
+    rows["tracking"] += league.changed(league.matching(rows["tracking"], nfl_id=1), {}, nfl_id=8, display_name="A", speed=1.0)
+    (row,) = corrected_expected_completion(spark, league.write_folder(tmp_path, rows, specs)).collect()
+    assert_values(row, qb_nfl_id=8, qb_name="A", qb_pass_speed=1, qb_pass_velo_par=12 / 13, qb_pass_velo_orth=-5 / 13)
+
+
 def test_a_coherent_snapshot_takes_the_first_of_identical_readings(spark):
     tracking = table(spark, "tracking", league.readings() * 3)
     snapshot = event_snapshots(tracking, coherent=True).where("nfl_id = 2 AND phase = 'pass'").first()
