@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from hashmark.session import small_table
 
 SYLLABLES = {"xx": "ka lo mi nu pe ra so tu".split(), "yy": "é bre gau zin wo quo fi däl".split()}
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a b c \x1c d\x85e", "\x00 naïve 日本語 🙂\n\n", "x" * 3000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "a\u00a0b\u2003c \x1c d\x85e", "\x00 naïve 日本語 🙂\n\n", "x" * 3000]
 
 # Names that the operators use for their own columns.
-CLASHING = "block shard key count item id fingerprint words row value kept n_words loss weight position digest a.b".split()
+CLASHING = "block shard key count item id fingerprint words row value kept n_words loss weight digest a.b".split()
 
 
 def words(text: str | None) -> list[str]:

@@ -29,7 +29,9 @@ class PlainKneserNey:
 
     @staticmethod
     def discount(seen, times):
-        estimate = seen[times] and seen[1] and times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+        if not seen[times]:
+            return times / 2
+        estimate = times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
         return estimate if 0 < estimate < times else times / 2
 
     def ngrams(self, text):

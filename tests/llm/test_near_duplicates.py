@@ -57,7 +57,8 @@ def test_jaccard_links_match_all_pairs(spark, small_blocks):
     assert all(row.kept == (row.class_id == key) for key, row in found.items())
     copies = {other for (_, other), value in expected.items() if value == 1}
     pairs = {(one, other): value for one, other, value in join.pairs().collect()}
-    assert pairs == {pair: value for pair, value in expected.items() if not copies & set(pair)} and 0.8 in pairs.values()
+    assert pairs == {pair: value for pair, value in expected.items() if not copies & set(pair)}
+    assert 0.8 in pairs.values()
     assert join.prefixes == [Forest().depth, Forest().prefix_for(0.8)]
 
 

@@ -47,14 +47,15 @@ def planted(spark):
 
 def test_each_stage_removes_what_it_should(planted):
     docs, texts, results = planted
-    left = {name: sorted(rows.where(f"doc_id >= {ORIGINAL}").collect(), key=lambda row: row.doc_id) for name, rows in list(results.items())[:-1]}
+    left = {name: results[name].where(f"doc_id >= {ORIGINAL}").sort("doc_id").collect() for name in list(results)[:-1]}
     ids = {name: [row.doc_id for row in rows] for name, rows in left.items()}
     assert all(results[name].dtypes == docs.dtypes for name in left)
     assert GARBLED not in ids["quality_classifier"] and STUTTERING in ids["quality_classifier"]
     assert ids["quality_rules"] == [ORIGINAL, ORIGINAL, COPY, NEAR_COPY, QUOTING, LONG, UNLABELLED]
     assert ids["jaccard_join"] == ids["substring_dedup"] == [ORIGINAL, QUOTING, LONG, UNLABELLED]
     original, quoting, long, _ = left["substring_dedup"]
-    assert (original.text, long.text, words(quoting.text)) == (texts[ORIGINAL], texts[LONG], words(texts[QUOTING])[:300])
+    assert (original.text, long.text) == (texts[ORIGINAL], texts[LONG])
+    assert words(quoting.text) == words(texts[QUOTING])[:300]
     assert (quoting.n_chars, quoting.kept, quoting.n_words) == (len(quoting.text), "other", "other")
 
 

@@ -54,7 +54,8 @@ def test_distances_and_verdicts(spark):
     assert {(found[key].character_distance, found[key].word_distance) for key in (-4, -5)} == {(None, None)}
 
     _, class_shares, common, word_shares = references["xx"]
-    pooled = Counter(re.findall("[a-z]+", " ".join(row.text for row in found.values() if row.lang == "xx" and len(row.text) >= 100).lower()))
+    counted = [row.text for row in found.values() if row.lang == "xx" and len(row.text) >= 100]
+    pooled = Counter(re.findall("[a-z]+", " ".join(counted).lower()))
     assert common == sorted(pooled, key=lambda word: (-pooled[word], word))[:16]
     assert word_shares[:-1] == pytest.approx([pooled[word] / pooled.total() for word in common])
     bins = [[*words(text), "ka"].count(word) for word in common]

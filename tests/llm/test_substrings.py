@@ -46,7 +46,8 @@ def test_repeats_at_every_alignment(spark, window):
 def test_layout_repeated_rows_and_carried_columns(spark):
     rows = [(1, " a b\tc\n"), (1, " a b\tc\n"), (2, "x\n\na b c y\tz"), (2, "less"), (None, "y z w"), (3, None)]
     cut = remove_repeats(documents(spark, rows), 3, carry=["block", "a.b"]).select("doc_id", "text", "block", "`a.b`")
-    assert sorted(cut.collect()) == [(n, text, "other", "other") for n, text in enumerate([" a b\tc\n", "x\n\ny\tz", ""], 1)]
+    expected = {1: " a b\tc\n", 2: "x\n\ny\tz", 3: ""}
+    assert sorted(cut.collect()) == [(*row, "other", "other") for row in expected.items()]
 
 
 def test_the_texts_are_shuffled_once(spark, capsys):
