@@ -29,7 +29,8 @@ def field_cells(points: Column, with_rivals: bool = False) -> Column:
     def measure(groups: pa.Array) -> pa.Array:
         return _measure_cells(groups, with_rivals)
 
-    fields = "id: bigint, home: boolean, x: double, y: double, area: double, rivals: array<struct<x: double, y: double>>"
+    place = "x: double, y: double"
+    fields = f"id: bigint, home: boolean, {place}, area: double, rivals: array<struct<{place}>>"
     return F.arrow_udf(measure, f"array<struct<{fields}>>")(points)
 
 

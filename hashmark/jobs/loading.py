@@ -124,13 +124,14 @@ def _column_profile(written: DataFrame, spec: TableSpec) -> DataFrame:
     types = dict(written.dtypes)
     columns = [(n, field.csv_header, field.name, types[field.name]) for n, field in enumerate(spec.fields)]
     values = F.expr(f"array({', '.join(value(*column[2:]) for column in columns)})")
-    cells = written.select(F.posexplode(values.cast("array<struct<number: double, text: string>>"))).select("pos", "col.*")
-    figures = cells.groupBy("pos").agg(
+    cells = written.select(F.posexplode(values.cast("array<struct<number: double, text: string>>")))
+    figures = cells.select("pos", "col.*").groupBy("pos").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("number") & F.isnull("text")).alias("null_count"),
-        *[F.expr(f"{extreme}({kind}) AS {extreme}_{kind}") for kind in ("number", "text") for extreme in ("min", "max")],
+        *[F.expr(f"{end}({kind}) AS {end}_{kind}") for kind in ("number", "text") for end in ("min", "max")],
     )
-    listed = small_table(written.sparkSession, columns, "pos int, csv_header string, column_name string, spark_type string")
+    schema = "pos int, csv_header string, column_name string, spark_type string"
+    listed = small_table(written.sparkSession, columns, schema)
     return listed.join(figures, "pos", "left").drop("pos").fillna(0, ["row_count", "null_count"])
 
 

@@ -160,7 +160,8 @@ def quantile_thresholds(rows: DataFrame, names: Sequence[str], bins: int) -> lis
     edges = [_steps_between(*ranges[name]) for name in names]
     while True:
         grids = _occupied_steps(rows, names, edges)
-        crowded = [grid[(grid.low < grid.high) & (grid.rows * bins * STEPS_PER_BIN > grid.rows.sum())] for grid in grids]
+        most = grids[0].rows.sum() / (bins * STEPS_PER_BIN)
+        crowded = [grid[(grid.low < grid.high) & (grid.rows > most)] for grid in grids]
         if not any(map(len, crowded)):
             return [_cuts_near_quantiles(grid, bins) for grid in grids]
         finer = (map(_steps_between, steps.low, steps.high) for steps in crowded)

@@ -60,7 +60,9 @@ class CsvFiles:
     def layouts(self) -> DataFrame:
         """One row per file that has a header: (file_id, file_name, header)."""
         layouts = self.headers.select("file_id", "file_name", csv_fields(F.col("line")).alias("header"))
-        return layouts.withColumn("header", F.transform("header", _marked_if_repeated)) if self.keep_repeats else layouts
+        if self.keep_repeats:
+            return layouts.withColumn("header", F.transform("header", _marked_if_repeated))
+        return layouts
 
     def read(self, spec: TableSpec, surplus: str | None = None) -> DataFrame:
         """The declared columns, bound by header name and typed. No line is rejected.

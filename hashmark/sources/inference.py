@@ -57,7 +57,8 @@ def inferred_spec(delivery: Delivery, table: str) -> TableSpec:
     """
     types = _types_by_header(delivery, delivery.files(table), text.storable_type, when_empty="FLOAT64")
     names = _column_names(delivery.specs[table], types)
-    return TableSpec(table, tuple(FieldSpec(names[header], header, types[header]) for header in names if header in types))
+    fields = tuple(FieldSpec(name, header, types[header]) for header, name in names.items() if header in types)
+    return TableSpec(table, fields)
 
 
 def read_as_delivered(delivery: Delivery, table: str) -> DataFrame:

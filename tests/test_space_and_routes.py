@@ -35,7 +35,8 @@ def test_areas_match_a_grid(spark, configure, max_play_rows):
     for frame, rows in found.groupby("frame_id"):
         distances = np.abs(grid - np.array(FRAMES[frame]) @ [1, 1j])
         nearest = distances == distances.min(axis=1, keepdims=True)
-        assert rows.area.tolist() == pytest.approx((nearest.T / nearest.sum(axis=1)).sum(axis=1) * 0.02, rel=0.01, abs=0.5)
+        on_grid = (nearest.T / nearest.sum(axis=1)).sum(axis=1) * 0.02
+        assert rows.area.tolist() == pytest.approx(on_grid, rel=0.01, abs=0.5)
         assert rows.area.sum() == pytest.approx(6396, abs=1e-6)
         assert rows.team_share.tolist() == pytest.approx((rows.groupby("team").area.transform("sum") / 6396).tolist())
     assert found[found.frame_id == 1].area.tolist() == pytest.approx([30 * 53.3, 20 * 53.3, 50 * 53.3, 20 * 53.3])
@@ -58,7 +59,8 @@ def test_distinct_groups_become_the_types_under_any_partitioning(spark):
     first, second = (routes.typed_routes(part).orderBy("nfl_id").toPandas() for part in (rows, rows.repartition(3)))
     assert first.route_type.tolist() == second.route_type.tolist()
     groups = shapes.reshape(10, 60, 20)
-    assert first.distance.tolist() == pytest.approx(np.linalg.norm(groups - groups.mean(axis=1)[:, None], axis=2).ravel())
+    distances = np.linalg.norm(groups - groups.mean(axis=1, keepdims=True), axis=2)
+    assert first.distance.tolist() == pytest.approx(distances.ravel())
 
 
 def test_the_summary_adds_up_to_the_routes(spark):

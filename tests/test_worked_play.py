@@ -96,7 +96,8 @@ def test_optional_corrections(spark):
 def test_corrected_features_take_one_quarterback_whole(spark, tmp_path, specs):
     rows = league.one_play()
     rows["players"].append({"nfl_id": 8, "position_abbr": "QB"})
-    rows["tracking"] += league.changed(league.matching(rows["tracking"], nfl_id=1), {}, nfl_id=8, display_name="A", speed=1.0)
+    passer = league.matching(rows["tracking"], nfl_id=1)
+    rows["tracking"] += league.changed(passer, {}, nfl_id=8, display_name="A", speed=1.0)
     (row,) = corrected_expected_completion(spark, league.write_folder(tmp_path, rows, specs)).collect()
     assert_values(row, qb_nfl_id=8, qb_name="A", qb_pass_speed=1, qb_pass_velo_par=12 / 13, qb_pass_velo_orth=-5 / 13)
 

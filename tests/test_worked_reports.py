@@ -41,7 +41,10 @@ EXPECTED = {
         [("QB", 1, 2, 2, 2, 2), ("SKILL", 1, 6, 2.7077, 3.1091, 4.1231)],
     ),
     "pass_dataset_comparison": ("play_id = 1", [(1, 1, 7, 7, 7, 1, 1, True, 1, 0.9)]),
-    "duplicate_key_audit": ("table_name IN ('plays', 'tracking')", [("plays", 3, 3, 3, 0, 0), ("tracking", 122, 121, 120, 2, 1)]),
+    "duplicate_key_audit": (
+        "table_name IN ('plays', 'tracking')",
+        [("plays", 3, 3, 3, 0, 0), ("tracking", 122, 121, 120, 2, 1)],
+    ),
     "required_field_audit": (
         "table_name = 'tracking' AND column_name IN ('nfl_id', 'x')",
         [("tracking", "nfl_id", 122, 15, False), ("tracking", "x", 122, 0, True)],
