@@ -7,7 +7,7 @@ adaptive execution split the join at a node with very many edges. No node's edge
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.sources.folders import materialize
+from hashmark.llm.checkpoints import written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,20 +17,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
-    edges = materialize(downhill.where(F.col("node") != F.col("lower")).distinct(), "edges")
+    edges = written(downhill.where(F.col("node") != F.col("lower")).distinct(), "edges")
     while True:
         least = _least_neighbours(edges)
         lifted = edges.join(least.select(F.col("node").alias("lower"), "least"), "lower", "left").select(
             "node", F.coalesce("least", "lower").alias("lower"), F.col("least").isNotNull().alias("moved")
         )
-        lifted = materialize(lifted, "edges")
+        lifted = written(lifted, "edges")
         if lifted.where("moved").isEmpty() and least.where("forks").isEmpty():
             return edges.toDF("node", "component")
         least = _least_neighbours(lifted).drop("forks")
         gathered = lifted.join(least, "node").where(F.col("lower") != F.col("least")).select("lower", "least")
-        edges = materialize(least.union(gathered).toDF("node", "lower").distinct(), "edges")
+        edges = written(least.union(gathered).toDF("node", "lower").distinct(), "edges")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     least, forks = F.min("lower").alias("least"), (F.max("lower") > F.min("lower")).alias("forks")
-    return materialize(edges.groupBy("node").agg(least, forks), "neighbours")
+    return written(edges.groupBy("node").agg(least, forks), "neighbours")

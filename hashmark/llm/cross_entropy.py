@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import bounds_of, row_of_each, scramble
+from hashmark.llm.checkpoints import written
 from hashmark.llm.documents import identified
 from hashmark.llm.ngrams import HOT_NGRAMS, as_weight, mean_losses
 from hashmark.llm.shards import parcels, shards_needed, unpack
 from hashmark.llm.summaries import most_frequent
 from hashmark.llm.words import Words, in_chunks
-from hashmark.sources.folders import materialize
 
 DISCOUNT = 0.7
 MIN_COUNT = 2
@@ -71,11 +71,11 @@ class MatchedModels:
         """Estimate the models from every `text` of both tables. `max_words` bounds all that is broadcast."""
         sides = [rows.select(F.col("text").cast("string")) for rows in (target, background)]
         vocabulary = _choose_vocabulary(sides[0], max_words)
-        counts = materialize(_count_ngrams(sides, vocabulary), "counts")
+        counts = written(_count_ngrams(sides, vocabulary), "counts")
         bigrams = counts.where(F.col("key") >= vocabulary.size).withColumns(
             {"first": F.expr(f"key div {vocabulary.size} - 1"), "second": F.col("key") % vocabulary.size}
         )
-        unigrams = materialize(_unigram_statistics(counts, bigrams, vocabulary.size), "unigrams")
+        unigrams = written(_unigram_statistics(counts, bigrams, vocabulary.size), "unigrams")
 
         def of_word(role: str) -> DataFrame:
             sides_as_role = [F.col(side).alias(f"{side}_{role}") for side in SIDES]
@@ -118,7 +118,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, max_words: int
 def _choose_vocabulary(target: DataFrame, max_words: int) -> SharedVocabulary:
     counts = target.mapInArrow(_count_words, "word long, count long")
     totals = counts.groupBy("word").agg(F.sum("count").alias("frequency")).where(F.col("frequency") >= MIN_COUNT)
-    chosen = most_frequent(materialize(totals, "words"), max_words)
+    chosen = most_frequent(written(totals, "words"), max_words)
     hashes = chosen.sort_by([("frequency", "descending"), ("word", "ascending")])["word"].to_numpy()
     return SharedVocabulary(target.sparkSession.sparkContext.broadcast(pd.Index(hashes)), len(hashes) + _FIRST_WORD)
 

@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.sources.folders import materialize
-
-# A lookup with at most this many rows, such as one per language, is broadcast.
-MAX_LOOKUP_ROWS = 10_000
+from hashmark.operators.relational import quoted_name
 
 
 def identified(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -22,10 +19,4 @@ def language() -> Column:
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def lookup(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the small side of a join once, and broadcast it if it proves to have few rows."""
-    written = materialize(rows, label)
-    return F.broadcast(written) if written.count() <= MAX_LOOKUP_ROWS else written
+    return F.col(quoted_name(name))

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import ArrowColumn, binary_rows, flat, flat_bytes, list_column, starts_run
+from hashmark.llm.checkpoints import written
 from hashmark.llm.links import Copies, Tiles
-from hashmark.sources.folders import materialize
 
 SKETCH_BITS = 256
 MIN_SIGNS, MAX_SIGNS = 8, 32
@@ -100,13 +100,13 @@ def near_duplicate_vectors(
         vector.alias("payload"),
     )
     copies = Copies(vectors)
-    payloads = materialize(copies.representatives(vectors), "vectors")
+    payloads = written(copies.representatives(vectors), "vectors")
     index = SignTables.reaching(target_recall, threshold, payloads.count(), seed)
 
     hashed = payloads.mapInArrow(index.hash, "item long, size long, sketch binary, buckets array<long>")
     entries = hashed.select("item", "size", "sketch", F.explode("buckets").alias("bucket"))
     ordered = entries.repartitionByRange("bucket", "item").sortWithinPartitions("bucket")
-    members = materialize(ordered.mapInArrow(index.screen, "item long, size long, bucket long"), "members")
+    members = written(ordered.mapInArrow(index.screen, "item long, size long, bucket long"), "members")
     classes = copies.classes(Tiles.of(members, payloads, cosine_matrix, threshold).links())
     kept = F.col("vec_id") == F.col("component_id")
     return classes.toDF("vec_id", "n_links", "component_id").withColumn("kept", kept)

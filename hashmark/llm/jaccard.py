@@ -30,11 +30,11 @@ from hashmark.llm.arrays import (
     starts_run,
     stretches,
 )
+from hashmark.llm.checkpoints import written
 from hashmark.llm.documents import identified
 from hashmark.llm.links import Copies, Tiles
 from hashmark.llm.summaries import KeyFilter
 from hashmark.llm.words import Words, in_chunks, window_hashes
-from hashmark.sources.folders import materialize
 
 LABEL_TYPE = np.dtype(np.uint16)
 CACHED_SHINGLES = 1 << 16
@@ -89,13 +89,13 @@ class JaccardJoin:
         texts = identified(docs)
         sign = partial(_sign, shingle_words=shingle_words, forest=forest)
         signed = texts.mapInArrow(sign, "id long, fingerprint binary, size long, signature binary")
-        signed = materialize(signed, "signatures")
+        signed = written(signed, "signatures")
         self._copies = Copies(signed)
         leaves = _matched_leaves(self._copies.representatives(signed), forest, forest.prefix_for(threshold))
 
         fetch = partial(_fetch, shingle_words=shingle_words, wanted=KeyFilter(leaves, "item"))
         shingled = texts.mapInArrow(fetch, "id long, fingerprint binary, payload array<long>")
-        payloads = materialize(self._copies.representatives(shingled), "shingles")
+        payloads = written(self._copies.representatives(shingled), "shingles")
 
         self.prefixes: list[int] = []
         prefix = forest.depth
@@ -195,4 +195,4 @@ def _matched_leaves(signed: DataFrame, forest: Forest, shortest: int) -> DataFra
     labels = F.array(*[F.substring("signature", tree * width + 1, width) for tree in range(forest.trees)])
     leaves = signed.select("item", "size", F.posexplode(labels).alias("tree", "label"))
     tries = leaves.repartitionByRange("tree", "label", "item").sortWithinPartitions("tree", "label")
-    return materialize(tries.mapInArrow(match, "item long, size long, tree int, label binary, matched long"), "leaves")
+    return written(tries.mapInArrow(match, "item long, size long, tree int, label binary, matched long"), "leaves")

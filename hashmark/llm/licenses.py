@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.llm.checkpoints import written
 from hashmark.llm.documents import identified
 from hashmark.llm.license_texts import RESERVED, TEMPLATES
-from hashmark.sources.folders import materialize
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -43,10 +43,10 @@ def scan_licenses(
     unrecognised = _finding(F.lit(2), F.lit(None).cast("double"), F.lit(UNRECOGNISED))
     own = F.coalesce("own", F.when(F.col("path").rlike(LICENSE_FILE), unrecognised))
     found = places.join(_best_matches(files, templates, threshold), "doc_id", "left")
-    found = materialize(found.withColumns({"own": own, "directory": folders}), "findings")
+    found = written(found.withColumns({"own": own, "directory": folders}), "findings")
 
     finding = F.coalesce("own", "above")
-    return found.join(materialize(_nearest_above(found), "directories"), "directory", "left").select(
+    return found.join(written(_nearest_above(found), "directories"), "directory", "left").select(
         "doc_id",
         "path",
         finding["license"].alias("license"),
@@ -81,7 +81,7 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], thresh
     many a licence, so it counts only where nothing else matches.
     """
     holders = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    holders = materialize(holders.groupBy("term").agg(F.count("*").alias("holders")), "terms")
+    holders = written(holders.groupBy("term").agg(F.count("*").alias("holders")), "terms")
     weight = (1 + F.log("count")) * (1 + F.log((1 + files.count()) / (1 + F.zeroifnull("holders"))))
 
     def weighted(texts: DataFrame, *keys: str) -> DataFrame:
@@ -92,20 +92,20 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], thresh
     listed = files.sparkSession.range(1).select(F.posexplode(texts).alias("template", "text"))
     listed = listed.select("template", names[F.col("template")].alias("license"), _terms(F.col("text")).alias("terms"))
     unit = F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    vectors = materialize(weighted(listed, "template", "license").withColumn("unit", unit).drop("weight"), "templates")
+    vectors = written(weighted(listed, "template", "license").withColumn("unit", unit).drop("weight"), "templates")
 
     telling = _telling_terms(vectors, threshold)
     promising = F.filter(F.transform(_passages(), _terms), lambda terms: F.exists(terms, lambda t: t.isin(telling)))
     passages = files.select("doc_id", F.explode(promising).alias("terms"))
-    passages = materialize(passages.withColumn("passage", F.md5(F.array_join("terms", " "))), "passages")
-    weights = materialize(weighted(passages.dropDuplicates(["passage"]), "passage"), "weights")
+    passages = written(passages.withColumn("passage", F.md5(F.array_join("terms", " "))), "passages")
+    weights = written(weighted(passages.dropDuplicates(["passage"]), "passage"), "weights")
 
     lengths = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = weights.join(F.broadcast(vectors), "term").groupBy("passage", "template", "license")
     cosines = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("product")).join(lengths, "passage")
     cosine = F.round(F.col("product") / F.col("length"), 9)
     close = cosines.where(cosine >= threshold).groupBy("passage", "license").agg(F.max(cosine).alias("similarity"))
-    close = materialize(close, "matches")
+    close = written(close, "matches")
 
     finding = _finding((F.col("license") == RESERVED).cast("int"), F.col("similarity"), F.col("license"))
     return passages.join(close, "passage").groupBy("doc_id").agg(F.min(finding).alias("own"))
@@ -130,5 +130,5 @@ def _nearest_above(found: DataFrame) -> DataFrame:
     ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda depth: F.slice(directory, 1, depth))
     directories = found.where(directory.isNotNull()).select(directory).distinct()
     lineage = directories.withColumn("ancestor", F.explode(ancestors))
-    candidates = lineage.join(materialize(licensed, "licensed"), "ancestor")
+    candidates = lineage.join(written(licensed, "licensed"), "ancestor")
     return candidates.groupBy(directory).agg(F.max_by("own", F.size("ancestor")).alias("above"))

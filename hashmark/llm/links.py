@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.llm.checkpoints import written
 from hashmark.llm.components import connected_components
-from hashmark.sources.folders import materialize
 
 MAX_BLOCK_ITEMS = 1024
 MAX_BLOCK_VALUES = 1 << 19
@@ -30,9 +30,9 @@ class Copies:
     """Rows folded by `fingerprint`. Of rows that share an `id` the greatest fingerprint counts; null equals nothing."""
 
     def __init__(self, rows: DataFrame):
-        self._rows = materialize(rows.groupBy("id").agg(F.max("fingerprint").alias("fingerprint")), "fingerprints")
+        self._rows = written(rows.groupBy("id").agg(F.max("fingerprint").alias("fingerprint")), "fingerprints")
         groups = self._rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
-        self.items = materialize(groups.agg(F.min("id").alias("item"), F.count("*").alias("copies")), "items")
+        self.items = written(groups.agg(F.min("id").alias("item"), F.count("*").alias("copies")), "items")
 
     def representatives(self, rows: DataFrame) -> DataFrame:
         """Of rows with an `id` and a `fingerprint`, one per `item`, with its number of `copies`."""
@@ -44,7 +44,7 @@ class Copies:
         counts = links.groupBy("item").agg(F.sum("n_links").alias("n_links"))
         components = connected_components(links.select("item", "root")).toDF("item", "class_id")
         described = self.items.join(counts, "item", "left").join(components, "item", "left")
-        return self._rows.join(materialize(described, "classes"), "fingerprint", "left").select(
+        return self._rows.join(written(described, "classes"), "fingerprint", "left").select(
             "id",
             (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             F.coalesce("class_id", "item", "id").alias("class_id"),
@@ -79,7 +79,7 @@ class Tiles:
             return pa.table({name: column[counts > 0] for name, column in columns.items()})
 
         schema = "item long, n_links long, root long, weakest double"
-        return materialize(self.seated.groupBy("low", "high").applyInArrow(summarize, schema), "links")
+        return written(self.seated.groupBy("low", "high").applyInArrow(summarize, schema), "links")
 
     def pairs(self) -> DataFrame:
         """Every link between items once: the lesser `item`, the `other` and their `similarity`."""
@@ -100,16 +100,16 @@ def _seats(members: DataFrame) -> DataFrame:
     of near copies together, so that most items are sent to a single tile.
     """
     shared = members.groupBy("bucket").agg(F.min("item").alias("leader"), F.count("*").alias("items"))
-    shared = materialize(shared.where(F.col("items") > 1), "buckets")
+    shared = written(shared.where(F.col("items") > 1), "buckets")
     weight = F.greatest(F.max("size"), F.lit(MAX_BLOCK_VALUES // MAX_BLOCK_ITEMS)).alias("weight")
     gathered = F.min("leader").alias("leader"), weight, F.collect_list("bucket").alias("buckets")
-    items = materialize(members.join(shared, "bucket").groupBy("item").agg(*gathered), "candidates")
+    items = written(members.join(shared, "bucket").groupBy("item").agg(*gathered), "candidates")
 
     parts = items.groupBy("leader").agg(F.ceil(F.sum("weight") / MAX_BLOCK_VALUES).alias("parts"))
-    parts = materialize(parts.where(F.col("parts") > 1), "parts")
+    parts = written(parts.where(F.col("parts") > 1), "parts")
     block = F.xxhash64("leader", F.pmod(F.xxhash64("item"), "parts")).alias("block")
     placed = items.join(parts, "leader", "left").select("item", block, F.explode("buckets").alias("bucket"))
-    cells = materialize(placed.groupBy("bucket", "block").agg(F.collect_list("item").alias("items")), "cells")
+    cells = written(placed.groupBy("bucket", "block").agg(F.collect_list("item").alias("items")), "cells")
 
     met = cells.join(cells.select("bucket", F.col("block").alias("other")), "bucket")
     met = met.where((F.col("block") != F.col("other")) | (F.size("items") > 1))

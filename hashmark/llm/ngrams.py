@@ -21,6 +21,8 @@ from hashmark.llm.words import Words, in_chunks
 SCALE = 1 << 20
 
 HOT_NGRAMS = 1 << 18
+# Every word yields a key per order, so less text than usual is handled at a time.
+CHUNK_BYTES = 1 << 19
 
 # For a chunk of rows and its words: the key of every n-gram, and the number of the row that it stands in.
 NgramsOf = Callable[[pa.RecordBatch, Words], tuple[np.ndarray, np.ndarray]]
@@ -47,7 +49,7 @@ def mean_losses(
         """One row of totals per text, under a key that merely spreads these rows, and one per n-gram left to join."""
         hot_keys = pd.Index(hot.value["key"].to_numpy())
         hot_weights = [np.append(hot.value[name].to_numpy(), 0) for name in weights]
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, CHUNK_BYTES):
             words, doc_ids = Words(chunk["text"]), chunk["doc_id"].to_numpy()
             keys, rows = ngrams_of(chunk, words)
             passing = in_model.passes(keys)

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.llm.documents import language, lookup, quoted
+from hashmark.llm.checkpoints import lookup, written
+from hashmark.llm.documents import language, quoted
 from hashmark.llm.summaries import quantiles
 from hashmark.llm.words import WORD_PATTERN, words_of
-from hashmark.sources.folders import materialize
 
 REPEAT_WINDOW = 8
 
@@ -60,7 +60,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     classes = medians.where(F.col("observations") >= rules.guard_reference_docs).groupBy("lang")
 
     counts = texts.select("lang", F.explode(_letter_runs(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    counts = materialize(counts, "word-counts")
+    counts = written(counts, "word-counts")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = counts.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
     top = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")

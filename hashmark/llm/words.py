@@ -19,16 +19,18 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # A task works on this much text at a time, which bounds its working arrays.
 CHUNK_BYTES = 2 << 20
 
+Rows = pa.RecordBatch | pa.Table
+
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch | pa.Table]:
-    """Slice rows into chunks of about `CHUNK_BYTES` of `text`. A longer text stays whole."""
+def in_chunks(batches: Iterable[Rows], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Rows]:
+    """Slice rows into chunks of about `chunk_bytes` of `text`. A longer text stays whole."""
     for batch in batches:
-        for start, stop in stretches(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), CHUNK_BYTES):
+        for start, stop in stretches(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), chunk_bytes):
             yield batch.slice(start, stop - start)
 
 
