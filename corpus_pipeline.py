@@ -2,18 +2,23 @@
 
 Every stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds `documents` and `labels`.
 All but the last return documents, with the columns that they were given.
+
+As a job: `spark-submit corpus_pipeline.py <folder> <new folder for the sequences>`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashmark.llm.checkpoints import written
 from hashmark.llm.documents import quoted
 from hashmark.llm.jaccard import JaccardJoin
 from hashmark.llm.perplexity import classify_quality
 from hashmark.llm.queries import read, training_sequences, trusted_documents
 from hashmark.llm.rules import apply_rules
 from hashmark.llm.substrings import remove_repeats
-from hashmark.sources.folders import materialize
+from hashmark.session import build_session
 
 
 def drop_surprising(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +66,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and read back for the next stage."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    with build_session("corpus-pipeline") as session:
+        run(session, options.folder).write.parquet(options.output)
