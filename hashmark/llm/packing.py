@@ -7,21 +7,27 @@ Documents are dealt into blocks by a hash of their id, which mixes sources and s
 tokenized and packed on its own. The texts are shuffled once, and the result does not depend on their partitioning.
 """
 
+import math
 from collections import defaultdict, deque
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import binary_column, bounds_of, list_column
 from hashmark.llm.bpe import Encoder, SharedEncoder, Vocabulary
 from hashmark.llm.documents import identified
-from hashmark.llm.shards import blocks_needed, in_id_order, with_block
+from hashmark.llm.shards import corpus_bytes, in_id_order, with_block
 from hashmark.llm.words import in_chunks
 
 TOKEN_TYPE = np.dtype("<u4")
 
+# A corpus of few full blocks is still spread over this many, as long as each has enough text to pack tightly.
+SPREAD_BLOCKS = 64
+MIN_BLOCK_BYTES = 1 << 20
+
 SEQUENCES = """sequence_id long, n_tokens long, tokens binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"""
 
@@ -41,7 +47,7 @@ def pack_documents(
     capacity: int = 2048,
     pad_id: int = 0,
     max_padding: float = 0.005,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Pack `doc_id` and `text` into sequences of at most `capacity` tokens, each document followed by `end_id`.
 
@@ -68,8 +74,10 @@ def pack_documents(
                 packer.place(Piece(document, start, min(capacity, len(ids) - start)))
         return _sequences(block, tokens, packer.finish(max_padding), capacity, pad_id)
 
-    texts = identified(docs)
-    return with_block(texts, blocks_needed(texts, block_bytes)).groupBy("block").applyInArrow(pack_block, SEQUENCES)
+    texts = identified(docs).withColumn("text", F.make_valid_utf8("text"))
+    size = corpus_bytes(texts)
+    blocks = max(1, math.ceil(size / block_bytes), min(SPREAD_BLOCKS, size // MIN_BLOCK_BYTES))
+    return with_block(texts, blocks).groupBy("block").applyInArrow(pack_block, SEQUENCES)
 
 
 class SumOfSquares:

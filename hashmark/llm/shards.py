@@ -18,15 +18,15 @@ from hashmark.llm.arrays import flat, list_column, starts_run
 ROW_BYTES = 64
 
 
-def blocks_needed(docs: DataFrame, block_bytes: int) -> int:
-    """How many blocks of about `block_bytes` the texts fill. This scans them once."""
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0]
-    return max(1, math.ceil((total or 0) / block_bytes))
+def corpus_bytes(docs: DataFrame) -> int:
+    """What the texts weigh altogether. This scans them once."""
+    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
 
 
 def shards_needed(docs: DataFrame, block_bytes: int) -> int:
-    """As `blocks_needed`, but enough to occupy every shuffle partition."""
-    return max(blocks_needed(docs, block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """One for every `block_bytes` of text, and at least one per shuffle partition."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(math.ceil(corpus_bytes(docs) / block_bytes), partitions)
 
 
 def with_block(docs: DataFrame, blocks: int) -> DataFrame:
