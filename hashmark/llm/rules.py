@@ -6,7 +6,7 @@ documents are judged where they lie: only word counts and references are shuffle
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from hashmark.llm.checkpoints import lookup, written
 from hashmark.llm.documents import language, quoted
 from hashmark.llm.summaries import quantiles
-from hashmark.llm.words import WORD_PATTERN, words_of
+from hashmark.llm.words import BLANKS, words_of
 
 REPEAT_WINDOW = 8
+# Prose of n words has more than n to this power distinct ones.
+VARIETY_POWER = 0.75
 
-BLANKS = r"[\x20\x09-\x0D]"
 LETTERS = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]"
 SYMBOLS = r"[#*$%&|<>]"
-# White space, letters in lower case or without case, symbols, capitals, digits, punctuation, and exclamations.
-CHARACTER_CLASSES = (BLANKS, LETTERS, SYMBOLS, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[.,;:'\"()\-]", "[!?]")
-LETTER_RUN = r"[a-z\p{L}\p{M}]+"
+# White space, letters in lower case or without case, punctuation, capitals, symbols, digits, and exclamations.
+CHARACTER_CLASSES = (BLANKS, LETTERS, r"[.,;:'\"()\-]", r"[\p{Lu}\p{Lt}]", SYMBOLS, r"\p{N}", "[!?]")
+ONLY_LETTERS = r"\A[\p{L}\p{M}]+\z"
 
 
 @dataclass(frozen=True)
@@ -50,19 +51,22 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per `lang` with enough documents: its `class_shares`, its `common_words` and their `word_shares`.
 
     A class share is the median over all documents, which junk and very long texts don't move. Word shares are pooled
-    over all documents, in lower case and without punctuation; the last is that of all other words. Ties between
-    equally common words go to the first in code-point order.
+    over all documents that have the variety of prose, so that no mass of stuttering ones can become the norm. The last
+    share is that of all other words. A common word consists of letters only, and ties between equally common ones go
+    to the first in code-point order.
     """
-    texts = docs.select(language(), F.col("text").cast("string")).where(F.length("text") >= rules.guard_characters)
-    counted = texts.select("lang", F.length("text").alias("length"), F.posexplode(_class_counts(F.col("text"))))
-    medians = quantiles(counted, ["lang", "pos"], F.col("col") / F.greatest("length", F.lit(1)), {"median": 0.5})
+    texts = docs.select(language(), F.col("text").cast("string")).where(F.col("text") != "")
+    shares = texts.select("lang", F.posexplode(_once(_class_counts(F.col("text")), _shares)))
+    medians = quantiles(shares, ["lang", "pos"], F.col("col"), {"median": 0.5})
     in_order = F.sort_array(F.collect_list(F.struct("pos", "median")))["median"]
     classes = medians.where(F.col("observations") >= rules.guard_reference_docs).groupBy("lang")
 
-    counts = texts.select("lang", F.explode(_letter_runs(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    counts = written(counts, "word-counts")
+    varied = F.when(F.size(F.array_distinct("words")) >= F.size("words") ** VARIETY_POWER, F.col("words"))
+    all_words = texts.withColumn("words", words_of(F.col("text"))).select("lang", F.explode(varied).alias("word"))
+    counts = written(all_words.groupBy("lang", "word").count(), "word-counts")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = counts.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
+    ranked = counts.where(F.col("word").rlike(ONLY_LETTERS)).withColumn("rank", rank)
+    commonest = ranked.where(F.col("rank") <= rules.common_words).groupBy("lang")
     top = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")
     others = F.col("total") - _sum(F.col("top.count"))
     return (
@@ -82,7 +86,7 @@ def apply_rules(docs: DataFrame, references: DataFrame | None = None, rules: Rul
     """Add to every row the measures of its `text`, and the verdict. References default to those of `docs` itself.
 
     - `n_words`, `word_chars`, `n_symbols`; `n_dup_lines`, the lines with a word that equal an earlier line; and
-      `n_repeat_words`, the words in 8-word windows that occur more than once.
+      `n_repeat_words`, the words in 8-word windows that occur more than once, compared by 64-bit hashes.
     - `base_failed`: too few words, or too many of them repeated.
     - `character_distance` and `word_distance`: null for a text below the guard or a language without a reference.
     - `kept`: the base rules hold and no distance is above its limit; one equal to it passes.
@@ -91,30 +95,34 @@ def apply_rules(docs: DataFrame, references: DataFrame | None = None, rules: Rul
     ones and those without an id too. Other columns pass through, except those named like a result.
     """
     references = language_references(docs, rules) if references is None else references
-    text, words, classes = F.col("text"), F.col("words"), F.col("classes")
+    text, words, hashes, classes = map(F.col, ["text", "words", "hashes", "classes"])
     whole_row = F.struct(*map(quoted, docs.columns)).alias("row")
     measured = (
         docs.select(whole_row, language(), F.coalesce(text.cast("string"), F.lit("")).alias("text"))
         .join(lookup(references, "references"), "lang", "left")
         .withColumns({"words": words_of(text), "classes": _class_counts(text)})
-        .withColumn("bins", _word_counts(_letter_runs(text), F.col("common_words")))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("fours", _once(_doubled(hashes, 1), lambda twos: _doubled(twos, 2)))
+        .withColumn("windows", _sorted_windows(F.col("fours")))
+        .withColumn("bins", _word_counts(hashes, F.col("common_words"), rules))
+        .withColumn("bins", F.array_append(F.col("bins").cast("array<double>"), F.size(words) - _sum(F.col("bins"))))
     )
-    n_characters, n_runs = F.length(text), _sum(F.col("bins"))
+    n_characters, n_words = _sum(classes), F.size(words)
     counts = {
-        "n_words": F.size(words),
+        "n_words": n_words,
         "word_chars": n_characters - classes[CHARACTER_CLASSES.index(BLANKS)],
         "n_symbols": classes[CHARACTER_CLASSES.index(SYMBOLS)],
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(F.col("windows")),
     }
     by_class, by_word = js_distance(classes, F.col("class_shares")), js_distance(F.col("bins"), F.col("word_shares"))
     distances = {
         "character_distance": F.when(n_characters >= rules.guard_characters, by_class),
-        "word_distance": F.when(n_runs >= rules.guard_words, by_word),
+        "word_distance": F.when(n_words >= rules.guard_words, by_word),
     }
     limits = {
-        "character_limit": _limit(rules.max_character_distance, F.size(classes), F.size(words), rules),
-        "word_limit": _limit(rules.max_word_distance, F.size("bins"), n_runs, rules),
+        "character_limit": _limit(rules.max_character_distance, F.size(classes), n_words, rules),
+        "word_limit": _limit(rules.max_word_distance, F.size("bins"), n_words, rules),
     }
     measures = {name: count.cast("long") for name, count in counts.items()} | distances | limits
     # Behind a generator, the measures are computed once even if a filter on the verdict follows.
@@ -159,57 +167,65 @@ def _shares(counts: Column) -> Column:
     return _once(_sum(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
 
 
-def _letter_runs(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(LETTER_RUN), 0)
-
-
 def _class_counts(text: Column) -> Column:
-    """The characters in each class, then in none. Most are spaces and a to z, so those are set aside first."""
+    """The characters in each class, then in none, told by removing one class after the other.
+
+    Most characters are spaces and a to z, which one quick step removes first.
+    """
 
-    def count(rest: Column, spaces: Column) -> Column:
-        blanks, letters, *marks = (F.regexp_count(rest, F.lit(pattern)) for pattern in CHARACTER_CLASSES)
-        others = F.length(F.regexp_replace(rest, f"[{''.join(CHARACTER_CLASSES)}]+", ""))
-        return F.array(blanks + spaces, letters + F.length(text) - F.length(rest) - spaces, *marks, others)
+    def count(rest: Column, patterns: Sequence[str], earlier: Sequence[Column | int]) -> Column:
+        if not patterns:
+            return F.array(F.length(rest))
 
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    return _once(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: _once(spaces, lambda n: count(rest, n)))
+        def with_removed(less: Column) -> Column:
+            removed = F.length(rest) - F.length(less) + earlier[0]
+            return F.concat(F.array(removed), count(less, patterns[1:], [*earlier[1:], 0]))
 
+        return _once(F.regexp_replace(rest, f"{patterns[0]}+", ""), with_removed)
 
-def _word_counts(runs: Column, common: Column) -> Column:
-    """How often each common word occurs, then all other words together."""
+    def count_all(rest: Column, spaces: Column) -> Column:
+        return count(rest, CHARACTER_CLASSES, [spaces, F.octet_length(text) - F.octet_length(rest) - spaces])
 
-    def count(all_runs: Column, found: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-        return F.array_append(each, F.size(all_runs) - F.size(found))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return _once(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: _once(spaces, lambda n: count_all(rest, n)))
 
-    def among_common(all_runs: Column) -> Column:
-        return F.filter(all_runs, lambda run: F.array_contains(common, run))
 
-    return _once(runs, lambda all_runs: _once(among_common(all_runs), lambda found: count(all_runs, found)))
+def _word_counts(hashes: Column, common: Column, rules: Rules) -> Column:
+    """How often each common word occurs. Hashes compare far faster than texts."""
+    without = [F.array_remove(hashes, F.xxhash64(F.get(common, rank))) for rank in range(rules.common_words)]
+    return F.slice(F.array(*[F.size(hashes) - F.size(rest) for rest in without]), 1, F.array_size(common))
 
 
 def _repeated_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     return _once(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
-def _repeated_words(all_words: Column) -> Column:
-    def windows_of(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)]))
+def _doubled(runs: Column, length: int) -> Column:
+    """From hashes of the runs of so many words, those of runs twice as long; null where the text ends too soon."""
+    following = F.slice(runs, length + 1, F.size(runs))
+    return F.zip_with(runs, following, lambda first, second: F.shiftleft(first, length).bitwiseXOR(second))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def like_neighbour(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
 
-        return F.sort_array(F.filter(ordered, like_neighbour)["start"])
+def _sorted_windows(fours: Column) -> Column:
+    """Each window's `hash` and `start`, equal ones side by side; null if none can repeat.
+
+    A repeated window repeats its five runs of four words, and counting those is far cheaper than sorting.
+    """
+    complete, count = F.size(fours) - 3, F.greatest(F.size(fours) - REPEAT_WINDOW + 1, F.lit(0))
+    repeated_fours = complete - F.size(F.array_distinct(F.slice(fours, 1, F.greatest(complete, F.lit(0)))))
+    windows = F.slice(_doubled(fours, 4), 1, count).alias("hash")
+    return F.when(repeated_fours >= 5, F.sort_array(F.arrays_zip(windows, F.sequence(F.lit(1), count).alias("start"))))
+
+
+def _repeated_words(windows: Column) -> Column:
+    def repeated_starts(hashes: Column) -> Column:
+        def like_neighbour(_: Column, at: Column) -> Column:
+            return (hashes[at] == F.get(hashes, at - 1)) | (hashes[at] == F.get(hashes, at + 1))
+
+        return F.sort_array(F.filter(windows["start"], like_neighbour))
 
     def words_covered(starts: Column) -> Column:
         return _sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, _once(_once(F.sort_array(numbered), repeated_starts), words_covered)).otherwise(0)
-
-    return _once(_once(all_words, windows_of), count)
+    return F.zeroifnull(_once(_once(windows["hash"], repeated_starts), words_covered))

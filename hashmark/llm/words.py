@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import ArrowColumn, binary_column, bounds_of, flat_bytes, row_of_each, scramble, stretches
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BLANKS = r"[\x20\x09-\x0D]"
 
 # A task works on this much text at a time, which bounds its working arrays.
 CHUNK_BYTES = 2 << 20
@@ -24,7 +24,7 @@ Rows = pa.RecordBatch | pa.Table
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
 def in_chunks(batches: Iterable[Rows], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Rows]:

@@ -48,22 +48,26 @@ def test_distances_and_verdicts(spark):
     # Corrupted for the test: shouted, strewn with symbols, and filed under the wrong language.
     junk = [(-1, text.upper(), "xx"), (-2, text.replace(" ", "## "), "xx"), (-3, text, "yy")]
     unjudged = [(-4, text.upper(), None), (-5, " ".join("ABCDEFGHIJKLMNOPQRSTUV"), "xx")]
-    docs = documents(spark, [*CLEAN, *junk, *unjudged, (-6, f"{text} Ka, 12! €", "xx")])
+    docs = documents(spark, [*CLEAN, *junk, *unjudged, (-6, f"{text} Ka 12,! €", "xx")])
     found, references = by_id(apply_rules(docs)), by_id(language_references(docs))
     assert {key for key, row in found.items() if not row.kept} == {-1, -2, -3}
     assert {(found[key].character_distance, found[key].word_distance) for key in (-4, -5)} == {(None, None)}
 
     _, class_shares, common, word_shares = references["xx"]
-    counted = [row.text for row in found.values() if row.lang == "xx" and len(row.text) >= 100]
-    pooled = Counter(re.findall("[a-z]+", " ".join(counted).lower()))
-    assert common == sorted(pooled, key=lambda word: (-pooled[word], word))[:16]
+    pooled = Counter(word for row in found.values() if row.lang == "xx" for word in words(row.text))
+    assert common == sorted(filter(str.isalpha, pooled), key=lambda word: (-pooled[word], word))[:16]
     assert word_shares[:-1] == pytest.approx([pooled[word] / pooled.total() for word in common])
-    bins = [[*words(text), "ka"].count(word) for word in common]
-    assert found[-6].word_distance == pytest.approx(js_distance([*bins, 301 - sum(bins)], word_shares))
-    classes = [302, len(text) - 298, 0, 1, 2, 1, 1, 1]
+    bins = [words(text).count(word) for word in common]
+    assert found[-6].word_distance == pytest.approx(js_distance([*bins, 303 - sum(bins)], word_shares))
+    classes = [302, len(text) - 298, 1, 1, 0, 2, 1, 1]
     assert found[-6].character_distance == pytest.approx(js_distance(classes, class_shares))
 
 
+def test_a_third_of_the_corpus_stuttering_leaves_clean_texts_alone(spark):
+    found = by_id(apply_rules(documents(spark, [*CLEAN, *((-n, "buy now " * 500, "xx") for n in range(1, 40))])))
+    assert {key for key, row in found.items() if row.kept} == {key for key, _, _ in CLEAN}
+
+
 def test_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spark, capsys):
     folder = data_folder("sf0.01")
     verdicts = queries.quality_rules(spark, folder)
