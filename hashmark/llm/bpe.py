@@ -8,7 +8,7 @@ Neither direction shuffles. The vocabulary file is read where the job starts and
 import base64
 import codecs
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -32,6 +32,11 @@ MEMO_BYTES = 32 << 20
 BYTES_PER_CALL = 16 << 10
 IDS_PER_CHUNK = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+Step = Callable[[Batches], Batches]
+
+_DECODED = "text string, pending binary"
+
 
 def byte_characters() -> list[str]:
     """The character that spells each byte: itself where Latin-1 prints it, else the next free one from U+0100."""
@@ -160,25 +165,12 @@ def encode(rows: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> Da
     """Replace `text` by its token `ids`. With `offsets`, also give the characters [start, stop) that each one touches.
 
     Tokens that share a split character all cover it. A null or empty text has no ids, a long one is encoded whole,
-    and the name of a special token is ordinary text. Every row is encoded, repeated ones too. Other columns pass
-    through, except those named like a result.
+    bytes that aren't UTF-8 count as U+FFFD, and the name of a special token is ordinary text. Every row is encoded,
+    repeated ones too. Other columns pass through, except those named like a result.
     """
-    shared = SharedEncoder(rows.sparkSession, vocabulary)
-    added = "ids array<int>" + (", offsets array<struct<start: int, stop: int>>" if offsets else "")
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            encoder = shared.get()
-            ids, bounds = encoder.encode(chunk["text"])
-            encoded = chunk.append_column("ids", list_column(ids, bounds))
-            if offsets:
-                spans = encoder.offsets(chunk["text"], ids, bounds)
-                encoded = encoded.append_column("offsets", list_column(spans, bounds))
-            yield encoded.drop_columns(["text"])
-
-    results = StructType.fromDDL(added)
-    source = rows.drop(*results.names).withColumn("text", F.col("text").cast("string"))
-    return source.mapInArrow(encode_batches, StructType([*source.drop("text").schema, *results]))
+    spans = ", offsets array<struct<start: int, stop: int>>" if offsets else ""
+    step = partial(_encode_batches, SharedEncoder(rows.sparkSession, vocabulary), offsets)
+    return _derive(_readable(rows), "text", step, f"ids array<int>{spans}")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -188,10 +180,37 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     give an empty text. Every row is decoded, repeated ones too. Other columns pass through, except those named like
     a result.
     """
-    spellings = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary.token_bytes(), pa.binary()))
-    results = StructType.fromDDL("text string, pending binary")
-    source = rows.drop(*results.names)
-    return source.mapInArrow(partial(_decode_batches, spellings), StructType([*source.schema, *results]))
+    return _derive(rows, "ids", _decoding_step(rows.sparkSession, vocabulary), _DECODED)
+
+
+def round_trip(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of `decode(encode(rows))`, from one Python process per task instead of two."""
+    there = partial(_encode_batches, SharedEncoder(rows.sparkSession, vocabulary), False)
+    back = _decoding_step(rows.sparkSession, vocabulary)
+    return _derive(_readable(rows), "text", lambda batches: back(there(batches)), f"ids array<int>, {_DECODED}")
+
+
+def _readable(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.make_valid_utf8("text"))
+
+
+def _derive(rows: DataFrame, column: str, step: Step, added: str) -> DataFrame:
+    """Run a step that reads one column and appends others. The rest pass through under names that can't clash."""
+    results = StructType.fromDDL(added)
+    source = rows.drop(*{*results.names} - {column})
+    numbered = source.toDF(*[name if name == column else f"passed_{n}" for n, name in enumerate(source.columns)])
+    derived = numbered.mapInArrow(step, StructType([*numbered.drop("text").schema, *results]))
+    return derived.toDF(*source.drop("text").columns, *results.names)
+
+
+def _encode_batches(shared: SharedEncoder, offsets: bool, batches: Batches) -> Batches:
+    for chunk in in_chunks(batches):
+        encoder = shared.get()
+        ids, bounds = encoder.encode(chunk["text"])
+        encoded = chunk.append_column("ids", list_column(ids, bounds))
+        if offsets:
+            encoded = encoded.append_column("offsets", list_column(encoder.offsets(chunk["text"], ids, bounds), bounds))
+        yield encoded.drop_columns(["text"])
 
 
 def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -205,7 +224,11 @@ def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _decode_batches(spellings: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoding_step(spark: SparkSession, vocabulary: Vocabulary) -> Step:
+    return partial(_decode_batches, spark.sparkContext.broadcast(pa.array(vocabulary.token_bytes(), pa.binary())))
+
+
+def _decode_batches(spellings: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
         for start, stop in stretches(lengths, IDS_PER_CHUNK):

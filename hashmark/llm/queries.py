@@ -60,8 +60,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the bytes that come back."""
     vocabulary = bpe.Vocabulary.from_ranks(vocabulary_file(MULTILINGUAL_RANKS, tokenizer_folder))
-    encoded = bpe.encode(read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read(spark, folder, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
