@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.llm.checkpoints import lookup, written
 from hashmark.operators.ordered import with_running_sums
-from hashmark.sources.folders import materialize
 
 UNKNOWN_ROLE = "unknown"
 
+_BEFORE_ALL_TURNS = -(2**63)
 _TURN = ["conv_id", "turn", "digest"]
 _LANES = ["low", "high"]
 _PREFIX = ["position", "running_low", "running_high"]
@@ -49,29 +50,32 @@ def format_conversations(
     are ignored.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.md5(F.concat(F.md5(role), text)))
+    digest = F.struct(*[F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES])
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(_BEFORE_ALL_TURNS)).alias("turn")
     turns = turns.where(F.col("conv_id").isNotNull())
-    turns = turns.select("conv_id", "turn", digest.alias("digest"), role.alias("role"), text.alias("text"))
+    turns = turns.select("conv_id", turn, digest.alias("digest"), role.alias("role"), text.alias("text"))
 
-    prefixes = materialize(_prefix_hashes(turns), "prefixes")
+    prefixes = written(_prefix_hashes(turns), "prefixes")
     ends = F.col("position") == F.col("n_turns")
     equal = prefixes.where(ends).groupBy(*_PREFIX)
     wholes = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     maximal = wholes.join(prefixes.where(~ends).select(*_PREFIX).distinct(), _PREFIX, "left_anti")
-    wanted = prefixes.join(materialize(maximal.select("conv_id", "n_copies"), "maximal"), "conv_id")
 
-    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
-    kept = turns.dropDuplicates(_TURN).join(wanted, [turns[name].eqNullSafe(wanted[name]) for name in _TURN])
-    parts = kept.groupBy(wanted["conv_id"], part, "n_turns", "n_copies")
-    parts = parts.agg(F.sort_array(F.collect_list(_marked_up(template))).alias("turns"))
+    placed = prefixes.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
+    parts = placed.where((F.col("position") - 1) % turns_per_part == 0).select("conv_id", "part", "n_turns")
+    wanted = parts.join(written(maximal.select("conv_id", "n_copies"), "maximal"), "conv_id")
+    # Few turns lie beyond a first part. While they are few enough to broadcast, the texts are shuffled only once.
+    beyond_first = lookup(placed.where(F.col("part") > 0).select(*_TURN, "part"), "parts")
+    gathered = turns.join(beyond_first, _TURN, "left").groupBy("conv_id", F.zeroifnull("part").alias("part"))
+    gathered = gathered.agg(F.sort_array(F.collect_set(_marked_up(template))).alias("turns"))
     rendered = {"text": F.array_join("turns.rendered", ""), "learned": _learned_ranges(F.col("turns"))}
-    return parts.withColumns(rendered).drop("turns")
+    return wanted.join(gathered, ["conv_id", "part"]).withColumns(rendered).drop("turns")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Add each turn's `position` from 1, the conversation's `n_turns`, and two hashes of the turns so far."""
     order = ["turn", "digest"]
-    distinct = materialize(turns.select(*_TURN, F.lit(1).alias("turns")).distinct(), "turns")
+    distinct = written(turns.select(*_TURN, F.lit(1).alias("turns")).distinct(), "turns")
     counted = with_running_sums(distinct, ["conv_id"], order, ["turns"])
     counted = counted.withColumnsRenamed({"running_turns": "position", "total_turns": "n_turns"})
     steps = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)") for lane in _LANES}
@@ -83,7 +87,8 @@ def _marked_up(template: ChatTemplate) -> Column:
     opening = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.after_text))
     return F.struct(
-        "position",
+        "turn",
+        "digest",
         F.concat(opening, body, F.lit(template.after_turn)).alias("rendered"),
         F.when(F.col("role") == template.learned_role, F.length(opening)).alias("start"),
         (F.length(opening) + F.length(body)).alias("stop"),
