@@ -10,7 +10,7 @@ Hamming distance. Only vectors with a plausible partner are then shuffled, to be
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from hashmark.llm.arrays import ArrowColumn, binary_rows, flat, flat_bytes, list_column, starts_run
 from hashmark.llm.checkpoints import written
 from hashmark.llm.links import Copies, Tiles
+from hashmark.operators.relational import union_all
 
 SKETCH_BITS = 256
 MIN_SIGNS, MAX_SIGNS = 8, 32
 VECTORS_PER_BUCKET = 4
+# Tables are searched this many at a time, so the disk that their shuffle takes doesn't grow with their number.
+TABLES_PER_PASS = 21
 # A bucket with more vectors skips the sketch test and is verified whole.
 CROWDED = 256
 PROJECTIONS_PER_STEP = 1 << 21
@@ -38,6 +41,7 @@ class SignTables:
     signs: int
     max_distance: int
     seed: int
+    first_table: int = 0
 
     @classmethod
     def reaching(cls, target_recall: float, threshold: float, vectors: int, seed: int = 0) -> "SignTables":
@@ -49,12 +53,17 @@ class SignTables:
         chances = (math.comb(SKETCH_BITS, k) * (1 - agree) ** k * agree ** (SKETCH_BITS - k) for k in distances)
         return cls(tables, signs, sum(within < 1 - misses for within in accumulate(chances)), seed)
 
+    def in_passes(self) -> list["SignTables"]:
+        """The tables in groups of `TABLES_PER_PASS`, each with its own hyperplanes."""
+        firsts = range(0, self.tables, TABLES_PER_PASS)
+        return [replace(self, tables=min(TABLES_PER_PASS, self.tables - first), first_table=first) for first in firsts]
+
     def hash(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector's sketch, and its bucket in every table. Every dimension has its own hyperplanes and buckets."""
         count = SKETCH_BITS + self.tables * self.signs
         for batch in batches:
             for dimension, (rows, vectors) in _by_dimension(batch["payload"]).items():
-                random = np.random.default_rng([self.seed, dimension])
+                random = np.random.default_rng([self.seed, self.first_table, dimension])
                 planes, names = random.standard_normal((dimension, count)), random.integers(1 << 30, size=self.tables)
                 for part in np.array_split(np.arange(len(rows)), math.ceil(len(rows) * count / PROJECTIONS_PER_STEP)):
                     sketches, signs = np.split(vectors[part] @ planes > 0, [SKETCH_BITS], axis=1)
@@ -102,11 +111,7 @@ def near_duplicate_vectors(
     copies = Copies(vectors)
     payloads = written(copies.representatives(vectors), "vectors")
     index = SignTables.reaching(target_recall, threshold, payloads.count(), seed)
-
-    hashed = payloads.mapInArrow(index.hash, "item long, size long, sketch binary, buckets array<long>")
-    entries = hashed.select("item", "size", "sketch", F.explode("buckets").alias("bucket"))
-    ordered = entries.repartitionByRange("bucket", "item").sortWithinPartitions("bucket")
-    members = written(ordered.mapInArrow(index.screen, "item long, size long, bucket long"), "members")
+    members = union_all(_plausible_members(payloads, tables) for tables in index.in_passes())
     classes = copies.classes(Tiles.of(members, payloads, cosine_matrix, threshold).links())
     kept = F.col("vec_id") == F.col("component_id")
     return classes.toDF("vec_id", "n_links", "component_id").withColumn("kept", kept)
@@ -121,6 +126,13 @@ def cosine_matrix(left: ArrowColumn, right: ArrowColumn) -> np.ndarray:
     return cosines
 
 
+def _plausible_members(vectors: DataFrame, tables: SignTables) -> DataFrame:
+    hashed = vectors.mapInArrow(tables.hash, "item long, size long, sketch binary, buckets array<long>")
+    entries = hashed.select("item", "size", "sketch", F.explode("buckets").alias("bucket"))
+    ordered = entries.repartitionByRange("bucket", "item").sortWithinPartitions("bucket")
+    return written(ordered.mapInArrow(tables.screen, "item long, size long, bucket long"), "members")
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return finite & F.exists(vector, lambda value: value != 0)
