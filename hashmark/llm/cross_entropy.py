@@ -99,7 +99,8 @@ class MatchedModels:
         """Score any documents, as `cross_entropy_difference` describes."""
         losses = mean_losses(identified(docs), self.vocabulary.ngrams, self.weights, SIDES, hot_ngrams)
         named = [F.col(side).alias(f"{side}_loss") for side in SIDES]
-        return losses.select("doc_id", "n_words", *named, (F.col("target") - F.col("background")).alias("score"))
+        score = (F.col("target") - F.col("background")).alias("score")
+        return written(losses, "losses").select("doc_id", "n_words", *named, score)
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, max_words: int = 65_536) -> DataFrame:

@@ -61,6 +61,11 @@ def test_odd_long_and_repeated_rows_come_back(spark, vocabulary, expected_ids):
         assert (row.ids, row.text, row.pending, row["a.b"]) == (expected_ids(text), text, b"", "other")
 
 
+def test_bytes_that_are_not_text_become_replacement_characters(spark, vocabulary):
+    corrupted = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")  # broken for the test
+    assert bpe.round_trip(corrupted, vocabulary).first().text == "a\ufffdb"
+
+
 def test_offsets_are_those_of_the_library(spark):
     path, texts = vocabulary_path(queries.PACKING_VOCABULARY), ["naïve  日本語 🙂!\n", "", "plain words"]
     library = Tokenizer.from_file(str(path))
