@@ -74,6 +74,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salted:
     return rows.withColumn("_salt", F.spark_partition_id() % salts).join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def for_hash_join(keys: DataFrame) -> DataFrame:
+    """Ask for a shuffled hash join, unless Spark's estimate lets it broadcast the keys, which the hint would forbid."""
+    threshold = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return keys if estimate <= threshold else keys.hint("shuffle_hash")
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a narrow lookup table before a join, and mark it for broadcast if it proves to have few rows.
 

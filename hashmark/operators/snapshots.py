@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.conventions import PHASE_TAGS, PLAY, TRAJECTORY
 from hashmark.functions.text import category
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.skew import by_play_size, join_lookup, placed_by_play
+from hashmark.operators.skew import by_play_size, for_hash_join, join_lookup, placed_by_play
 from hashmark.operators.tracking import READING_ORDER, is_ball, is_identified_player, with_motion
 
 Phases = Mapping[str, Sequence[str]]
@@ -61,13 +61,13 @@ def aligned_snapshots(
             spread.append(F.expr(f"min_by({name}, frame) FILTER (WHERE phase = '{phase}') AS {phase}_{name}"))
 
     def align(readings: DataFrame, oversized: bool) -> DataFrame:
-        placed = placed_by_play(_slimmed(readings.where(is_ball() | is_identified_player())), oversized)
+        slim = _slimmed(readings.where(is_ball() | is_identified_player()))
         if oversized:
-            wanted = join_lookup(placed, plays.select(*PLAY).distinct(), PLAY, salted=True)
+            wanted = join_lookup(slim, plays.select(*PLAY).distinct(), PLAY, salted=True)
         else:
             # A merge join would sort the readings by play, only for the window to sort them again.
-            wanted = placed.join(plays.select(*PLAY).hint("shuffle_hash"), PLAY, "left_semi")
-        tagged = _tagged_readings(wanted, phases, motion, oversized)
+            wanted = slim.join(for_hash_join(plays.select(*PLAY)), PLAY, "left_semi")
+        tagged = _tagged_readings(placed_by_play(wanted, oversized), phases, motion, oversized)
         if coherent or oversized:
             # One row per player and phase and per frame of the ball, so that no frame outgrows the players in it.
             on_ball_row = F.col("is_ball")
