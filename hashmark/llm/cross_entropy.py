@@ -6,15 +6,19 @@ and Lewis (2010): absolute discounting by 0.7, and only words and bigrams that o
 
 Unknown words are told apart by their last byte. With a single unknown word, a text of nothing but garbled words would
 look ordinary to both models.
+
+The vocabulary has no upper size. Its commonest words are broadcast, and a text learns of its other words by a join.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +26,11 @@ from pyspark.sql import functions as F
 from hashmark.llm.arrays import bounds_of, row_of_each, scramble
 from hashmark.llm.checkpoints import written
 from hashmark.llm.documents import identified
-from hashmark.llm.ngrams import HOT_NGRAMS, as_weight, mean_losses
+from hashmark.llm.ngrams import HOT_NGRAMS, NgramsOf, as_weight, mean_losses
 from hashmark.llm.shards import parcels, shards_needed, unpack
-from hashmark.llm.summaries import most_frequent
+from hashmark.llm.summaries import KeyFilter, most_frequent
 from hashmark.llm.words import Words, in_chunks
+from hashmark.operators.ordered import with_running_sums
 
 DISCOUNT = 0.7
 MIN_COUNT = 2
@@ -34,6 +39,8 @@ PRIOR_COUNT = 0.5
 
 SIDES = ("target", "background")
 TEXT_BYTES_PER_SHARD = 8 << 20
+# The hashes of this many words take 8 MB.
+BROADCAST_WORDS = 1 << 20
 
 # The tokens below the boundary stand for unknown words, by their last byte.
 _BOUNDARY, _FIRST_WORD = 256, 257
@@ -41,22 +48,48 @@ _BOUNDARY, _FIRST_WORD = 256, 257
 
 @dataclass(frozen=True)
 class SharedVocabulary:
-    """The broadcast hashes of the known words, and the number of tokens."""
+    """`size` tokens, one for each known word.
 
-    words: Broadcast
-    size: int
+    `common` holds the hashes of the commonest words, in the order of their tokens. All others are in `rare`, a table of
+    `word` and `token`, which is None if there are no others.
+    """
 
-    def ngrams(self, _: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of all unigrams and bigrams, and their rows. A boundary token ends each text and starts the next.
+    common: Broadcast
+    rare: DataFrame | None
+    size: int
 
-        A unigram's key is its token. A bigram's key is that of its second token plus `size` times one more than that
-        of its first.
-        """
-        places = self.words.value.get_indexer(words.hashes().view(np.int64))
-        tokens = np.where(places < 0, words.data[words.stops - 1], places + _FIRST_WORD)
-        tokens = np.insert(tokens, words.bounds[1:], _BOUNDARY)
-        rows = row_of_each(bounds_of(words.counts + 1))
-        return np.concatenate([tokens, (np.roll(tokens, 1) + 1) * self.size + tokens]), np.tile(rows, 2)
+    @classmethod
+    def of(cls, target: DataFrame, broadcast_words: int) -> "SharedVocabulary":
+        """All words that the texts hold at least `MIN_COUNT` times."""
+        spark, counts = target.sparkSession, target.mapInArrow(_count_words, "word long, count long")
+        totals = counts.groupBy("word").agg(F.sum("count").alias("frequency"))
+        known = written(totals.where(F.col("frequency") >= MIN_COUNT), "words")
+        size = _FIRST_WORD + known.count()
+        if size >= math.isqrt(1 << 63):
+            raise ValueError(f"The bigrams of {size} tokens can't be numbered in 64 bits.")
+
+        common = most_frequent(known, broadcast_words).sort_by([("frequency", "descending"), ("word", "ascending")])
+        first_rare, rare = _FIRST_WORD + len(common), None
+        if first_rare < size:
+            others = known.where(F.col("frequency") < common["frequency"][-1].as_py()) if len(common) else known
+            numbered = with_running_sums(others.select("word", F.lit(1).alias("one")), ["one"], ["word"], ["one"])
+            rare = written(numbered.select("word", (first_rare - 1 + F.col("running_one")).alias("token")), "rare")
+        return cls(spark.sparkContext.broadcast(pd.Index(common["word"].to_numpy())), rare, size)
+
+    def with_rare_words(self, texts: DataFrame) -> DataFrame:
+        """Add as `rare` the words of each `text` that are known but not broadcast, with their tokens."""
+        if self.rare is None:
+            return texts.withColumn("rare", F.lit(None).cast("array<struct<word: long, token: long>>"))
+        keyed = texts.withColumn("digest", F.xxhash64(*texts.columns))
+        ask = partial(_uncommon_words, common=self.common, rare=KeyFilter(self.rare, "word"))
+        asked = written(keyed.mapInArrow(ask, "digest long, word long").distinct(), "asked")
+        answers = asked.join(self.rare, "word").groupBy("digest")
+        answers = written(answers.agg(F.collect_list(F.struct("word", "token")).alias("rare")), "answers")
+        return keyed.join(answers, "digest", "left").drop("digest")
+
+    def ngrams_of(self) -> NgramsOf:
+        """The function that tasks apply to the rows of `with_rare_words`."""
+        return partial(_ngrams, common=self.common, size=self.size)
 
 
 @dataclass(frozen=True)
@@ -67,43 +100,45 @@ class MatchedModels:
     weights: DataFrame
 
     @classmethod
-    def train(cls, target: DataFrame, background: DataFrame, max_words: int = 65_536) -> "MatchedModels":
-        """Estimate the models from every `text` of both tables. `max_words` bounds all that is broadcast."""
+    def train(cls, target: DataFrame, background: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> "MatchedModels":
+        """Estimate the models from every `text` of both tables. No result depends on `broadcast_words`."""
         sides = [rows.select(F.col("text").cast("string")) for rows in (target, background)]
-        vocabulary = _choose_vocabulary(sides[0], max_words)
+        vocabulary = SharedVocabulary.of(sides[0], broadcast_words)
         counts = written(_count_ngrams(sides, vocabulary), "counts")
         bigrams = counts.where(F.col("key") >= vocabulary.size).withColumns(
             {"first": F.expr(f"key div {vocabulary.size} - 1"), "second": F.col("key") % vocabulary.size}
         )
         unigrams = written(_unigram_statistics(counts, bigrams, vocabulary.size), "unigrams")
 
-        def of_word(role: str) -> DataFrame:
-            sides_as_role = [F.col(side).alias(f"{side}_{role}") for side in SIDES]
-            return F.broadcast(unigrams.select(F.col("key").alias(role), *sides_as_role))
+        def of_word(role: str, value: Callable[[Column], Column]) -> DataFrame:
+            sides_as_role = [value(F.col(side)).alias(f"{side}_{role}") for side in SIDES]
+            return unigrams.select(F.col("key").alias(role), *sides_as_role)
 
         def unigram_weight(side: str) -> Column:
             return as_weight(F.log(F.col(f"{side}.chance") * F.col(f"{side}.backoff"))).alias(side)
 
         def bigram_weight(side: str) -> Column:
-            first, second = F.col(f"{side}_first"), F.col(f"{side}_second")
-            gain = F.try_divide(_discounted(side), first["count"] * first["backoff"] * second["chance"])
+            gain = F.try_divide(_discounted(side), F.col(f"{side}_first") * F.col(f"{side}_second"))
             return as_weight(F.log1p(F.zeroifnull(gain))).alias(side)
 
         uses = F.col("target.count") + F.col("background.count") + 1
         singles = unigrams.select("key", uses.alias("frequency"), *map(unigram_weight, SIDES))
-        pairs = bigrams.join(of_word("first"), "first").join(of_word("second"), "second")
-        pairs = pairs.select("key", F.col("target") + F.col("background"), *map(bigram_weight, SIDES))
-        return cls(vocabulary, singles.union(pairs))
+        pairs = bigrams.join(of_word("first", lambda word: word["count"] * word["backoff"]), "first")
+        pairs = pairs.join(of_word("second", lambda word: word["chance"]), "second")
+        frequency = (F.col("target") + F.col("background")).alias("frequency")
+        pairs = pairs.select("key", frequency, *map(bigram_weight, SIDES))
+        return cls(vocabulary, singles.union(written(pairs, "bigrams")))
 
     def score(self, docs: DataFrame, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
         """Score any documents, as `cross_entropy_difference` describes."""
-        losses = mean_losses(identified(docs), self.vocabulary.ngrams, self.weights, SIDES, hot_ngrams)
+        texts = self.vocabulary.with_rare_words(identified(docs))
+        losses = mean_losses(texts, self.vocabulary.ngrams_of(), self.weights, SIDES, hot_ngrams)
         named = [F.col(side).alias(f"{side}_loss") for side in SIDES]
         score = (F.col("target") - F.col("background")).alias("score")
         return written(losses, "losses").select("doc_id", "n_words", *named, score)
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, max_words: int = 65_536) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Score every document against the texts of `target`, with all the documents as background.
 
     One row per document: `doc_id`, `n_words`, `target_loss` and `background_loss` in nats per token, and as `score`
@@ -113,15 +148,33 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, max_words: int
     uniform. Every row counts in training, and rows that share an id are scored together as one document. Documents
     without an id and other columns are ignored.
     """
-    return MatchedModels.train(target, identified(docs), max_words).score(docs)
+    return MatchedModels.train(target, identified(docs)).score(docs)
+
 
+def _ngrams(chunk: pa.RecordBatch, words: Words, common: Broadcast, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all unigrams and bigrams, and their rows. A boundary token ends each text and starts the next.
 
-def _choose_vocabulary(target: DataFrame, max_words: int) -> SharedVocabulary:
-    counts = target.mapInArrow(_count_words, "word long, count long")
-    totals = counts.groupBy("word").agg(F.sum("count").alias("frequency")).where(F.col("frequency") >= MIN_COUNT)
-    chosen = most_frequent(written(totals, "words"), max_words)
-    hashes = chosen.sort_by([("frequency", "descending"), ("word", "ascending")])["word"].to_numpy()
-    return SharedVocabulary(target.sparkSession.sparkContext.broadcast(pd.Index(hashes)), len(hashes) + _FIRST_WORD)
+    A unigram's key is its token. A bigram's key is that of its second token plus `size` times one more than that of
+    its first.
+    """
+    hashes = words.hashes().view(np.int64)
+    places = common.value.get_indexer(hashes)
+    tokens = np.where(places < 0, words.data[words.stops - 1], places + _FIRST_WORD)
+    if len(rare := pc.list_flatten(chunk["rare"])):
+        listed, firsts = np.unique(rare.field("word").to_numpy(), return_index=True)
+        places = pd.Index(listed).get_indexer(hashes)
+        tokens = np.where(places < 0, tokens, rare.field("token").to_numpy()[firsts][places])
+    tokens = np.insert(tokens, words.bounds[1:], _BOUNDARY)
+    rows = row_of_each(bounds_of(words.counts + 1))
+    return np.concatenate([tokens, (np.roll(tokens, 1) + 1) * size + tokens]), np.tile(rows, 2)
+
+
+def _uncommon_words(batches: Iterator[pa.RecordBatch], common: Broadcast, rare: KeyFilter) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        words = Words(chunk["text"])
+        hashes = words.hashes().view(np.int64)
+        asked = rare.passes(hashes) & (common.value.get_indexer(hashes) < 0)
+        yield pa.record_batch([chunk["digest"].take(words.text_numbers()[asked]), hashes[asked]], ["digest", "word"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +186,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_ngrams(sides: list[DataFrame], vocabulary: SharedVocabulary) -> DataFrame:
     """Per n-gram `key`, its count on each side. Chunks count before the shuffle, so no frequent n-gram is a hot key."""
     shards = shards_needed(sides[0].union(sides[1]), TEXT_BYTES_PER_SHARD)
+    sides = [vocabulary.with_rare_words(rows) for rows in sides]
+    ngrams_of, size = vocabulary.ngrams_of(), vocabulary.size
 
     def send(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            keys, counts = np.unique(vocabulary.ngrams(chunk, Words(chunk["text"]))[0], return_counts=True)
+            keys, counts = np.unique(ngrams_of(chunk, Words(chunk["text"]))[0], return_counts=True)
             receivers, flags = scramble(keys.view(np.uint64)) % np.uint64(shards), np.full(len(keys), is_target)
             sent = parcels("shard", receivers, key=keys, count=counts.astype(np.int32), is_target=flags)
             yield from sent.to_batches()
@@ -145,7 +200,7 @@ def _count_ngrams(sides: list[DataFrame], vocabulary: SharedVocabulary) -> DataF
         sent, counts, is_target = unpack(shard, "key", "count", "is_target")
         keys, kind = np.unique(sent, return_inverse=True)
         totals = np.array([np.bincount(kind, counts * side) for side in (is_target, ~is_target)], np.int64)
-        useful = (keys < vocabulary.size) | (totals.max(axis=0) >= MIN_COUNT)
+        useful = (keys < size) | (totals.max(axis=0) >= MIN_COUNT)
         return pa.table([keys[useful], *totals[:, useful]], ["key", *SIDES])
 
     schema = "shard int, key array<long>, count array<int>, is_target array<boolean>"

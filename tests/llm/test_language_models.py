@@ -9,6 +9,7 @@ import pytest
 from hashmark.llm import queries
 from hashmark.llm.cross_entropy import MatchedModels, cross_entropy_difference
 from hashmark.llm.perplexity import KneserNey, classify_quality
+from hashmark.operators.skew import WINDOW_ROWS
 from hashmark.session import small_table
 from tests.brute_force import roc_area
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
@@ -113,14 +114,17 @@ def test_labelled_junk_is_rejected_and_unlisted_good_text_kept(spark):
     assert kept[1] > 0.995 and kept[0] < 0.35
 
 
-@pytest.mark.parametrize("hot_ngrams", [0, 400])
-def test_loss_differences_match_the_plain_models(spark, hot_ngrams):
+@pytest.mark.parametrize(("hot_ngrams", "broadcast_words"), [(0, 10**6), (400, 10**6), (400, 20), (0, 0)])
+def test_loss_differences_match_the_plain_models(spark, configure, hot_ngrams, broadcast_words):
+    configure(WINDOW_ROWS.setting, 50 * broadcast_words + 10)
     draw = random.Random(4)
     target = [None, *(prose(draw, 100) for _ in range(30))]
     texts = [*ODD_TEXTS, prose(draw, 30_000), *(prose(draw, 100, lang) for lang in ["xx", "yy", "yy"] * 20)]
     docs = documents(spark, dict(enumerate(texts)))
-    found = by_id(MatchedModels.train(documents(spark, dict(enumerate(target))), docs).score(docs, hot_ngrams))
+    models = MatchedModels.train(documents(spark, dict(enumerate(target))), docs, broadcast_words)
+    found = by_id(models.score(docs, hot_ngrams))
     known = {word for word, count in Counter(word for text in target for word in words(text)).items() if count > 1}
+    assert len(models.vocabulary.common.value) <= broadcast_words and models.vocabulary.size == len(known) + 257
     in_target, in_background = plain_bigram_loss(target, known), plain_bigram_loss(texts, known)
     for key, text in enumerate(texts):
         expected = len(words(text)), in_target(text), in_background(text), in_target(text) - in_background(text)
