@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import ArrowColumn, binary_rows, flat, flat_bytes, list_column, starts_run
 from hashmark.llm.checkpoints import written
-from hashmark.llm.links import Copies, Tiles
+from hashmark.llm.links import Copies, Measure, Tiles
 from hashmark.operators.relational import union_all
 
 SKETCH_BITS = 256
@@ -112,11 +112,16 @@ def near_duplicate_vectors(
     payloads = written(copies.representatives(vectors), "vectors")
     index = SignTables.reaching(target_recall, threshold, payloads.count(), seed)
     members = union_all(_plausible_members(payloads, tables) for tables in index.in_passes())
-    classes = copies.classes(Tiles.of(members, payloads, cosine_matrix, threshold).links())
+    classes = copies.classes(Tiles.of(members, payloads, cosine_measure(threshold)).links())
     kept = F.col("vec_id") == F.col("component_id")
     return classes.toDF("vec_id", "n_links", "component_id").withColumn("kept", kept)
 
 
+def cosine_measure(threshold: float) -> Measure:
+    """The angle between vectors is a metric, so half the distance is half the angle."""
+    return Measure(cosine_matrix, threshold, _mean_direction, "double", halfway=math.cos(math.acos(threshold) / 2))
+
+
 def cosine_matrix(left: ArrowColumn, right: ArrowColumn) -> np.ndarray:
     """The cosine of every left vector with every right one; 0 where their lengths differ."""
     cosines, lefts, rights = np.zeros((len(left), len(right))), _by_dimension(left), _by_dimension(right)
@@ -126,6 +131,12 @@ def cosine_matrix(left: ArrowColumn, right: ArrowColumn) -> np.ndarray:
     return cosines
 
 
+def _mean_direction(vectors: ArrowColumn) -> np.ndarray:
+    """The mean of the unit vectors of the commonest length."""
+    _, matrix = max(_by_dimension(vectors).values(), key=lambda found: len(found[0]))
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).mean(axis=0)
+
+
 def _plausible_members(vectors: DataFrame, tables: SignTables) -> DataFrame:
     hashed = vectors.mapInArrow(tables.hash, "item long, size long, sketch binary, buckets array<long>")
     entries = hashed.select("item", "size", "sketch", F.explode("buckets").alias("bucket"))

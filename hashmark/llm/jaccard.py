@@ -32,7 +32,7 @@ from hashmark.llm.arrays import (
 )
 from hashmark.llm.checkpoints import written
 from hashmark.llm.documents import identified
-from hashmark.llm.links import Copies, Tiles
+from hashmark.llm.links import Copies, Measure, Tiles
 from hashmark.llm.summaries import KeyFilter
 from hashmark.llm.words import Words, in_chunks, window_hashes
 
@@ -82,7 +82,8 @@ class JaccardJoin:
     an id are one document, whose text is chosen among theirs by a hash. Rows without an id and other columns are
     ignored.
 
-    Nothing is capped. Counting the links among n different near copies takes n^2 / 2 comparisons, spread over tiles.
+    Nothing is capped. Links within the core of a large group are counted in linear time, and all others in tiles; see
+    `hashmark.llm.links`.
     """
 
     def __init__(self, docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, forest: Forest = Forest()):
@@ -103,7 +104,7 @@ class JaccardJoin:
             self.prefixes.append(prefix)
             node = F.xxhash64("tree", F.substring("label", 1, prefix * LABEL_TYPE.itemsize)).alias("bucket")
             members = leaves.where(F.col("matched") >= prefix).select("item", "size", node)
-            self._tiles = Tiles.of(members, payloads, jaccard_matrix, threshold)
+            self._tiles = Tiles.of(members, payloads, jaccard_measure(threshold))
             self._links = self._tiles.links()
             prefix = forest.prefix_for(self._links.agg(F.min("weakest")).first()[0] or threshold)
 
@@ -132,6 +133,11 @@ def shingle_sets(texts: ArrowColumn, shingle_words: int) -> tuple[np.ndarray, np
     return shingles[distinct], bounds_of(distinct)[bounds]
 
 
+def jaccard_measure(threshold: float) -> Measure:
+    """One minus the Jaccard similarity is a metric, so half the distance is halfway to a similarity of one."""
+    return Measure(jaccard_matrix, threshold, _majority_shingles, "long", halfway=(1 + threshold) / 2)
+
+
 def jaccard_matrix(left: ArrowColumn, right: ArrowColumn) -> np.ndarray:
     """The similarity of every left set to every right one, from products of 0/1 matrices over the shared shingles."""
     (left_values, left_bounds), (right_values, right_bounds) = flat(left), flat(right)
@@ -151,6 +157,12 @@ def jaccard_matrix(left: ArrowColumn, right: ArrowColumn) -> np.ndarray:
     return common / (np.add.outer(np.diff(left_bounds), np.diff(right_bounds)) - common)
 
 
+def _majority_shingles(sets: ArrowColumn) -> np.ndarray:
+    """The shingles that most sets hold. Of copies with scattered edits, they are those of the original."""
+    shingles, holders = np.unique(flat(sets)[0], return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """128 bits that are equal for equal sets; null for an empty one."""
     running = np.zeros((len(shingles) + 1, 2), np.uint64)

@@ -5,6 +5,10 @@ weight. Two blocks with a bucket in common form a *tile*, to which each sends on
 compares a tile's two sides as matrices. Every pair of items meets in at most one tile, so links can be counted there,
 and a tile reports one row per linked item instead of one per link. A crowded bucket simply becomes many tiles.
 
+A group of several blocks is first compared with its own centre. Its items within half the allowed distance of that
+form a *core*. By the triangle inequality they all link with each other, so those links are counted without being
+computed, and n close copies cost n comparisons. A core meets only the items outside it in tiles.
+
 Tables are written before they are joined on a key that may be hot, so that adaptive execution can split the join.
 """
 
@@ -13,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.checkpoints import written
@@ -22,8 +26,25 @@ from hashmark.llm.components import connected_components
 MAX_BLOCK_ITEMS = 1024
 MAX_BLOCK_VALUES = 1 << 19
 
-# The exact similarity of every left payload to every right one, as a matrix.
-Similarity = Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray]
+_LINKS = "item long, n_links long, root long, weakest double"
+# Keeps rounding from admitting an item at the very edge of a core.
+_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Measure:
+    """How payloads are compared.
+
+    `matrix` gives the exact similarity of every left payload to every right one, and they link from `threshold` on.
+    `centre` gives the values, of `value_type`, of one payload amid many. Any two payloads whose similarity to a third
+    is at least `halfway` must link.
+    """
+
+    matrix: Callable[[pa.ChunkedArray, pa.ChunkedArray], np.ndarray]
+    threshold: float
+    centre: Callable[[pa.ChunkedArray], np.ndarray]
+    value_type: str
+    halfway: float
 
 
 class Copies:
@@ -55,21 +76,24 @@ class Copies:
 class Tiles:
     """Candidates laid out in tiles, ready to be compared."""
 
-    seated: DataFrame
-    similarity: Similarity
-    threshold: float
+    candidates: DataFrame
+    payloads: DataFrame
+    measure: Measure
 
     @classmethod
-    def of(cls, members: DataFrame, payloads: DataFrame, similarity: Similarity, threshold: float) -> "Tiles":
+    def of(cls, members: DataFrame, payloads: DataFrame, measure: Measure) -> "Tiles":
         """`members` has `item`, the `size` of its payload and `bucket`; `payloads` has `item`, `copies`, `payload`."""
-        return cls(_seats(members).join(payloads, "item"), similarity, threshold)
+        return cls(_candidates(members), payloads, measure)
 
     def links(self) -> DataFrame:
-        """Per tile and linked `item`: `n_links` counting copies, the least item reached, and the `weakest` link."""
-        similarity, threshold = self.similarity, self.threshold
+        """Per tile or core, and linked `item`: `n_links` counting copies, and the least item reached as `root`.
+
+        `weakest` is the similarity of the item's weakest link there; in a core, the least that it could be.
+        """
+        measure = self.measure
 
         def summarize(tile: pa.Table) -> pa.Table:
-            tile, left, right, values = _compare(tile, similarity, threshold)
+            tile, left, right, values = _compare(tile, measure)
             items, copies = tile["item"].to_numpy(), tile["copies"].to_numpy()
             own, other = np.concatenate([left, right]), np.concatenate([right, left])
             counts, weakest = np.bincount(own, copies[other], len(items)).astype(np.int64), np.ones(len(items))
@@ -78,41 +102,103 @@ class Tiles:
             columns = {"item": items, "n_links": counts, "root": roots, "weakest": weakest}
             return pa.table({name: column[counts > 0] for name, column in columns.items()})
 
-        schema = "item long, n_links long, root long, weakest double"
-        return written(self.seated.groupBy("low", "high").applyInArrow(summarize, schema), "links")
+        cores = self.cores()
+        links = self.seated(cores).groupBy("low", "high").applyInArrow(summarize, _LINKS)
+        return written(links if cores is None else links.union(_links_in_cores(cores, measure)), "links")
 
     def pairs(self) -> DataFrame:
         """Every link between items once: the lesser `item`, the `other` and their `similarity`."""
-        similarity, threshold = self.similarity, self.threshold
+        measure = self.measure
 
         def list_pairs(tile: pa.Table) -> pa.Table:
-            tile, left, right, values = _compare(tile, similarity, threshold)
+            tile, left, right, values = _compare(tile, measure)
             lesser, greater = tile["item"].to_numpy()[np.sort([left, right], axis=0)]
             return pa.table({"item": lesser, "other": greater, "similarity": values})
 
-        return self.seated.groupBy("low", "high").applyInArrow(list_pairs, "item long, other long, similarity double")
+        tiles = self.seated().groupBy("low", "high")
+        return tiles.applyInArrow(list_pairs, "item long, other long, similarity double")
+
+    def cores(self) -> DataFrame | None:
+        """Each `item` of a `core`, with its `copies`; None if no group exceeds a block.
+
+        A centre is drawn from one block of its group. Any centre gives the same links; a good one saves more work.
+        """
+        measure, parts = self.measure, _parts(self.candidates)
+        if parts.isEmpty():
+            return None
 
+        def find_centre(block: pa.Table) -> pa.Table:
+            return pa.table({"group": block["group"][:1], "centre": [measure.centre(block["payload"])]})
 
-def _seats(members: DataFrame) -> DataFrame:
-    """Each `item` with the tiles (`low`, `high`) that need it, and whether it `is_left` there.
+        def near_centre(block: pa.Table, centre: pa.Table) -> pa.Table:
+            near = np.zeros(len(block), bool)
+            if len(centre):
+                near = measure.matrix(block["payload"], centre["centre"])[:, 0] >= measure.halfway + _MARGIN
+            return block.select(["item", "group", "copies"]).filter(near).rename_columns({"group": "core"})
 
-    Any division into blocks gives every candidate pair a tile. Following the least item in one's buckets keeps a group
-    of near copies together, so that most items are sent to a single tile.
+        crowded = written(self.candidates.join(parts, "group").select("item", "group", _part()), "crowded")
+        first_blocks = crowded.where(F.col("part") == 0).join(self.payloads, "item").groupBy("group")
+        centres = first_blocks.applyInArrow(find_centre, f"`group` long, centre array<{measure.value_type}>")
+        sent = crowded.select("group", "part").distinct().join(written(centres, "centres"), "group")
+        blocks = crowded.join(self.payloads, "item").groupBy("group", "part")
+        met = blocks.cogroup(sent.toDF("group", "part", "centre").groupBy("group", "part"))
+        return written(met.applyInArrow(near_centre, "item long, core long, copies long"), "cores")
+
+    def seated(self, cores: DataFrame | None = None) -> DataFrame:
+        """Each `item` and its payload with the tiles (`low`, `high`) that need it, and whether it `is_left` there."""
+        return _seats(self.candidates, cores).join(self.payloads, "item")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Each `item` that shares `buckets`, with its `weight` and, as its `group`, the least item in those buckets.
+
+    Any division into blocks gives every candidate pair a tile. Dividing by these groups keeps near copies together, so
+    that most items are sent to a single tile.
     """
-    shared = members.groupBy("bucket").agg(F.min("item").alias("leader"), F.count("*").alias("items"))
+    shared = members.groupBy("bucket").agg(F.min("item").alias("group"), F.count("*").alias("items"))
     shared = written(shared.where(F.col("items") > 1), "buckets")
     weight = F.greatest(F.max("size"), F.lit(MAX_BLOCK_VALUES // MAX_BLOCK_ITEMS)).alias("weight")
-    gathered = F.min("leader").alias("leader"), weight, F.collect_list("bucket").alias("buckets")
-    items = written(members.join(shared, "bucket").groupBy("item").agg(*gathered), "candidates")
+    gathered = F.min("group").alias("group"), weight, F.collect_list("bucket").alias("buckets")
+    return written(members.join(shared, "bucket").groupBy("item").agg(*gathered), "candidates")
+
+
+def _parts(items: DataFrame) -> DataFrame:
+    """Each `group` that is too heavy for one block, with the number of its `parts`."""
+    parts = items.groupBy("group").agg(F.ceil(F.sum("weight") / MAX_BLOCK_VALUES).alias("parts"))
+    return written(parts.where(F.col("parts") > 1), "parts")
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("item"), "parts").alias("part")
+
+
+def _links_in_cores(cores: DataFrame, measure: Measure) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("item").alias("root"))
+    n_links = F.col("total") - F.col("copies")
+    linked = cores.join(written(totals, "totals"), "core").where(n_links > 0)
+    return linked.select("item", n_links, "root", F.lit(float(measure.threshold)))
+
 
-    parts = items.groupBy("leader").agg(F.ceil(F.sum("weight") / MAX_BLOCK_VALUES).alias("parts"))
-    parts = written(parts.where(F.col("parts") > 1), "parts")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("item"), "parts")).alias("block")
-    placed = items.join(parts, "leader", "left").select("item", block, F.explode("buckets").alias("bucket"))
-    cells = written(placed.groupBy("bucket", "block").agg(F.collect_list("item").alias("items")), "cells")
+def _seats(items: DataFrame, cores: DataFrame | None) -> DataFrame:
+    """Deal the items into blocks, a core into blocks of its own, and seat them where two blocks share a bucket."""
+    core = F.col("core")
+    if cores is None:
+        items = items.withColumn("core", F.lit(None).cast("long"))
+    else:
+        items = items.join(cores.drop("copies"), "item", "left").withColumn("group", F.xxhash64("group", core))
+    block = F.xxhash64("group", _part()).alias("block")
+    placed = items.join(_parts(items), "group", "left")
+    placed = placed.select("item", core, block, F.explode("buckets").alias("bucket"))
+    cells = written(placed.groupBy("bucket", "block", core).agg(F.collect_list("item").alias("items")), "cells")
 
-    met = cells.join(cells.select("bucket", F.col("block").alias("other")), "bucket")
+    others = cells.select("bucket", F.col("block").alias("other"), core.alias("other_core"))
+    met = cells.join(others.where(F.col("other_core").isNull()), "bucket")
     met = met.where((F.col("block") != F.col("other")) | (F.size("items") > 1))
+    if cores is not None:
+        # Meeting a core first and its blocks afterwards, the blocks of one core are never even listed in pairs.
+        in_cores = others.where(F.col("other_core").isNotNull())
+        foreign = cells.join(in_cores.drop("other").distinct(), "bucket").where(~core.eqNullSafe(F.col("other_core")))
+        met = met.unionByName(foreign.join(in_cores, ["bucket", "other_core"]))
     needed = met.groupBy("block", "other").agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     return needed.select(
         F.least("block", "other").alias("low"),
@@ -122,19 +208,17 @@ def _seats(members: DataFrame) -> DataFrame:
     )
 
 
-def _compare(
-    tile: pa.Table, similarity: Similarity, threshold: float
-) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _compare(tile: pa.Table, measure: Measure) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The tile in item order, and each link in it once: the row numbers of its two ends, and its similarity."""
     tile = tile.sort_by("item")
     payloads, is_left = tile["payload"], tile["is_left"].to_numpy()
     left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
     if len(right):
-        values = similarity(payloads.take(left), payloads.take(right))
-        rows, columns = np.nonzero(values >= threshold)
+        values = measure.matrix(payloads.take(left), payloads.take(right))
+        rows, columns = np.nonzero(values >= measure.threshold)
         return tile, left[rows], right[columns], values[rows, columns]
-    values = similarity(payloads, payloads)
-    rows, columns = np.nonzero(np.triu(values >= threshold, 1))
+    values = measure.matrix(payloads, payloads)
+    rows, columns = np.nonzero(np.triu(values >= measure.threshold, 1))
     return tile, rows, columns, values[rows, columns]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from hashmark.llm import links
 from hashmark.llm.components import connected_components
-from hashmark.llm.embeddings import SignTables, near_duplicate_vectors
+from hashmark.llm.embeddings import SignTables, cosine_measure, near_duplicate_vectors
 from hashmark.llm.jaccard import Forest, JaccardJoin
 from hashmark.session import small_table
 from tests.llm.corpus import ODD_TEXTS, altered, by_id, classes_of, documents, prose, with_clashing_columns, words
@@ -90,6 +90,31 @@ def test_cosine_links_match_all_pairs(spark, small_blocks):
     assert all(row.kept == (row.component_id == key) for key, row in found.items())
 
 
+def test_a_crowd_of_close_copies_is_linked_without_any_tile(spark, small_blocks):
+    crowd = 1 + 0.05 * np.random.default_rng(5).normal(size=(200, 8))
+    rows = [(item, 1 + item % 2, vector) for item, vector in enumerate(crowd.tolist())]
+    payloads = small_table(spark, rows, "item long, copies long, payload array<double>")
+    tiles = links.Tiles.of(payloads.selectExpr("item", "8 AS size", "0L AS bucket"), payloads, cosine_measure(0.9))
+    assert tiles.seated(tiles.cores()).count() == 0
+    assert sorted(row[:3] for row in tiles.links().collect()) == [(item, 300 - copies, 0) for item, copies, _ in rows]
+
+
+def test_links_between_two_cores_and_their_fringes_count_once(spark, small_blocks):
+    angles = np.random.default_rng(6).normal(np.repeat([0.0, 0.5], 100), 0.15)
+    rows = [(item, 1, [math.cos(angle), math.sin(angle)]) for item, angle in enumerate(angles)]
+    # Two far items with lesser ids each draw one half into a group of its own, though all others share bucket 0.
+    rows += [(-1, 1, [-1.0, 0.0]), (-2, 1, [0.0, -1.0])]
+    members = [(item, 2, bucket) for item in range(200) for bucket in (0, 1 + item // 100)] + [(-1, 2, 1), (-2, 2, 2)]
+    payloads = small_table(spark, rows, "item long, copies long, payload array<double>")
+    members = small_table(spark, members, "item long, size long, bucket long")
+    tiles = links.Tiles.of(members, payloads, cosine_measure(0.9))
+
+    sizes = [size for _, size in tiles.cores().groupBy("core").count().collect()]
+    assert len(sizes) == 2 and all(50 < size < 100 for size in sizes)
+    expected = (np.cos(np.subtract.outer(angles, angles)) >= 0.9).sum(axis=1) - 1
+    assert dict(tiles.links().groupBy("item").sum("n_links").collect()) == dict(enumerate(expected.tolist()))
+
+
 def test_larger_collections_get_finer_tables_at_the_same_recall():
     small, large = (SignTables.reaching(0.999, 0.9, count) for count in (10**4, 10**8))
     assert small.signs < large.signs
