@@ -44,6 +44,8 @@ BROADCAST_WORDS = 1 << 20
 
 # The tokens below the boundary stand for unknown words, by their last byte.
 _BOUNDARY, _FIRST_WORD = 256, 257
+# A frequency above every real one, which has the weights of broadcast words broadcast too.
+_ALWAYS_HOT = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,11 @@ class SharedVocabulary:
             rare = written(numbered.select("word", (first_rare - 1 + F.col("running_one")).alias("token")), "rare")
         return cls(spark.sparkContext.broadcast(pd.Index(common["word"].to_numpy())), rare, size)
 
+    @property
+    def first_rare(self) -> int:
+        """Tasks know the tokens below this one without a join."""
+        return _FIRST_WORD + len(self.common.value)
+
     def with_rare_words(self, texts: DataFrame) -> DataFrame:
         """Add as `rare` the words of each `text` that are known but not broadcast, with their tokens."""
         if self.rare is None:
@@ -122,6 +129,7 @@ class MatchedModels:
             return as_weight(F.log1p(F.zeroifnull(gain))).alias(side)
 
         uses = F.col("target.count") + F.col("background.count") + 1
+        uses = F.when(F.col("key") < vocabulary.first_rare, _ALWAYS_HOT).otherwise(uses)
         singles = unigrams.select("key", uses.alias("frequency"), *map(unigram_weight, SIDES))
         pairs = bigrams.join(of_word("first", lambda word: word["count"] * word["backoff"]), "first")
         pairs = pairs.join(of_word("second", lambda word: word["chance"]), "second")
@@ -131,8 +139,8 @@ class MatchedModels:
 
     def score(self, docs: DataFrame, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
         """Score any documents, as `cross_entropy_difference` describes."""
-        texts = self.vocabulary.with_rare_words(identified(docs))
-        losses = mean_losses(texts, self.vocabulary.ngrams_of(), self.weights, SIDES, hot_ngrams)
+        texts, hot = self.vocabulary.with_rare_words(identified(docs)), self.vocabulary.first_rare + hot_ngrams
+        losses = mean_losses(texts, self.vocabulary.ngrams_of(), self.weights, SIDES, hot)
         named = [F.col(side).alias(f"{side}_loss") for side in SIDES]
         score = (F.col("target") - F.col("background")).alias("score")
         return written(losses, "losses").select("doc_id", "n_words", *named, score)
