@@ -12,7 +12,7 @@ from hashmark.llm.perplexity import KneserNey, classify_quality
 from hashmark.operators.skew import WINDOW_ROWS
 from hashmark.session import small_table
 from tests.brute_force import roc_area
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, altered, by_id, documents, prose, words
 from tests.support import data_folder
 
 START, END = " start", " end"
@@ -105,6 +105,18 @@ def test_verdicts_on_odd_rows(spark):
     assert (found[-4].max_perplexity, found[-5].perplexity, found[100].n_words) == (None, None, 300)
 
 
+def test_trusted_copies_do_not_loosen_the_limit(spark):
+    draw = random.Random(5)
+    clean = {key: prose(draw, 150) for key in range(120)}
+    # Corrupted for the test: near copies with two words replaced, and junk with most of them replaced.
+    copies = {key: altered(draw, clean[0], 2 * (key % 2)) for key in range(120, 300)}
+    junk = {-1: altered(draw, prose(draw, 150), 400)}
+    trusted = small_table(spark, [(key,) for key in clean | copies], "doc_id long")
+    alone, found = (by_id(classify_quality(documents(spark, clean | junk | more), trusted)) for more in ({}, copies))
+    assert {key: found[key] for key in alone} == alone
+    assert {key for key, row in found.items() if row.kept} == {*clean, *copies}
+
+
 def test_labelled_junk_is_rejected_and_unlisted_good_text_kept(spark):
     folder = data_folder("sf0.1")
     trusted = queries.trusted_documents(spark, folder).where("doc_id % 2 = 0")
