@@ -2,7 +2,7 @@
 
 Two histograms describe a text: its character classes, and the language's commonest words with one bin for all others.
 Each is compared with the language's reference by Jensen-Shannon distance. Everything is a built-in SQL function, and
-documents are judged where they lie: only word counts and references are shuffled.
+documents are judged where they lie: only sketches, copied texts, word counts and references are shuffled.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.checkpoints import lookup, written
 from hashmark.llm.documents import language, quoted
+from hashmark.llm.originals import without_copies
 from hashmark.llm.summaries import quantiles
 from hashmark.llm.words import BLANKS, words_of
 
@@ -54,8 +55,10 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     over all documents that have the variety of prose, so that no mass of stuttering ones can become the norm. The last
     share is that of all other words. A common word consists of letters only, and ties between equally common ones go
     to the first in code-point order.
+
+    A group of copies or near copies counts as one document throughout.
     """
-    texts = docs.select(language(), F.col("text").cast("string")).where(F.col("text") != "")
+    texts = without_copies(docs.select(language(), F.col("text").cast("string")).where(F.col("text") != ""))
     shares = texts.select("lang", F.posexplode(_once(_class_counts(F.col("text")), _shares)))
     medians = quantiles(shares, ["lang", "pos"], F.col("col"), {"median": 0.5})
     in_order = F.sort_array(F.collect_list(F.struct("pos", "median")))["median"]

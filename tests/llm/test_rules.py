@@ -7,9 +7,9 @@ from collections import Counter
 
 import pytest
 
-from hashmark.llm import queries
+from hashmark.llm import originals, queries
 from hashmark.llm.rules import apply_rules, language_references
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
+from tests.llm.corpus import ODD_TEXTS, altered, by_id, documents, prose, words
 from tests.support import data_folder
 
 DRAW = random.Random(1)
@@ -68,6 +68,22 @@ def test_a_third_of_the_corpus_stuttering_leaves_clean_texts_alone(spark):
     assert {key for key, row in found.items() if row.kept} == {key for key, _, _ in CLEAN}
 
 
+@pytest.mark.parametrize("changes", [0, 3])
+def test_copied_junk_does_not_become_the_norm_of_a_minor_language(spark, changes):
+    draw = random.Random(2)
+    clean = [row for row in CLEAN if row[2] == "xx" or row[0] < 40]
+    junk = prose(draw, 300, "yy").replace(" ", "## ")  # corrupted for the test
+    copies = [(-n, altered(draw, junk, changes), "yy") for n in range(1, 32)]
+    found = by_id(apply_rules(documents(spark, [*clean, *copies])))
+    assert {key for key, row in found.items() if not row.kept} == {key for key, _, _ in copies}
+
+
+def test_a_crowded_bitmap_loses_no_original(spark, monkeypatch):
+    monkeypatch.setattr(originals, "BITMAP_SLOTS", 1)
+    left = originals.without_copies(documents(spark, [*CLEAN, *CLEAN[:40]])).collect()
+    assert sorted(map(tuple, left)) == sorted((lang, text) for _, text, lang in CLEAN)
+
+
 def test_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spark, capsys):
     folder = data_folder("sf0.01")
     verdicts = queries.quality_rules(spark, folder)
