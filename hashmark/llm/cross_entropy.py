@@ -1,8 +1,9 @@
 """Ranking documents by how much more they resemble a target than their own corpus: the cross-entropy difference.
 
-Two word-bigram models are *matched*: they share one vocabulary, drawn from the target, and the same smoothing. So a
-difference in loss reflects the texts, and not which words each model happens to know. The settings are those of Moore
-and Lewis (2010): absolute discounting by 0.7, and only words and bigrams that occur at least twice.
+Two word-bigram models are *matched*: they share one vocabulary and the same smoothing. So a difference in loss reflects
+the texts, and not which words each model happens to know. The settings are those of Moore and Lewis (2010): absolute
+discounting by 0.7, and only words and bigrams that occur at least twice. Unlike theirs, the vocabulary is drawn from
+target and background together, so that a word of the corpus counts as itself even if the target lacks it.
 
 Unknown words are told apart by their last byte. With a single unknown word, a text of nothing but garbled words would
 look ordinary to both models.
@@ -34,7 +35,7 @@ from hashmark.operators.ordered import with_running_sums
 
 DISCOUNT = 0.7
 MIN_COUNT = 2
-# Added to every word's count, since a word of the target may be missing from the background.
+# Added to every word's count, since a word of one side may be missing from the other.
 PRIOR_COUNT = 0.5
 
 SIDES = ("target", "background")
@@ -61,9 +62,9 @@ class SharedVocabulary:
     size: int
 
     @classmethod
-    def of(cls, target: DataFrame, broadcast_words: int) -> "SharedVocabulary":
+    def of(cls, texts: DataFrame, broadcast_words: int) -> "SharedVocabulary":
         """All words that the texts hold at least `MIN_COUNT` times."""
-        spark, counts = target.sparkSession, target.mapInArrow(_count_words, "word long, count long")
+        spark, counts = texts.sparkSession, texts.mapInArrow(_count_words, "word long, count long")
         totals = counts.groupBy("word").agg(F.sum("count").alias("frequency"))
         known = written(totals.where(F.col("frequency") >= MIN_COUNT), "words")
         size = _FIRST_WORD + known.count()
@@ -110,7 +111,7 @@ class MatchedModels:
     def train(cls, target: DataFrame, background: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> "MatchedModels":
         """Estimate the models from every `text` of both tables. No result depends on `broadcast_words`."""
         sides = [rows.select(F.col("text").cast("string")) for rows in (target, background)]
-        vocabulary = SharedVocabulary.of(sides[0], broadcast_words)
+        vocabulary = SharedVocabulary.of(sides[0].union(sides[1]), broadcast_words)
         counts = written(_count_ngrams(sides, vocabulary), "counts")
         bigrams = counts.where(F.col("key") >= vocabulary.size).withColumns(
             {"first": F.expr(f"key div {vocabulary.size} - 1"), "second": F.col("key") % vocabulary.size}
@@ -152,9 +153,9 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     One row per document: `doc_id`, `n_words`, `target_loss` and `background_loss` in nats per token, and as `score`
     the first minus the second. The lower the score, the more the document resembles the target; equal texts tie.
 
-    A null or empty text is scored by its end alone. Without target text every word is unknown, and the target model is
-    uniform. Every row counts in training, and rows that share an id are scored together as one document. Documents
-    without an id and other columns are ignored.
+    A null or empty text is scored by its end alone. Without target text the target model is uniform. Every row counts
+    in training, and rows that share an id are scored together as one document. Documents without an id and other
+    columns are ignored.
     """
     return MatchedModels.train(target, identified(docs)).score(docs)
 

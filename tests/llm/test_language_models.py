@@ -135,7 +135,8 @@ def test_loss_differences_match_the_plain_models(spark, configure, hot_ngrams, b
     docs = documents(spark, dict(enumerate(texts)))
     models = MatchedModels.train(documents(spark, dict(enumerate(target))), docs, broadcast_words)
     found = by_id(models.score(docs, hot_ngrams))
-    known = {word for word, count in Counter(word for text in target for word in words(text)).items() if count > 1}
+    counts = Counter(word for text in [*target, *texts] for word in words(text))
+    known = {word for word, count in counts.items() if count > 1}
     assert len(models.vocabulary.common.value) <= broadcast_words and models.vocabulary.size == len(known) + 257
     in_target, in_background = plain_bigram_loss(target, known), plain_bigram_loss(texts, known)
     for key, text in enumerate(texts):
@@ -143,6 +144,13 @@ def test_loss_differences_match_the_plain_models(spark, configure, hot_ngrams, b
         assert found[key][1:] == pytest.approx(expected, abs=1e-5)
 
 
+def test_corpus_words_that_the_target_lacks_are_told_apart(spark):
+    docs = documents(spark, {1: "kalo", 2: "milo", 3: "kalo " * 20 + "milo"})
+    found = by_id(cross_entropy_difference(docs, documents(spark, {1: "nu pe nu pe"})))
+    assert found[1].target_loss == found[2].target_loss
+    assert found[1].background_loss != pytest.approx(found[2].background_loss)
+
+
 def test_junk_is_least_like_the_conversations(spark):
     folder = data_folder("sf0.1")
     scored = queries.conversation_likeness(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
@@ -154,4 +162,4 @@ def test_empty_tables_and_repeated_rows(spark):
     assert classify_quality(nothing, nothing).collect() == cross_entropy_difference(nothing, twice).collect() == []
     found = by_id(cross_entropy_difference(twice, nothing))
     assert found.keys() == {1, 2} and found[1].score == found[2].score
-    assert found[1].target_loss == pytest.approx(math.log(257))
+    assert found[1].target_loss == pytest.approx(math.log(257 + len(["a", "b"])))
