@@ -117,6 +117,18 @@ def test_trusted_copies_do_not_loosen_the_limit(spark):
     assert {key for key, row in found.items() if row.kept} == {*clean, *copies}
 
 
+def test_short_texts_are_judged_against_short_trusted_ones(spark):
+    draw = random.Random(6)
+    rows = [(key, prose(draw, 150, lang), lang) for key, lang in enumerate(["xx", "yy"] * 50)]
+    rows += [(key, prose(draw, draw.randrange(8, 20)), "xx") for key in range(100, 300)]
+    garbled = "ka#! lo#! mi#! bre#! gau#! zin#! wo#! nu#!"  # corrupted for the test
+    short = [(-1, garbled, "xx"), (-2, garbled, "yy"), (-3, "ka lo mi nu pe", "xx"), (-4, "bre gau zin wo fi", "yy")]
+    trusted = small_table(spark, [(key,) for key, _, _ in rows], "doc_id long")
+    found = by_id(classify_quality(documents(spark, [*rows, *short]), trusted))
+    assert [found[key].kept for key, _, _ in short] == [False, False, True, True]
+    assert all(row.max_perplexity for row in found.values())
+
+
 def test_labelled_junk_is_rejected_and_unlisted_good_text_kept(spark):
     folder = data_folder("sf0.1")
     trusted = queries.trusted_documents(spark, folder).where("doc_id % 2 = 0")
