@@ -21,6 +21,8 @@ from hashmark.llm.words import BLANKS, words_of
 REPEAT_WINDOW = 8
 # Prose of n words has more than n to this power distinct ones.
 VARIETY_POWER = 0.75
+# What a word of prose weighs. Weights are whole numbers, so their sums don't depend on the order of adding.
+FULL_WEIGHT = 1 << 16
 
 LETTERS = r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -52,9 +54,9 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per `lang` with enough documents: its `class_shares`, its `common_words` and their `word_shares`.
 
     A class share is the median over all documents, which junk and very long texts don't move. Word shares are pooled
-    over all documents that have the variety of prose, so that no mass of stuttering ones can become the norm. The last
-    share is that of all other words. A common word consists of letters only, and ties between equally common ones go
-    to the first in code-point order.
+    over all documents. One that lacks the variety of prose weighs as much as the longest prose with as many distinct
+    words, so that stuttering doesn't become the norm. The last share is that of all other words. A common word consists
+    of letters only, and ties between equally common ones go to the first in code-point order.
 
     A group of copies or near copies counts as one document throughout.
     """
@@ -64,9 +66,11 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("pos", "median")))["median"]
     classes = medians.where(F.col("observations") >= rules.guard_reference_docs).groupBy("lang")
 
-    varied = F.when(F.size(F.array_distinct("words")) >= F.size("words") ** VARIETY_POWER, F.col("words"))
-    all_words = texts.withColumn("words", words_of(F.col("text"))).select("lang", F.explode(varied).alias("word"))
-    counts = written(all_words.groupBy("lang", "word").count(), "word-counts")
+    as_prose = F.try_divide(F.size(F.array_distinct("words")) ** (1 / VARIETY_POWER), F.size("words"))
+    weight = F.ceil(FULL_WEIGHT * F.least(as_prose, F.lit(1.0)))
+    weighted = texts.withColumn("words", words_of(F.col("text"))).withColumn("weight", weight)
+    all_words = weighted.select("lang", "weight", F.explode("words").alias("word"))
+    counts = written(all_words.groupBy("lang", "word").agg(F.sum("weight").alias("count")), "word-counts")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     ranked = counts.where(F.col("word").rlike(ONLY_LETTERS)).withColumn("rank", rank)
     commonest = ranked.where(F.col("rank") <= rules.common_words).groupBy("lang")

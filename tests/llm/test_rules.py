@@ -68,6 +68,15 @@ def test_a_third_of_the_corpus_stuttering_leaves_clean_texts_alone(spark):
     assert {key for key, row in found.items() if row.kept} == {key for key, _, _ in CLEAN}
 
 
+def test_texts_of_little_variety_count_in_the_word_reference(spark):
+    # Eight distinct words make at most 16 of prose, so each of these weighs twice in all.
+    docs = documents(spark, [*CLEAN, (-1, "ka lo mi nu pe ra so tu " * 100, "xx")])
+    _, _, common, word_shares = by_id(language_references(docs))["xx"]
+    pooled = Counter(word for _, text, lang in CLEAN if lang == "xx" for word in words(text))
+    pooled.update(words("ka lo mi nu pe ra so tu " * 2))
+    assert word_shares[:-1] == pytest.approx([pooled[word] / pooled.total() for word in common], rel=1e-5)
+
+
 @pytest.mark.parametrize("changes", [0, 3])
 def test_copied_junk_does_not_become_the_norm_of_a_minor_language(spark, changes):
     draw = random.Random(2)
