@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.llm.arrays import bounds_of, row_of_each, scramble
-from hashmark.llm.checkpoints import written
+from hashmark.llm.checkpoints import Interim, Write, written
 from hashmark.llm.documents import identified
 from hashmark.llm.ngrams import HOT_NGRAMS, NgramsOf, as_weight, mean_losses
 from hashmark.llm.shards import parcels, shards_needed, unpack
@@ -84,16 +84,25 @@ class SharedVocabulary:
         """Tasks know the tokens below this one without a join."""
         return _FIRST_WORD + len(self.common.value)
 
-    def with_rare_words(self, texts: DataFrame) -> DataFrame:
-        """Add as `rare` the words of each `text` that are known but not broadcast, with their tokens."""
+    def with_rare_words(self, write: Write, *tables: DataFrame) -> list[DataFrame]:
+        """Add as `rare` the words of each `text` that are known but not broadcast, with their tokens.
+
+        That shuffles the texts, so `write` stores the result for all later passes.
+        """
         if self.rare is None:
-            return texts.withColumn("rare", F.lit(None).cast("array<struct<word: long, token: long>>"))
-        keyed = texts.withColumn("digest", F.xxhash64(*texts.columns))
+            none = F.lit(None).cast("array<struct<word: long, token: long>>")
+            return [texts.withColumn("rare", none) for texts in tables]
         ask = partial(_uncommon_words, common=self.common, rare=KeyFilter(self.rare, "word"))
-        asked = written(keyed.mapInArrow(ask, "digest long, word long").distinct(), "asked")
-        answers = asked.join(self.rare, "word").groupBy("digest")
-        answers = written(answers.agg(F.collect_list(F.struct("word", "token")).alias("rare")), "answers")
-        return keyed.join(answers, "digest", "left").drop("digest")
+
+        def add_words(texts: DataFrame) -> DataFrame:
+            keyed = texts.withColumn("digest", F.xxhash64(*texts.columns))
+            with Interim() as interim:
+                asked = interim.written(keyed.mapInArrow(ask, "digest long, word long").distinct(), "asked")
+                found = asked.join(self.rare, "word").groupBy("digest")
+                answers = interim.written(found.agg(F.collect_list(F.struct("word", "token")).alias("rare")), "answers")
+                return write(keyed.join(answers, "digest", "left").drop("digest"), "texts")
+
+        return [add_words(texts) for texts in tables]
 
     def ngrams_of(self) -> NgramsOf:
         """The function that tasks apply to the rows of `with_rare_words`."""
@@ -110,9 +119,19 @@ class MatchedModels:
     @classmethod
     def train(cls, target: DataFrame, background: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> "MatchedModels":
         """Estimate the models from every `text` of both tables. No result depends on `broadcast_words`."""
-        sides = [rows.select(F.col("text").cast("string")) for rows in (target, background)]
+        sides = _only_texts(target), _only_texts(background)
         vocabulary = SharedVocabulary.of(sides[0].union(sides[1]), broadcast_words)
-        counts = written(_count_ngrams(sides, vocabulary), "counts")
+        with Interim() as interim:
+            return cls.estimate(vocabulary, vocabulary.with_rare_words(interim.written, *sides))
+
+    @classmethod
+    def estimate(cls, vocabulary: SharedVocabulary, sides: list[DataFrame]) -> "MatchedModels":
+        """The models of a target and a background that already have their rare words."""
+        with Interim() as interim:
+            return cls._from_counts(vocabulary, interim.written(_count_ngrams(sides, vocabulary), "counts"))
+
+    @classmethod
+    def _from_counts(cls, vocabulary: SharedVocabulary, counts: DataFrame) -> "MatchedModels":
         bigrams = counts.where(F.col("key") >= vocabulary.size).withColumns(
             {"first": F.expr(f"key div {vocabulary.size} - 1"), "second": F.col("key") % vocabulary.size}
         )
@@ -140,14 +159,19 @@ class MatchedModels:
 
     def score(self, docs: DataFrame, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
         """Score any documents, as `cross_entropy_difference` describes."""
-        texts, hot = self.vocabulary.with_rare_words(identified(docs)), self.vocabulary.first_rare + hot_ngrams
+        with Interim() as interim:
+            return self.score_prepared(*self.vocabulary.with_rare_words(interim.written, identified(docs)), hot_ngrams)
+
+    def score_prepared(self, texts: DataFrame, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
+        """Score documents that already have their rare words."""
+        hot = self.vocabulary.first_rare + hot_ngrams
         losses = mean_losses(texts, self.vocabulary.ngrams_of(), self.weights, SIDES, hot)
         named = [F.col(side).alias(f"{side}_loss") for side in SIDES]
         score = (F.col("target") - F.col("background")).alias("score")
         return written(losses, "losses").select("doc_id", "n_words", *named, score)
 
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
     """Score every document against the texts of `target`, with all the documents as background.
 
     One row per document: `doc_id`, `n_words`, `target_loss` and `background_loss` in nats per token, and as `score`
@@ -155,9 +179,17 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     A null or empty text is scored by its end alone. Without target text the target model is uniform. Every row counts
     in training, and rows that share an id are scored together as one document. Documents without an id and other
-    columns are ignored.
+    columns are ignored. No result depends on `broadcast_words`.
     """
-    return MatchedModels.train(target, identified(docs)).score(docs)
+    target, docs = _only_texts(target), identified(docs)
+    vocabulary = SharedVocabulary.of(target.union(_only_texts(docs)), broadcast_words)
+    with Interim() as interim:
+        target, docs = vocabulary.with_rare_words(interim.written, target, docs)
+        return MatchedModels.estimate(vocabulary, [target, docs]).score_prepared(docs)
+
+
+def _only_texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("text").cast("string"))
 
 
 def _ngrams(chunk: pa.RecordBatch, words: Words, common: Broadcast, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,8 +226,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_ngrams(sides: list[DataFrame], vocabulary: SharedVocabulary) -> DataFrame:
     """Per n-gram `key`, its count on each side. Chunks count before the shuffle, so no frequent n-gram is a hot key."""
+    sides = [rows.select("text", "rare") for rows in sides]
     shards = shards_needed(sides[0].union(sides[1]), TEXT_BYTES_PER_SHARD)
-    sides = [vocabulary.with_rare_words(rows) for rows in sides]
     ngrams_of, size = vocabulary.ngrams_of(), vocabulary.size
 
     def send(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.llm.checkpoints import freeing_shuffles
+
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, float]) -> DataFrame:
     """Per key, the number of `observations` and the named quantiles of all their values, rounded up to 0.001.
@@ -39,7 +41,8 @@ class KeyFilter:
         self._bits = min(self.MAX_BITS, self.BITS_PER_KEY * (rows.count() + 1)) - 1
         bits = rows.select(F.pmod(key, F.lit(self._bits)).cast("int").alias("bit"))
         mask = F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("mask")
-        filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(mask).toArrow()
+        with freeing_shuffles(rows.sparkSession):
+            filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(mask).toArrow()
         words = np.zeros(self._bits // 64 + 1, "<i8")
         words[filled["word"].to_numpy()] = filled["mask"].to_numpy()
         self._bitmap = rows.sparkSession.sparkContext.broadcast(words.view(np.uint8))
