@@ -105,6 +105,18 @@ def test_verdicts_on_odd_rows(spark):
     assert (found[-4].max_perplexity, found[-5].perplexity, found[100].n_words) == (None, None, 300)
 
 
+def test_every_trusted_document_trains_a_model_and_sets_the_limit(spark):
+    draw = random.Random(7)
+    texts = {key: prose(draw, 25) for key in range(1000)}
+    docs = documents(spark, texts)
+    found = by_id(classify_quality(docs, docs, quantile=1.0, slack=1.0))
+    fold = dict(docs.selectExpr("doc_id", "pmod(xxhash64(text), 2)").collect())
+    models = [PlainKneserNey([text for key, text in texts.items() if fold[key] != own], 3) for own in (0, 1)]
+    expected = {key: models[fold[key]].loss(text) for key, text in texts.items()}
+    assert {key: math.log(row.perplexity) for key, row in found.items()} == pytest.approx(expected, abs=1e-5)
+    assert math.log(found[0].max_perplexity) == pytest.approx(max(expected.values()), abs=0.0011)
+
+
 def test_trusted_copies_do_not_loosen_the_limit(spark):
     draw = random.Random(5)
     clean = {key: prose(draw, 150) for key in range(120)}
