@@ -1,13 +1,15 @@
 """Boosted tree classifiers, as ML pipeline stages.
 
 They follow Friedman, Hastie and Tibshirani (2000), Friedman (2001), and Chen and Guestrin (2016). Spark sums the
-histograms; only choosing a split from those sums happens here. No pass alters the training table, so its lineage
-never grows.
+histograms and chooses splits from them on the executors; only the trees are collected. No pass alters the training
+table, so its lineage never grows.
 """
 
 import json
 import math
 from abc import abstractmethod
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,22 +86,11 @@ class AdaBoost(_Booster):
 
     def _boost(self, cells: Cells) -> list[Tree]:
         row_count = sum(cells.class_counts())
-        stumps, histogram = [], None
-        while len(stumps) < self.stumps:
-            if histogram is None or not histogram.covers_all_features():
-                (histogram,) = cells.histograms(stumps, _class_weights)
-            weights = histogram.per_feature()
-            weights /= weights[:, 0].sum()
-            feature, cut = _best_split(weights[0] - weights[1], weights[0] + weights[1], ridge=0.0) or (0, 1)
-            positive, negative = np.add.reduceat(weights[:, feature], [0, cut], axis=1)
-            # Half a row's weight on either side keeps a pure leaf's vote finite (Schapire and Singer, 1999).
-            votes = self.learning_rate * np.log((positive + 0.5 / row_count) / (negative + 0.5 / row_count))
-            stumps.append([feature, cut, *votes.tolist()])
-            if not np.minimum(positive, negative).any():
-                break
-            # A stump changes weights by class and bin alone, so the histogram can follow without a new pass.
-            vote_by_bin = np.where(np.arange(weights.shape[2]) < cut, *votes)
-            histogram = histogram.weighted(feature, np.array(_class_weights(vote_by_bin, 1.0, 1.0)))
+        stumps, perfect = [], False
+        while len(stumps) < self.stumps and not perfect:
+            choose = partial(_next_stumps, self.stumps - len(stumps), self.learning_rate, row_count)
+            more, perfect = cells.learn(choose, stumps, _class_weights)
+            stumps += more
         return [[feature, cut, *(vote / len(stumps) for vote in votes)] for feature, cut, *votes in stumps]
 
 
@@ -126,31 +117,16 @@ class _LogLossBooster(_Booster):
 
     def _grow(self, cells: Cells, ensemble: list[Tree]) -> Tree:
         """Grow level by level. Node n has the children 2n and 2n + 1."""
-        splits, values = {}, {}
-        level: dict[int, JointHistogram | None] = {1: None}
-        for depth in range(1, self.max_depth + 1):
-            if not all(histogram and histogram.covers_all_features() for histogram in level.values()):
-                numbering = _nest(splits, dict.fromkeys(values, -1) | {node: n for n, node in enumerate(level)})
-                level = dict(zip(level, cells.histograms(ensemble, _log_loss_terms, numbering, len(level))))
-            parents, level = level, {}
-            for node, histogram in parents.items():
-                sums = histogram.per_feature()
-                values[node] = self._leaf_value(sums[:, 0])
-                split = _best_split(sums[_RESIDUAL], sums[self.split_weight], self.ridge)
-                if split is None:
-                    continue
-                feature, cut = splits[node] = split
-                below = np.arange(sums.shape[2]) < cut
-                for child, in_child in ((2 * node, below), (2 * node + 1, ~below)):
-                    values[child] = self._leaf_value(sums[:, feature, in_child])
-                    if depth < self.max_depth:
-                        level[child] = histogram.weighted(feature, in_child[None])
+        rule = _SplitRule(self.max_depth, self.learning_rate, self.ridge, self.split_weight)
+        splits, values, level = {}, {}, [1]
+        while level:
+            numbering = _nest(splits, dict.fromkeys(values, -1) | {node: n for n, node in enumerate(level)})
+            deepen = partial(rule.deepen, level)
+            new_splits, new_values, level = cells.learn(deepen, ensemble, _log_loss_terms, numbering, len(level))
+            splits.update(new_splits)
+            values.update(new_values)
         return _nest(splits, values)
 
-    def _leaf_value(self, sums_by_bin: np.ndarray) -> float:
-        residual, curvature, _ = sums_by_bin.sum(axis=1).tolist()
-        return self.learning_rate * residual / max(curvature + self.ridge, TOLERANCE)
-
 
 class GradientBoosting(_LogLossBooster):
     """Starts from the classes' log odds, and splits to fit the residuals by least squares."""
@@ -173,6 +149,60 @@ class NewtonBoosting(_LogLossBooster):
         return 0.0
 
 
+@dataclass(frozen=True)
+class _SplitRule:
+    """What a task must know of a `_LogLossBooster` to grow its trees."""
+
+    max_depth: int
+    learning_rate: float
+    ridge: float
+    split_weight: int
+
+    def deepen(self, nodes: list[int], histograms: list[JointHistogram]) -> tuple[list, list, list[int]]:
+        """Grow as many levels as the histograms answer: (node, split) and (node, value) pairs, and the open nodes."""
+        splits, values, level = {}, {}, dict(zip(nodes, histograms))
+        while level and all(histogram.covers_all_features() for histogram in level.values()):
+            parents, level = level, {}
+            for node, histogram in parents.items():
+                sums = histogram.per_feature()
+                values[node] = self._leaf_value(sums[:, 0])
+                split = _best_split(sums[_RESIDUAL], sums[self.split_weight], self.ridge)
+                if split is None:
+                    continue
+                feature, cut = splits[node] = split
+                below = np.arange(sums.shape[2]) < cut
+                for child, in_child in ((2 * node, below), (2 * node + 1, ~below)):
+                    values[child] = self._leaf_value(sums[:, feature, in_child])
+                    if node.bit_length() < self.max_depth:
+                        level[child] = histogram.weighted(feature, in_child[None])
+        return list(splits.items()), list(values.items()), list(level)
+
+    def _leaf_value(self, sums_by_bin: np.ndarray) -> float:
+        residual, curvature, _ = sums_by_bin.sum(axis=1).tolist()
+        return self.learning_rate * residual / max(curvature + self.ridge, TOLERANCE)
+
+
+def _next_stumps(
+    wanted: int, learning_rate: float, row_count: int, histograms: list[JointHistogram]
+) -> tuple[list[Tree], bool]:
+    """As many of the wanted AdaBoost stumps as one histogram answers, and whether the last one fits perfectly."""
+    stumps, (histogram,) = [], histograms
+    while len(stumps) < wanted and histogram.covers_all_features():
+        weights = histogram.per_feature()
+        weights /= weights[:, 0].sum()
+        feature, cut = _best_split(weights[0] - weights[1], weights[0] + weights[1], ridge=0.0) or (0, 1)
+        positive, negative = np.add.reduceat(weights[:, feature], [0, cut], axis=1)
+        # Half a row's weight on either side keeps a pure leaf's vote finite (Schapire and Singer, 1999).
+        votes = learning_rate * np.log((positive + 0.5 / row_count) / (negative + 0.5 / row_count))
+        stumps.append([feature, cut, *votes.tolist()])
+        if not np.minimum(positive, negative).any():
+            return stumps, True
+        # A stump changes weights by class and bin alone, so the histogram can follow without a new pass.
+        vote_by_bin = np.where(np.arange(weights.shape[2]) < cut, *votes)
+        histogram = histogram.weighted(feature, np.array(_class_weights(vote_by_bin, 1.0, 1.0)))
+    return stumps, False
+
+
 def _class_weights(log_odds: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> list[np.ndarray]:
     """The exponential loss of a cell's positive and of its negative rows."""
     return [positives * np.exp(-log_odds / 2), negatives * np.exp(log_odds / 2)]

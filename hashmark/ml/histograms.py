@@ -6,6 +6,7 @@ Two steps keep boosting cheap at any number of rows:
   read only the cells, of which there are at most `bins` to the power of the number of features.
 - A pass sums its statistics over the joint bins of several features rather than over each feature alone. That
   answers as many successive splits as it has features, so one pass grows three levels of a tree instead of one.
+  Such sums take megabytes, so they stay on the executors, and only the splits chosen from them are collected.
 """
 
 import math
@@ -13,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import combinations
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.partials import reduce_to_array
+from hashmark.operators.partials import conclude_from_sums
 from hashmark.operators.relational import one_row_each, record
 from hashmark.session import ship_with_tasks
 from hashmark.sources.folders import held
@@ -94,12 +96,17 @@ class Cells:
         """The numbers of positive and of negative rows."""
         return tuple(self.table.agg(F.sum("positives"), F.sum("negatives")).first())
 
-    def histograms(
-        self, trees: Sequence[Tree], statistics: Statistics, groups: Tree = 0, group_count: int = 1
-    ) -> list[JointHistogram]:
-        """In one pass, sum statistics of the cells under the trees so far.
-
-        The leaves of `groups` number the histogram that a cell counts in, or are -1. Only the sums are collected.
+    def learn(
+        self,
+        choose: Callable[[list[JointHistogram]], Any],
+        trees: Sequence[Tree],
+        statistics: Statistics,
+        groups: Tree = 0,
+        group_count: int = 1,
+    ) -> Any:
+        """In one pass, sum statistics of the cells under the trees so far, and give what `choose` makes of the sums.
+
+        The leaves of `groups` number the histogram that a cell counts in, or are -1. `choose` runs on an executor.
         """
         feature_count, bins = len(self.thresholds), max(map(len, self.thresholds)) + 1
         sets = _feature_sets(feature_count, bins, MAX_JOINT_BINS // group_count)
@@ -116,9 +123,11 @@ class Cells:
                     for totals, value in zip(cube, values):
                         np.add.at(totals.ravel(), slots, value[chosen])
 
+        def conclude(by_group: np.ndarray) -> Any:
+            return choose([JointHistogram(feature_count, dict(zip(sets, cubes))) for cubes in by_group])
+
         shape = (group_count, len(sets), statistic_count, *(bins for _ in sets[0]))
-        by_group = reduce_to_array(self.table, shape, add_cells)
-        return [JointHistogram(feature_count, dict(zip(sets, cubes))) for cubes in by_group]
+        return conclude_from_sums(self.table, shape, add_cells, conclude)
 
     def on_raw_values(self, tree: Tree) -> Tree:
         """Restate a tree over bin numbers as one over feature values."""

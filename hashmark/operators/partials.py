@@ -1,7 +1,9 @@
 """Reducing a table to one numpy array of a fixed shape, which is what each pass of an iterative fit needs."""
 
+import json
+import math
 from collections.abc import Callable, Iterator
-from typing import Literal
+from typing import Any, Literal
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ ship_with_tasks(__name__)
 
 # Up to this many tasks hand in their arrays directly, which saves each pass a stage.
 MAX_UNCOMBINED_TASKS = 8
+# Where whole arrays are added up on the executors, a task takes about this many.
+ARRAYS_PER_TASK = 16
 
 _COMBINATIONS = {"sum": (np.add, 0.0), "max": (np.maximum, -np.inf)}
 
@@ -44,3 +48,47 @@ def reduce_to_array(
     result = np.full(shape, untouched)
     operation.at(result.ravel(), slots, values)
     return result
+
+
+def conclude_from_sums(
+    rows: DataFrame,
+    shape: tuple[int, ...],
+    update: Callable[[np.ndarray, list[np.ndarray]], None],
+    conclude: Callable[[np.ndarray], Any],
+) -> Any:
+    """Sum the tasks' arrays like `reduce_to_array`, but collect only what `conclude` makes of the total, as JSON.
+
+    This suits an array that is large beside what is learnt from it. The arrays are added up on the executors, a few
+    per task and stage, until one is left.
+    """
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(shape)
+        for batch in batches:
+            update(sums, [column.to_numpy() for column in batch.columns])
+        return sums
+
+    def of_arrays(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros(shape)
+        for batch in batches:
+            for filled, values in zip(*batch.columns):
+                slots = np.flatnonzero(np.unpackbits(np.frombuffer(filled.as_buffer(), np.uint8)))
+                sums.ravel()[slots] += np.frombuffer(values.as_buffer())
+        return sums
+
+    def packed(sums: np.ndarray) -> pa.RecordBatch:
+        filled = sums != 0
+        return pa.record_batch([[np.packbits(filled).tobytes()], [sums[filled].tobytes()]], ["filled", "sums"])
+
+    def concluded(sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([[json.dumps(conclude(sums))]], ["conclusion"])
+
+    def per_task(table: DataFrame, add_up: Callable, report: Callable, schema: str) -> DataFrame:
+        return table.mapInArrow(lambda batches: iter([report(add_up(batches))]), schema)
+
+    tasks, add_up = rows.rdd.getNumPartitions(), of_rows
+    while tasks > 1:
+        tasks = math.ceil(tasks / ARRAYS_PER_TASK)
+        rows, add_up = per_task(rows, add_up, packed, "filled binary, sums binary").repartition(tasks), of_arrays
+    ((conclusion,),) = per_task(rows, add_up, concluded, "conclusion string").collect()
+    return json.loads(conclusion)

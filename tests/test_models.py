@@ -1,5 +1,6 @@
 """The classifiers against brute force, and the promises of the harness."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -18,6 +19,7 @@ from hashmark.ml.histograms import quantile_thresholds
 from hashmark.ml.logistic import RidgeLogistic
 from hashmark.ml.scaling import Scaler
 from hashmark.ml.splits import fold_number, is_held_out
+from hashmark.operators.partials import ARRAYS_PER_TASK, conclude_from_sums
 from hashmark.plans.models import geometry_recipe
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -59,6 +61,34 @@ def test_adaboost_matches_exhaustive_search_and_survives_saving(spark, tmp_path)
     assert chances(reloaded, as_table(spark)) == pytest.approx(expected, abs=1e-11)
 
 
+@pytest.mark.parametrize("booster", [AdaBoost(stumps=2), GradientBoosting(trees=1), NewtonBoosting(trees=1)])
+def test_boosting_collects_no_histograms(spark, monkeypatch, booster):
+    draw = np.random.default_rng(8)
+    rows = as_table(spark, draw.integers(30, size=(3000, 5)) * 1.0, draw.integers(2, size=3000))
+    to_arrow, collect, sizes = type(rows).toArrow, type(rows).collect, []
+
+    def measuring(action):
+        def run(table):
+            sizes.append(len(pickle.dumps(result := action(table))))
+            return result
+
+        return run
+
+    monkeypatch.setattr(type(rows), "toArrow", measuring(to_arrow))
+    monkeypatch.setattr(type(rows), "collect", measuring(collect))
+    recipe(booster).fit(rows)
+    assert sum(sizes) < 20_000
+
+
+@pytest.mark.parametrize("tasks", [1, ARRAYS_PER_TASK + 1])
+def test_sums_from_any_number_of_tasks_are_concluded_once(spark, tasks):
+    def add(sums, columns):
+        np.add.at(sums, columns[0] % 3, columns[0])
+
+    found = conclude_from_sums(spark.range(10, numPartitions=tasks), (4,), add, lambda sums: sums.tolist())
+    assert found == [18, 12, 15, 0]
+
+
 def test_adaboost_ends_on_a_perfect_fit(spark):
     labels = (FEATURES[:, 1] > 4).astype(int)
     model = recipe(AdaBoost()).fit(as_table(spark, labels=labels))
