@@ -12,7 +12,7 @@ from hashmark.functions.situation import personnel_type
 from hashmark.operators.dimensions import is_thrown, pass_attempts, play_epa, roster
 from hashmark.operators.ordered import with_previous
 from hashmark.operators.relational import record, union_labelled
-from hashmark.operators.skew import by_play_size
+from hashmark.operators.skew import PLAY_ROWS, by_group_size, by_play_size, in_bounded_tasks
 from hashmark.operators.snapshots import aligned_snapshots
 from hashmark.operators.tracking import is_identified_player
 from hashmark.plans.passes import ATTEMPT_PHASES
@@ -36,12 +36,19 @@ def required_field_audit(tables: Mapping[str, DataFrame], specs: Mapping[str, Ta
 
 
 def duplicate_key_audit(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]] = RAW_KEYS) -> DataFrame:
-    """Per table, exact counts of the keys that repeat and of those whose rows disagree."""
+    """Per table, exact counts of the keys that repeat and of those whose rows disagree.
+
+    One shuffle serves both counts. Where the key names a play it goes by play, whose rows compress well together.
+    """
 
     def audit(table: DataFrame, key: Sequence[str]) -> DataFrame:
-        per_row = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-        per_key = per_row.groupBy(*key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
-        return per_key.agg(
+        group = PLAY if set(PLAY) <= set(key) else key
+
+        def per_key(rows: DataFrame, oversized: bool) -> DataFrame:
+            per_row = in_bounded_tasks(rows, oversized, group).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+            return per_row.groupBy(*key).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
+
+        return by_group_size(table, group, PLAY_ROWS, per_key).agg(
             F.zeroifnull(F.sum("rows")).alias("row_count"),
             F.zeroifnull(F.sum("versions")).alias("distinct_rows"),
             F.count("*").alias("key_count"),

@@ -63,6 +63,10 @@ def test_model_features_need_neither_trajectories_nor_the_feed(spark, odd_folder
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_the_key_audit_shuffles_each_table_once(spark, odd_folder, plan_of):
+    assert plan_of(QUERIES["duplicate_key_audit"](spark, odd_folder)).count("Exchange hashpartitioning") == 4
+
+
 def test_bucketed_readings_are_not_shuffled(spark, odd_folder, plan_of):
     delivery, database = ArchivedDelivery.in_folder(spark, odd_folder), Database.scratch(spark, "test")
     load_all(delivery, database, tracking_buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
