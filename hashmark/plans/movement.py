@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.conventions import FRAMES_PER_SECOND, PLAY, TRAJECTORY
 from hashmark.functions.motion import Vector
 from hashmark.operators.relational import one_row_each, record
-from hashmark.operators.skew import broadcast_if_small, by_play_size, placed_by_play
+from hashmark.operators.skew import broadcast_if_small, by_play_size, in_bounded_tasks
 from hashmark.operators.tracking import is_identified_player, player_frames
 
 # A percentile's rank is off by about the number of values over this.
@@ -22,7 +22,7 @@ def player_workload(tracking: DataFrame) -> DataFrame:
 
     def per_play(readings: DataFrame, oversized: bool) -> DataFrame:
         return (
-            player_frames(placed_by_play(readings, oversized), ["distance", "speed"])
+            player_frames(in_bounded_tasks(readings, oversized), ["distance", "speed"])
             .groupBy(*TRAJECTORY)
             .agg(
                 F.count("*").alias("frames"),
