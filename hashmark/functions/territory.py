@@ -2,6 +2,9 @@
 
 A cell starts as the whole field and is cut by the bisector with each other point, nearest first, until the next point
 is too far away to reach it. Points are complex numbers, and all cells of an Arrow batch are cut at once.
+
+A frame of ordinary size has a quicker way, which builds no polygons: a cell's area is the sum of the triangles between
+its point and its edges, and an edge is what the cell's other lines leave of a bisector or of a side of the field.
 """
 
 import numpy as np
@@ -18,6 +21,21 @@ ship_with_tasks(__name__)
 FIELD_CORNERS = np.array([0, FIELD_LENGTH, FIELD_LENGTH + FIELD_WIDTH * 1j, FIELD_WIDTH * 1j])
 DISTANCES_AT_ONCE = 1 << 17
 
+# Measuring by edges is cubic in a frame's points. It is trusted if no two of them nearly coincide and the areas add up.
+MAX_POINTS_BY_EDGES = 32
+LEAST_DISTANCE = 1e-3
+AREA_TOLERANCE = 1e-8
+FRAMES_AT_ONCE = 128
+
+
+def shared_areas(players: Column) -> Column:
+    """Divide the field among the players in an `array<struct<id, home, x, y>>` without nulls.
+
+    Gives `array<struct<id, home, area, team_area>>`. Players at one position share their common cell equally.
+    """
+    fields = "id: bigint, home: boolean, area: double, team_area: double"
+    return F.arrow_udf(_share_field, f"array<struct<{fields}>>")(players)
+
 
 def field_cells(points: Column, with_rivals: bool = False) -> Column:
     """Measure the cell of each `wanted` point in an `array<struct<id, home, x, y, wanted>>` without nulls.
@@ -36,18 +54,77 @@ def field_cells(points: Column, with_rivals: bool = False) -> Column:
 
 def _measure_cells(groups: pa.Array, with_rivals: bool) -> pa.Array:
     group, x, y, ids, home, wanted = unpack_groups(groups, "x", "y", "id", "home", "wanted")
-    points, sizes, firsts = x + 1j * y, np.bincount(group)[group], np.searchsorted(group, group)
+    areas, (cell, rival) = _areas_by_cutting(group, x + 1j * y, wanted, with_rivals)
+    rival = rival[np.argsort(cell, kind="stable")]
+    rivals = pack_groups(np.sort(cell), len(x), x=x[rival], y=y[rival]).filter(wanted)
+    fields = {"id": ids, "home": home, "x": x, "y": y, "area": areas}
+    return pack_groups(group[wanted], len(groups), **{name: v[wanted] for name, v in fields.items()}, rivals=rivals)
+
+
+def _share_field(groups: pa.Array) -> pa.Array:
+    group, x, y, ids, home = unpack_groups(groups, "x", "y", "id", "home")
+    sizes, areas = np.bincount(group), np.full(len(group), np.nan)
+    firsts = sizes.cumsum() - sizes
+    for size in np.unique(sizes[sizes <= MAX_POINTS_BY_EDGES]):
+        alike = firsts[sizes == size]
+        for start in range(0, len(alike), FRAMES_AT_ONCE):
+            members = np.arange(size)[:, None] + alike[start : start + FRAMES_AT_ONCE]
+            areas[members] = _areas_by_edges(x[members], y[members])
+
+    adds_up = np.abs(np.bincount(group, areas) - FIELD_LENGTH * FIELD_WIDTH) <= AREA_TOLERANCE
+    if len(rest := np.flatnonzero(~adds_up[group])):
+        cells, _ = _areas_by_cutting(group[rest], x[rest] + 1j * y[rest], np.ones(len(rest), bool), with_rivals=False)
+        positions = np.column_stack([group[rest], x[rest], y[rest]])
+        _, position, sharing = np.unique(positions, axis=0, return_inverse=True, return_counts=True)
+        areas[rest] = cells / sharing[position]
+    team = 2 * group + home
+    return pack_groups(group, len(groups), id=ids, home=home, area=areas, team_area=np.bincount(team, areas)[team])
+
+
+def _areas_by_edges(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The cells' areas, with all arrays as (point, frame). A frame with coinciding points or lines gets a NaN.
+
+    Seen from its point, a cell is where `normal . q <= reach` holds for each of its lines.
+    """
+    count, areas = len(x), np.zeros(x.shape)
+    sides_x, sides_y = np.array([[-1.0, 1, 0, 0], [0, 0, -1, 1]])[:, :, None].repeat(x.shape[1], axis=2)
+    with np.errstate(all="ignore"):
+        for own in range(count):
+            dx, dy = np.delete(x, own, axis=0) - x[own], np.delete(y, own, axis=0) - y[own]
+            squared = dx * dx + dy * dy
+            squared[squared < LEAST_DISTANCE**2] = np.nan
+            normal_x, normal_y = np.concatenate([dx, sides_x]), np.concatenate([dy, sides_y])
+            reach = np.concatenate([squared / 2, [x[own], FIELD_LENGTH - x[own], y[own], FIELD_WIDTH - y[own]]])
+
+            # A bisector's triangle is the same in both its cells, so those with earlier points are already counted.
+            edge_x, edge_y = normal_x[own:, None], normal_y[own:, None]
+            foot = reach[own:, None] / (edge_x * edge_x + edge_y * edge_y)
+            room = reach - foot * edge_x * normal_x
+            room -= foot * edge_y * normal_y
+            slope = edge_x * normal_y
+            slope -= edge_y * normal_x
+            edges = np.arange(len(room))
+            room[edges, own + edges] = 1
+            crossing, unbounded = np.divide(room, slope, out=room), np.copysign(np.inf, -slope, out=slope)
+            length = np.maximum(crossing, unbounded).min(axis=1) - np.minimum(crossing, unbounded).max(axis=1)
+            triangles = np.maximum(length, 0) * reach[own:] / 2
+            areas[own] += triangles.sum(axis=0)
+            areas[own + 1 :] += triangles[: count - own - 1]
+    return areas
+
+
+def _areas_by_cutting(
+    group: np.ndarray, points: np.ndarray, wanted: np.ndarray, with_rivals: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The area of each wanted point's cell within its group, and if asked for, the pairs that made a cut."""
+    sizes, firsts = np.bincount(group)[group], np.searchsorted(group, group)
     areas, cuts = np.zeros(len(points)), [np.empty((2, 0), int)]
     for size in np.unique(sizes[wanted]):
         alike, step = np.flatnonzero(wanted & (sizes == size)), max(1, DISTANCES_AT_ONCE // size)
         for own in np.split(alike, range(step, len(alike), step)):
             areas[own], made = _cut_cells(points, own, firsts[own, None] + np.arange(size))
             cuts += made if with_rivals else []
-    cell, rival = np.hstack(cuts)
-    rival = rival[np.argsort(cell, kind="stable")]
-    rivals = pack_groups(np.sort(cell), len(points), x=x[rival], y=y[rival]).filter(wanted)
-    fields = {"id": ids, "home": home, "x": x, "y": y, "area": areas}
-    return pack_groups(group[wanted], len(groups), **{name: v[wanted] for name, v in fields.items()}, rivals=rivals)
+    return areas, np.hstack(cuts)
 
 
 def _cut_cells(points: np.ndarray, own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -9,10 +9,10 @@ from hashmark.conventions import FIELD_LENGTH, FIELD_WIDTH, FRAME, PLAY, TRAJECT
 from hashmark.functions.geometry import convex_hull, nearest_opponents
 from hashmark.functions.motion import Vector, seconds_between, yards_between
 from hashmark.functions.orientation import yards_downfield
-from hashmark.functions.territory import field_cells
+from hashmark.functions.territory import field_cells, shared_areas
 from hashmark.operators.ordered import with_previous, with_running_sums
 from hashmark.operators.relational import least_of_each
-from hashmark.operators.skew import PLAY_ROWS, broadcast_if_small, by_play_size, join_lookup, placed_by_play
+from hashmark.operators.skew import PLAY_ROWS, broadcast_if_small, by_play_size, in_bounded_tasks, join_lookup
 from hashmark.operators.tracking import is_ball, is_player, player_frames
 from hashmark.plans.completion import RUSH_RADII, counts_within
 from hashmark.plans.lineups import on_side
@@ -40,7 +40,7 @@ def frame_separation(tracking: DataFrame, radius: int = 3) -> DataFrame:
         )
 
     def measure(readings: DataFrame, oversized: bool) -> DataFrame:
-        players = _located_players(placed_by_play(readings, oversized))
+        players = _located_players(in_bounded_tasks(readings, oversized))
         if not oversized:
             return search(players, [])
         tiled = _in_parts(players).withColumn("against", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -66,7 +66,7 @@ def frame_team_hulls(tracking: DataFrame) -> DataFrame:
     team = [*FRAME, "home"]
 
     def gather(readings: DataFrame, oversized: bool) -> DataFrame:
-        players = _located_players(placed_by_play(readings, oversized))
+        players = _located_players(in_bounded_tasks(readings, oversized))
         gathered = [F.count("*").alias("player_count"), F.collect_list(F.struct("x", "y")).alias("points")]
         if not oversized:
             return players.groupBy(*team).agg(*gathered)
@@ -101,10 +101,8 @@ def frame_space_control(tracking: DataFrame) -> DataFrame:
         return F.struct("id", "home", "x", "y", wanted.alias("wanted"))
 
     def whole_frames(players: DataFrame) -> DataFrame:
-        frames = players.groupBy(*FRAME).agg(F.collect_list(point(F.lit(True))).alias("points"))
-        cells = frames.select(*FRAME, F.inline(field_cells(F.col("points"))))
-        shared = cells.withColumn("area", F.col("area") / F.count("*").over(Window.partitionBy(*position)))
-        return shared.withColumn("team_area", F.sum("area").over(Window.partitionBy(*team)))
+        frames = players.groupBy(*FRAME).agg(F.collect_list(F.struct("id", "home", "x", "y")).alias("players"))
+        return frames.select(*FRAME, F.inline(shared_areas(F.col("players"))))
 
     def tiled_frames(players: DataFrame) -> DataFrame:
         spots = players.groupBy(*position).agg(F.min("id").alias("nfl_id"), F.min("home").alias("home"))
@@ -122,7 +120,7 @@ def frame_space_control(tracking: DataFrame) -> DataFrame:
         return shared.join(broadcast_if_small(shared.groupBy(*team).agg(F.sum("area").alias("team_area"))), team)
 
     def measure(readings: DataFrame, oversized: bool) -> DataFrame:
-        players = _located_players(placed_by_play(readings, oversized)).withColumnRenamed("nfl_id", "id")
+        players = _located_players(in_bounded_tasks(readings, oversized)).withColumnRenamed("nfl_id", "id")
         share = (F.col("team_area") / (FIELD_LENGTH * FIELD_WIDTH)).alias("team_share")
         cells = tiled_frames(players) if oversized else whole_frames(players)
         return cells.select(*FRAME, F.col("id").alias("nfl_id"), _team_name(), "area", share)

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from hashmark.functions import territory
+from hashmark.functions.geometry import pack_groups, unpack_groups
 from hashmark.operators.skew import PLAY_ROWS
 from hashmark.plans import routes
 from hashmark.plans.frames import frame_space_control
@@ -42,6 +44,30 @@ def test_areas_match_a_grid(spark, configure, max_play_rows):
     assert found[found.frame_id == 1].area.tolist() == pytest.approx([30 * 53.3, 20 * 53.3, 50 * 53.3, 20 * 53.3])
 
 
+def areas_by_cutting(x, y):
+    """Frames given as (frame, player), packed for a task, and each player's share of its cut-out cell."""
+    group, points = np.arange(x.size) // x.shape[1], x + 1j * y
+    everyone = np.ones(x.size, bool)
+    frames = pack_groups(group, len(x), id=np.arange(x.size), home=everyone, x=x.ravel(), y=y.ravel(), wanted=everyone)
+    _, cells = unpack_groups(territory._measure_cells(frames, with_rivals=False), "area")
+    return frames, cells / (points[:, :, None] == points[:, None]).sum(axis=2).ravel()
+
+
+def test_ordinary_frames_need_no_polygons(monkeypatch):
+    frames, expected = areas_by_cutting(*np.random.default_rng(2).uniform(-5, 60, (2, 300, 22)))
+    monkeypatch.setattr(territory, "_cut_cells", None)
+    assert unpack_groups(territory._share_field(frames), "area")[1] == pytest.approx(expected, abs=1e-8)
+
+
+@pytest.mark.parametrize("players", [1, 2, 3, 6, 22])
+@pytest.mark.parametrize("jitter", [0, 1e-13, 1e-9, 1e-3])
+def test_aligned_mirrored_and_coinciding_players(players, jitter):
+    draw = np.random.default_rng(players)
+    x, y = draw.integers(-1, 8, (2, 300, players)) + jitter * draw.normal(size=(2, 300, players))
+    frames, expected = areas_by_cutting(x * 20, y * 53.3 / 6)
+    assert unpack_groups(territory._share_field(frames), "area")[1] == pytest.approx(expected, abs=1e-7)
+
+
 def test_shapes_are_interpolated_and_mirrored(spark):
     path = [(0, -1.0, 10.0), (5, 9.0, 10.0), (7, None, 0.0), (20, 9.0, 25.0)]
     points = [(1, 1, 1, *point) for point in path] + [(1, 1, 2, at + 3, x, 50 - y) for at, x, y in path]
