@@ -8,7 +8,8 @@ target and background together, so that a word of the corpus counts as itself ev
 Unknown words are told apart by their last byte. With a single unknown word, a text of nothing but garbled words would
 look ordinary to both models.
 
-The vocabulary has no upper size. Its commonest words are broadcast, and a text learns of its other words by a join.
+The vocabulary has no upper size. Its commonest words are broadcast. Bigrams with any other word are taken out of their
+text and numbered by a join, so the texts themselves are never shuffled or copied.
 """
 
 import math
@@ -19,16 +20,15 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.arrays import bounds_of, row_of_each, scramble
+from hashmark.llm.arrays import bounds_of, flat, row_of_each
 from hashmark.llm.checkpoints import Interim, Write, written
 from hashmark.llm.documents import identified
 from hashmark.llm.ngrams import HOT_NGRAMS, NgramsOf, as_weight, mean_losses
-from hashmark.llm.shards import parcels, shards_needed, unpack
+from hashmark.llm.shards import parcels, shard_of, shards_needed, unpack
 from hashmark.llm.summaries import KeyFilter, most_frequent
 from hashmark.llm.words import Words, in_chunks
 from hashmark.operators.ordered import with_running_sums
@@ -54,12 +54,13 @@ class SharedVocabulary:
     """`size` tokens, one for each known word.
 
     `common` holds the hashes of the commonest words, in the order of their tokens. All others are in `rare`, a table of
-    `word` and `token`, which is None if there are no others.
+    `word` and `token`, and pass the filter `maybe_rare`. Both are None if there are no others.
     """
 
     common: Broadcast
     rare: DataFrame | None
     size: int
+    maybe_rare: KeyFilter | None
 
     @classmethod
     def of(cls, texts: DataFrame, broadcast_words: int) -> "SharedVocabulary":
@@ -77,7 +78,8 @@ class SharedVocabulary:
             others = known.where(F.col("frequency") < common["frequency"][-1].as_py()) if len(common) else known
             numbered = with_running_sums(others.select("word", F.lit(1).alias("one")), ["one"], ["word"], ["one"])
             rare = written(numbered.select("word", (first_rare - 1 + F.col("running_one")).alias("token")), "rare")
-        return cls(spark.sparkContext.broadcast(pd.Index(common["word"].to_numpy())), rare, size)
+        maybe_rare = None if rare is None else KeyFilter(rare, "word")
+        return cls(spark.sparkContext.broadcast(pd.Index(common["word"].to_numpy())), rare, size, maybe_rare)
 
     @property
     def first_rare(self) -> int:
@@ -85,28 +87,34 @@ class SharedVocabulary:
         return _FIRST_WORD + len(self.common.value)
 
     def with_rare_words(self, write: Write, *tables: DataFrame) -> list[DataFrame]:
-        """Add as `rare` the words of each `text` that are known but not broadcast, with their tokens.
+        """Add rows without a `text` that hold as `rare` the keys of the bigrams that a task can't number by itself.
 
-        That shuffles the texts, so `write` stores the result for all later passes.
+        They keep the other columns of their text, whose own `rare` is null. `write` stores them for all later passes.
         """
+        plain = [texts.withColumn("rare", F.lit(None).cast("array<long>")) for texts in tables]
         if self.rare is None:
-            none = F.lit(None).cast("array<struct<word: long, token: long>>")
-            return [texts.withColumn("rare", none) for texts in tables]
-        ask = partial(_uncommon_words, common=self.common, rare=KeyFilter(self.rare, "word"))
-
-        def add_words(texts: DataFrame) -> DataFrame:
-            keyed = texts.withColumn("digest", F.xxhash64(*texts.columns))
-            with Interim() as interim:
-                asked = interim.written(keyed.mapInArrow(ask, "digest long, word long").distinct(), "asked")
-                found = asked.join(self.rare, "word").groupBy("digest")
-                answers = interim.written(found.agg(F.collect_list(F.struct("word", "token")).alias("rare")), "answers")
-                return write(keyed.join(answers, "digest", "left").drop("digest"), "texts")
-
-        return [add_words(texts) for texts in tables]
+            return plain
+        more = (self._rare_bigrams(texts, write) for texts in tables)
+        return [texts.unionByName(bigrams, allowMissingColumns=True) for texts, bigrams in zip(plain, more)]
+
+    def _rare_bigrams(self, texts: DataFrame, write: Write) -> DataFrame:
+        keyed = texts.withColumn("digest", F.hash("text"))
+        owner = keyed.drop("text").schema
+        schema = f"{owner.toDDL()}, first long, first_word long, second long, second_word long"
+        ask = partial(_open_bigrams, common=self.common, maybe_rare=self.maybe_rare)
+        with Interim() as interim:
+            bigrams = keyed.mapInArrow(ask, schema)
+            for role in ("first", "second"):
+                bigrams, word = interim.written(bigrams, "asked"), F.col(f"{role}_word")
+                found = bigrams.where(word.isNotNull()).join(self.rare, word == F.col("word"), "left")
+                numbered = found.withColumn(role, F.coalesce("token", role)).select(bigrams.columns)
+                bigrams = bigrams.where(word.isNull()).union(numbered).drop(f"{role}_word")
+            keys = F.collect_list((F.col("first") + 1) * self.size + F.col("second"))
+            return write(bigrams.groupBy(owner.names).agg(keys.alias("rare")), "rare-bigrams")
 
     def ngrams_of(self) -> NgramsOf:
         """The function that tasks apply to the rows of `with_rare_words`."""
-        return partial(_ngrams, common=self.common, size=self.size)
+        return partial(_ngrams, common=self.common, maybe_rare=self.maybe_rare, size=self.size)
 
 
 @dataclass(frozen=True)
@@ -165,7 +173,7 @@ class MatchedModels:
     def score_prepared(self, texts: DataFrame, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
         """Score documents that already have their rare words."""
         hot = self.vocabulary.first_rare + hot_ngrams
-        losses = mean_losses(texts, self.vocabulary.ngrams_of(), self.weights, SIDES, hot)
+        losses = mean_losses(texts, self.vocabulary.ngrams_of(), self.weights, SIDES, hot, is_text=F.isnull("rare"))
         named = [F.col(side).alias(f"{side}_loss") for side in SIDES]
         score = (F.col("target") - F.col("background")).alias("score")
         return written(losses, "losses").select("doc_id", "n_words", *named, score)
@@ -192,30 +200,49 @@ def _only_texts(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("text").cast("string"))
 
 
-def _ngrams(chunk: pa.RecordBatch, words: Words, common: Broadcast, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all unigrams and bigrams, and their rows. A boundary token ends each text and starts the next.
+def _tokens(words: Words, common: Broadcast, maybe_rare: KeyFilter | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place's token, whether a join may yet replace that, and the hashes of the words.
 
-    A unigram's key is its token. A bigram's key is that of its second token plus `size` times one more than that of
-    its first.
+    A boundary token ends each text and starts the next.
     """
     hashes = words.hashes().view(np.int64)
     places = common.value.get_indexer(hashes)
-    tokens = np.where(places < 0, words.data[words.stops - 1], places + _FIRST_WORD)
-    if len(rare := pc.list_flatten(chunk["rare"])):
-        listed, firsts = np.unique(rare.field("word").to_numpy(), return_index=True)
-        places = pd.Index(listed).get_indexer(hashes)
-        tokens = np.where(places < 0, tokens, rare.field("token").to_numpy()[firsts][places])
-    tokens = np.insert(tokens, words.bounds[1:], _BOUNDARY)
-    rows = row_of_each(bounds_of(words.counts + 1))
-    return np.concatenate([tokens, (np.roll(tokens, 1) + 1) * size + tokens]), np.tile(rows, 2)
+    uncommon, is_open, ends = places < 0, np.zeros(len(words), bool), words.bounds[1:]
+    tokens = np.where(uncommon, words.data[words.stops - 1], places + _FIRST_WORD)
+    if maybe_rare is not None:
+        is_open[uncommon] = maybe_rare.passes(hashes[uncommon])
+    return np.insert(tokens, ends, _BOUNDARY), np.insert(is_open, ends, False), hashes
 
 
-def _uncommon_words(batches: Iterator[pa.RecordBatch], common: Broadcast, rare: KeyFilter) -> Iterator[pa.RecordBatch]:
+def _ngrams(
+    chunk: pa.RecordBatch, words: Words, common: Broadcast, maybe_rare: KeyFilter | None, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all unigrams and bigrams, and their rows. What `_open_bigrams` took out comes in rows of its own.
+
+    A unigram's key is its token. A bigram's key is that of its second token plus `size` times one more than that of
+    its first.
+    """
+    tokens, is_open, _ = _tokens(words, common, maybe_rare)
+    rows, is_text = row_of_each(bounds_of(words.counts + 1)), chunk["rare"].is_null().to_numpy(zero_copy_only=False)
+    own = is_text[rows] & ~is_open & ~np.roll(is_open, 1)
+    bigrams, (rare, bounds) = (np.roll(tokens, 1) + 1) * size + tokens, flat(chunk["rare"])
+    keys = np.concatenate([tokens[own], rare % size, bigrams[own], rare])
+    return keys, np.concatenate([rows[own], row_of_each(bounds)] * 2)
+
+
+def _open_bigrams(
+    batches: Iterator[pa.RecordBatch], common: Broadcast, maybe_rare: KeyFilter
+) -> Iterator[pa.RecordBatch]:
+    """The bigrams with a word that may be rare: both tokens, and the hashes of the words to look up."""
     for chunk in in_chunks(batches):
         words = Words(chunk["text"])
-        hashes = words.hashes().view(np.int64)
-        asked = rare.passes(hashes) & (common.value.get_indexer(hashes) < 0)
-        yield pa.record_batch([chunk["digest"].take(words.text_numbers()[asked]), hashes[asked]], ["digest", "word"])
+        tokens, is_open, hashes = _tokens(words, common, maybe_rare)
+        hashes, ends = np.insert(hashes, words.bounds[1:], 0), np.flatnonzero(is_open | np.roll(is_open, 1))
+        bigrams = chunk.drop_columns("text").take(row_of_each(bounds_of(words.counts + 1))[ends])
+        for role, at in (("first", ends - 1), ("second", ends)):
+            bigrams = bigrams.append_column(role, pa.array(tokens[at]))
+            bigrams = bigrams.append_column(f"{role}_word", pa.array(hashes[at], mask=~is_open[at]))
+        yield bigrams
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +260,7 @@ def _count_ngrams(sides: list[DataFrame], vocabulary: SharedVocabulary) -> DataF
     def send(batches: Iterator[pa.RecordBatch], is_target: bool) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             keys, counts = np.unique(ngrams_of(chunk, Words(chunk["text"]))[0], return_counts=True)
-            receivers, flags = scramble(keys.view(np.uint64)) % np.uint64(shards), np.full(len(keys), is_target)
+            receivers, flags = shard_of(keys, shards), np.full(len(keys), is_target)
             sent = parcels("shard", receivers, key=keys, count=counts.astype(np.int32), is_target=flags)
             yield from sent.to_batches()
 

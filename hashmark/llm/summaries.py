@@ -1,6 +1,6 @@
 """Summaries of bounded size, drawn from tables of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.llm.arrays import binary_rows, flat_bytes
 from hashmark.llm.checkpoints import freeing_shuffles
 
 
@@ -36,17 +37,41 @@ class KeyFilter:
 
     BITS_PER_KEY = 64
     MAX_BITS = 1 << 27
+    # Every task marks its keys in a bitmap of its own, and those are merged in pieces of this size.
+    PIECE_BYTES = 1 << 13
 
     def __init__(self, rows: DataFrame, key: str):
         self._bits = min(self.MAX_BITS, self.BITS_PER_KEY * (rows.count() + 1)) - 1
-        bits = rows.select(F.pmod(key, F.lit(self._bits)).cast("int").alias("bit"))
-        mask = F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("mask")
+        width = min(self.PIECE_BYTES, self._bits // 8 + 1)
+        shape, schema = (self._bits // 8 // width + 1, width), "piece long, marks binary"
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = np.zeros(shape, np.uint8)
+            for batch in batches:
+                bits = batch["bit"].to_numpy()
+                np.bitwise_or.at(own.ravel(), bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+            filled = np.flatnonzero(own.any(axis=1))
+            yield pa.record_batch([filled, binary_rows(own[filled])], ["piece", "marks"])
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged = {}
+            for batch in batches:
+                for piece, marks in zip(batch["piece"].to_pylist(), flat_bytes(batch["marks"])[0].reshape(-1, width)):
+                    merged[piece] = merged.get(piece, 0) | marks
+            if merged:
+                yield pa.record_batch([list(merged), binary_rows(np.array([*merged.values()]))], ["piece", "marks"])
+
+        marked = rows.select(F.pmod(key, F.lit(self._bits)).alias("bit")).mapInArrow(mark, schema)
         with freeing_shuffles(rows.sparkSession):
-            filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(mask).toArrow()
-        words = np.zeros(self._bits // 64 + 1, "<i8")
-        words[filled["word"].to_numpy()] = filled["mask"].to_numpy()
-        self._bitmap = rows.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+            pieces = marked.repartition("piece").mapInArrow(merge, schema).toArrow()
+        bitmap = np.zeros(shape, np.uint8)
+        bitmap[pieces["piece"].to_numpy()] = flat_bytes(pieces["marks"])[0].reshape(-1, width)
+        self._bitmap = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         bits = keys - keys // self._bits * self._bits
         return (self._bitmap.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+    def release(self) -> None:
+        """Free the bitmap on every executor. Nothing that uses this filter may be computed afterwards."""
+        self._bitmap.destroy()

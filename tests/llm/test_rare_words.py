@@ -1,5 +1,7 @@
 """A vocabulary too large to broadcast costs the documents one join, for training and scoring together."""
 
+import random
+
 from hashmark.llm.cross_entropy import SharedVocabulary, cross_entropy_difference
 from tests.llm.corpus import by_id, documents
 
@@ -16,3 +18,13 @@ def test_documents_learn_their_rare_words_once(spark, monkeypatch):
     monkeypatch.setattr(SharedVocabulary, "with_rare_words", counting)
     assert by_id(cross_entropy_difference(docs, target, broadcast_words=0)) == expected
     assert joined == [1, 4]
+
+
+def test_rare_words_do_not_cost_a_shuffle_of_the_texts(spark, configure, shuffled_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    draw = random.Random(1)
+    # Made up for the test: every text ends in one long word that can't be compressed.
+    texts = {key: f"w{key // 2} w{key // 3} ka lo ka {draw.randbytes(10_000).hex()}" for key in range(100)}
+    docs, target = documents(spark, texts), documents(spark, {1: "ka lo w1 ka lo w1"})
+    assert by_id(cross_entropy_difference(docs, target, 2)) == by_id(cross_entropy_difference(docs, target))
+    assert 0 < max(shuffled_bytes) < sum(map(len, texts.values())) / 10
