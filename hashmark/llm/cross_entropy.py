@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hashmark.llm.arrays import bounds_of, flat, row_of_each
 from hashmark.llm.checkpoints import Interim, Write, written
 from hashmark.llm.documents import identified
-from hashmark.llm.ngrams import HOT_NGRAMS, NgramsOf, as_weight, mean_losses
+from hashmark.llm.ngrams import HOT_NGRAMS, NgramsOf, as_weight, mean_losses, model_table
 from hashmark.llm.shards import parcels, shard_of, shards_needed, unpack
 from hashmark.llm.summaries import KeyFilter, most_frequent
 from hashmark.llm.words import Words, in_chunks
@@ -163,7 +163,7 @@ class MatchedModels:
         pairs = pairs.join(of_word("second", lambda word: word["chance"]), "second")
         frequency = (F.col("target") + F.col("background")).alias("frequency")
         pairs = pairs.select("key", frequency, *map(bigram_weight, SIDES))
-        return cls(vocabulary, singles.union(written(pairs, "bigrams")))
+        return cls(vocabulary, written(model_table(singles.union(pairs), SIDES), "weights"))
 
     def score(self, docs: DataFrame, hot_ngrams: int = HOT_NGRAMS) -> DataFrame:
         """Score any documents, as `cross_entropy_difference` describes."""

@@ -4,14 +4,18 @@ An n-gram's key is a 64-bit hash of its language and words. Texts are padded wit
 and all unknown words count as one more word. While it is counted, an n-gram is its last `word` and the keys of what
 precedes that: `context_0` is the language, `context_1` adds the word before, and so on.
 
+The n-grams of each length are shuffled twice: by context to be counted, and by suffix to meet the chance that they back
+off to. They are moved and stored in packed parcels, since a row for each would cost more than all the arithmetic.
+
 The n-grams of a text are many times its size, so they are worked off in *slices*, by their last word but one. From
 bigrams up, a slice holds all n-grams of a context along with those that they back off to. So only one slice is shuffled
-at a time, and its counts give their disk back as soon as its weights are known.
+at a time, and its counts give their disk back as soon as its weights are known. A context's `home` is the slice that
+weighs it as an n-gram, and adds its backoff to that weight.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -20,70 +24,88 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.arrays import bounds_of, row_of_each, starts_run
-from hashmark.llm.checkpoints import Interim, Write, lookup, written
-from hashmark.llm.ngrams import HOT_NGRAMS, as_weight
-from hashmark.llm.shards import Entries, corpus_bytes, gathered, parcel_schema, parcels, shard_of, shards_for, unpack
+from hashmark.llm.arrays import binary_column, bounds_of, flat_bytes, row_of_each, starts_run
+from hashmark.llm.checkpoints import Interim, Write, freeing_shuffles
+from hashmark.llm.ngrams import HOT_NGRAMS, SCALE, model_table, tasks_for
+from hashmark.llm.shards import ENTRIES_PER_ROW, ROW_BYTES, Entries, Packing, gathered, labelled, shard_of, shards_for
 from hashmark.llm.summaries import most_frequent
 from hashmark.llm.words import Words, in_chunks
 from hashmark.operators.relational import union_all
 
-# No result depends on these. Every slice reads the texts once more, so their number is bounded.
-TEXT_BYTES_PER_SLICE = 16 << 20
-MAX_SLICES = 6
+# No result depends on these. Every slice reads the tokens once more, so their number is bounded.
+TEXT_BYTES_PER_SLICE = 12 << 20
+MAX_SLICES = 10
 TEXT_BYTES_PER_SHARD = 2 << 20
 
 # The marks stand among the hashes of words, so their bits are as irregular.
 _START_MARK, _END_MARK = 0x243F6A8885A308D3, 0x13198A2E03707344
-# An xorshift of full period, so a word hashes differently at each place. Unlike a product it can't overflow in SQL.
+# An xorshift of full period, so a word hashes differently at each place.
 _LEFT_SHIFT, _RIGHT_SHIFT = 7, 9
 
-# How often an n-gram occurs, and how many longer ones it ends. For the longest, both are the same.
-_COUNTS = ["count", "adjusted"]
-# Of a context: how many of its n-grams have an adjusted count of 1, of 2 and of more, and the sum of those counts.
-_FOLLOWERS = ["once", "twice", "more", "total"]
+# How often an n-gram occurs, which only ranks it, and how many longer ones it ends. For the longest, both are the same.
+_COUNTS = {"count": np.float32, "adjusted": np.int64}
+# Of a context: how many of its n-grams have an adjusted count of 1, of 2 and of more, and the sums of both counts.
+_FOLLOWERS = ["once", "twice", "more", "total", "count"]
+
+# The terms of a key add up to its weight and its last word's chance. Without a frequency, a term is only looked up.
+_TERMS = Packing(key=np.int64, weight=np.float64, frequency=np.float32, chance=np.float64)
+# An n-gram before it meets its suffix. `odds` is its own share of its context's chance over the share that backs off.
+_ODDS = Packing(key=np.int64, suffix=np.int64, frequency=np.float32, odds=np.float64, backoff=np.float64)
 
-EntriesOf = Callable[[Iterator[pa.RecordBatch]], Iterator[Entries]]
+Batches = Iterator[pa.RecordBatch]
+EntriesOf = Callable[[Batches], Iterator[Entries]]
 
 
 def estimate_weights(texts: DataFrame, order: int, write: Write) -> DataFrame:
-    """The `key`, `weight` and `frequency` of all n-grams in the rows of `language_key` and `text`."""
+    """A `model_table` with the `weight` of all n-grams in the rows of `language_key` and `text`."""
+
+    def finish(rows: DataFrame, entries_of: EntriesOf) -> DataFrame:
+        def rounded(batches: Batches) -> Batches:
+            for terms in entries_of(batches):
+                ngrams = pa.record_batch(terms | {"weight": np.rint(terms["weight"] * SCALE)})
+                yield ngrams.drop_columns("chance")
+
+        return write(model_table(rows, ["weight"], rounded), "kneser-ney")
+
     with Interim() as interim:
-        counts = _counts_by_length(texts, order, interim)
-        smoothing = {length: _Smoothing.of(union_all(slices), length) for length, slices in counts.items()}
-        unigrams = interim.written(smoothing[1].weighed(counts[1][0], None), "chances")
-        terms, weights = [smoothing[1].backoffs(counts[1][0]), unigrams.drop("chance")], []
-
-        def finish(ngrams: DataFrame) -> None:
-            rounded = ngrams.select("key", as_weight(F.col("weight")).alias("weight"), "frequency")
-            weights.append(write(rounded, "kneser-ney"))
-
-        for levels in zip(*(counts[length] for length in range(2, order + 1))):
-            with Interim() as chances:
-                ngrams, own_terms = unigrams, []
-                for length, level in enumerate(levels, start=2):
-                    own_terms.append(smoothing[length].backoffs(level))
-                    ngrams = smoothing[length].weighed(level, ngrams)
-                    if length < order:
-                        ngrams = chances.written(ngrams, "chances")
-                        own_terms.append(ngrams.drop("chance"))
-                # The longest n-grams are no contexts, so their weights have only one term.
-                finish(ngrams)
-                terms.append(interim.written(union_all(own_terms), "terms"))
-            for level in levels:
-                interim.release(level)
-
-        slices, summed = len(counts[order]), (F.sum("weight").alias("weight"), F.max("frequency").alias("frequency"))
+        counts, shards, crowded = _counts_by_length(texts, order, interim)
+        slices, tasks = len(counts[order]), tasks_for(shards)
+        whole = {length: union_all(parts).coalesce(tasks) for length, parts in counts.items()}
+        broadcast = texts.sparkSession.sparkContext.broadcast
+        smoothing = {length: broadcast(_Smoothing.of(ngrams, length, crowded)) for length, ngrams in whole.items()}
+
+        def early_terms(length: int) -> DataFrame:
+            return whole[length].mapInArrow(partial(_to_homes, smoothing[length], slices), _TERMS.schema("home"))
+
+        terms = interim.written(union_all([early_terms(length) for length in whole]), "terms")
+        if order == 1:
+            return finish(terms, partial(map, _TERMS.unpack))
+
+        chances = _sent(whole[1], partial(_unigram_chances, smoothing[1]), _TERMS, "key", shards)
+        unigrams, weights = interim.written(chances, "chances"), []
         for number in range(slices):
-            # A key has two terms at most, so adding up before the shuffle would save nothing.
-            share = union_all(terms).where(F.pmod("key", F.lit(slices)) == number).repartition("key")
-            finish(share.groupBy("key").agg(*summed))
+            known = unigrams
+            for length in range(2, order + 1):
+                ngrams = _sent(counts[length][number], partial(_odds, smoothing[length]), _ODDS, "suffix", shards)
+                if length < order:
+                    known = _sent(_by_shard(known, ngrams), _weighed, _TERMS, "key", shards)
+                else:
+                    own = terms.where(F.col("home") == number).coalesce(tasks)
+                    own = _sent(own, partial(map, _TERMS.unpack), _TERMS, "key", shards)
+                    weights.append(finish(_by_shard(known.union(own), ngrams), _weighed))
+            for length in range(2, order + 1):
+                interim.release(counts[length][number])
         return union_all(weights)
 
 
 def all_ngrams(chunk: pa.RecordBatch, words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys whose weights add up to the log probability of the texts, and the row of each."""
-    _, keys, rows, predicted = _keys_by_order(chunk, words, order)
+    tokens, bounds = _tokens(words)
+    rows, predicted = row_of_each(bounds), np.ones(len(tokens), bool)
+    predicted[bounds[:-1]] = False
+    before, keys = np.arange(len(rows)) - predicted, [chunk["language_key"].to_numpy()[rows]]
+    for _ in range(order):
+        keys.append(_extended(keys[-1][before], tokens))
     return np.concatenate([keys[0][predicted], *keys[1:]]), np.concatenate([rows[predicted], *[rows] * order])
 
 
@@ -92,13 +114,26 @@ class _Smoothing:
     """What all n-grams of one `length` share: their language's `discounts`, and the followers of `crowded` contexts."""
 
     length: int
-    discounts: DataFrame
-    crowded: DataFrame
+    discounts: pd.DataFrame
+    crowded: pd.DataFrame
 
     @classmethod
-    def of(cls, counts: DataFrame, length: int) -> "_Smoothing":
+    def of(cls, counts: DataFrame, length: int, crowded: Broadcast) -> "_Smoothing":
+        context = _contexts(length)[-1]
+        packing = Packing(**dict.fromkeys(["word", "context_0", context], np.int64), **_COUNTS)
+
+        def summarize(batches: Batches) -> Batches:
+            """Per batch, a row for each language with its counts of counts, and one for each crowded context."""
+            for ngrams in map(packing.unpack, batches):
+                kinds, languages = pd.factorize(ngrams["context_0"])
+                seen = {f"seen_{times}": np.bincount(kinds, ngrams["adjusted"] == times) for times in (1, 2, 3, 4)}
+                parts, _ = _followers(_taken(ngrams, crowded.value.get_indexer(ngrams[context]) >= 0), length)
+                for rows in ({"key": languages, **seen}, parts):
+                    blank = {name: pa.nulls(len(rows["key"]), kind) for name, kind in columns.items()}
+                    yield pa.record_batch(blank | rows, schema=pa.schema(columns))
+
         def seen(times: int) -> Column:
-            return F.count_if(F.col("adjusted") == times)
+            return F.sum(f"seen_{times}")
 
         def discount(times: int) -> Column:
             """Chen and Goodman's estimate, or half the count where too little text puts it out of range."""
@@ -106,160 +141,250 @@ class _Smoothing:
             estimate = times - (times + 1) * rarity * F.try_divide(seen(times + 1), seen(times))
             return F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2).alias(f"discount_{times}")
 
-        discounts = counts.groupBy("context_0").agg(*map(discount, (1, 2, 3)))
-        parts = counts.where("crowded AND context_count > 0").groupBy(_contexts(length)[-1])
-        sums = [F.sum(name).alias(f"all_{name}") for name in [*_FOLLOWERS, "context_count"]]
-        crowded = parts.agg(*sums, F.min("word").alias("first_word"))
-        return cls(length, lookup(discounts, "discounts"), F.broadcast(written(crowded, "contexts")))
-
-    def backoffs(self, counts: DataFrame) -> DataFrame:
-        """Per context: its `key` and `frequency`, and as `weight` the logarithm of its backoff."""
-        firsts, context = self._with_backoff(counts.where("context_count > 0")), _contexts(self.length)[-1]
-        own = firsts.where(~F.col("crowded") | (F.col("word") == F.col("first_word")))
-        frequency = F.coalesce("all_context_count", "context_count") / self.length
-        return own.select(F.col(context).alias("key"), F.log("backoff").alias("weight"), frequency.alias("frequency"))
-
-    def weighed(self, counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
-        """Per n-gram: `key`, `frequency`, its last word's `chance`, and as `weight` the gain over the `shorter` one."""
-        ngrams, contexts, backed_off = self._with_backoff(counts), _contexts(self.length), F.col("backoff")
-        adjusted = F.col("adjusted")
-        discount = F.when(adjusted == 1, F.col("discount_1")).when(adjusted == 2, F.col("discount_2"))
-        share = (adjusted - discount.otherwise(F.col("discount_3"))) / F.col("total")
+        sums = [*_FOLLOWERS, *(f"seen_{times}" for times in (1, 2, 3, 4))]
+        columns = {"key": pa.int64(), "first_word": pa.int64()} | dict.fromkeys(sums, pa.float64())
+        schema = ", ".join(["key long", "first_word long", *(f"{name} double" for name in sums)])
+        with Interim() as interim, freeing_shuffles(counts.sparkSession):
+            summary = interim.written(counts.select(*packing.types).mapInArrow(summarize, schema), "summary")
+            discounts = summary.where("first_word IS NULL").groupBy("key").agg(*map(discount, (1, 2, 3)))
+            parts = summary.where("first_word IS NOT NULL").groupBy("key")
+            contexts = parts.agg(F.min("first_word").alias("first_word"), *(F.sum(n).alias(n) for n in _FOLLOWERS))
+            return cls(length, *(rows.toArrow().to_pandas().set_index("key") for rows in (discounts, contexts)))
+
+    def backoffs(self, ngrams: Entries) -> Entries:
+        """Per context: its `key`, `frequency` and `home`, and as `weight` the logarithm of its backoff."""
+        contexts, _ = self._with_backoff(ngrams)
+        terms = {"key": contexts["key"], "weight": np.log(contexts["backoff"]), "home": contexts["home"]}
+        return _taken(terms | {"frequency": contexts["count"] / self.length}, contexts["first"])
+
+    def odds(self, ngrams: Entries) -> Entries:
+        """The n-grams as `_ODDS` describes them. A unigram has no suffix."""
+        (contexts, group), adjusted = self._with_backoff(ngrams), ngrams["adjusted"]
+        discount = self.discounts.to_numpy()[contexts["language"][group], np.minimum(adjusted, 3) - 1]
+        share, backoff = (adjusted - discount) / contexts["total"][group], contexts["backoff"][group]
+        keys = zip(("key", "suffix"), reversed(_contexts(self.length)))
+        keys = {name: _extended(ngrams[context], ngrams["word"]) for name, context in keys}
         # A guess at how often an n-gram will be met. At equal counts, shorter ones recur more in new text.
-        frequency = (F.col("count") / self.length).alias("frequency")
-        own = _key(contexts[-1]).alias("key"), frequency, "backoff", (share / backed_off).alias("odds")
-        if shorter is None:
-            level = ngrams.select(*own, F.lit(1.0).alias("lower"))
-        else:
-            lower = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("lower"))
-            level = ngrams.select(*own, _key(contexts[-2]).alias("suffix")).join(lower, "suffix")
-        weight, chance = F.log1p(F.col("odds") / F.col("lower")), backed_off * (F.col("odds") + F.col("lower"))
-        return level.select("key", weight.alias("weight"), "frequency", chance.alias("chance"))
-
-    def _with_backoff(self, counts: DataFrame) -> DataFrame:
-        joined = counts.join(self.discounts, "context_0").join(self.crowded, _contexts(self.length)[-1], "left")
-        once, twice, more, total = (F.coalesce(f"all_{name}", name) for name in _FOLLOWERS)
-        freed = once * F.col("discount_1") + twice * F.col("discount_2") + more * F.col("discount_3")
+        return keys | {"frequency": ngrams["count"] / self.length, "odds": share / backoff, "backoff": backoff}
+
+    def _with_backoff(self, ngrams: Entries) -> tuple[Entries, np.ndarray]:
+        """`_followers` for whole contexts, with more figures. Of the parts of a crowded one, only one is `first`."""
+        contexts, group = _followers(ngrams, self.length)
+        places, first = self.crowded.index.get_indexer(contexts["key"]), np.ones(len(contexts["key"]), bool)
+        parts, starts = np.flatnonzero(places >= 0), np.flatnonzero(starts_run(group))
+        first[parts] = contexts["first_word"][parts] == self.crowded["first_word"].to_numpy()[places[parts]]
+        for name in _FOLLOWERS:
+            contexts[name][parts] = self.crowded[name].to_numpy()[places[parts]]
+
+        language = self.discounts.index.get_indexer(ngrams["context_0"][starts])
+        discount_1, discount_2, discount_3 = (column[language] for column in self.discounts.to_numpy().T)
+        once, twice, more, total, _ = (contexts[name] for name in _FOLLOWERS)
         # The empty context backs off to an equal chance for each of its words and the unknown one.
         choices = once + twice + more + 1 if self.length == 1 else 1
-        return joined.withColumns({"backoff": freed / total / choices, "total": total})
+        backoff = (once * discount_1 + twice * discount_2 + more * discount_3) / total / choices
+        figures = {"backoff": backoff, "language": language, "first": first, "home": ngrams["home"][starts]}
+        return contexts | figures, group
+
+
+def _followers(ngrams: Entries, length: int) -> tuple[Entries, np.ndarray]:
+    """Per run of n-grams that share a context: its `key`, `first_word` and `_FOLLOWERS`. Also each n-gram's run."""
+    keys, adjusted = ngrams[_contexts(length)[-1]], ngrams["adjusted"]
+    first = starts_run(keys)
+    starts, group = np.flatnonzero(first), np.cumsum(first) - 1
+    summed = adjusted == 1, adjusted == 2, adjusted > 2, adjusted, ngrams["count"]
+    sums = {name: np.bincount(group, values) for name, values in zip(_FOLLOWERS, summed)}
+    return {"key": keys[starts], "first_word": np.minimum.reduceat(ngrams["word"], starts), **sums}, group
+
+
+def _odds(smoothing: Broadcast, batches: Batches) -> Iterator[Entries]:
+    return map(smoothing.value.odds, map(_packing(smoothing.value.length).unpack, batches))
+
+
+def _interpolated(ngrams: Entries, lower: np.ndarray | float = 1.0) -> Entries:
+    """The n-grams' terms: each last word's `chance`, and as `weight` the gain over its suffix's `lower` chance."""
+    weight, chance = np.log1p(ngrams["odds"] / lower), ngrams["backoff"] * (ngrams["odds"] + lower)
+    return {"key": ngrams["key"], "weight": weight, "frequency": ngrams["frequency"], "chance": chance}
+
+
+def _unigram_chances(smoothing: Broadcast, batches: Batches) -> Iterator[Entries]:
+    """What every slice looks up. The weights of unigrams go only to their homes."""
+    for terms in map(_interpolated, _odds(smoothing, batches)):
+        yield terms | dict.fromkeys(["weight", "frequency"], np.zeros(len(terms["key"])))
+
+
+def _to_homes(smoothing: Broadcast, slices: int, batches: Batches) -> Batches:
+    """The terms that need no suffix: those of contexts and of unigrams. Below two words, the key decides the home."""
+    length = smoothing.value.length
+    for ngrams in map(_packing(length).unpack, batches):
+        own = [_interpolated(smoothing.value.odds(ngrams))] if length == 1 else []
+        for terms in (smoothing.value.backoffs(ngrams), *own):
+            homes = terms["home"] if length > 2 else terms["key"] % slices
+            yield _TERMS.pack("home", homes, terms | {"chance": np.zeros(len(homes))})
+
+
+def _sent(rows: DataFrame, entries_of: EntriesOf, packing: Packing, by: str, shards: int) -> DataFrame:
+    """The entries of some rows in parcels, each addressed to the shard of its key `by`."""
+
+    def send(batches: Batches) -> Batches:
+        for entries in gathered(map(pa.record_batch, entries_of(batches))):
+            yield packing.pack("shard", shard_of(entries[by], shards), entries)
+
+    return rows.mapInArrow(send, packing.schema("shard"))
+
+
+def _by_shard(terms: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Bring the parcels of each shard together, the terms first."""
+    both = terms.unionByName(ngrams, allowMissingColumns=True).withColumn("asks", F.isnotnull("suffix").cast("int"))
+    return both.repartition("shard").sortWithinPartitions("shard", "asks")
+
+
+def _weighed(batches: Batches) -> Iterator[Entries]:
+    """Add up and hold the terms of one shard at a time. The n-grams stream past them, however many share a suffix."""
+    for (_, asks), runs in labelled(batches, "shard", "asks"):
+        if not asks:
+            terms = _TERMS.unpack(pa.Table.from_batches(runs))
+            kinds, keys = pd.Index(terms["key"]).factorize()
+            frequency = np.zeros(len(keys), np.float32)
+            np.maximum.at(frequency, kinds, terms["frequency"])
+            sums = {name: np.bincount(kinds, terms[name]) for name in ("weight", "chance")}
+            yield _taken({"key": keys.to_numpy(), "frequency": frequency, **sums}, frequency > 0)
+        else:
+            for ngrams in map(_ODDS.unpack, runs):
+                yield _interpolated(ngrams, sums["chance"][keys.get_indexer(ngrams["suffix"])])
+
+
+def _taken(entries: Entries, wanted: np.ndarray) -> Entries:
+    places = np.flatnonzero(wanted)
+    return {name: values[places] for name, values in entries.items()}
 
 
 def _contexts(length: int) -> list[str]:
     return [f"context_{words}" for words in range(length)]
 
 
+def _packing(length: int) -> Packing:
+    """The form of the n-grams of one length while they are counted."""
+    return Packing(**dict.fromkeys(["word", *_contexts(length)], np.int64), home=np.uint8, **_COUNTS)
+
+
 def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The keys of the n-grams that add a word to each context."""
     mixed = (contexts ^ (contexts << _LEFT_SHIFT)).view(np.uint64)
     return (mixed ^ (mixed >> _RIGHT_SHIFT)).view(np.int64) ^ words
 
 
-def _key(context: str) -> Column:
-    """`_extended` for a column of contexts and the column `word`."""
-    mixed = F.col(context).bitwiseXOR(F.shiftleft(context, _LEFT_SHIFT))
-    return mixed.bitwiseXOR(F.shiftrightunsigned(mixed, _RIGHT_SHIFT)).bitwiseXOR(F.col("word"))
-
-
-def _keys_by_order(
-    chunk: pa.RecordBatch, words: Words, order: int
-) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """The tokens; the keys of the 0-gram up to the longest n-gram that end at each; its row; the predicted tokens."""
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words between its two marks, and the bounds of the texts."""
     bounds = bounds_of(words.counts + 2)
-    rows = row_of_each(bounds)
-    tokens = np.full(len(rows), _END_MARK, np.int64)
+    tokens = np.full(bounds[-1], _END_MARK, np.int64)
     tokens[bounds[:-1]] = _START_MARK
-    tokens[np.arange(len(words)) + 2 * words.text_numbers() + 1] = words.hashes().view(np.int64)
-    predicted = np.ones(len(rows), bool)
-    predicted[bounds[:-1]] = False
-    before = np.arange(len(rows)) - predicted
-    keys = [chunk["language_key"].to_numpy()[rows]]
-    for _ in range(order):
-        keys.append(_extended(keys[-1][before], tokens))
-    return tokens, keys, rows, np.flatnonzero(predicted)
+    tokens[np.arange(len(words)) + 2 * words.text_numbers() + 1] = words.fingerprints().view(np.int64)
+    return tokens, bounds
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], length: int, number: int = 0, slices: int = 1) -> Iterator[Entries]:
-    """Every occurrence of an n-gram of one length, in one of so many slices."""
+def _tokenize(batches: Batches) -> Batches:
     for chunk in in_chunks(batches):
-        tokens, keys, _, at = _keys_by_order(chunk, Words(chunk["text"]), length - 1)
-        if slices > 1:
-            at = at[keys[1][at - 1] % slices == number]
-        contexts = {name: level[at - 1] for name, level in zip(_contexts(length), keys)}
-        yield {"word": tokens[at], **contexts, **dict.fromkeys(_COUNTS, np.ones_like(at))}
+        words = Words(chunk["text"])
+        (tokens, bounds), sizes = _tokens(words), np.diff(words.byte_bounds) + ROW_BYTES
+        packed = binary_column(tokens.view(np.uint8), bounds * tokens.itemsize)
+        yield pa.record_batch({"language_key": chunk["language_key"], "tokens": packed, "text_bytes": sizes})
+
+
+def _occurrences(batches: Batches, length: int, number: int = 0, slices: int = 1) -> Iterator[Entries]:
+    """Every occurrence of an n-gram of one length, in one of so many slices."""
+
+    def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        data, byte_bounds = flat_bytes(chunk["tokens"])
+        tokens = data.view(np.int64)
+        bounds, slice_of = byte_bounds // tokens.itemsize, tokens - tokens // slices * slices
+        precedes = slice_of == number
+        precedes[bounds[1:] - 1] = False
+        at = np.flatnonzero(precedes) + 1
+        rows = row_of_each(np.searchsorted(at, bounds))
+        language, starts = chunk["language_key"].to_numpy()[rows], bounds[rows]
+        earlier = [tokens[np.maximum(at - back, starts)] for back in range(1, length)]
+        contexts = (reduce(_extended, reversed(earlier[:words]), language) for words in range(length))
+        own = {"word": tokens[at], "home": slice_of[np.maximum(at - 2, starts)].astype(np.uint8)}
+        return pa.record_batch(own | dict(zip(_contexts(length), contexts)) | dict.fromkeys(_COUNTS, np.ones_like(at)))
+
+    return gathered(map(of_chunk, in_chunks(batches, column="tokens")))
 
 
-def _counts_by_length(texts: DataFrame, order: int, interim: Interim) -> dict[int, list[DataFrame]]:
-    """The written slices of `_counted`, for each length. The unigrams belong to all slices, and so form only one."""
-    texts = interim.written(texts, "training")
-    size = corpus_bytes(texts)
+def _suffixes(batches: Batches, length: int) -> Iterator[Entries]:
+    """The ends of longer n-grams, at one length. Each adds one to an adjusted count."""
+    for ngrams in map(_packing(length).unpack, batches):
+        yield ngrams | {"adjusted": np.ones_like(ngrams["adjusted"])}
+
+
+def _counts_by_length(
+    texts: DataFrame, order: int, interim: Interim
+) -> tuple[dict[int, list[DataFrame]], int, Broadcast]:
+    """The written slices of `_counted` for each length, the number of shards of a slice, and the crowded contexts.
+
+    The unigrams belong to all slices, and so form only one.
+    """
+    tokens = texts.mapInArrow(_tokenize, "language_key long, tokens binary, text_bytes long")
+    tokens = interim.written(tokens, "training")
+    size = tokens.agg(F.sum("text_bytes")).first()[0] or 0
     slices = min(MAX_SLICES, size // TEXT_BYTES_PER_SLICE + 1) if order > 1 else 1
     shards = shards_for(texts.sparkSession, size, slices * TEXT_BYTES_PER_SHARD)
-    crowded = _crowded_contexts(texts, order, slices * shards)
+    scanned = tokens.coalesce(tasks_for(shards))
+    crowded = _crowded_contexts(scanned, order, slices * shards)
 
     def count(rows: DataFrame, entries_of: EntriesOf, length: int) -> DataFrame:
         return interim.written(_counted(rows, entries_of, length, crowded, shards), "counts")
 
     longest = (partial(_occurrences, length=order, number=number, slices=slices) for number in range(slices))
-    counts = {order: [count(texts, entries_of, order) for entries_of in longest]}
-    interim.release(texts)
+    counts = {order: [count(scanned, entries_of, order) for entries_of in longest]}
+    interim.release(tokens)
     for length in range(order - 1, 0, -1):
-        suffix = "word", *_contexts(length), "count", F.lit(1).alias("adjusted")
-        longer = counts[length + 1] if length > 1 else [union_all(counts[2])]
-        counts[length] = [count(ngrams.select(*suffix), gathered, length) for ngrams in longer]
-    return counts
+        longer = counts[length + 1] if length > 1 else [union_all(counts[2]).coalesce(tasks_for(shards))]
+        suffixes = partial(_suffixes, length=length)
+        counts[length] = [count(ngrams.select(*_packing(length).types), suffixes, length) for ngrams in longer]
+    return counts, shards, crowded
 
 
-def _crowded_contexts(texts: DataFrame, order: int, shards: int) -> Broadcast:
+def _crowded_contexts(tokens: DataFrame, order: int, shards: int) -> Broadcast:
     """The contexts that would fill about a quarter of a shard or more. No result depends on which are found."""
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequent(batches: Batches) -> Batches:
         for ngrams in _occurrences(batches, order):
             keys, counts = np.unique([ngrams[name] for name in _contexts(order)], return_counts=True)
             often = 4 * shards * counts >= len(ngrams["word"])
             yield pa.record_batch([keys[often], counts[often]], ["key", "count"])
 
-    totals = texts.mapInArrow(frequent, "key long, count long").groupBy("key").agg(F.sum("count").alias("frequency"))
+    totals = tokens.mapInArrow(frequent, "key long, count long").groupBy("key").agg(F.sum("count").alias("frequency"))
     with Interim() as interim:
         found = most_frequent(interim.written(totals, "contexts"), min(4 * shards * order, HOT_NGRAMS))
-    return texts.sparkSession.sparkContext.broadcast(pd.Index(found["key"].to_numpy()))
+    return tokens.sparkSession.sparkContext.broadcast(pd.Index(found["key"].to_numpy()))
 
 
 def _counted(rows: DataFrame, entries_of: EntriesOf, length: int, crowded: Broadcast, shards: int) -> DataFrame:
-    """Each n-gram once, with its counts and its context's followers. Its context's first row has a `context_count`.
+    """Each n-gram once, with its counts, in parcels.
 
-    The n-grams of a context meet in one shard, unless it is `crowded`. Then they are spread, and each shard gives its
-    own part of the context's figures.
+    The n-grams of a context meet in one shard, and stand together in one parcel, unless it is `crowded`. Then they are
+    spread, and each shard holds a part of the context.
     """
-    names, context = ["word", *_contexts(length)], _contexts(length)[-1]
+    packing, context = _packing(length), _contexts(length)[-1]
 
     def added_up(ngrams: Entries) -> Entries:
         kinds, keys = pd.factorize(_extended(ngrams[context], ngrams["word"]))
         one_of_each = np.empty(len(keys), np.int64)
         one_of_each[kinds] = np.arange(len(kinds))
-        sums = {name: np.bincount(kinds, ngrams[name]).astype(np.int64) for name in _COUNTS}
-        return {name: ngrams[name][one_of_each] for name in names} | sums
+        sums = {name: np.bincount(kinds, ngrams[name]) for name in _COUNTS}
+        return {name: values[one_of_each] for name, values in ngrams.items() if name not in sums} | sums
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         for ngrams in map(added_up, entries_of(batches)):
             spread = crowded.value.get_indexer(ngrams[context]) >= 0
             keys = np.where(spread, _extended(ngrams[context], ngrams["word"]), ngrams[context])
-            yield from parcels("shard", shard_of(keys, shards), **ngrams).to_batches()
+            yield packing.pack("shard", shard_of(keys, shards), ngrams)
 
     def count(shard: pa.Table) -> pa.Table:
-        ngrams = added_up(dict(zip(names + _COUNTS, unpack(shard, *names, *_COUNTS))))
+        ngrams = added_up(packing.unpack(shard))
         order = np.argsort(ngrams[context])
         ngrams = {name: values[order] for name, values in ngrams.items()}
-        first, adjusted = starts_run(ngrams[context]), ngrams["adjusted"]
-        group = np.cumsum(first) - 1
-
-        def of_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(group, values).astype(np.int64)[group]
-
-        ngrams |= zip(_FOLLOWERS, map(of_context, [adjusted == 1, adjusted == 2, adjusted > 2, adjusted]))
-        spread = crowded.value.get_indexer(ngrams[context]) >= 0
-        return pa.table(ngrams | {"context_count": of_context(ngrams["count"]) * first, "crowded": spread})
+        context_start = np.maximum.accumulate(np.arange(len(order)) * starts_run(ngrams[context]))
+        return pa.Table.from_batches([packing.pack("row", context_start // ENTRIES_PER_ROW, ngrams, uncut=True)])
 
-    schema = ", ".join(f"{name} long" for name in [*names, *_COUNTS, *_FOLLOWERS, "context_count"])
-    sent = rows.mapInArrow(send, parcel_schema("shard", names + _COUNTS))
-    return sent.groupBy("shard").applyInArrow(count, f"{schema}, crowded boolean")
+    return rows.mapInArrow(send, packing.schema("shard")).groupBy("shard").applyInArrow(count, packing.schema("row"))

@@ -1,6 +1,6 @@
 """Summaries of bounded size, drawn from tables of any size."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.llm.arrays import binary_rows, flat_bytes
+from hashmark.llm.arrays import binary_rows, flat_bytes, starts_run
 from hashmark.llm.checkpoints import freeing_shuffles
 
+BANDS_PER_OCTAVE = 8
+
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, float]) -> DataFrame:
     """Per key, the number of `observations` and the named quantiles of all their values, rounded up to 0.001.
@@ -26,30 +28,43 @@ def quantiles(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mappi
 
 def most_frequent(rows: DataFrame, limit: int) -> pa.Table:
     """Collect the rows of highest `frequency`: as many whole bands of similar frequency as fit into `limit` rows."""
-    band = F.floor(8 * F.log2("frequency"))
-    bands = sorted(rows.groupBy(band).count().collect(), reverse=True)
-    fitting = [level for (level, _), total in zip(bands, accumulate(size for _, size in bands)) if total <= limit]
+    band = F.floor(BANDS_PER_OCTAVE * F.log2("frequency"))
+    fitting = highest_bands(rows.groupBy(band).count().collect(), limit)
     return rows.where(band >= fitting[-1] if fitting else F.lit(False)).toArrow()
 
 
+def highest_bands(sizes: Iterable[tuple[int, int]], limit: int) -> list[int]:
+    """Of some bands and their sizes, the highest that fit into `limit` together, in falling order."""
+    bands = sorted(sizes, reverse=True)
+    return [level for (level, _), total in zip(bands, accumulate(size for _, size in bands)) if total <= limit]
+
+
 class KeyFilter:
-    """A broadcast bitmap of at most 16 MB that lets every listed key pass, and few others. An exact join follows it."""
+    """A broadcast bitmap of at most 16 MB that lets every listed key pass, and few others. An exact join follows it.
+
+    With `packed_keys`, the `key` column holds about so many keys in packed parcels.
+    """
 
     BITS_PER_KEY = 64
     MAX_BITS = 1 << 27
     # Every task marks its keys in a bitmap of its own, and those are merged in pieces of this size.
     PIECE_BYTES = 1 << 13
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._bits = min(self.MAX_BITS, self.BITS_PER_KEY * (rows.count() + 1)) - 1
+    def __init__(self, rows: DataFrame, key: str, packed_keys: int | None = None):
+        packed = packed_keys is not None
+        size = packed_keys if packed else rows.count()
+        self._bits = modulus = min(self.MAX_BITS, self.BITS_PER_KEY * (size + 1)) - 1
         width = min(self.PIECE_BYTES, self._bits // 8 + 1)
         shape, schema = (self._bits // 8 // width + 1, width), "piece long, marks binary"
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.zeros(shape, np.uint8)
             for batch in batches:
-                bits = batch["bit"].to_numpy()
-                np.bitwise_or.at(own.ravel(), bits >> 3, (1 << (bits & 7)).astype(np.uint8))
+                bits = flat_bytes(batch[key])[0].view(np.int64) % modulus if packed else batch["bit"].to_numpy()
+                bits = np.sort(bits.astype(np.uint32))
+                places, masks = (bits >> 3).astype(np.intp), (1 << (bits & 7)).astype(np.uint8)
+                # Each new bit is added once, which numpy does much faster than an unbuffered OR.
+                np.add.at(own.ravel(), places, masks * starts_run(bits) & ~own.ravel()[places])
             filled = np.flatnonzero(own.any(axis=1))
             yield pa.record_batch([filled, binary_rows(own[filled])], ["piece", "marks"])
 
@@ -61,7 +76,7 @@ class KeyFilter:
             if merged:
                 yield pa.record_batch([list(merged), binary_rows(np.array([*merged.values()]))], ["piece", "marks"])
 
-        marked = rows.select(F.pmod(key, F.lit(self._bits)).alias("bit")).mapInArrow(mark, schema)
+        marked = rows.select(key if packed else F.pmod(key, F.lit(modulus)).alias("bit")).mapInArrow(mark, schema)
         with freeing_shuffles(rows.sparkSession):
             pieces = marked.repartition("piece").mapInArrow(merge, schema).toArrow()
         bitmap = np.zeros(shape, np.uint8)

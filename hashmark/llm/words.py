@@ -19,6 +19,11 @@ BLANKS = r"[\x20\x09-\x0D]"
 # A task works on this much text at a time, which bounds its working arrays.
 CHUNK_BYTES = 2 << 20
 
+# Longer words are few, and are fingerprinted one by one.
+_SHORT_WORD_BYTES = 48
+_LENGTH_SEEDS = scramble(np.arange(_SHORT_WORD_BYTES + 1, dtype=np.uint64))
+_FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 Rows = pa.RecordBatch | pa.Table
 
 
@@ -27,10 +32,10 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def in_chunks(batches: Iterable[Rows], chunk_bytes: int = CHUNK_BYTES) -> Iterator[Rows]:
-    """Slice rows into chunks of about `chunk_bytes` of `text`. A longer text stays whole."""
+def in_chunks(batches: Iterable[Rows], chunk_bytes: int = CHUNK_BYTES, column: str = "text") -> Iterator[Rows]:
+    """Slice rows into chunks of about `chunk_bytes` in one column. A longer value stays whole."""
     for batch in batches:
-        for start, stop in stretches(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), chunk_bytes):
+        for start, stop in stretches(pc.binary_length(batch[column]).fill_null(0).to_numpy(), chunk_bytes):
             yield batch.slice(start, stop - start)
 
 
@@ -76,6 +81,23 @@ class Words:
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[words.indices.to_numpy()]
 
+    def fingerprints(self) -> np.ndarray:
+        """Other hashes than `hashes`, for texts that are read often. Numpy mixes in eight bytes at a time."""
+        eight_from = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        lengths = self.stops - self.starts
+
+        def mixed(earlier: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble(earlier ^ (eight_from[starts] & _FIRST_BYTES.take(left, mode="clip")))
+
+        found = mixed(_LENGTH_SEEDS.take(lengths, mode="clip"), self.starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        for offset in range(8, _SHORT_WORD_BYTES, 8):
+            found[longer] = mixed(found[longer], self.starts[longer] + offset, lengths[longer] - offset)
+            longer = longer[lengths[longer] > offset + 8]
+        longest = (self.data[start:stop] for start, stop in zip(self.starts[longer], self.stops[longer]))
+        found[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, longest), np.uint64)
+        return found
+
 
 def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """Hash the `length` words from each start. Different seeds give independent hashes."""
