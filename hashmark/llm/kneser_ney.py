@@ -10,9 +10,11 @@ off to. They are moved and stored in packed parcels, since a row for each would
 The n-grams of a text are many times its size, so they are worked off in *slices*, by their last word but one. From
 bigrams up, a slice holds all n-grams of a context along with those that they back off to. So only one slice is shuffled
 at a time, and its counts give their disk back as soon as its weights are known. A context's `home` is the slice that
-weighs it as an n-gram, and adds its backoff to that weight.
+weighs it as an n-gram, and adds its backoff to that weight. A unigram's `readers` have a bit for each slice that backs
+off to it. Most words are rare, and so go to only one.
 """
 
+import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -42,6 +44,7 @@ _START_MARK, _END_MARK = 0x243F6A8885A308D3, 0x13198A2E03707344
 # An xorshift of full period, so a word hashes differently at each place.
 _LEFT_SHIFT, _RIGHT_SHIFT = 7, 9
 
+_READERS = np.min_scalar_type(1 << (MAX_SLICES - 1))
 # How often an n-gram occurs, which only ranks it, and how many longer ones it ends. For the longest, both are the same.
 _COUNTS = {"count": np.float32, "adjusted": np.int64}
 # Of a context: how many of its n-grams have an adjusted count of 1, of 2 and of more, and the sums of both counts.
@@ -69,7 +72,7 @@ def estimate_weights(texts: DataFrame, order: int, write: Write) -> DataFrame:
 
     with Interim() as interim:
         counts, shards, crowded = _counts_by_length(texts, order, interim)
-        slices, tasks = len(counts[order]), tasks_for(shards)
+        slices, tasks = len(counts[order]), tasks_for(texts.sparkSession, shards)
         whole = {length: union_all(parts).coalesce(tasks) for length, parts in counts.items()}
         broadcast = texts.sparkSession.sparkContext.broadcast
         smoothing = {length: broadcast(_Smoothing.of(ngrams, length, crowded)) for length, ngrams in whole.items()}
@@ -81,10 +84,12 @@ def estimate_weights(texts: DataFrame, order: int, write: Write) -> DataFrame:
         if order == 1:
             return finish(terms, partial(map, _TERMS.unpack))
 
-        chances = _sent(whole[1], partial(_unigram_chances, smoothing[1]), _TERMS, "key", shards)
+        to_readers = partial(_unigram_chances, smoothing[1], slices, shards)
+        chances = whole[1].mapInArrow(to_readers, f"{_TERMS.schema('shard')}, reader long")
         unigrams, weights = interim.written(chances, "chances"), []
+        interim.release(counts[1][0])
         for number in range(slices):
-            known = unigrams
+            known = unigrams.where(F.col("reader") == number).drop("reader")
             for length in range(2, order + 1):
                 ngrams = _sent(counts[length][number], partial(_odds, smoothing[length]), _ODDS, "suffix", shards)
                 if length < order:
@@ -206,10 +211,15 @@ def _interpolated(ngrams: Entries, lower: np.ndarray | float = 1.0) -> Entries:
     return {"key": ngrams["key"], "weight": weight, "frequency": ngrams["frequency"], "chance": chance}
 
 
-def _unigram_chances(smoothing: Broadcast, batches: Batches) -> Iterator[Entries]:
-    """What every slice looks up. The weights of unigrams go only to their homes."""
-    for terms in map(_interpolated, _odds(smoothing, batches)):
-        yield terms | dict.fromkeys(["weight", "frequency"], np.zeros(len(terms["key"])))
+def _unigram_chances(smoothing: Broadcast, slices: int, shards: int, batches: Batches) -> Batches:
+    """What each slice looks up, in parcels for its shards. The weights of unigrams go only to their homes."""
+    for unigrams in map(_packing(1).unpack, batches):
+        terms = _interpolated(smoothing.value.odds(unigrams))
+        terms |= dict.fromkeys(["weight", "frequency"], np.zeros(len(terms["key"])))
+        for number in range(slices):
+            wanted = _taken(terms, unigrams["readers"] >> number & 1)
+            sent = _TERMS.pack("shard", shard_of(wanted["key"], shards), wanted)
+            yield sent.append_column("reader", pa.array(np.full(len(sent), number)))
 
 
 def _to_homes(smoothing: Broadcast, slices: int, batches: Batches) -> Batches:
@@ -264,7 +274,7 @@ def _contexts(length: int) -> list[str]:
 
 def _packing(length: int) -> Packing:
     """The form of the n-grams of one length while they are counted."""
-    return Packing(**dict.fromkeys(["word", *_contexts(length)], np.int64), home=np.uint8, **_COUNTS)
+    return Packing(**dict.fromkeys(["word", *_contexts(length)], np.int64), home=np.uint8, readers=_READERS, **_COUNTS)
 
 
 def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -283,6 +293,9 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tokenize(batches: Batches) -> Batches:
+    # A worker collects garbage after each of the many short tasks that follow. It need not search its modules for any.
+    if not gc.get_freeze_count():
+        gc.freeze()
     for chunk in in_chunks(batches):
         words = Words(chunk["text"])
         (tokens, bounds), sizes = _tokens(words), np.diff(words.byte_bounds) + ROW_BYTES
@@ -305,6 +318,7 @@ def _occurrences(batches: Batches, length: int, number: int = 0, slices: int = 1
         earlier = [tokens[np.maximum(at - back, starts)] for back in range(1, length)]
         contexts = (reduce(_extended, reversed(earlier[:words]), language) for words in range(length))
         own = {"word": tokens[at], "home": slice_of[np.maximum(at - 2, starts)].astype(np.uint8)}
+        own["readers"] = np.full(len(at), 1 << number, _READERS)
         return pa.record_batch(own | dict(zip(_contexts(length), contexts)) | dict.fromkeys(_COUNTS, np.ones_like(at)))
 
     return gathered(map(of_chunk, in_chunks(batches, column="tokens")))
@@ -328,7 +342,8 @@ def _counts_by_length(
     size = tokens.agg(F.sum("text_bytes")).first()[0] or 0
     slices = min(MAX_SLICES, size // TEXT_BYTES_PER_SLICE + 1) if order > 1 else 1
     shards = shards_for(texts.sparkSession, size, slices * TEXT_BYTES_PER_SHARD)
-    scanned = tokens.coalesce(tasks_for(shards))
+    tasks = tasks_for(texts.sparkSession, shards)
+    scanned = tokens.coalesce(tasks)
     crowded = _crowded_contexts(scanned, order, slices * shards)
 
     def count(rows: DataFrame, entries_of: EntriesOf, length: int) -> DataFrame:
@@ -338,7 +353,7 @@ def _counts_by_length(
     counts = {order: [count(scanned, entries_of, order) for entries_of in longest]}
     interim.release(tokens)
     for length in range(order - 1, 0, -1):
-        longer = counts[length + 1] if length > 1 else [union_all(counts[2]).coalesce(tasks_for(shards))]
+        longer = counts[length + 1] if length > 1 else [union_all(counts[2]).coalesce(tasks)]
         suffixes = partial(_suffixes, length=length)
         counts[length] = [count(ngrams.select(*_packing(length).types), suffixes, length) for ngrams in longer]
     return counts, shards, crowded
@@ -372,6 +387,9 @@ def _counted(rows: DataFrame, entries_of: EntriesOf, length: int, crowded: Broad
         one_of_each = np.empty(len(keys), np.int64)
         one_of_each[kinds] = np.arange(len(kinds))
         sums = {name: np.bincount(kinds, ngrams[name]) for name in _COUNTS}
+        if length == 1:
+            sums["readers"] = np.zeros(len(keys), _READERS)
+            np.bitwise_or.at(sums["readers"], kinds, ngrams["readers"])
         return {name: values[one_of_each] for name, values in ngrams.items() if name not in sums} | sums
 
     def send(batches: Batches) -> Batches:
@@ -383,6 +401,9 @@ def _counted(rows: DataFrame, entries_of: EntriesOf, length: int, crowded: Broad
     def count(shard: pa.Table) -> pa.Table:
         ngrams = added_up(packing.unpack(shard))
         order = np.argsort(ngrams[context])
+        # Contexts that end alike become neighbours, so their shorter keys compress.
+        for shorter in reversed(_contexts(length - 1)):
+            order = order[np.argsort(ngrams[shorter].astype(np.uint16)[order], kind="stable")]
         ngrams = {name: values[order] for name, values in ngrams.items()}
         context_start = np.maximum.accumulate(np.arange(len(order)) * starts_run(ngrams[context]))
         return pa.Table.from_batches([packing.pack("row", context_start // ENTRIES_PER_ROW, ngrams, uncut=True)])

@@ -10,7 +10,7 @@ Everything is a built-in SQL function. Texts are never paired, so the work is li
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.llm.checkpoints import written
+from hashmark.llm.checkpoints import Write, written
 from hashmark.llm.words import words_of
 
 SHINGLE_WORDS = 5
@@ -19,16 +19,17 @@ SKETCH_SHINGLES = 32
 BITMAP_SLOTS = 1 << 18
 
 
-def find_originals(texts: DataFrame, key: str, among: DataFrame | None = None) -> DataFrame:
+def find_originals(texts: DataFrame, key: str, among: DataFrame | None = None, write: Write = written) -> DataFrame:
     """Per `key`, which orders the rows of `lang` and `text`: its `n_rows`, and whether it is an `original`.
 
     With `among`, only the keys that it lists take part. They are picked from the sketches, so no text is shuffled.
+    `write` stores the sketches.
     """
     worded = texts.select(key, "lang", words_of(F.col("text")).alias("words"))
     sketches = worded.select(key, "lang", _sketch(F.col("words")).alias("sketch"))
     if among is not None:
         sketches = sketches.join(among.select(key).distinct(), key)
-    sketches = written(sketches, "sketches")
+    sketches = write(sketches, "sketches")
     held = sketches.select(key, "lang", F.explode("sketch").alias("shingle"))
     first_holders = held.groupBy(F.xxhash64("lang", "shingle")).agg(F.min(key).alias(key))
     sizes = sketches.groupBy(key).agg(F.count("*").alias("n_rows"), F.max(F.size("sketch")).alias("size"))

@@ -1,5 +1,6 @@
 """Summaries of bounded size, drawn from tables of any size."""
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
@@ -8,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.llm.arrays import binary_rows, flat_bytes, starts_run
+from hashmark.llm.arrays import binary_rows, flat_bytes, scramble
 from hashmark.llm.checkpoints import freeing_shuffles
 
 BANDS_PER_OCTAVE = 8
 
+# The highest bits of a key's product with this odd number choose one of a filter's patterns of bits.
+_MIXER, _PATTERN_BITS = 0x2545F4914F6CDD1D, 12
+
 
 def quantiles(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, float]) -> DataFrame:
     """Per key, the number of `observations` and the named quantiles of all their values, rounded up to 0.001.
@@ -42,29 +46,31 @@ def highest_bands(sizes: Iterable[tuple[int, int]], limit: int) -> list[int]:
 class KeyFilter:
     """A broadcast bitmap of at most 16 MB that lets every listed key pass, and few others. An exact join follows it.
 
-    With `packed_keys`, the `key` column holds about so many keys in packed parcels.
+    A key marks a few bits of one 64-bit slot, and fewer as the bitmap gets crowded. At 8 `bits_per_key`, about one in
+    25 other keys passes. With `packed_keys`, the `key` column holds about so many keys in packed parcels.
     """
 
     BITS_PER_KEY = 64
     MAX_BITS = 1 << 27
+    MAX_MARKS = 4
     # Every task marks its keys in a bitmap of its own, and those are merged in pieces of this size.
     PIECE_BYTES = 1 << 13
 
-    def __init__(self, rows: DataFrame, key: str, packed_keys: int | None = None):
+    def __init__(self, rows: DataFrame, key: str, packed_keys: int | None = None, bits_per_key: int = BITS_PER_KEY):
         packed = packed_keys is not None
         size = packed_keys if packed else rows.count()
-        self._bits = modulus = min(self.MAX_BITS, self.BITS_PER_KEY * (size + 1)) - 1
-        width = min(self.PIECE_BYTES, self._bits // 8 + 1)
-        shape, schema = (self._bits // 8 // width + 1, width), "piece long, marks binary"
+        bits = min(self.MAX_BITS, bits_per_key * (size + 1))
+        per_key = np.clip(bits // (size + 1) // 2, 1, self.MAX_MARKS)
+        places = scramble(np.arange(per_key << _PATTERN_BITS, dtype=np.uint64)).reshape(per_key, -1) & 63
+        self._slots, self._patterns = (bits - 1) // 64 | 1, np.bitwise_or.reduce(1 << places)
+        width = min(self.PIECE_BYTES, 8 * self._slots)
+        shape, schema = (math.ceil(8 * self._slots / width), width), "piece long, marks binary"
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.zeros(shape, np.uint8)
             for batch in batches:
-                bits = flat_bytes(batch[key])[0].view(np.int64) % modulus if packed else batch["bit"].to_numpy()
-                bits = np.sort(bits.astype(np.uint32))
-                places, masks = (bits >> 3).astype(np.intp), (1 << (bits & 7)).astype(np.uint8)
-                # Each new bit is added once, which numpy does much faster than an unbuffered OR.
-                np.add.at(own.ravel(), places, masks * starts_run(bits) & ~own.ravel()[places])
+                keys = flat_bytes(batch[key])[0].view(np.int64) if packed else batch[key].to_numpy()
+                np.bitwise_or.at(own.ravel().view(np.uint64), *self._marks_of(keys))
             filled = np.flatnonzero(own.any(axis=1))
             yield pa.record_batch([filled, binary_rows(own[filled])], ["piece", "marks"])
 
@@ -76,17 +82,23 @@ class KeyFilter:
             if merged:
                 yield pa.record_batch([list(merged), binary_rows(np.array([*merged.values()]))], ["piece", "marks"])
 
-        marked = rows.select(key if packed else F.pmod(key, F.lit(modulus)).alias("bit")).mapInArrow(mark, schema)
+        marked = rows.select(key).mapInArrow(mark, schema)
         with freeing_shuffles(rows.sparkSession):
             pieces = marked.repartition("piece").mapInArrow(merge, schema).toArrow()
         bitmap = np.zeros(shape, np.uint8)
         bitmap[pieces["piece"].to_numpy()] = flat_bytes(pieces["marks"])[0].reshape(-1, width)
-        self._bitmap = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+        self._bitmap = rows.sparkSession.sparkContext.broadcast(bitmap.ravel().view(np.uint64))
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        bits = keys - keys // self._bits * self._bits
-        return (self._bitmap.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+        slots, patterns = self._marks_of(keys)
+        return self._bitmap.value[slots] & patterns == patterns
 
     def release(self) -> None:
         """Free the bitmap on every executor. Nothing that uses this filter may be computed afterwards."""
         self._bitmap.destroy()
+
+    def _marks_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's slot, and its bits there."""
+        keys = keys.astype(np.int64, copy=False)
+        choices = (keys.view(np.uint64) * _MIXER) >> (64 - _PATTERN_BITS)
+        return keys - keys // self._slots * self._slots, self._patterns[choices.view(np.int64)]
